@@ -18,5 +18,8 @@ def flag_to_int(text: Column | str) -> Column:
 
 
 def money_text(amount: Column | str, symbol: str = "₹") -> Column:
-    """An amount for display, such as ``₹1,234,567.50``."""
-    return F.concat(F.lit(symbol), F.format_number(amount, 2))
+    """An amount for display, such as ``₹1,234,567.50``.
+
+    Rounding in two steps makes half a cent go up whichever way a sum's last bits have fallen.
+    """
+    return F.concat(F.lit(symbol), F.format_number(F.round(F.round(amount, 4), 2), 2))

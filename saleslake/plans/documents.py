@@ -131,4 +131,5 @@ def _invoice_headers(versions: DataFrame) -> DataFrame:
 
 
 def _sum_of_lines() -> Column:
-    return F.aggregate("items.amount", F.lit(0.0), lambda so_far, amount: so_far + or_zero(amount))
+    summed = F.aggregate("items.amount", F.lit(0.0), lambda so_far, each: so_far + or_zero(each))
+    return or_zero(summed)

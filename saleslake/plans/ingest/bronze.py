@@ -57,12 +57,15 @@ def ingest_runs(fetches: DataFrame, lake: Lake, doctypes: Sequence[str] = DOCTYP
 
     documents = listed.where("md5 IS NOT NULL")
     documents = documents.withColumn("creationdate", F.col("creationdate").cast("string"))
+    bronze, pages = bronze_table(lake), _pages(documents)
     stores = [
         (landing_table(lake), _json_lines(documents), [b for b in batches if b.action != "empty"]),
-        (bronze_table(lake), _pages(documents), [b for b in batches if b.action == "written"]),
+        (bronze, pages, [b for b in batches if b.action == "written"]),
     ]
     run_concurrently(lake.spark, lambda store: _append_batches(*store), stores)
+    bronze.create(pages.schema)
     _append_batches(log, decided, batches)
+    log.create(decided.schema)
     return log.read()
 
 
@@ -106,14 +109,12 @@ def _pages(documents: DataFrame) -> DataFrame:
 
 
 def _append_batches(table: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
-    """Append the rows of those ``batches`` that the table doesn't have; create it if need be."""
+    """Append the rows of those ``batches`` that the table doesn't have yet."""
     stored = table.progress()
     new = sorted((b.doctype, b.run) for b in batches if b.run > stored.get(b.doctype, ""))
-    if not new:
-        table.create(rows.schema)
-        return
-    label = F.concat_ws("/", "doctype", F.col("creationdate").cast("string"))
-    table.append(rows.where(label.isin(["/".join(batch) for batch in new])), progress=dict(new))
+    if new:
+        label = F.concat_ws("/", "doctype", F.col("creationdate").cast("string"))
+        table.append(rows.where(label.isin(["/".join(batch) for batch in new])), progress=dict(new))
 
 
 def bronze_ingest(
