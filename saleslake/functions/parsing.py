@@ -1,5 +1,7 @@
 """Reading typed values from text. What can't be read becomes null and never fails a job."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,9 @@ _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number. Words that Spark would accept, such as ``NaN`` or ``7d``, are not."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """A finite decimal number. Words that Spark would accept, like ``NaN`` or ``7d``, are not."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_integer(text: Column) -> Column:

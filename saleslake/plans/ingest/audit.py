@@ -23,8 +23,9 @@ ORDER_LISTING_FIELDS = ("customer", "status", "transaction_date", "delivery_date
 def count_documents(fetches: DataFrame) -> DataFrame:
     """Per batch: fetch attempts, listed names, and how many of those arrived or are missing."""
     configure(fetches.sparkSession)
-    names = fetches.groupBy(*BATCH, "name").agg(
-        F.count("*").alias("attempts"), F.bool_or(parsed_body().isNotNull()).alias("arrived")
+    judged = with_costly_column(fetches, "usable", parsed_body().isNotNull())
+    names = judged.groupBy(*BATCH, "name").agg(
+        F.count("*").alias("attempts"), F.bool_or("usable").alias("arrived")
     )
     return names.groupBy(*BATCH).agg(
         F.sum("attempts").alias("attempts"),

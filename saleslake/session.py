@@ -6,11 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Split a hot join key over many tasks even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+SQL_SETTINGS = {
     # A JSON object that names a field twice is readable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key over many tasks even where that costs one more shuffle, and do it early:
+    # document lines compress so well that 16 MB of shuffled data are several seconds of work.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -32,9 +36,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS``. The operators that need them do this, so any session works."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Apply those ``SQL_SETTINGS`` that the user has not set.
+
+    The operators that depend on them call this, so the jobs also work in a session of your own.
+    """
+    for key, value in SQL_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -22,10 +22,13 @@ CSV_OPTIONS = {
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table as Parquet to ``folder/<name>``, in place of an earlier export."""
-    run_concurrently(
-        spark, lambda name: _export(spark, f"{folder}/{name}", tables[name].write.parquet), tables
-    )
+    """Export each table as Parquet to ``folder/<name>``."""
+    run_concurrently(spark, lambda name: export_parquet(tables[name], f"{folder}/{name}"), tables)
+
+
+def export_parquet(rows: DataFrame, path: str) -> None:
+    """Write a folder of Parquet files, in place of an earlier export."""
+    _export(rows.sparkSession, path, rows.write.parquet)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:

@@ -1,8 +1,11 @@
 """Comparing results as sets of rows, with a tolerance for floating-point sums."""
 
+import csv
 import importlib
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +57,23 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after ``collect``, the plan that was really run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def csv_rows(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of a CSV folder, as a tool other than Spark reads them."""
+    header, rows = [], []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *lines = csv.reader(file)
+        rows += lines
+    return header, rows
+
+
 def sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_order)

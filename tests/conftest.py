@@ -1,3 +1,4 @@
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saleslake.session import build_session
+from saleslake.sources.files import FileSystem
 from saleslake.sources.tables import Lake
 from tests import made_up
 
@@ -38,6 +40,24 @@ def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch) -> Callable[..., None]:
+    """Make a job die once, when a load into the named table is written but not yet published."""
+    publish = FileSystem.publish_text
+
+    def arm(table: str, after_loads: int = 0) -> None:
+        loads = itertools.count()
+
+        def publish_or_die(files: FileSystem, path: str, text: str) -> None:
+            if f"/{table}/" in path and next(loads) == after_loads:
+                raise InterruptedError(f"stopped before committing to {table}")
+            publish(files, path, text)
+
+        monkeypatch.setattr(FileSystem, "publish_text", publish_or_die)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of realistic extracts."""

@@ -1,14 +1,37 @@
 """Every job that SQL can state gives the columns and rows that DuckDB computes."""
 
+import re
+import threading
+
 import pytest
 
 from saleslake.catalog import jobs
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, plan_of, sql_of
 
 STATED = {name: job for name, job in jobs().items() if sql_of(job)}
 
+# Joins without a key, and rows that leave the JVM.
+UNWANTED_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all DataFrames that are written during the test."""
+    frame, plans, one_at_a_time = type(spark.range(0)), [], threading.Lock()
+    writer_of = frame.write.fget
+
+    def write(rows):
+        with one_at_a_time:
+            plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return plans
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql_with_keyed_joins_only(spark, data_dir, written_plans, name):
     job = STATED[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job))
+    result = job(spark, data_dir)
+    assert not UNWANTED_STEPS.findall("".join([plan_of(result), *written_plans]))
+    assert_matches_sql(result, data_dir, sql_of(job))
