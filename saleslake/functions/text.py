@@ -22,4 +22,4 @@ def money_text(amount: Column | str, symbol: str = "₹") -> Column:
 
     Rounding in two steps makes half a cent go up whichever way a sum's last bits have fallen.
     """
-    return F.concat(F.lit(symbol), F.format_number(F.round(F.round(amount, 4), 2), 2))
+    return F.concat(F.lit(symbol), F.format_number(F.round(F.round(amount, 6), 2), 2))

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves: list[DataFrame] = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        move = materialize(_moves(edges, seed=len(moves)))
+        move = _moves(edges, seed=len(moves))
         moves.append(move)
         for end in ("node", "neighbour"):
             edges = lookup(edges, move, {"node": end}).drop(end)

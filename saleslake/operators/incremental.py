@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from saleslake.operators.versions import since_first_match
 from saleslake.sources.tables import Table
 
 
@@ -20,9 +22,14 @@ def high_water_mark(table: Table, column: str) -> str | None:
 
 def after_mark(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
     """The rows whose ``column`` is strictly after ``mark``; all rows if there is no mark."""
+    return rows if mark is None else rows.where(_is_after(rows, column, mark))
+
+
+def runs_reaching(versions: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """Only the runs that are needed to find the latest versions after a mark."""
     if mark is None:
-        return rows
-    return rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
+        return versions
+    return since_first_match(versions, _is_after(versions, column, mark))
 
 
 def not_yet_stored(
@@ -30,14 +37,25 @@ def not_yet_stored(
 ) -> DataFrame:
     """The rows whose key the table lacks or, given ``version``, has only in an older version.
 
-    A null key part equals null. The table is first narrowed to the arriving keys, so a small load
-    scans the table's key columns but doesn't shuffle them. ``rows`` is read twice.
+    A null key part equals null. ``rows`` is read up to three times, to spare the much larger table:
+    stored rows older than every arriving timestamp are skipped by the scan, and the rest are
+    narrowed to the arriving keys before anything is shuffled.
     """
     if not table.exists():
         return rows
     compared = [*keys, version] if version else keys
-    stored = table.read().select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
+    stored = table.read(with_superseded=True)
+    for name in compared:
+        if isinstance(rows.schema[name].dataType, TimestampNTZType):
+            earliest = rows.agg(F.min(name)).scalar()
+            stored = stored.where((F.col(name) >= earliest) | F.isnull(name))
+
+    stored = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
     known = stored.join(rows.select(*keys).distinct(), same_key, "left_semi").distinct()
     not_newer = [F.col(version) <= F.col(f"_stored_{version}")] if version else []
     return rows.join(known, same_key + not_newer, "left_anti")
+
+
+def _is_after(rows: DataFrame, column: str, mark: str) -> Column:
+    return F.col(column) > F.lit(mark).cast(rows.schema[column].dataType)

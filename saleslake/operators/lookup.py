@@ -21,16 +21,20 @@ def lookup(
     it finds to be small; otherwise adaptive execution splits the rows of a hot key over many
     tasks. It does that only if both sides come straight from a shuffle, but ``table`` has usually
     just been grouped by the key and would be joined where it lies. Joining on a hash of the key
-    as well gives it a shuffle of its own.
+    first gives it a shuffle of its own, and makes keys with a long common prefix cheap to sort.
     """
     configure(rows.sparkSession)
-    stored = {name: f"_lookup_{name}" for name in on}
-    wanted = {name: F.col(value) if isinstance(value, str) else value for name, value in on.items()}
-    same_key = [wanted[name] == F.col(stored[name]) for name in on]
-    comparable = [wanted[name].try_cast(table.schema[name].dataType) for name in on]
-    same_hash = F.hash(*comparable) == F.hash(*stored.values())
-    joined = rows.join(table.withColumnsRenamed(stored), [*same_key, same_hash], how)
-    return joined.drop(*stored.values())
+    stored = {name: f"_stored_{name}" for name in on}
+    sought = {
+        f"_sought_{name}": _column(value).try_cast(table.schema[name].dataType)
+        for name, value in on.items()
+    }
+    matches = [f"hash({', '.join(sought)}) = hash({', '.join(stored.values())})"]
+    matches += [f"_sought_{name} = _stored_{name}" for name in on]
+    joined = rows.withColumns(sought).join(
+        table.withColumnsRenamed(stored), F.expr(" AND ".join(matches)), how
+    )
+    return joined.drop(*sought, *stored.values())
 
 
 def lookup_by_name(
@@ -61,3 +65,7 @@ def with_run_in_force(rows: DataFrame, day: str, runs: DataFrame, run: str) -> D
     last_day = daily.agg(F.max("_from")).scalar()
     clamped = rows.withColumn("_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
     return clamped.join(F.broadcast(calendar), "_day", "left").drop("_day")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -26,8 +26,8 @@ def flatten_latest(
 ) -> DataFrame:
     """One row per element of ``child`` in each document's latest version.
 
-    Spark can't prune the fields of a list of records that passes through an aggregation. So the
-    list travels as one list per field: fields that the caller never uses are then neither read
+    Spark can't prune the fields of a list of records that passes through a window. So the list
+    travels as one list per field: fields that the caller never uses are then neither read
     nor shuffled. The first of ``columns`` is always read and should be a small one.
     """
     lists = {name: F.col(f"{child}.{field}") for name, field in columns.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saleslake.operators.columns import union_all
 
 # The columns that a kind of test is declared for, by model name.
-type Declared = Mapping[str, Sequence[str]]
+Declared = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)

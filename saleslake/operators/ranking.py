@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_total
 from saleslake.operators.lookup import lookup
+from saleslake.operators.versions import leading_rows
 from saleslake.sources.scratch import materialize
 
 
@@ -33,12 +34,8 @@ def with_top_ranks(totals: DataFrame, key: str, ranks: Mapping[str, str], n: int
 
 
 def top_n_per_group(rows: DataFrame, group: str, by: str, ties: str, n: int) -> DataFrame:
-    """Each group's ``n`` rows with the highest ``by``. The smaller ``ties`` goes first.
-
-    Spark applies the limit before the shuffle too, so a hot group sends ``n`` rows per task.
-    """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(by), F.asc(ties)))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    """Each group's ``n`` rows with the highest ``by``. The smaller ``ties`` goes first."""
+    return leading_rows(rows, [group], [F.desc(by), F.asc(ties)], n)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:

@@ -18,7 +18,7 @@ from saleslake.operators.series import fill_days
 from saleslake.operators.versions import first_per_key
 
 # The values tried for alpha and beta, and the factors then tried around the best pair.
-COARSE_GRID = (0.0, 0.01, 0.03, 0.1, 0.2, 0.3, 0.45, 0.6, 0.9, 1.0)
+COARSE_GRID = (0.0001, 0.01, 0.03, 0.1, 0.2, 0.3, 0.45, 0.6, 0.9, 1.0)
 REFINING_FACTORS = (0.5, 0.7, 0.85, 1.0, 1.15, 1.35, 1.8)
 
 # Three states are smoothed side by side: the series itself, and a series of zeros started from a
@@ -39,8 +39,9 @@ def fit_trend_smoothing(
     ``alpha``, ``beta``, ``initial_level`` and ``initial_trend`` (the state before the first day),
     the final ``level`` and ``trend``, and ``squared_error``.
 
-    alpha and beta are searched on a grid and then around its best point, one candidate per row and
-    spread over the cluster. Each candidate's best starting state is solved exactly.
+    alpha and beta are searched on a grid and then around its best point, one candidate per row, so
+    that even a single series is fitted by several tasks. Each candidate's best starting state is
+    solved exactly.
     """
     filled = fill_days(daily.select(*keys, day, value), day, keys)
     series = filled.groupBy(*keys).agg(
@@ -55,7 +56,7 @@ def fit_trend_smoothing(
     fold = _fold(F.col("values"), F.col("alpha"), F.col("beta"))
     for factors in (COARSE_GRID, REFINING_FACTORS):
         candidates = _scaled(_scaled(best.select(*carried), "alpha", factors), "beta", factors)
-        spread = candidates.repartition(daily.sparkSession.sparkContext.defaultParallelism)
+        spread = candidates if keys else candidates.repartition(len(factors))
         scored = _with_best_start(spread.select("*", F.inline(F.array(fold))))
         scored = scored.withColumn("_merit", F.struct("squared_error", "alpha", "beta"))
         best = first_per_key(scored, [*keys, "last_day"], "_merit")

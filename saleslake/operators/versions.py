@@ -2,23 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """One row per key: the one with the greatest ``by``. Rows that tie must be copies.
 
-    This is an aggregation and not a window. Each task keeps one row per key before the shuffle,
-    so a key with millions of copies costs no more than any other. Columns that the caller never
-    uses are not read, and Spark drops a left join to the result if none of them is.
+    Each task keeps one row per key before the shuffle, so a key with millions of copies costs no
+    more than any other, and columns that the caller never uses are not read.
+
+    Flat rows are aggregated. That tells Spark that the keys are unique, so it can drop a left join
+    whose columns nobody uses. Rows with lists are ranked instead, which is nearly twice as fast as
+    copying the lists through aggregation buffers.
     """
-    return _one_per_key(rows, keys, "max_by", by)
+    if _has_lists(rows):
+        return leading_rows(rows, keys, [F.desc_nulls_last(by)], 1)
+    return _aggregated(rows, keys, "max_by", by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Like ``latest_per_key``, but the row with the smallest ``by``."""
-    return _one_per_key(rows, keys, "min_by", by)
+    if _has_lists(rows):
+        return leading_rows(rows, keys, [F.asc_nulls_last(by)], 1)
+    return _aggregated(rows, keys, "min_by", by)
+
+
+def leading_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
+) -> DataFrame:
+    """Each key's first ``n`` rows in ``order``.
+
+    For ``n`` up to 1000 Spark applies the limit before the shuffle too (a partial window group
+    limit), so a hot key sends ``n`` rows per task and not all of its rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {n:d}").drop("_place")
 
 
 def newest_run(rows: DataFrame, run: str = "creationdate") -> DataFrame:
@@ -26,7 +46,21 @@ def newest_run(rows: DataFrame, run: str = "creationdate") -> DataFrame:
     return rows.where(F.col(run) == rows.agg(F.max(run)).scalar())
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: str, by: str) -> DataFrame:
+def since_first_match(rows: DataFrame, condition: Column, run: str = "creationdate") -> DataFrame:
+    """The rows of all runs from the first one that has a row meeting ``condition``.
+
+    A condition on the latest versions can't be applied before they are chosen, as that would bring
+    superseded ones back. This filter can: every version that meets the condition is kept, and so is
+    everything newer. It is pushed down, so the scan skips the older history.
+    """
+    return rows.where(F.col(run) >= rows.where(condition).agg(F.min(run)).scalar())
+
+
+def _has_lists(rows: DataFrame) -> bool:
+    return any(isinstance(column.dataType, ArrayType) for column in rows.schema)
+
+
+def _aggregated(rows: DataFrame, keys: Sequence[str], choose: str, by: str) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(
         *[F.expr(f"{choose}(`{name}`, `{by}`) AS `{name}`") for name in others]

@@ -17,7 +17,7 @@ from saleslake.sources.scratch import materialize
 from saleslake.sources.tables import Lake
 
 # A dashboard's tables by name. They are built on demand, as building some of them runs Spark jobs.
-type Tables = dict[str, Callable[[], DataFrame]]
+Tables = dict[str, Callable[[], DataFrame]]
 
 _ORDER_FACT_COLUMNS = """
     sales_order_id line_no customer_key item_key customer_name item_name dim_item_name order_date

@@ -5,12 +5,14 @@ document's current state. Lines are numbered by ``line_no`` from 1, and a docume
 keeps one row with ``line_no`` 0. Columns are named as in the Silver tables.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import or_zero
 from saleslake.operators.nested import flatten_latest
-from saleslake.operators.versions import latest_per_key
+from saleslake.operators.versions import latest_per_key, since_first_match
 
 RUN = "creationdate"
 
@@ -51,6 +53,11 @@ QUOTATION_LINE = {
 }
 
 
+def skip_early_runs(versions: DataFrame, column: str, start: date | None) -> DataFrame:
+    """Leave out the runs that can't affect the documents whose ``column`` is ``start`` or later."""
+    return since_first_match(versions, F.col(column) >= start, RUN) if start else versions
+
+
 def current_customers(masters: DataFrame) -> DataFrame:
     """One row per customer id, also for customers that later runs no longer list."""
     return latest_per_key(masters, ["name"], RUN)

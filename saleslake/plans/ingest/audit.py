@@ -63,12 +63,8 @@ def detect_changes(fetches: DataFrame) -> DataFrame:
             F.lit("removed").alias("change"),
         ),
     )
-    # One row per type and run: the broadcast doesn't grow with the documents.
-    return (
-        sightings.join(F.broadcast(runs.withColumn("next_run", following)), BATCH)
-        .select("doctype", "name", F.inline(events))
-        .dropna()
-    )
+    dated = lookup(sightings, runs.withColumn("next_run", following), {key: key for key in BATCH})
+    return dated.select("doctype", "name", F.inline(events)).dropna()
 
 
 def profile_fields(fetches: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from saleslake.functions.keys import set_digest
 from saleslake.plans.ingest.fetches import BATCH, contents, read_fetches
 from saleslake.session import configure, run_concurrently
-from saleslake.sources.schemas import DOCTYPES
 from saleslake.sources.scratch import materialize
 from saleslake.sources.tables import Lake, Table
 
@@ -30,23 +29,23 @@ def bronze_table(lake: Lake) -> Table:
 
 
 def ingest_run(
-    fetches: DataFrame, lake: Lake, run: datetime, doctypes: Sequence[str] = DOCTYPES
+    fetches: DataFrame, lake: Lake, run: datetime, doctypes: Sequence[str] = ()
 ) -> DataFrame:
     """Ingest the given document types of the run that started at ``run``. See ``ingest_runs``."""
     started = F.lit(run.isoformat()).cast("timestamp_ntz")
     return ingest_runs(fetches.where(F.col("creationdate") == started), lake, doctypes)
 
 
-def ingest_runs(fetches: DataFrame, lake: Lake, doctypes: Sequence[str] = DOCTYPES) -> DataFrame:
+def ingest_runs(fetches: DataFrame, lake: Lake, doctypes: Sequence[str] = ()) -> DataFrame:
     """Ingest all runs that are later than a type's last ingested one, and return the whole log.
 
-    Runs must be complete. Any number of them takes one pass over their documents. Each of the
-    three tables records how far it has come, and the log is written last, so a job that is
-    repeated or was stopped stores nothing twice.
+    Without ``doctypes``, all types are taken. Runs must be complete; any number of them takes one
+    pass over their documents. Each of the three tables records how far it has come, and the log is
+    written last, so a job that is repeated or was stopped stores nothing twice.
     """
     configure(fetches.sparkSession)
     log = lake.table("bronze/ingest_log")
-    pending = fetches.where(F.col("doctype").isin(*doctypes))
+    pending = fetches.where(F.col("doctype").isin(*doctypes)) if doctypes else fetches
     for doctype, run in log.progress().items():
         later = F.col("creationdate") > F.lit(run).cast("timestamp_ntz")
         pending = pending.where((F.col("doctype") != doctype) | later)
@@ -121,7 +120,7 @@ def bronze_ingest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    doctypes: Sequence[str] = DOCTYPES,
+    doctypes: Sequence[str] = (),
 ) -> DataFrame:
     """Land the fetched documents and store each batch that changed in Bronze.
 

@@ -184,7 +184,7 @@ def _totals(lines: DataFrame, group: Column | str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return backlog_lines(read_order_fact(spark, data_dir), selection)
+    return backlog_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
 
 
 def backlog_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

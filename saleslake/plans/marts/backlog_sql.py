@@ -36,7 +36,7 @@ BACKLOG_MONTHLY_TREND = f"""
     SELECT date_trunc('month', order_date)::DATE AS month, strftime(month, '%b %Y') AS month_label,
         sum(remaining_value) AS open_value, sum(remaining) AS open_qty,
         count(DISTINCT sales_order_id) AS order_count,
-        format('₹{{:,.2f}}', round(open_value::DECIMAL(38, 4), 2)::DOUBLE) AS open_value_text
+        format('₹{{:,.2f}}', round(open_value::DECIMAL(38, 6), 2)::DOUBLE) AS open_value_text
     FROM backlog GROUP BY month
 """
 

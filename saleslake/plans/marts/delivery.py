@@ -73,7 +73,7 @@ def top_by_quantity(lines: DataFrame, n: int = TOP_LIST_LENGTH) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return delivery_lines(read_order_fact(spark, data_dir), selection)
+    return delivery_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
 
 
 def delivery_kpis(

@@ -154,17 +154,20 @@ def _status(today: date) -> Column:
 
 def read_invoices(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The selected invoices from the extracts, like ``roll_up`` but summed before any shuffle."""
-    return _selected(documents.current_invoices(_read_versions(spark, data_dir)), selection)
+    versions = _read_versions(spark, data_dir, selection)
+    return _selected(documents.current_invoices(versions), selection)
 
 
 def read_invoice_lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The lines of the selected invoices, from the extracts."""
-    return _selected(documents.invoice_lines(_read_versions(spark, data_dir)), selection)
+    versions = _read_versions(spark, data_dir, selection)
+    return _selected(documents.invoice_lines(versions), selection)
 
 
-def _read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_versions(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The invoice extract, whose columns may also be spelled like ``Posting Date``."""
-    return normalize_names(read_as_stored(spark, data_dir, "sales_invoices"))
+    versions = normalize_names(read_as_stored(spark, data_dir, "sales_invoices"))
+    return documents.skip_early_runs(versions, "posting_date", selection.start_date)
 
 
 def _selected(rows: DataFrame, selection: Selection) -> DataFrame:

@@ -87,14 +87,15 @@ def filter_choices(fact: DataFrame, today: date) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return overview_lines(read_order_fact(spark, data_dir), selection)
+    return overview_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
 
 
 def order_mtd_kpis(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """This month's open orders: their value, their number and the mean amount of a line."""
-    return month_to_date(_lines(spark, data_dir, selection), selection.today)
+    this_month = read_order_fact(spark, data_dir, start=selection.today.replace(day=1))
+    return month_to_date(overview_lines(this_month, selection), selection.today)
 
 
 def orders_over_time(

@@ -87,10 +87,15 @@ def _totals(quotations: DataFrame, name: str) -> DataFrame:
 
 def read_quotations(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The selected quotations, from the extracts."""
-    versions = read_extract(spark, data_dir, "quotations")
+    versions = _read_versions(spark, data_dir, selection)
     return selected(documents.current_quotations(versions), selection)
 
 
+def _read_versions(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    versions = read_extract(spark, data_dir, "quotations")
+    return documents.skip_early_runs(versions, "transaction_date", selection.start_date)
+
+
 def quotation_status(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
@@ -123,7 +128,7 @@ def quotation_value_by_item(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The value of the quotations that each item is on, with the largest ten ranked."""
-    lines = documents.quotation_lines(read_extract(spark, data_dir, "quotations"))
+    lines = documents.quotation_lines(_read_versions(spark, data_dir, selection))
     return per_item(selected(lines, selection))
 
 

@@ -1,7 +1,7 @@
 """Building the whole warehouse: history, staging, dimensions, facts and then the data tests."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from saleslake.operators.columns import union_all
 from saleslake.operators.incremental import high_water_mark
+from saleslake.operators.lookup import lookup
 from saleslake.plans import documents
-from saleslake.plans.periods import REPORT_DATE
+from saleslake.plans.periods import CUT_OFFS, REPORT_DATE
 from saleslake.plans.warehouse import dimensions, facts, snapshots, staging
 from saleslake.plans.warehouse.checks import run_data_tests
 from saleslake.session import run_concurrently
@@ -49,42 +50,53 @@ def build_warehouse(sources: Sources, lake: Lake, today: date) -> dict[str, Data
 
     The tables of a layer are written side by side, each from the stored layer below. History is
     merged and everything else overwritten, so a build can be repeated or restarted at any point.
-    Failing data tests are logged and stored in ``TEST_REPORT``; they don't undo the build.
     """
     _take_snapshots(sources, lake)
-    staged = {
+    cleaned = {
         "stg_customer": staging.stage_customers(sources.customers),
         "stg_item": staging.stage_items(sources.items),
         "stg_sales_order": staging.stage_orders(sources.order_lines),
         "stg_sales_invoice": staging.stage_invoices(sources.invoice_lines),
         "stg_quotation": staging.stage_quotations(sources.quotation_lines),
     }
-    models = _overwrite_all(lake, "staging", staged)
+    staged = _overwrite_all(lake, "staging", cleaned)
+    models = staged | build_star(staged, lake, today)
+    report_data_tests(models, lake)
+    return models
+
 
-    orders = models["stg_sales_order"]
+def build_star(staged: Mapping[str, DataFrame], lake: Lake, today: date) -> dict[str, DataFrame]:
+    """Overwrite the dimensions and then the facts, given the five staging tables by name."""
+    orders, invoices = staged["stg_sales_order"], staged["stg_sales_invoice"]
     described = {
-        "dim_customer": dimensions.customer_dimension(models["stg_customer"]),
-        "dim_item": dimensions.item_dimension(models["stg_item"]),
+        "dim_customer": dimensions.customer_dimension(staged["stg_customer"]),
+        "dim_item": dimensions.item_dimension(staged["stg_item"]),
         "dim_company": dimensions.company_dimension(orders),
         "dim_date": dimensions.date_dimension(orders, ["order_date"], today),
     }
-    models |= _overwrite_all(lake, "core", described)
+    stored = _overwrite_all(lake, "core", described)
 
-    customers, items, companies, dates = [models[name] for name in described]
+    customers, items, companies, dates = stored.values()
     measured = {
         "fact_sales_order": facts.order_fact(orders, customers, items),
-        "fact_sales_invoice": facts.invoice_fact(models["stg_sales_invoice"], customers, companies),
+        "fact_sales_invoice": facts.invoice_fact(invoices, customers, companies),
         "fact_quotation": facts.quotation_fact(
-            models["stg_quotation"], customers, items, companies, dates
+            staged["stg_quotation"], customers, items, companies, dates
         ),
     }
-    models |= _overwrite_all(lake, "core", measured)
+    return stored | _overwrite_all(lake, "core", measured)
+
+
+def report_data_tests(models: Mapping[str, DataFrame], lake: Lake) -> bool:
+    """Store the results of all data tests in ``TEST_REPORT``, and say whether all have passed.
 
+    Failing tests are logged, but don't undo a build.
+    """
     report = lake.table(TEST_REPORT).overwrite(run_data_tests(models))
-    for failed in report.where("NOT passed").collect():
-        message = "Data test %s of %s.%s has %s failures"
-        log.warning(message, failed.test, failed.model, failed.column_name, failed.failures)
-    return models
+    failed = report.where("NOT passed").select("test", "model", "column_name", "failures").collect()
+    for test in failed:
+        log.warning("The %s test of %s.%s has %s failures", *test)
+    return not failed
 
 
 def _take_snapshots(sources: Sources, lake: Lake) -> None:
@@ -112,13 +124,17 @@ def _overwrite_all(lake: Lake, layer: str, models: Mapping[str, DataFrame]) -> d
     return dict(zip(models, stored, strict=True))
 
 
-def _table_summary(name: str, stored: DataFrame) -> DataFrame:
-    unmatched = F.count_if(F.isnull("customer_key")) if name.startswith("fact_") else F.lit(None)
-    return stored.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        unmatched.cast("bigint").alias("without_customer"),
-    )
+def _summary(models: Mapping[str, DataFrame]) -> DataFrame:
+    def counts(name: str) -> DataFrame:
+        is_fact = name.startswith("fact_")
+        unmatched = F.count_if(F.isnull("customer_key")) if is_fact else F.lit(None)
+        return models[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            unmatched.cast("bigint").alias("without_customer"),
+        )
+
+    return union_all(counts(name) for name in models if not name.startswith("stg_"))
 
 
 def warehouse_build(
@@ -128,9 +144,35 @@ def warehouse_build(
 
     Returns the rows written to each dimension and fact, and how many fact rows found no customer.
     """
-    models = build_warehouse(Sources.from_extracts(spark, data_dir), Lake.at(spark, out_dir), today)
-    star = [name for name in models if not name.startswith("stg_")]
-    return union_all(_table_summary(name, models[name]) for name in star)
+    sources = Sources.from_extracts(spark, data_dir)
+    return _summary(build_warehouse(sources, Lake.at(spark, out_dir), today))
+
+
+def warehouse_incremental_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cut_offs: Sequence[date] = CUT_OFFS,
+    today: date = REPORT_DATE,
+) -> DataFrame:
+    """Like ``warehouse_build``, but load staging by high-water marks instead of rewriting it.
+
+    That is cheaper, and misses what arrives behind a mark. Staging then holds every loaded version
+    of an invoice; the fact takes the newest.
+    """
+    lake = Lake.at(spark, out_dir)
+    _take_snapshots(Sources.from_extracts(spark, data_dir), lake)
+    loaded = run_concurrently(
+        spark, lambda name: staging.replay_loads(lake, data_dir, name, cut_offs), staging.LOADS
+    )
+    staged = dict(zip(staging.LOADS, loaded, strict=True))
+
+    versions = staged["stg_sales_invoice"]
+    newest = versions.groupBy("sales_invoice_id").agg(F.max("creation_ts").alias("creation_ts"))
+    invoices = lookup(versions, newest, {name: name for name in newest.columns}, "left_semi")
+    star = build_star(staged | {"stg_sales_invoice": invoices}, lake, today)
+    report_data_tests(staged | star, lake)
+    return _summary(star)
 
 
 def warehouse_data_tests(

@@ -1,6 +1,7 @@
-"""The result of ``build`` in DuckDB SQL."""
+"""The results of ``build`` in DuckDB SQL."""
 
 from saleslake.plans.documents_sql import CURRENT
+from saleslake.plans.warehouse import staging_sql
 
 
 def _fact(name: str, lines: str, customer: str) -> str:
@@ -22,3 +23,27 @@ WAREHOUSE_BUILD = f"""
     UNION ALL {_fact("fact_sales_invoice", "invoice_lines", "customer_name")}
     UNION ALL {_fact("fact_quotation", "quotation_lines", "customer_name")}
 """
+
+WAREHOUSE_INCREMENTAL_BUILD = f"""
+    WITH staged_customers AS ({staging_sql.STG_CUSTOMER_LOAD}),
+    staged_items AS ({staging_sql.STG_ITEM_LOAD}),
+    staged_quotations AS ({staging_sql.STG_QUOTATION_LOAD}),
+    staged_orders AS (
+        FROM ({staging_sql.STG_SALES_ORDER_LOAD})
+        JOIN (SELECT DISTINCT name AS sales_order_id, creationdate, customer FROM sales_orders)
+        USING (sales_order_id, creationdate)
+    ),
+    staged_invoices AS (
+        FROM ({staging_sql.STG_SALES_INVOICE_LOAD})
+        QUALIFY creation_ts = max(creation_ts) OVER (PARTITION BY sales_invoice_id)
+    ),
+    named_customers AS (SELECT DISTINCT lower(trim(customer_name)) AS matched FROM staged_customers)
+    SELECT 'dim_customer' AS table_name, count(*) AS row_count, NULL::BIGINT AS without_customer
+    FROM staged_customers
+    UNION ALL SELECT 'dim_item', count(*), NULL FROM staged_items
+    UNION ALL SELECT 'dim_company', count(DISTINCT company), NULL FROM staged_orders
+    UNION ALL SELECT 'dim_date', count(DISTINCT order_date), NULL FROM staged_orders
+    UNION ALL {_fact("fact_sales_order", "staged_orders", "customer")}
+    UNION ALL {_fact("fact_sales_invoice", "staged_invoices", "customer_name")}
+    UNION ALL {_fact("fact_quotation", "staged_quotations", "customer_name")}
+"""

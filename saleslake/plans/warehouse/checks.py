@@ -141,11 +141,11 @@ def find_orphans(
         .when(source == "sales_orders", F.trim("value"))
         .otherwise(F.col("value"))
     )
-    names = documents.current_customers(customers)
+    names, codes = documents.current_customers(customers), items.select("item_code").distinct()
     spellings = [
         names.select(F.lit("customer"), F.lit(True), match_key("customer_name")),
-        items.select(F.lit("item"), F.lit(True), match_key("item_code")),
-        items.select(F.lit("item"), F.lit(False), "item_code"),
+        codes.select(F.lit("item"), F.lit(True), match_key("item_code")),
+        codes.select(F.lit("item"), F.lit(False), "item_code"),
     ]
     known = union_all(each.toDF("kind", "loosely", "spelling") for each in spellings).distinct()
     on = {"kind": "reference", "loosely": loosely, "spelling": sought}

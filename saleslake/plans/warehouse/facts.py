@@ -4,6 +4,8 @@ Documents name their customer, and several customers may share a name. The name
 ignoring case and outer spaces, and the smallest customer id wins.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,11 +131,15 @@ def _with_party_keys(lines: DataFrame, customers: DataFrame, companies: DataFram
     return lines.withColumn("company_key", preferred).drop("same_case_key")
 
 
-def read_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact, computed from the extracts. Only the columns and lookups in use are run."""
-    lines = documents.order_lines(read_extract(spark, data_dir, "sales_orders"))
+def read_order_fact(spark: SparkSession, data_dir: str, start: date | None = None) -> DataFrame:
+    """The order fact, or its orders dated from ``start`` on, computed from the extracts.
+
+    Only the columns and lookups that the caller uses are read and run.
+    """
+    versions = read_extract(spark, data_dir, "sales_orders")
+    lines = documents.order_lines(documents.skip_early_runs(versions, "transaction_date", start))
     return order_fact(
-        staging.stage_orders(lines),
+        staging.stage_orders(lines.where(F.col("order_date") >= start) if start else lines),
         dimensions.read_customers(spark, data_dir),
         dimensions.read_items(spark, data_dir),
     )

@@ -24,6 +24,20 @@ def merge_orders(table: Table, lines: DataFrame) -> None:
     table.upsert(newer, ["sales_order_id"])
 
 
+def restate_orders(table: Table, versions: DataFrame, start: date | None) -> None:
+    """Replace the stored orders dated from ``start`` on by the current ones; None replaces all."""
+    recent = documents.skip_early_runs(versions, "transaction_date", start)
+    orders = documents.current_orders(recent).selectExpr(
+        "sales_order_id",
+        "creationdate",
+        "order_date AS transaction_date",
+        "customer",
+        "status",
+        "grand_total",
+    )
+    table.replace_where(orders, f"transaction_date >= DATE '{start}'" if start else "true")
+
+
 def append_invoice_loads(table: Table, loads: Iterable[DataFrame]) -> DataFrame:
     """Append invoice versions whose columns differ from load to load, and return the table.
 
@@ -75,14 +89,5 @@ def order_range_overwrite(
     """
     table = Lake.at(spark, out_dir).table("orders/reported")
     for seen in seen_by_each_load(read_extract(spark, data_dir, "sales_orders"), cut_offs):
-        orders = documents.current_orders(seen).selectExpr(
-            "sales_order_id",
-            "creationdate",
-            "order_date AS transaction_date",
-            "customer",
-            "status",
-            "grand_total",
-        )
-        in_range = f"transaction_date >= DATE '{restate_from.isoformat()}'"
-        table.replace_where(orders, in_range if table.exists() else "true")
+        restate_orders(table, seen, restate_from if table.exists() else None)
     return table.read()

@@ -8,7 +8,7 @@ The jobs replay an extract as one load per cut-off day and a last load of everyt
 scheduled load into an existing lake, pass no cut-offs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.text import flag_to_int
 from saleslake.operators.columns import trim_columns
-from saleslake.operators.incremental import after_mark, high_water_mark
+from saleslake.operators.incremental import after_mark, high_water_mark, runs_reaching
 from saleslake.operators.versions import newest_run
 from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, seen_by_each_load
@@ -130,16 +130,16 @@ def load_items(table: Table, masters: DataFrame) -> None:
 
 def load_orders(table: Table, versions: DataFrame) -> None:
     """Upsert whole orders dated after the last stored order date. A first load takes all."""
-    staged = stage_orders(documents.order_lines(versions))
     mark = (high_water_mark(table, "order_date") or EARLIEST_MARK) if table.exists() else None
+    staged = stage_orders(documents.order_lines(runs_reaching(versions, "transaction_date", mark)))
     table.upsert(after_mark(staged, "order_date", mark), ["sales_order_id"])
 
 
 def load_quotations(table: Table, versions: DataFrame) -> None:
     """Append the quotations that were created after the last stored one."""
-    staged = stage_quotations(documents.quotation_lines(versions))
-    mark = high_water_mark(table, "creation_ts") or EARLIEST_MARK
-    table.append(after_mark(staged, "creation_ts", mark))
+    mark = high_water_mark(table, "creation_ts")
+    staged = stage_quotations(documents.quotation_lines(runs_reaching(versions, "creation", mark)))
+    table.append(after_mark(staged, "creation_ts", mark or EARLIEST_MARK))
 
 
 def load_invoices(table: Table, versions: DataFrame) -> None:
@@ -151,15 +151,21 @@ def load_invoices(table: Table, versions: DataFrame) -> None:
     table.append(stage_invoices(documents.invoice_lines(fetched)))
 
 
-def _replay(
-    load: Callable[[Table, DataFrame], None],
-    extract: DataFrame,
-    name: str,
-    out_dir: str | None,
-    cut_offs: Sequence[date],
-) -> DataFrame:
-    table = Lake.at(extract.sparkSession, out_dir).table(f"staging/{name}")
-    for seen in seen_by_each_load(extract, cut_offs):
+# Each staging table with the extract that feeds it and its load.
+LOADS = {
+    "stg_customer": ("customer_masters", load_customers),
+    "stg_item": ("item_masters", load_items),
+    "stg_sales_order": ("sales_orders", load_orders),
+    "stg_sales_invoice": ("sales_invoices", load_invoices),
+    "stg_quotation": ("quotations", load_quotations),
+}
+
+
+def replay_loads(lake: Lake, data_dir: str, name: str, cut_offs: Sequence[date]) -> DataFrame:
+    """Load the staging table ``name`` as of each cut-off day and then as of now, and return it."""
+    extract, load = LOADS[name]
+    table = lake.table(f"staging/{name}")
+    for seen in seen_by_each_load(read_extract(lake.spark, data_dir, extract), cut_offs):
         load(table, seen)
     return table.read()
 
@@ -171,8 +177,7 @@ def stg_customer_load(
     cut_offs: Sequence[date] = CUT_OFFS,
 ) -> DataFrame:
     """Load newly created customers into staging, and return the table."""
-    masters = read_extract(spark, data_dir, "customer_masters")
-    return _replay(load_customers, masters, "stg_customer", out_dir, cut_offs)
+    return replay_loads(Lake.at(spark, out_dir), data_dir, "stg_customer", cut_offs)
 
 
 def stg_item_load(
@@ -182,8 +187,7 @@ def stg_item_load(
     cut_offs: Sequence[date] = CUT_OFFS,
 ) -> DataFrame:
     """Load each newer item listing into staging, and return the table."""
-    masters = read_extract(spark, data_dir, "item_masters")
-    return _replay(load_items, masters, "stg_item", out_dir, cut_offs)
+    return replay_loads(Lake.at(spark, out_dir), data_dir, "stg_item", cut_offs)
 
 
 def stg_sales_order_load(
@@ -193,8 +197,7 @@ def stg_sales_order_load(
     cut_offs: Sequence[date] = CUT_OFFS,
 ) -> DataFrame:
     """Load the cleaned lines of newly dated orders into staging, and return the table."""
-    versions = read_extract(spark, data_dir, "sales_orders")
-    stored = _replay(load_orders, versions, "stg_sales_order", out_dir, cut_offs)
+    stored = replay_loads(Lake.at(spark, out_dir), data_dir, "stg_sales_order", cut_offs)
     return stored.select(*_ORDER_COLUMNS)
 
 
@@ -205,8 +208,7 @@ def stg_quotation_load(
     cut_offs: Sequence[date] = CUT_OFFS,
 ) -> DataFrame:
     """Append the lines of newly created quotations to staging, and return the table."""
-    versions = read_extract(spark, data_dir, "quotations")
-    return _replay(load_quotations, versions, "stg_quotation", out_dir, cut_offs)
+    return replay_loads(Lake.at(spark, out_dir), data_dir, "stg_quotation", cut_offs)
 
 
 def stg_sales_invoice_load(
@@ -216,6 +218,5 @@ def stg_sales_invoice_load(
     cut_offs: Sequence[date] = CUT_OFFS,
 ) -> DataFrame:
     """Append the lines of newly fetched invoice versions to staging, and return the table."""
-    versions = read_extract(spark, data_dir, "sales_invoices")
-    stored = _replay(load_invoices, versions, "stg_sales_invoice", out_dir, cut_offs)
+    stored = replay_loads(Lake.at(spark, out_dir), data_dir, "stg_sales_invoice", cut_offs)
     return stored.select(*_INVOICE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +20,9 @@ SQL_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
@@ -28,6 +32,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A build or a stream runs the same few hundred generated classes again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("saleslake").config(map=defaults | (settings or {}))
     if master:
@@ -46,9 +52,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def run_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]
-) -> list[R]:
+def run_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster.
 
     Results come in the order of ``inputs``. Every action is finished before an error is raised.

@@ -45,13 +45,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Write to ``path``. What was there stays until the new export is complete, and is then kept
-    in ``_replaced`` beside it, so that neither a failed job nor a mistyped path destroys data."""
+    """Write to ``path``, so that neither a failed job nor a mistyped path destroys data.
+
+    An earlier export stays until the new one is complete, and is then kept in ``_replaced`` beside
+    it. Anything at ``path`` that Spark didn't write is refused.
+    """
     files = FileSystem(spark, path)
     if not files.exists(path):
         write(path)
         return
-    parent, name = posixpath.split(path.rstrip("/"))
+    has_content = files.is_file(path) or files.last_match(f"{path}/[^_]*")
+    if has_content and not files.exists(f"{path}/_SUCCESS"):
+        raise FileExistsError(f"{path} exists and is not an earlier export")
+    parent, name = posixpath.split(files.qualified(path))
     label = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     write(f"{parent}/_incoming/{label}")
     files.move(path, f"{parent}/_replaced/{label}")

@@ -14,6 +14,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

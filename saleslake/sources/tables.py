@@ -25,8 +25,8 @@ from saleslake.sources.scratch import new_folder
 LOAD = "load_no"
 MANIFEST = "_manifest.json"
 
-# Every so many loads, a table is rewritten as one load if it has grown by at least this share
-# since it last was. The share keeps all rewriting proportional to what was loaded.
+# Every so many loads, a table with replaced rows is rewritten as one load if it has grown by at
+# least this share since it last was. The share keeps all rewriting proportional to what was loaded.
 COMPACT_EVERY = 32
 COMPACT_GROWTH = 0.25
 
@@ -67,8 +67,11 @@ class Table:
     def exists(self) -> bool:
         return self._manifest() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows, under the merged schema of all loads."""
+    def read(self, with_superseded: bool = False) -> DataFrame:
+        """The current rows, under the merged schema of all loads.
+
+        ``with_superseded`` saves a join where rows that an upsert has replaced do no harm.
+        """
         manifest = self._required_manifest()
         rows = loaded = self._scan(manifest)
         for load in manifest.loads:
@@ -76,7 +79,7 @@ class Table:
                 replaced = (F.col(LOAD) < load.number) & F.expr(load.replaces_where)
                 rows = rows.where(~replaced.eqNullSafe(True))
         upserts = [load.number for load in manifest.loads if load.replaces_keys]
-        if upserts:
+        if upserts and not with_superseded:
             rows = _without_replaced(rows, loaded.where(F.col(LOAD).isin(upserts)), manifest.keys)
         return rows.selectExpr(*[f"`{name}`" for name in manifest.columns.names])
 
@@ -179,7 +182,7 @@ class Table:
         folder = self._folder(load.number)
         rows.write.save(folder, self.file_format, partitionBy=after.partition_by or None)
         self._files.publish_text(f"{folder}/{MANIFEST}", json.dumps(asdict(after)))
-        if len(after.loads) % COMPACT_EVERY == 0:
+        if (keys or condition) and len(after.loads) % COMPACT_EVERY == 0:
             first, *later = [self._files.size(each) for each in self.live_folders()]
             if sum(later) >= COMPACT_GROWTH * first:
                 self.compact()

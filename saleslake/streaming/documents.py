@@ -34,7 +34,8 @@ def start_order_lines(orders: DataFrame, lake: Lake, every: str | None = None) -
             "open_amount",
             "creationdate",
         )
-        merge_orders(table, lines)
+        with shared(lines):
+            merge_orders(table, lines)
 
     needed = orders.select("name", "status", "items", "creationdate")
     return start_loading(needed, load, lake.path("checkpoints/order_lines"), every)
@@ -49,8 +50,10 @@ def start_daily_totals(orders: DataFrame, lake: Lake, every: str | None = None)
     values, daily = lake.table(ORDER_VALUES), lake.table(DAILY_TOTALS)
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        newer = not_yet_stored(_order_values(batch), values, ["sales_order_id"], "creationdate")
-        with shared(newer) as changed:
+        with (
+            shared(_order_values(batch)) as arrived,
+            shared(not_yet_stored(arrived, values, ["sales_order_id"], "creationdate")) as changed,
+        ):
             daily.upsert(_restated_days(values, changed), ["order_date"])
             values.upsert(changed, ["sales_order_id"])
 
@@ -65,7 +68,8 @@ def start_quotation_versions(
     table = lake.table(QUOTATION_VERSIONS)
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        table.append(not_yet_stored(batch.distinct(), table, batch.columns))
+        with shared(batch.distinct()) as different:
+            table.append(not_yet_stored(different, table, batch.columns))
 
     versions = quotations.selectExpr(
         "name AS quotation_id", "modified", "status", "valid_till", "net_total"

@@ -2,10 +2,8 @@
 
 import csv
 import importlib
-import io
 import math
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,10 +56,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text; after ``collect``, the plan that was really run."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The text that ``rows.explain("formatted")`` would print."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def csv_rows(folder: str) -> tuple[list[str], list[list[str]]]:

@@ -1,7 +1,12 @@
-"""Every job that SQL can state gives the columns and rows that DuckDB computes."""
+"""Every job that SQL can state gives the columns and rows that DuckDB computes.
+
+On so little data one job leaves most cores idle, so the selected cases run side by side, and each
+test waits for its own.
+"""
 
 import re
-import threading
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -14,24 +19,32 @@ STATED = {name: job for name, job in jobs().items() if sql_of(job)}
 UNWANTED_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plans of all DataFrames that are written during the test."""
-    frame, plans, one_at_a_time = type(spark.range(0)), [], threading.Lock()
-    writer_of = frame.write.fget
+def with_checked_plan(rows):
+    assert not UNWANTED_STEPS.findall(plan_of(rows))
+    return rows
+
 
-    def write(rows):
-        with one_at_a_time:
-            plans.append(plan_of(rows))
-        return writer_of(rows)
+def check(spark, job, data_dir):
+    assert_matches_sql(with_checked_plan(job(spark, data_dir)), data_dir, sql_of(job))
 
-    monkeypatch.setattr(frame, "write", property(write))
-    return plans
+
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The running check of each selected case. Plans are also checked whenever rows are written."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(frame, "write", property(lambda rows: writer_of(with_checked_plan(rows))))
+        yield {
+            (name, data): pool.submit(check, spark, STATED[name], request.getfixturevalue(data))
+            for name, data in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_with_keyed_joins_only(spark, data_dir, written_plans, name):
-    job = STATED[name]
-    result = job(spark, data_dir)
-    assert not UNWANTED_STEPS.findall("".join([plan_of(result), *written_plans]))
-    assert_matches_sql(result, data_dir, sql_of(job))
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql_with_keyed_joins_only(checks, name, data):
+    checks[name, data].result()

@@ -14,7 +14,7 @@ from saleslake.operators.lookup import lookup, lookup_by_name, with_run_in_force
 from saleslake.operators.nested import flatten_child, flatten_latest
 from saleslake.operators.profile import profile_columns
 from saleslake.operators.series import fill_days
-from saleslake.operators.versions import first_per_key, latest_per_key
+from saleslake.operators.versions import first_per_key, latest_per_key, since_first_match
 from tests.comparing import assert_same_rows
 
 
@@ -25,6 +25,14 @@ def test_the_latest_row_wins_as_a_whole_even_with_nulls(spark):
     assert_same_rows(first_per_key(versions, ["id"], "run"), [("a", 1, "old"), (None, 1, "x")])
 
 
+def test_skipping_early_runs_revives_no_superseded_version(spark):
+    rows = [("old", 1, 0), ("moved out", 2, 9), ("moved out", 3, 0), ("moved in", 1, 0)]
+    versions = spark.createDataFrame([*rows, ("moved in", 4, 9)], "id string, run int, day int")
+    recent = since_first_match(versions, F.col("day") > 5, "run")
+    assert recent.count() == 3
+    assert_same_rows(latest_per_key(recent, ["id"], "run").where("day > 5"), [("moved in", 4, 9)])
+
+
 def test_flattening_keeps_empty_documents_and_null_elements(spark):
     rows = [("two", 1, [None, (5,)]), ("empty", 1, []), ("null", 1, None)]
     documents = spark.createDataFrame(rows, "id string, run int, items array<struct<qty:int>>")

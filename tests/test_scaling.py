@@ -11,7 +11,7 @@ from saleslake.operators.ranking import top_n_per_group
 from saleslake.operators.versions import latest_per_key
 from saleslake.plans import documents
 from saleslake.plans.ingest import audit, silver
-from saleslake.plans.marts import backlog, delivery, invoices
+from saleslake.plans.marts import backlog, delivery, invoices, overview
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.schemas import SALES_INVOICE
 from tests.comparing import plan_of
@@ -58,11 +58,18 @@ def test_an_unused_lookup_is_not_run(spark, sample):
 
 def test_copies_and_top_lists_are_reduced_before_the_shuffle(spark, sample):
     orders = read_extract(spark, sample, "sales_orders")
-    assert "partial_max_by" in plan_of(documents.order_lines(orders))
+    assert "partial_max_by" in plan_of(documents.current_orders(orders))
+    assert "row_number(), 1, Partial" in plan_of(documents.order_lines(orders))
     limited = plan_of(top_n_per_group(orders, "customer", "grand_total", "name", 5))
     assert "row_number(), 5, Partial" in limited
 
 
+def test_a_report_on_recent_orders_skips_earlier_runs_in_the_scan(spark, sample):
+    plan = plan_of(overview.order_mtd_kpis(spark, sample))
+    assert "GreaterThanOrEqual(transaction_date,2025-06-01)" in plan
+    assert "GreaterThanOrEqual(creationdate,Scalar" in plan
+
+
 def test_json_is_parsed_once_and_only_in_the_newest_batch(spark, sample):
     pages = silver.newest_batch(read_extract(spark, sample, "bronze_batches"), SALES_INVOICE)
     plan = plan_of(silver.flatten_invoices(silver.parse_pages(pages, SALES_INVOICE)))

@@ -134,6 +134,16 @@ def test_an_export_takes_the_place_of_the_last_one_only_when_complete(spark, tmp
     assert sorted_rows(spark.read.parquet(str(kept))) == [("a", 1)]
 
 
+def test_an_export_leaves_other_files_alone(tmp_path, pairs):
+    notes = tmp_path / "home" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for path in (notes, notes.parent):
+        with pytest.raises(FileExistsError, match="not an earlier export"):
+            export_csv(pairs(("a", 1)), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(5))
     assert stored.count() == 5
