@@ -22,7 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "selection" in inspect.signature(job).parameters:
         options["selection"] = Selection(*[options.pop(part.name) for part in _SELECTION_FIELDS])
 
-    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("saleslake").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if parquet:
         export_parquet(result, parquet)
@@ -58,11 +59,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+        return
     # A scheduled call means one load, made today.
     default = {"today": date.today(), "cut_offs": ()}.get(name, default)
     element = (typing.get_args(kind) or [kind])[0]
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if element is date else element,
         nargs="*" if typing.get_origin(kind) is Sequence else None,
         default=default,

@@ -12,6 +12,10 @@ from saleslake.operators.columns import union_all
 Declared = Mapping[str, Sequence[str]]
 
 
+class DataTestError(Exception):
+    """Data tests failed, and the caller asked for that to be an error."""
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What a list of tests found.

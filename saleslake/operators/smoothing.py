@@ -101,13 +101,15 @@ def smooth_to_day(
 
 
 def _scaled(rows: DataFrame, parameter: str, factors: Sequence[float]) -> DataFrame:
-    values = F.transform(F.lit(list(factors)), lambda by: F.least(by * F.col(parameter), F.lit(1.0)))
+    current, upper_bound = F.col(parameter), F.lit(1.0)
+    values = F.transform(F.lit(list(factors)), lambda by: F.least(by * current, upper_bound))
     return rows.withColumn(parameter, F.explode(F.array_distinct(values)))
 
 
 def _fold(values: Column, alpha: Column, beta: Column) -> Column:
     def state(fields: Sequence[Column]) -> Column:
-        return F.struct(*[each.alias(name) for each, name in zip(fields, _FOLD_FIELDS, strict=True)])
+        named = zip(_FOLD_FIELDS, fields, strict=True)
+        return F.struct(*[value.alias(name) for name, value in named])
 
     def step(now: Column, observed: Column) -> Column:
         predicted = now["level"] + now["trend"]

@@ -97,7 +97,9 @@ def order_lines(versions: DataFrame) -> DataFrame:
 def order_terms(versions: DataFrame) -> DataFrame:
     """One row per payment term of an order, numbered by ``term_no`` as lines are."""
     orders = versions.withColumnsRenamed(ORDER_NAMES).drop("items")
-    return flatten_latest(orders, "sales_order_id", RUN, "payment_schedule", PAYMENT_TERM, "term_no")
+    return flatten_latest(
+        orders, "sales_order_id", RUN, "payment_schedule", PAYMENT_TERM, "term_no"
+    )
 
 
 def invoice_lines(versions: DataFrame) -> DataFrame:

@@ -57,11 +57,11 @@ def customer_trends(
     invoices: DataFrame, alpha: float = CUSTOMER_ALPHA, beta: float = CUSTOMER_BETA
 ) -> DataFrame:
     """Each customer's smoothed daily sales as of the last posting to any customer."""
-    daily = materialize(
-        _sales_per_customer_and_day(invoices.dropna(subset=["customer", "posting_date"]))
-    ).withColumn("item_amount", cents("item_amount"))
+    known = invoices.dropna(subset=["customer", "posting_date"])
+    daily = materialize(_sales_per_customer_and_day(known))
+    daily = daily.withColumn("sales", cents("item_amount"))
     last_day = daily.agg(F.max("posting_date")).scalar()
-    states = smooth_to_day(daily, "posting_date", "item_amount", ["customer"], last_day, alpha, beta)
+    states = smooth_to_day(daily, "posting_date", "sales", ["customer"], last_day, alpha, beta)
     return states.withColumn(f"forecast_day_{HORIZON}", F.col("level") + HORIZON * F.col("trend"))
 
 

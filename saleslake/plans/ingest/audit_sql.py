@@ -29,7 +29,8 @@ SOURCE_FIELD_PROFILE = f"""
     WITH {FETCHES},
     good AS (SELECT *, count(*) OVER (PARTITION BY doctype) AS total FROM fetches WHERE usable),
     fields AS (
-        SELECT doctype, total, fetch_id, member.key AS field, arg_max(member.type, member.id) AS kind
+        SELECT doctype, total, fetch_id, member.key AS field,
+            arg_max(member.type, member.id) AS kind
         FROM good, json_each(doc) AS member GROUP BY ALL
     )
     SELECT doctype, field,

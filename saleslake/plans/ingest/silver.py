@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleslake.functions.parsing import parse_number
 from saleslake.functions.strict_json import as_text, parse_value
 from saleslake.operators.columns import parse_columns, trim_columns, union_all, with_costly_column
 from saleslake.operators.nested import flatten_child
@@ -133,11 +134,11 @@ def flatten_invoice_lines(parsed: DataFrame) -> DataFrame:
     """One row per invoice line; ``payments`` and ``sales_team`` remain lists of text records."""
     kind = schemas.SALES_INVOICE
     invoices = _one_row_per_document(parsed, kind, dates=["posting_date", "due_date"])
-    invoices = trim_columns(invoices.withColumnRenamed("name", "sales_invoice_id"), _INVOICE_TRIMMED)
-    amounts = invoices.withColumn("largest_payment", F.col("payments.payment_amount"))
-    amounts = parse_columns(amounts, {"largest_payment": T.ArrayType(schemas.NUMBER)})
-    invoices = amounts.withColumn("largest_payment", F.array_max("largest_payment"))
-    return _spread(invoices, kind, "items", _INVOICE_LINE, "line_no")
+    invoices = invoices.withColumnRenamed("name", "sales_invoice_id").withColumn(
+        "largest_payment", F.array_max(F.transform("payments.payment_amount", parse_number))
+    )
+    trimmed = trim_columns(invoices, _INVOICE_TRIMMED)
+    return _spread(trimmed, kind, "items", _INVOICE_LINE, "line_no")
 
 
 def flatten_invoices(parsed: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def _at_least_one(child: str) -> str:
 _PAGES = """
     pages AS (
         SELECT *, coalesce(
-            json_type(parsed) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(parsed, '$[*]')), false
+            json_type(parsed) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(parsed, '$[*]')),
+            false
         ) AS good
         FROM (SELECT *, if(json_valid(data), data, NULL)::JSON AS parsed FROM bronze_batches)
     ),

@@ -187,7 +187,9 @@ def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFram
     return backlog_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
 
 
-def backlog_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def backlog_kpis(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The backlog's value and quantity, and how many orders, customers and items it touches."""
     return headline(_lines(spark, data_dir, selection))
 

@@ -86,9 +86,10 @@ def headline(invoices: DataFrame, today: date) -> DataFrame:
 def paid_and_unpaid(invoices: DataFrame) -> DataFrame:
     """Two rows, 'Paid' and 'Unpaid', with the amount and its share of both together."""
     paid, unpaid = money_total("payment_amount"), money_total("outstanding_amount")
-    both = invoices.agg(paid.alias("Paid"), unpaid.alias("Unpaid"), cents(paid + unpaid).alias("all"))
-    parts = both.unpivot("all", None, "part", "amount")
-    return parts.select("part", "amount", F.try_divide("amount", "all").alias("share"))
+    parts = invoices.agg(
+        paid.alias("Paid"), unpaid.alias("Unpaid"), cents(paid + unpaid).alias("both")
+    ).unpivot("both", None, "part", "amount")
+    return parts.select("part", "amount", F.try_divide("amount", "both").alias("share"))
 
 
 def aging(invoices: DataFrame, today: date) -> DataFrame:
@@ -98,7 +99,8 @@ def aging(invoices: DataFrame, today: date) -> DataFrame:
     for label, most_days in AGING_BUCKETS.items():
         bucket = bucket.when(days <= most_days, label)
     return invoices.groupBy(bucket.otherwise(OLDEST_BUCKET).alias("aging_bucket")).agg(
-        F.count("*").alias("invoices"), money_total("outstanding_amount").alias("outstanding_amount")
+        F.count("*").alias("invoices"),
+        money_total("outstanding_amount").alias("outstanding_amount"),
     )
 
 
@@ -181,7 +183,9 @@ def invoice_status(
     return with_status(read_invoices(spark, data_dir, selection), selection.today)
 
 
-def invoice_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def invoice_kpis(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Total sales, collections and receivables, with alerts on too much unpaid or overdue."""
     return headline(read_invoices(spark, data_dir, selection), selection.today)
 

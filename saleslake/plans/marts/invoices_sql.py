@@ -68,8 +68,8 @@ INVOICE_PAYMENT_SPLIT = f"""
 RECEIVABLES_AGING = f"""
     WITH {BILLED}
     SELECT CASE WHEN age > 90 THEN '90+' WHEN age > 60 THEN '61-90' WHEN age > 30 THEN '31-60'
-            WHEN age > 0 THEN '0-30' WHEN age <= 0 THEN 'Not Due' ELSE 'Unknown' END AS aging_bucket,
-        count(*) AS invoices, {money("unpaid")} AS outstanding_amount
+            WHEN age > 0 THEN '0-30' WHEN age <= 0 THEN 'Not Due' ELSE 'Unknown'
+        END AS aging_bucket, count(*) AS invoices, {money("unpaid")} AS outstanding_amount
     FROM billed GROUP BY ALL
 """
 

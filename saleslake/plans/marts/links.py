@@ -78,7 +78,7 @@ def document_groups(
     invoiced = _labelled(spans, SALES_INVOICE, "sales_invoice_id", "anchors")
     invoiced = materialize(_anchored(invoiced, F.array_min("anchors")))
 
-    bridges = invoiced.select(F.col("anchor").alias("node"), F.explode("anchors").alias("neighbour"))
+    bridges = invoiced.selectExpr("anchor AS node", "explode(anchors) AS neighbour")
     members = union_all([quoted, ordered, invoiced.drop("anchors")])
     members = lookup(members, connected_components(bridges), {"node": "anchor"})
     members = materialize(

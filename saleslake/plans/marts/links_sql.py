@@ -37,12 +37,14 @@ LINKED_DOCUMENT_GROUPS = f"""
         )
     ),
     named AS (
-        SELECT 'Sales Order/' || name AS a, 'Quotation/' || trim(quotation_item) AS b FROM orders_now
+        SELECT 'Sales Order/' || name AS a, 'Quotation/' || trim(quotation_item) AS b
+        FROM orders_now
         UNION SELECT 'Sales Invoice/' || name, 'Sales Order/' || line.sales_order
         FROM invoice_lines WHERE docstatus = 1
     ),
     links AS (
-        SELECT unnest([a, b]) AS node, unnest([b, a]) AS other FROM named SEMI JOIN nodes ON node = b
+        SELECT unnest([a, b]) AS node, unnest([b, a]) AS other
+        FROM named SEMI JOIN nodes ON node = b
     ),
     reached(origin, node) AS (
         SELECT node, node FROM nodes UNION SELECT origin, other FROM reached JOIN links USING (node)

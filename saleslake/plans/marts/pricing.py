@@ -25,7 +25,7 @@ def with_list_price(lines: DataFrame, item_listings: DataFrame) -> DataFrame:
 
 def order_lines_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the list price on its order date, which shows the discounts given."""
-    lines = documents.order_lines(read_extract(spark, data_dir, "sales_orders")).where("line_no > 0")
+    lines = documents.order_lines(read_extract(spark, data_dir, "sales_orders"))
     lines = lines.select("sales_order_id", "line_no", "order_date", "item_code", "rate")
     listings = read_extract(spark, data_dir, "item_masters")
-    return with_list_price(trim_columns(lines, ["item_code"]), listings)
+    return with_list_price(trim_columns(lines.where("line_no > 0"), ["item_code"]), listings)

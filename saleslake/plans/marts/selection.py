@@ -42,7 +42,7 @@ EVERYTHING = Selection()
 
 
 def against_promise(today: Column) -> dict[str, Column]:
-    """Judge by the promised date. As on the overview page, "On Time" means not before it."""
+    """Statuses by the promised date. Beware: on this page "On Time" means on or after it."""
     promised, delivery = F.col("order_date") + PROMISED_DAYS, F.col("delivery_date")
     return {
         ON_TIME: delivery >= promised,
@@ -53,7 +53,7 @@ def against_promise(today: Column) -> dict[str, Column]:
 
 
 def against_today(today: Column) -> dict[str, Column]:
-    """Judge by the days left until delivery. "On Time" doesn't restrict."""
+    """Statuses by the days left until delivery. "On Time" doesn't restrict."""
     days_left = F.datediff("delivery_date", today)
     return {
         OVERDUE: days_left < 0,
@@ -63,7 +63,7 @@ def against_today(today: Column) -> dict[str, Column]:
 
 
 def against_order_date(today: Column) -> dict[str, Column]:
-    """Judge by the order date: only a delivery by that very day is on time."""
+    """Statuses by the order date: only a delivery by that very day is on time."""
     ordered, delivery = F.col("order_date"), F.col("delivery_date")
     return {
         ON_TIME: delivery <= ordered,

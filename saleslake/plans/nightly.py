@@ -15,7 +15,9 @@ from saleslake.sources.schemas import DATE, TIMESTAMP
 from saleslake.sources.tables import Lake
 
 
-def refresh_lake(fetches: DataFrame, lake: Lake, today: date) -> dict[str, DataFrame]:
+def refresh_lake(
+    fetches: DataFrame, lake: Lake, today: date, strict: bool = False
+) -> dict[str, DataFrame]:
     """Run all three layers in order, and return the warehouse's stored models by name.
 
     Each layer reads only what the one before has stored, and each can be repeated. After a stop
@@ -24,7 +26,7 @@ def refresh_lake(fetches: DataFrame, lake: Lake, today: date) -> dict[str, DataF
     bronze.ingest_runs(fetches, lake)
     # Manual and scheduled runs mix, so only the run time tells which batch is the newest.
     silver.refresh_all(bronze.bronze_table(lake).read(), lake, newest_by="creationdate")
-    return build_warehouse(silver_sources(lake), lake, today)
+    return build_warehouse(silver_sources(lake), lake, today, strict)
 
 
 def silver_sources(lake: Lake) -> Sources:
@@ -57,13 +59,18 @@ def silver_sources(lake: Lake) -> Sources:
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: date = REPORT_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Refresh Bronze, Silver and the warehouse from the fetched documents.
 
-    Returns the new order fact's lines with what is still open on them.
+    Returns the new order fact's lines with what is still open on them. With ``strict``, failing
+    data tests are an error.
     """
-    models = refresh_lake(read_fetches(spark, data_dir), Lake.at(spark, out_dir), today)
+    models = refresh_lake(read_fetches(spark, data_dir), Lake.at(spark, out_dir), today, strict)
     return models["fact_sales_order"].select(
         "sales_order_id",
         "line_no",

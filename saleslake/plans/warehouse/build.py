@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from saleslake.operators.columns import union_all
 from saleslake.operators.incremental import high_water_mark
 from saleslake.operators.lookup import lookup
+from saleslake.operators.quality import DataTestError
 from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, REPORT_DATE
 from saleslake.plans.warehouse import dimensions, facts, snapshots, staging
@@ -45,7 +46,9 @@ class Sources:
         )
 
 
-def build_warehouse(sources: Sources, lake: Lake, today: date) -> dict[str, DataFrame]:
+def build_warehouse(
+    sources: Sources, lake: Lake, today: date, strict: bool = False
+) -> dict[str, DataFrame]:
     """Bring every table up to date, and return the stored models by name.
 
     The tables of a layer are written side by side, each from the stored layer below. History is
@@ -61,7 +64,7 @@ def build_warehouse(sources: Sources, lake: Lake, today: date) -> dict[str, Data
     }
     staged = _overwrite_all(lake, "staging", cleaned)
     models = staged | build_star(staged, lake, today)
-    report_data_tests(models, lake)
+    report_data_tests(models, lake, strict)
     return models
 
 
@@ -87,26 +90,27 @@ def build_star(staged: Mapping[str, DataFrame], lake: Lake, today: date) -> dict
     return stored | _overwrite_all(lake, "core", measured)
 
 
-def report_data_tests(models: Mapping[str, DataFrame], lake: Lake) -> bool:
-    """Store the results of all data tests in ``TEST_REPORT``, and say whether all have passed.
+def report_data_tests(models: Mapping[str, DataFrame], lake: Lake, strict: bool = False) -> None:
+    """Store the results of all data tests in ``TEST_REPORT``, and log the failing ones.
 
-    Failing tests are logged, but don't undo a build.
+    With ``strict`` these are also an error, which a scheduler can see. The tables stay as built.
     """
     report = lake.table(TEST_REPORT).overwrite(run_data_tests(models))
     failed = report.where("NOT passed").select("test", "model", "column_name", "failures").collect()
     for test in failed:
         log.warning("The %s test of %s.%s has %s failures", *test)
-    return not failed
+    if failed and strict:
+        raise DataTestError(f"{len(failed)} data tests failed; see {lake.path(TEST_REPORT)}")
 
 
 def _take_snapshots(sources: Sources, lake: Lake) -> None:
     def items() -> None:
-        run = snapshots.runs_of(sources.items)[-1]
+        run = snapshots.last_run_of(sources.items)
         listing = snapshots.listed_in(sources.items, run)
         snapshots.merge_items(lake.table("history/item"), listing, run)
 
     def customers() -> None:
-        run = snapshots.runs_of(sources.customers)[-1]
+        run = snapshots.last_run_of(sources.customers)
         snapshots.merge_customers(lake.table("history/customer"), sources.customers, run)
 
     def companies() -> None:
@@ -138,14 +142,19 @@ def _summary(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: date = REPORT_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the whole warehouse from the extracts.
 
     Returns the rows written to each dimension and fact, and how many fact rows found no customer.
+    With ``strict``, failing data tests are an error.
     """
     sources = Sources.from_extracts(spark, data_dir)
-    return _summary(build_warehouse(sources, Lake.at(spark, out_dir), today))
+    return _summary(build_warehouse(sources, Lake.at(spark, out_dir), today, strict))
 
 
 def warehouse_incremental_build(
@@ -154,6 +163,7 @@ def warehouse_incremental_build(
     out_dir: str | None = None,
     cut_offs: Sequence[date] = CUT_OFFS,
     today: date = REPORT_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Like ``warehouse_build``, but load staging by high-water marks instead of rewriting it.
 
@@ -171,7 +181,7 @@ def warehouse_incremental_build(
     newest = versions.groupBy("sales_invoice_id").agg(F.max("creation_ts").alias("creation_ts"))
     invoices = lookup(versions, newest, {name: name for name in newest.columns}, "left_semi")
     star = build_star(staged | {"stg_sales_invoice": invoices}, lake, today)
-    report_data_tests(staged | star, lake)
+    report_data_tests(staged | star, lake, strict)
     return _summary(star)
 
 

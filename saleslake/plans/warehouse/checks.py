@@ -155,9 +155,9 @@ def find_orphans(
 def _references(versions: DataFrame, source: str, customer: str) -> DataFrame:
     """One row per current document and distinct value that it refers to."""
     codes = F.coalesce(F.array_distinct("items.item_code"), F.array())
-    values = versions.select("name", "creationdate", F.concat(F.array(customer), codes).alias("all"))
-    listed = latest_per_key(values, ["name"], "creationdate").select(
-        F.posexplode("all").alias("place", "value")
+    named = versions.withColumn("values", F.concat(F.array(customer), codes))
+    listed = latest_per_key(named, ["name"], "creationdate").select(
+        F.posexplode("values").alias("place", "value")
     )
     return listed.where("value IS NOT NULL").select(
         F.lit(source).alias("source"),
@@ -166,22 +166,30 @@ def _references(versions: DataFrame, source: str, customer: str) -> DataFrame:
     )
 
 
-def _reported(outcome: quality.Outcome) -> DataFrame:
+def _reported(outcome: quality.Outcome, strict: bool = False) -> DataFrame:
     for model, column in outcome.missing_columns:
         log.warning("A test is declared for %s.%s, but there is no such column", model, column)
+    if strict and not outcome.passed():
+        raise quality.DataTestError("The extracts fail their tests; run without strict to see how")
     return outcome.rows
 
 
-def warehouse_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that would fail each not-null test. For one overall pass or fail, or other
-    tests, call ``source_not_null_outcome``."""
-    return _reported(source_not_null_outcome(spark, data_dir))
+def warehouse_not_null_tests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Count the rows that would fail each not-null test.
+
+    With ``strict``, any failure is an error. ``source_not_null_outcome`` takes other tests and
+    gives the overall verdict as a value.
+    """
+    return _reported(source_not_null_outcome(spark, data_dir), strict)
 
 
-def warehouse_unique_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids and keys that occur more than once. For one overall pass or fail, or other
-    tests, call ``source_unique_outcome``."""
-    repeated = _reported(source_unique_outcome(spark, data_dir))
+def warehouse_unique_tests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """List the ids and keys that occur more than once.
+
+    With ``strict``, any such value is an error. ``source_unique_outcome`` takes other tests and
+    gives the overall verdict as a value.
+    """
+    repeated = _reported(source_unique_outcome(spark, data_dir), strict)
     return repeated.selectExpr("column_name AS test", "value", "occurrences")
 
 

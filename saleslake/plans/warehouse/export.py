@@ -39,7 +39,7 @@ def warehouse_export(
     out_dir: str | None = None,
     tables: Sequence[str] = EXPORTED_TABLES,
 ) -> DataFrame:
-    """Export tables to the Parquet folders ``<out_dir>/exports/<table>``, and describe the copies."""
+    """Export tables as Parquet to ``<out_dir>/exports/<table>``, and describe the copies."""
     folder = Lake.at(spark, out_dir).path("exports")
     export_tables(spark, {name: read_as_stored(spark, data_dir, name) for name in tables}, folder)
     return union_all(describe_copy(name, spark.read.parquet(f"{folder}/{name}")) for name in tables)

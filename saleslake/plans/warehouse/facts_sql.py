@@ -30,7 +30,8 @@ FACT_SALES_ORDER = f"""
         delivery_date, coalesce(line.qty, 0) AS qty, coalesce(line.rate, 0) AS rate,
         coalesce(line.amount, 0) AS amount, coalesce(remaining, 0) AS open_qty,
         coalesce(remaining * line.rate, 0) AS open_amount,
-        coalesce(trim(status), 'Open') AS order_status, if(remaining = 0, 1, 0) AS is_fully_delivered,
+        coalesce(trim(status), 'Open') AS order_status,
+        if(remaining = 0, 1, 0) AS is_fully_delivered,
         coalesce(trim(quotation_item), 'N/A') AS quotation_item,
         coalesce(trim(line.warehouse), 'N/A') AS warehouse, seller AS company
     FROM d

@@ -24,6 +24,11 @@ def runs_of(masters: DataFrame) -> list[str]:
     return sorted(run for (run,) in runs.collect()) or [NO_RUN]
 
 
+def last_run_of(masters: DataFrame) -> str:
+    """The last of ``runs_of``."""
+    return masters.selectExpr("string(max(creationdate))").first()[0] or NO_RUN
+
+
 def listed_in(masters: DataFrame, run: str) -> DataFrame:
     """The rows of one of ``runs_of``."""
     return masters.where(F.col("creationdate") == F.lit(run).cast("timestamp_ntz"))

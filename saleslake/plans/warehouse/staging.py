@@ -96,9 +96,11 @@ def stage_orders(lines: DataFrame) -> DataFrame:
     ``customer`` stays as the order has it, so that a missing customer can't be taken for one who
     happens to be named like the label.
     """
-    named = lines.withColumns(
-        {"customer_name": F.col("customer"), "is_fully_delivered": flag_to_int("is_fully_delivered")}
-    ).selectExpr(*_ORDER_COLUMNS, "customer", "batchid")
+    named = (
+        lines.withColumn("customer_name", F.col("customer"))
+        .withColumn("is_fully_delivered", flag_to_int("is_fully_delivered"))
+        .selectExpr(*_ORDER_COLUMNS, "customer", "batchid")
+    )
     return trim_columns(named, ["item_code", *ORDER_DEFAULTS]).fillna(ORDER_DEFAULTS)
 
 

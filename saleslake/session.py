@@ -24,7 +24,9 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
     defaults = {
         "spark.ui.enabled": "false",

@@ -1,5 +1,6 @@
 """Plain Parquet and CSV folders for other tools."""
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from saleslake.session import run_concurrently
 from saleslake.sources.files import FileSystem
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a header line, and quotes inside a value doubled.
 CSV_OPTIONS = {
     "header": True,
@@ -50,6 +53,7 @@ def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     An earlier export stays until the new one is complete, and is then kept in ``_replaced`` beside
     it. Anything at ``path`` that Spark didn't write is refused.
     """
+    log.info("Exporting to %s", path)
     files = FileSystem(spark, path)
     if not files.exists(path):
         write(path)

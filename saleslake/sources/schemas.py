@@ -23,6 +23,7 @@ def _record(base: T.StructType | None = None, /, **fields: T.DataType) -> T.Stru
     return T.StructType([T.StructField(name, kind) for name, kind in merged.items()])
 
 
+# The ERP's field names and types: for each document type its child records, then its header.
 _ORDER_LINE = _record(
     name=TEXT,
     item_code=TEXT,

@@ -10,7 +10,7 @@ are left out on reading, by a join or a filter. One job writes to a table at a t
 """
 
 import json
-import re
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from saleslake.sources.files import FileSystem
 from saleslake.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 LOAD = "load_no"
 MANIFEST = "_manifest.json"
 
@@ -130,13 +132,15 @@ class Table:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{LOAD}={number:08d}"
 
-    def _next_number(self) -> int:
-        """A number that no load has used, not even one that was never finished."""
+    def _last_number(self) -> int:
+        """The number of the last load that was begun, finished or not."""
         last = self._files.last_match(f"{self.path}/{LOAD}=*")
-        return int(re.search(r"\d+$", last).group()) + 1 if last else 1
+        return int(last.rpartition("=")[2]) if last else 0
 
     def _manifest(self) -> _Manifest | None:
-        path = self._files.last_match(f"{self.path}/{LOAD}=*/{MANIFEST}")
+        path = f"{self._folder(self._last_number())}/{MANIFEST}"
+        if not self._files.exists(path):
+            path = self._files.last_match(f"{self.path}/{LOAD}=*/{MANIFEST}")
         if path is None:
             return None
         stored = json.loads(self._files.read_text(path))
@@ -171,7 +175,7 @@ class Table:
             )
         if keys and before.keys and list(keys) != before.keys:
             raise ValueError(f"{self.path} is keyed by {before.keys}, not by {list(keys)}")
-        load = _Load(self._next_number(), bool(keys and before.loads), condition)
+        load = _Load(self._last_number() + 1, bool(keys and before.loads), condition)
         after = _Manifest(
             schema=_merged_schema(before.columns, rows.schema).json(),
             loads=[*before.loads, load],
@@ -182,6 +186,7 @@ class Table:
         folder = self._folder(load.number)
         rows.write.save(folder, self.file_format, partitionBy=after.partition_by or None)
         self._files.publish_text(f"{folder}/{MANIFEST}", json.dumps(asdict(after)))
+        log.info("Wrote %s", folder)
         if (keys or condition) and len(after.loads) % COMPACT_EVERY == 0:
             first, *later = [self._files.size(each) for each in self.live_folders()]
             if sum(later) >= COMPACT_GROWTH * first:

@@ -14,7 +14,8 @@ STREAM_DAILY_ORDER_TOTALS = f"""
     SELECT transaction_date AS order_date, count(DISTINCT name) AS orders,
         {money("line.amount")} AS order_value,
         coalesce(
-            sum((line.qty - line.delivered_qty) * line.rate) FILTER (line.qty > line.delivered_qty), 0
+            sum((line.qty - line.delivered_qty) * line.rate) FILTER (line.qty > line.delivered_qty),
+            0
         ) AS open_value
     FROM order_lines WHERE transaction_date IS NOT NULL GROUP BY ALL
 """

@@ -28,7 +28,8 @@ def distinct_versions(fetches: DataFrame) -> DataFrame:
     """
     texts = fetches.withColumn("text_hash", F.md5("body"))
     different = first_per_key(texts, ["doctype", "name", "text_hash"], "fetch_id").drop("text_hash")
-    return first_per_key(with_content_hash(different).where("md5 IS NOT NULL"), _VERSION, "fetch_id")
+    usable = with_content_hash(different).where("md5 IS NOT NULL")
+    return first_per_key(usable, _VERSION, "fetch_id")
 
 
 def start_bronze(fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -79,7 +79,8 @@ def sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     """Exact values first, so that the last bits of a sum can't change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(at, round(value, 6)) for at, value in enumerate(row) if isinstance(value, float)]
+    rounded = [(at, round(value, 6)) for at, value in enumerate(row) if isinstance(value, float)]
+    return exact, rounded
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -59,8 +59,9 @@ AMOUNTS = [0.0, 0.01, 0.1, 0.2, -0.3, 19.99, 100.0, 100.0, -100.0, 30_000_000.25
 
 CORRUPT_BODIES = [None, "", " ", "{}", "{ }", "[]", "null", "7", "<html>502</html>", "{'a': 1}"]
 CORRUPT_BODIES += ['[{"a": 1}]', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]']
-CORRUPT_PAGES = [None, "", " ", "[]", "null", '{"error": 1}', "[1]", "[{}, null]", "[[{}]]", "[{}]]"]
-CORRUPT_PAGES += ["[{}] x", '[{"a": 1}, {"a"', "[{'a': 1}]", '"[]"', '[{}, "x"]', "[{}],[{}]", "[{}]"]
+ODD_PAGES = [None, "", " ", "[]", "null", '{"error": 1}', "[1]", "[{}, null]", "[[{}]]"]
+ODD_PAGES += ["[{}] x", '[{"a": 1}, {"a"', "[{'a': 1}]", '"[]"', '[{}, "x"]']
+ODD_PAGES += ["[{}]]", "[{}],[{}]", "[{}]"]
 
 
 def write_extract(folder: Path, name: str, rows: list[dict], part: str | None = None) -> str:
@@ -211,7 +212,8 @@ def _fetches(draw: random.Random) -> list[dict]:
                 bodies = [draw.choice(CORRUPT_BODIES)]
                 if document:
                     stale, good = _dumps(draw, _document(draw, doctype)), _dumps(draw, document)
-                    bodies = draw.choice([[good], [good], [*bodies, good], [stale, good, good[:-1]]])
+                    retried, refetched = [*bodies, good], [stale, good, good[:-1]]
+                    bodies = draw.choice([[good], [good], retried, refetched])
                 rows += [batch | {"name": name, "body": body} for body in bodies]
     return [row | {"fetch_id": number} for number, row in enumerate(rows)]
 
@@ -222,9 +224,10 @@ def _pages(draw: random.Random) -> list[dict]:
     rows = []
     for doctype in DOCTYPES:
         for batchid, run in batches:
+            batch = {"doctype": doctype, "batchid": batchid, "creationdate": str(run)}
             good = [_dumps(draw, [_document(draw, doctype) for _ in range(4)]) for _ in range(4)]
-            for number, data in enumerate([*good, good[0], *CORRUPT_PAGES]):
+            for number, data in enumerate([*good, good[0], *ODD_PAGES]):
                 standing = batchid != "scheduled_3" and number != 1
-                page = {"doctype": doctype, "data": data, "md5": f"{number % 4}", "batchid": batchid}
-                rows.append(page | {"creationdate": str(run), "islatest": standing})
+                page = {"data": data, "md5": f"{number % 4}", "islatest": standing}
+                rows.append(batch | page)
     return rows

@@ -6,6 +6,7 @@ import pytest
 
 from saleslake import cli
 from saleslake.catalog import jobs
+from saleslake.operators.quality import DataTestError
 from saleslake.plans.marts.quotations import quotation_status
 from saleslake.plans.marts.selection import Selection
 from tests.comparing import assert_same_rows
@@ -27,6 +28,18 @@ def test_options_become_a_selection(spark, awkward, tmp_path):
     assert_same_rows(saved, quotation_status(spark, awkward, chosen))
 
 
+@pytest.mark.parametrize(
+    "name", ["warehouse_not_null_tests", "warehouse_unique_tests", "warehouse_build"]
+)
+def test_strict_turns_failing_data_tests_into_an_error(spark, awkward, name):
+    with pytest.raises(DataTestError):
+        cli.main([name, awkward, "--strict"])
+
+
+def test_strict_accepts_data_that_passes(spark, empty):
+    cli.main(["warehouse_unique_tests", empty, "--strict"])
+
+
 def test_a_scheduled_call_is_one_load_made_today(awkward, lake, capsys):
     cli.main(["dim_date", awkward, "--out-dir", lake.root, "--rows", "1"])
     assert "date_key" in capsys.readouterr().out

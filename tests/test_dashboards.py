@@ -34,7 +34,8 @@ def assert_selects_like_the_saved_ones(select, rows, data_dir, sql):
     kept = []
     for saved in read_rows(data_dir, "dashboard_filters"):
         number, search = saved.pop("filter_id"), saved.pop("so_search")
-        kept.append(select(rows, Selection(search=search, **saved)).select(F.lit(number).alias("id")))
+        selected = select(rows, Selection(search=search, **saved))
+        kept.append(selected.select(F.lit(number).alias("id")))
     expected = [row[:2] for row in query(data_dir, sql) if row[1] > 0]
     assert len(expected) > 5
     assert_same_rows(union_all(kept).groupBy("id").count(), expected)
@@ -61,13 +62,13 @@ def test_a_selection_of_quotations(spark, awkward):
 
 def test_a_selection_of_invoices_on_another_day(spark, awkward):
     chosen = Selection(start_date=date(2025, 4, 1), search="inv-1", today=date(2025, 6, 21))
-    result = invoices.invoice_status(spark, awkward, chosen).select("sales_invoice_id", "aging_days")
+    result = invoices.invoice_status(spark, awkward, chosen)
     expected = f"""
         SELECT sales_invoice_id, aging_days + 1 FROM ({sql_of(invoices.invoice_status)})
         WHERE posting_date >= DATE '2025-04-01' AND sales_invoice_id LIKE 'INV-1%'
     """
     assert not result.isEmpty()
-    assert_same_rows(result, query(awkward, expected))
+    assert_same_rows(result.select("sales_invoice_id", "aging_days"), query(awkward, expected))
 
 
 def test_invoice_columns_may_be_spelled_as_titles(spark, awkward, tmp_path):

@@ -67,7 +67,11 @@ def test_sales_forecast_and_its_split_among_customers(spark, data_dir, lake):
     per_customer = "SELECT customer, sum(sales) FROM billed WHERE customer NOT NULL GROUP BY ALL"
     sales = dict(query(data_dir, f"WITH {BILLED} {per_customer}"))
     shares = {customer: amount / sum(sales.values()) for customer, amount in sales.items()}
-    expected = [(who, day, shares[who], all_, shares[who] * all_) for who in shares for day, all_ in by_date]
+    expected = [
+        (customer, day, share, total, share * total)
+        for customer, share in shares.items()
+        for day, total in by_date
+    ]
     assert_same_rows(revenue.customer_sales_forecast(spark, data_dir, lake.root), expected)
     header, lines = csv_rows(lake.path("downloads/customer_sales_forecast"))
     assert header == ["customer", "date", "forecasted_sales"] and len(lines) == len(expected)
@@ -76,7 +80,8 @@ def test_sales_forecast_and_its_split_among_customers(spark, data_dir, lake):
 def test_quotation_forecast(spark, data_dir, lake):
     forecast = revenue.quotation_value_forecast(spark, data_dir, lake.root)
     assert_continues(forecast, {row[0]: row[2] for row in query(data_dir, QUOTATION_DAILY_TREND)})
-    assert csv_rows(lake.path("downloads/quotation_value_forecast"))[0] == ["date", "forecast_value"]
+    header, lines = csv_rows(lake.path("downloads/quotation_value_forecast"))
+    assert header == ["date", "forecast_value"] and len(lines) == forecast.count()
 
 
 @pytest.mark.parametrize("values", [[5.0], [0.1, 0.2, -0.3], [3.0, -4.0]])
@@ -135,7 +140,8 @@ def test_the_weekly_model_is_the_ridge_solution(spark):
     weights = np.linalg.solve(design(days).T @ design(days) + penalty, design(days).T @ values)
 
     rows = [("k", nth(day), float(value)) for day, value in zip(days, values, strict=True)]
-    fitted = weekly_model.fit_weekly_model(spark.createDataFrame(rows, SERIES), "key", "day", "value")
+    daily = spark.createDataFrame(rows, SERIES)
+    fitted = weekly_model.fit_weekly_model(daily, "key", "day", "value")
     ahead = np.arange(200, 214)
     predicted = fitted.select([weekly_model.predict(F.col("model"), F.lit(nth(d))) for d in ahead])
     assert list(predicted.first()) == pytest.approx(design(ahead) @ weights, rel=1e-7)

@@ -73,7 +73,8 @@ def test_numbers_from_text(spark):
 
 def test_dates_from_text(spark):
     garbled = ["", "2025", "2025-6-1", "2025-02-30", "0000-01-01", "31/05/2025", "2025-06-01\n"]
-    assert_maps(spark, parsing.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(garbled))
+    days = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(garbled)
+    assert_maps(spark, parsing.parse_date, days)
     moments = {"2025-03-30 02:30:00.5": datetime(2025, 3, 30, 2, 30, 0, 500000), "now": None}
     assert_maps(spark, parsing.parse_timestamp, moments)
 
@@ -91,7 +92,8 @@ def test_equal_json_values_have_equal_hashes(spark):
         '{"b":1,"a":[100,{"x":"é","y":0.5}],"b":null}',
     ]
     assert set(apply(spark, hashed, same)) == {hashlib.md5(same[0].encode()).hexdigest()}
-    different = ['{"a":[1,2]}', '{"a":[2,1]}', '{"a":["1",2]}', '{"a":[1,2],"b":null}', '{"A":[1,2]}']
+    different = ['{"a":[1,2]}', '{"a":[2,1]}', '{"a":["1",2]}', '{"A":[1,2]}']
+    different += ['{"a":[1,2],"b":null}']
     assert len(set(apply(spark, hashed, different))) == len(different)
 
 
@@ -105,7 +107,8 @@ def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark):
         spark,
         read,
         [
-            '{"total": {"x": 1}, "items": [{"qty": "2"}, 5, null, {"qty": []}], "day": "2025-01-02"}',
+            '{"total": {"x": 1}, "items": [{"qty": "2"}, 5, null, {"qty": []}],'
+            ' "day": "2025-01-02"}',
             '{"total": 3, "TOTAL": 4, "items": {"qty": 1}, "note": {"day": "2025-01-02"}}',
         ],
     )

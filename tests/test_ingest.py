@@ -54,9 +54,8 @@ def assert_ingested(lake, log, data_dir):
             assert (one.content_hash == other.content_hash) == same
     assert all((row.content_hash is None) == (row.action == "empty") for row in log)
 
-    pages = bronze.bronze_table(lake).read()
-    stored = pages.selectExpr("doctype", "cast(creationdate AS timestamp_ntz)", "listed_name", "data")
-    stored = stored.collect()
+    shown = ["doctype", "cast(creationdate AS timestamp_ntz)", "listed_name", "data"]
+    stored = bronze.bronze_table(lake).read().selectExpr(*shown).collect()
     written = {
         (*batch, name): [document]
         for batch, (content, _, action) in batches.items()
@@ -163,7 +162,8 @@ def test_silver_invoices_combine_lines_payments_and_team(spark, data_dir):
         (
             *(i.get("name") and i["name"].strip(" "), day(i.get("posting_date")), i.get("is_pos")),
             *(line_no, number(line.get("qty")), line.get("uom")),
-            *(payment_no, number(paid.get("payment_amount")), member_no, member.get("sales_person")),
+            *(payment_no, number(paid.get("payment_amount"))),
+            *(member_no, member.get("sales_person")),
         )
         for i in newest_documents(data_dir, SALES_INVOICE)
         for line_no, line in children(i, "items")
@@ -183,7 +183,7 @@ def test_silver_fails_clearly_without_bronze(spark, tmp_path):
         silver.silver_customer(spark, str(tmp_path))
 
 
-def test_a_stopped_silver_refresh_is_completed_by_the_next(spark, awkward, lake, stop_before_commit):
+def test_a_stopped_silver_refresh_can_be_run_again(spark, awkward, lake, stop_before_commit):
     stop_before_commit("sales_order")
     with pytest.raises(InterruptedError):
         silver.silver_refresh(spark, awkward, lake.root)

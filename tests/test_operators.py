@@ -52,7 +52,8 @@ def test_normalize_names(spark):
 def test_lookup_matches_keys_of_different_widths_but_never_null(spark):
     rows = spark.createDataFrame([(1,), (2**40,), (None,)], "n bigint")
     names = spark.createDataFrame([(1, "one"), (None, "none")], "number int, word string")
-    assert_same_rows(lookup(rows, names, {"number": "n"}), [(1, "one"), (2**40, None), (None, None)])
+    found = lookup(rows, names, {"number": "n"})
+    assert_same_rows(found, [(1, "one"), (2**40, None), (None, None)])
 
 
 def test_lookup_by_name_adds_no_rows_where_a_name_is_shared(spark):
@@ -63,7 +64,8 @@ def test_lookup_by_name_adds_no_rows_where_a_name_is_shared(spark):
 
 
 def test_the_run_in_force_is_the_last_of_its_day(spark):
-    morning, evening, later = datetime(2025, 1, 5, 8), datetime(2025, 1, 5, 22), datetime(2025, 1, 9)
+    morning, evening = datetime(2025, 1, 5, 8), datetime(2025, 1, 5, 22)
+    later = datetime(2025, 1, 9)
     runs = spark.createDataFrame([(morning,), (evening,), (later,)], "run timestamp_ntz")
     expected = [(date(2025, 1, 4), None), (date(2025, 1, 5), evening), (date(2025, 1, 8), evening)]
     expected += [(date(2025, 1, 9), later), (date(2999, 1, 1), later), (None, None)]
@@ -92,7 +94,8 @@ def test_top_lists_break_ties_by_name(spark):
 
 
 def test_fill_days_fills_each_series_between_its_own_ends(spark):
-    rows = [("a", date(2025, 1, 1), 1.0), ("a", date(2025, 1, 3), 2.0), ("b", date(2025, 1, 9), 3.0)]
+    rows = [("a", date(2025, 1, 1), 1.0), ("a", date(2025, 1, 3), 2.0)]
+    rows += [("b", date(2025, 1, 9), 3.0)]
     daily = spark.createDataFrame(rows, "key string, day date, value double")
     assert_same_rows(fill_days(daily, "day", ["key"]), [*rows, ("a", date(2025, 1, 2), 0.0)])
 
@@ -156,7 +159,8 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
 
     labels = connected_components(spark.createDataFrame(edges, "node int, neighbour int"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(group_of.values())))
+    expected = sorted(sorted(group) for group in set(group_of.values()))
+    assert sorted(sorted(nodes) for _, nodes in found) == expected
     assert all(label in nodes for label, nodes in found)
 
 
@@ -165,8 +169,8 @@ def test_data_tests_all_run_and_give_one_verdict(spark):
     models = {"m": spark.createDataFrame(rows, "id int, name string, note string")}
 
     nulls = quality.check_not_null(models, {"m": ["note", "gone", "name"]})
-    expected = [("m", "note", 3, 2, False), ("m", "gone", 3, None, False), ("m", "name", 3, 0, True)]
-    assert_same_rows(nulls.rows, expected)
+    expected = [("m", "note", 3, 2, False), ("m", "gone", 3, None, False)]
+    assert_same_rows(nulls.rows, [*expected, ("m", "name", 3, 0, True)])
     assert nulls.missing_columns == [("m", "gone")] and not nulls.passed()
     assert quality.check_not_null(models, {"m": ["id", "name"]}).passed()
 

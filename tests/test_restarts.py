@@ -100,6 +100,6 @@ def test_two_nights_with_a_stop_in_each_layer(spark, awkward, tmp_path, lake, st
             daily_refresh(spark, awkward, lake.root)
     assert_matches_sql(daily_refresh(spark, awkward, lake.root), awkward, sql)
 
-    invoice_lines = lake.table("core/fact_sales_invoice").read().select("sales_invoice_id", "line_no")
-    assert 0 < invoice_lines.count() == invoice_lines.distinct().count()
+    lines = lake.table("core/fact_sales_invoice").read().select("sales_invoice_id", "line_no")
+    assert 0 < lines.count() == lines.distinct().count()
     assert not lake.table("history/item").read().where("version_to IS NOT NULL").isEmpty()

@@ -34,7 +34,7 @@ def read_schemas(rows):
 def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, set_conf, hot_key):
     set_conf(NO_BROADCAST_AND_TINY_TASKS)
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 5000)
-    lines = spark.range(0, 150_000, 1, 16).select(key.alias("key"), F.md5(F.hex("id")).alias("text"))
+    lines = spark.range(0, 150_000, 1, 16).select(key, F.md5(F.hex("id"))).toDF("key", "text")
     versions = spark.range(10_000).selectExpr("id % 5000 AS key", "id AS run")
     joined = lookup(lines, latest_per_key(versions, ["key"], "run"), {"key": "key"})
 
