@@ -68,7 +68,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
     element = (typing.get_args(kind) or [kind])[0]
     command.add_argument(
         flag,
-        type=date.fromisoformat if element is date else element,
+        type=element.fromisoformat if issubclass(element, date) else element,
         nargs="*" if typing.get_origin(kind) is Sequence else None,
         default=default,
         help="default: %(default)s",

@@ -42,7 +42,7 @@ def merge_listing(
     )
     if history.exists():
         missing_since = F.lit(run if close_missing else None).cast(time_type)
-        changes = _changes(history.read(), changes, key, tracked, missing_since)
+        changes = _changes(_last_versions(history, key), changes, key, tracked, missing_since)
     history.upsert(changes, [key, "version_no"], progress={_LAST_RUN: run})
 
 
@@ -57,22 +57,28 @@ def versions_at(history: DataFrame, moment: Column) -> DataFrame:
     return history.where((F.col("version_from") <= moment) & ~ended)
 
 
+def _last_versions(history: Table, key: str) -> DataFrame:
+    """Each key's last version. A closed row outranks the open one that it replaced, so replaced
+    rows need not be removed first."""
+    recency = F.expr("2 * version_no + int(version_to IS NOT NULL)")
+    rows = history.read(with_superseded=True).withColumn("_recency", recency)
+    return latest_per_key(rows, [key], "_recency")
+
+
 def _changes(
-    history: DataFrame, listed: DataFrame, key: str, tracked: Sequence[str], missing_since: Column
+    last: DataFrame, listed: DataFrame, key: str, tracked: Sequence[str], missing_since: Column
 ) -> DataFrame:
     """The versions that a listing closes, with their end, and those that it opens."""
     row = F.struct(*listed.columns)
-    last = latest_per_key(history, [key], "version_no").select(key, row.alias("old"))
-    pairs = last.join(listed.select(key, row.alias("new")), key, "full")
+    stored, arriving = last.select(key, row.alias("old")), listed.select(key, row.alias("new"))
 
     old, new = F.col("old"), F.col("new")
     is_open = old.isNotNull() & old["version_to"].isNull()
-    unchanged = is_open & new.isNotNull()
-    for name in tracked:
-        unchanged &= old[name].eqNullSafe(new[name])
+    same_values = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in tracked))
+    unchanged = is_open & new.isNotNull() & same_values
     end = F.when(new.isNull(), missing_since).otherwise(new["version_from"])
 
     closed = F.when(is_open & end.isNotNull(), old.withField("version_to", end))
     opened = new.withField("version_no", F.coalesce(old["version_no"] + 1, F.lit(1)))
-    versions = pairs.where(~unchanged).select(F.explode(F.array(closed, opened)).alias("version"))
-    return versions.where(F.col("version").isNotNull()).select("version.*")
+    changed = stored.join(arriving, key, "full").where(~unchanged)
+    return changed.select(F.inline(F.array(closed, opened))).where("version_no IS NOT NULL")

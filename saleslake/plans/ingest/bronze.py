@@ -120,11 +120,14 @@ def bronze_ingest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    run: datetime | None = None,
     doctypes: Sequence[str] = (),
 ) -> DataFrame:
     """Land the fetched documents and store each batch that changed in Bronze.
 
-    Returns the ingest log: per document type and run, how many documents arrived, how many fetches
-    failed, and whether the batch was 'written', 'unchanged' or 'empty'.
+    Takes one run or all new ones, and some document types or all. Returns the ingest log: per type
+    and run, how many documents arrived, how many fetches failed, and whether the batch was
+    'written', 'unchanged' or 'empty'.
     """
-    return ingest_runs(read_fetches(spark, data_dir), Lake.at(spark, out_dir), doctypes)
+    fetches, lake = read_fetches(spark, data_dir), Lake.at(spark, out_dir)
+    return ingest_run(fetches, lake, run, doctypes) if run else ingest_runs(fetches, lake, doctypes)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleslake.functions.numbers import total
 from saleslake.functions.parsing import parse_number
 from saleslake.functions.strict_json import as_text, parse_value
 from saleslake.operators.columns import parse_columns, trim_columns, union_all, with_costly_column
@@ -24,7 +25,7 @@ from saleslake.plans import documents
 from saleslake.session import configure, run_concurrently
 from saleslake.sources import schemas
 from saleslake.sources.extracts import read_json_extract
-from saleslake.sources.tables import Lake
+from saleslake.sources.tables import Lake, Table
 
 PAGE_COLUMNS = ("batchid", "creationdate", "md5")
 
@@ -166,27 +167,29 @@ SILVER_TABLES = {
 }
 
 
-def refresh_table(pages: DataFrame, lake: Lake, doctype: str, newest_by: str | None = None) -> dict:
-    """Overwrite one Silver table. Returns how many ``pages``, ``bad_pages`` and ``documents`` the
-    batch had, counted while it is written so that nothing is parsed twice."""
+def refresh_table(pages: DataFrame, lake: Lake, doctype: str) -> dict[str, int]:
+    """Overwrite one Silver table from its newest batch.
+
+    Returns how many ``pages``, ``bad_pages`` and ``documents`` the batch had. They are counted
+    while the table is written, so that nothing is parsed twice.
+    """
     silver = SILVER_TABLES[doctype]
-    batch = newest_batch(pages, doctype, newest_by or silver.newest_by)
     counts = Observation()
-    parsed = parse_pages(batch, doctype).observe(
+    parsed = parse_pages(newest_batch(pages, doctype, silver.newest_by), doctype).observe(
         counts,
         F.count("*").alias("pages"),
         F.count_if(F.isnull("documents")).alias("bad_pages"),
-        F.coalesce(F.sum(F.array_size("documents")), F.lit(0)).alias("documents"),
+        total(F.array_size("documents")).alias("documents"),
     )
     lake.table(silver.name).overwrite(silver.flatten(parsed))
     return counts.get
 
 
-def refresh_all(pages: DataFrame, lake: Lake, newest_by: str | None = None) -> DataFrame:
+def refresh_all(pages: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite all five Silver tables, and set each one's rows against what Bronze held."""
 
     def refresh(doctype: str) -> DataFrame:
-        counts = refresh_table(pages, lake, doctype, newest_by)
+        counts = refresh_table(pages, lake, doctype)
         return read_silver(lake, doctype).agg(
             F.lit(doctype).alias("doctype"),
             *[
@@ -199,6 +202,24 @@ def refresh_all(pages: DataFrame, lake: Lake, newest_by: str | None = None) -> D
     return union_all(run_concurrently(lake.spark, refresh, SILVER_TABLES)).where("pages > 0")
 
 
+def catch_up(bronze: Table, lake: Lake) -> None:
+    """Overwrite only those Silver tables that are behind the lake's own Bronze table.
+
+    That table knows each type's last stored run, and each Silver table notes the run it was made
+    from. So an unchanged type costs nothing, and a changed one reads just its batch's folder.
+    """
+    pages, last_runs = bronze.read(), bronze.progress()
+
+    def refresh(doctype: str) -> None:
+        silver, run = SILVER_TABLES[doctype], last_runs.get(doctype, "")
+        table = lake.table(silver.name)
+        if table.progress().get("bronze_run") != run:
+            batch = pages.where((F.col("doctype") == doctype) & (F.col("creationdate") == run))
+            table.overwrite(silver.flatten(parse_pages(batch, doctype)), {"bronze_run": run})
+
+    run_concurrently(lake.spark, refresh, SILVER_TABLES)
+
+
 def read_silver(lake: Lake, doctype: str) -> DataFrame:
     """The stored Silver table of a document type."""
     return lake.table(SILVER_TABLES[doctype].name).read()

@@ -24,8 +24,7 @@ def refresh_lake(
     anywhere, run the job again.
     """
     bronze.ingest_runs(fetches, lake)
-    # Manual and scheduled runs mix, so only the run time tells which batch is the newest.
-    silver.refresh_all(bronze.bronze_table(lake).read(), lake, newest_by="creationdate")
+    silver.catch_up(bronze.bronze_table(lake), lake)
     return build_warehouse(silver_sources(lake), lake, today, strict)
 
 

@@ -32,6 +32,9 @@ MANIFEST = "_manifest.json"
 COMPACT_EVERY = 32
 COMPACT_GROWTH = 0.25
 
+# What writers note about the input they have consumed, such as the last run or micro-batch.
+Progress = Mapping[str, str | int]
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been written."""
@@ -50,7 +53,7 @@ class _Manifest:
     loads: list[_Load]
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
-    progress: dict[str, str | int] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
 
     @property
     def columns(self) -> T.StructType:
@@ -85,7 +88,7 @@ class Table:
             rows = _without_replaced(rows, loaded.where(F.col(LOAD).isin(upserts)), manifest.keys)
         return rows.selectExpr(*[f"`{name}`" for name in manifest.columns.names])
 
-    def progress(self) -> dict[str, str | int]:
+    def progress(self) -> Progress:
         """How far each writer has come. It is recorded with a load, so the two can't disagree."""
         manifest = self._manifest()
         return manifest.progress if manifest else {}
@@ -95,17 +98,17 @@ class Table:
         if not self.exists():
             self.overwrite(self.spark.range(0).drop("id").to(schema.toNullable()))
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows and the schema. Returns the stored rows."""
-        self._write(rows, keep_earlier=False)
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Replace all rows, the schema and the noted progress. Returns the stored rows."""
+        self._write(rows, keep_earlier=False, progress=progress)
         return self.read()
 
-    def append(self, rows: DataFrame, progress: Mapping[str, str | int] | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. They may lack columns of the table and bring new ones."""
         self._write(rows, progress=progress)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], progress: Mapping[str, str | int] | None = None
+        self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
     ) -> None:
         """Replace all stored rows of each key in ``rows``. A key may have any number of rows."""
         self._write(rows, keys=keys, progress=progress)
@@ -119,7 +122,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one load, so that reading it is a plain scan again."""
-        self.overwrite(self.read())
+        self.overwrite(self.read(), self.progress())
 
     def live_folders(self) -> list[str]:
         """The load folders in use. Older ones are left for the owner's retention policy."""
@@ -166,13 +169,12 @@ class Table:
         keep_earlier: bool = True,
         keys: Sequence[str] = (),
         condition: str | None = None,
-        progress: Mapping[str, str | int] | None = None,
+        progress: Progress | None = None,
     ) -> None:
-        before = self._manifest() or _Manifest(rows.schema.json(), loads=[])
-        if not keep_earlier:
-            before = _Manifest(
-                rows.schema.json(), [], partition_by=before.partition_by, progress=before.progress
-            )
+        before = self._manifest()
+        if before is None or not keep_earlier:
+            layout = before.partition_by if before else list(self.partition_by)
+            before = _Manifest(rows.schema.json(), loads=[], partition_by=layout)
         if keys and before.keys and list(keys) != before.keys:
             raise ValueError(f"{self.path} is keyed by {before.keys}, not by {list(keys)}")
         load = _Load(self._last_number() + 1, bool(keys and before.loads), condition)
@@ -180,7 +182,7 @@ class Table:
             schema=_merged_schema(before.columns, rows.schema).json(),
             loads=[*before.loads, load],
             keys=list(keys or before.keys),
-            partition_by=list(before.partition_by or (() if before.loads else self.partition_by)),
+            partition_by=before.partition_by,
             progress={**before.progress, **(progress or {})},
         )
         folder = self._folder(load.number)

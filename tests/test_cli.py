@@ -10,6 +10,7 @@ from saleslake.operators.quality import DataTestError
 from saleslake.plans.marts.quotations import quotation_status
 from saleslake.plans.marts.selection import Selection
 from tests.comparing import assert_same_rows
+from tests.made_up import RUNS
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -40,6 +41,13 @@ def test_strict_accepts_data_that_passes(spark, empty):
     cli.main(["warehouse_unique_tests", empty, "--strict"])
 
 
+def test_one_run_of_one_type_is_ingested(awkward, lake):
+    options = ["--out-dir", lake.root, "--run", str(RUNS[4]), "--doctypes", "Sales Order"]
+    cli.main(["bronze_ingest", awkward, *options])
+    log = lake.table("bronze/ingest_log").read()
+    assert log.select("doctype", "creationdate").collect() == [("Sales Order", RUNS[4])]
+
+
 def test_a_scheduled_call_is_one_load_made_today(awkward, lake, capsys):
     cli.main(["dim_date", awkward, "--out-dir", lake.root, "--rows", "1"])
     assert "date_key" in capsys.readouterr().out

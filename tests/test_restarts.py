@@ -1,6 +1,7 @@
 """Loads can be repeated, and continue after a stop, without losing or doubling rows."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -98,7 +99,9 @@ def test_two_nights_with_a_stop_in_each_layer(spark, awkward, tmp_path, lake, st
         stop_before_commit(table)
         with pytest.raises(InterruptedError):
             daily_refresh(spark, awkward, lake.root)
+    silver_loads = set(Path(lake.path("silver")).glob("*/*"))
     assert_matches_sql(daily_refresh(spark, awkward, lake.root), awkward, sql)
+    assert set(Path(lake.path("silver")).glob("*/*")) == silver_loads
 
     lines = lake.table("core/fact_sales_invoice").read().select("sales_invoice_id", "line_no")
     assert 0 < lines.count() == lines.distinct().count()

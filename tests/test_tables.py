@@ -109,7 +109,8 @@ def test_many_loads_are_compacted(table, pairs, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
     for number in range(4):
         table.upsert(pairs(("same", number), (str(number), 0)), ["id"], progress={"batch": number})
-    assert len(table.live_folders()) == 2 and table.progress() == {"batch": 3}
+        assert table.progress() == {"batch": number}
+    assert len(table.live_folders()) == 2
     assert_same_rows(table.read(), [("same", 3), ("0", 0), ("1", 0), ("2", 0), ("3", 0)])
 
 
