@@ -9,12 +9,30 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from saleslake.catalog import jobs
-from saleslake.plans.marts.selection import Selection
+from saleslake.plans.marts.backlog import SORT_ORDERS
+from saleslake.plans.marts.selection import ON_TIME, OVERDUE, UPCOMING, URGENT, Selection
 from saleslake.session import build_session
 from saleslake.sources.exports import export_csv, export_parquet
 
 _SELECTION_FIELDS = dataclasses.fields(Selection)
 
+_HELP = {
+    "out_dir": "the lake to write to; without it, a new folder in spark.checkpoint.dir",
+    "today": "the day to report for, as yyyy-mm-dd like all days; by default the current day",
+    "cut_offs": "first replay a load as of each of these days",
+    "strict": "fail if a data test fails",
+    "start_date": "only documents dated from this day",
+    "end_date": "only documents dated up to this day",
+    "customers": "only these customer names",
+    "items": "only these item names",
+    "delivery_status": f"only lines that are '{ON_TIME}', '{OVERDUE}', '{UPCOMING}' or '{URGENT}'",
+    "min_value": "only lines or documents worth at least this much",
+    "search": "only documents whose id contains this text",
+    "sort_by": f"one of {', '.join(SORT_ORDERS)}",
+    "horizon": "the number of days to forecast; by default %(default)s",
+    "files_per_batch": "the most input files in one micro-batch",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
@@ -61,7 +79,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_HELP.get(name))
         return
     # A scheduled call means one load, made today.
     default = {"today": date.today(), "cut_offs": ()}.get(name, default)
@@ -71,5 +89,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
         type=element.fromisoformat if issubclass(element, date) else element,
         nargs="*" if typing.get_origin(kind) is Sequence else None,
         default=default,
-        help="default: %(default)s",
+        help=_HELP.get(name, "by default %(default)s" if default else None),
     )

@@ -2,23 +2,25 @@
 
     value = base + slope * day + offset[weekday]
 
-The fit is ridge regression, solved exactly from a few sums per series and weekday. It is two
-aggregations; no series is collected or handed to Python. Days without a row are unknown, not 0.
+The fit is ridge regression, solved exactly from a few sums per series and weekday, so no series is
+collected or handed to Python. The penalties grow with a series' own noise: a regular one is
+continued almost exactly, and a short or erratic one stays close to its mean. Days without a row
+are unknown, not 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A weekday seen n times keeps n / (n + penalty) of its offset.
-WEEKDAY_PENALTY = 0.5
-# In squared days. It halves the slope of one gapless month and hardly touches that of six, so that
-# a few orders placed close together aren't continued as a steep trend.
-SLOPE_PENALTY = 2000.0
+# What is thought likely before any data is seen: weekdays differ by this share of a series' level,
+# and the trend takes this many days to change the level by its own size.
+WEEKDAY_SPREAD = 0.2
+TREND_DAYS = 730
 
 
 def fit_weekly_model(daily: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """One row per ``key``: ``days`` observed, their ``mean``, ``last_day`` and the ``model``."""
     time = F.unix_date(day).cast("double")
+    # Per weekday: n days, the mean time t and value y, and the sums of squares around those means.
     weekdays = daily.groupBy(key, F.weekday(day).alias("weekday")).agg(
         F.count("*").alias("n"),
         F.max(day).alias("last_day"),
@@ -26,24 +28,24 @@ def fit_weekly_model(daily: DataFrame, key: str, day: str, value: str) -> DataFr
         F.avg(value).alias("y"),
         F.regr_sxx(value, time).alias("tt"),
         F.regr_sxy(value, time).alias("ty"),
+        F.regr_syy(value, time).alias("yy"),
     )
-    # With the offsets eliminated, each weekday's mean enters the line's fit with this weight.
-    weight = F.col("n") * WEEKDAY_PENALTY / (F.col("n") + WEEKDAY_PENALTY)
-    sums = (
-        weekdays.withColumn("w", weight)
-        .groupBy(key)
-        .agg(
-            F.sum("n").alias("days"),
-            F.expr("sum(n * y) / sum(n) AS mean"),
-            F.max("last_day").alias("last_day"),
-            F.expr("sum(w * t) / sum(w) AS t"),
-            F.expr("sum(w * y) / sum(w) AS y"),
-            F.expr("sum(tt + w * t * t) - sum(w * t) * sum(w * t) / sum(w) AS tt"),
-            F.expr("sum(ty + w * t * y) - sum(w * t) * sum(w * y) / sum(w) AS ty"),
-            F.expr("map_from_entries(collect_list((weekday, (n, t, y)))) AS weekdays"),
-        )
+    # A weekday keeps this share of its distance from the line as its offset. The rest of that
+    # distance pulls on the line, with the weight w.
+    kept = F.col("n") / (F.col("n") + F.col("noise") / WEEKDAY_SPREAD**2)
+    weighted = _with_noise(weekdays, key).withColumns({"kept": kept, "w": F.col("n") * (1 - kept)})
+    sums = weighted.groupBy(key).agg(
+        F.sum("n").alias("days"),
+        F.expr("sum(n * y) / sum(n) AS mean"),
+        F.max("last_day").alias("last_day"),
+        F.max("noise").alias("noise"),
+        F.expr("sum(w * t) / sum(w) AS t"),
+        F.expr("sum(w * y) / sum(w) AS y"),
+        F.expr("sum(tt + w * t * t) - sum(w * t) * sum(w * t) / sum(w) AS tt"),
+        F.expr("sum(ty + w * t * y) - sum(w * t) * sum(w * y) / sum(w) AS ty"),
+        F.expr("map_from_entries(collect_list((weekday, (kept, t, y)))) AS weekdays"),
     )
-    slope = F.col("ty") / (F.col("tt") + SLOPE_PENALTY)
+    slope = F.col("ty") / (F.col("tt") + F.col("noise") * TREND_DAYS**2)
     model = F.struct("t", "y", slope.alias("slope"), "weekdays")
     return sums.select(key, "days", "mean", "last_day", model.alias("model"))
 
@@ -55,5 +57,22 @@ def predict(model: Column, day: Column) -> Column:
         return model["y"] + model["slope"] * (time - model["t"])
 
     seen = F.try_element_at(model["weekdays"], F.weekday(day))
-    offset = (seen["y"] - line(seen["t"])) * seen["n"] / (seen["n"] + WEEKDAY_PENALTY)
+    offset = seen["kept"] * (seen["y"] - line(seen["t"]))
     return line(F.unix_date(day)) + F.coalesce(offset, F.lit(0.0))
+
+
+def _with_noise(weekdays: DataFrame, key: str) -> DataFrame:
+    """Add the variance that an unpenalised fit leaves, as a share of the series' mean square.
+
+    One imagined day of pure noise is counted in, so that a series with too few days to leave any
+    variance isn't taken for exact. The window sees at most seven rows.
+    """
+
+    def summed(term: str) -> Column:
+        return F.sum(F.expr(term)).over(Window.partitionBy(key))
+
+    explained = F.coalesce(F.try_divide(summed("ty") ** 2, summed("tt")), F.lit(0.0))
+    mean_square = summed("yy + n * y * y") / summed("n")
+    left = F.coalesce(F.try_divide(summed("yy") - explained, mean_square), F.lit(0.0))
+    free_days = F.greatest(summed("n - 1") - 1, F.lit(0))
+    return weekdays.withColumn("noise", (left + 1) / (free_days + 1))

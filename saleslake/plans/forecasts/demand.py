@@ -34,13 +34,13 @@ def units_per_day(lines: DataFrame) -> DataFrame:
 
 
 def forecast_items(history: DataFrame, today: date, horizon: int = HORIZON) -> DataFrame:
-    """Continue each item's ``units_per_day`` for ``horizon`` days. ``history`` is read thrice.
+    """Continue each item's ``units_per_day`` for ``horizon`` days. ``history`` is read twice.
 
     An item ordered on too few days gets its 'average' from tomorrow on. Any other gets 'model'
     rows after its own last order, never negative, and its 'history' repeated for charting.
     """
     _check_horizon(horizon)
-    items = fit_weekly_model(history, "item_name", "date", "daily_units")
+    items = materialize(fit_weekly_model(history, "item_name", "date", "daily_units"))
     modelled = F.col("days") >= MIN_DAYS_FOR_MODEL
     start = F.when(modelled, F.col("last_day")).otherwise(F.lit(today))
     expected = F.greatest(predict(F.col("model"), F.col("date")), F.lit(0.0))

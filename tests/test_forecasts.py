@@ -136,7 +136,11 @@ def test_the_weekly_model_is_the_ridge_solution(spark):
     def design(days):
         return np.column_stack([np.ones(len(days)), days, np.eye(7)[days % 7]])
 
-    penalty = np.diag([0, weekly_model.SLOPE_PENALTY, *[weekly_model.WEEKDAY_PENALTY] * 7])
+    plain, _, rank, _ = np.linalg.lstsq(design(days), values)
+    left = np.sum((values - design(days) @ plain) ** 2) / np.mean(values**2)
+    noise = (left + 1) / (len(days) - rank + 1)
+    stiffness = [0, weekly_model.TREND_DAYS, *[1 / weekly_model.WEEKDAY_SPREAD] * 7]
+    penalty = noise * np.diag(stiffness) ** 2
     weights = np.linalg.solve(design(days).T @ design(days) + penalty, design(days).T @ values)
 
     rows = [("k", nth(day), float(value)) for day, value in zip(days, values, strict=True)]
@@ -160,6 +164,22 @@ def test_half_a_year_predicts_the_held_out_quarter(spark, base, slope, offsets):
     assert len(errors) == 90 and max(errors) < 0.02 * max(units for *_, units in seen)
 
 
+def test_erratic_demand_is_not_mistaken_for_a_pattern(spark):
+    draw = np.random.default_rng(4)
+    seen = [
+        (f"item {item}", nth(day), float(draw.exponential(10)))
+        for item in range(200)
+        for day in draw.choice(120, 12, replace=False)
+    ]
+    seen += [("never sold", nth(day), 0.0) for day in range(5)]
+    history = spark.createDataFrame(seen, "item_name string, date date, daily_units double")
+    forecast = demand.forecast_items(history, REPORT_DATE).where("kind = 'model'")
+    truth = F.when(F.col("item_name") == "never sold", 0).otherwise(10)
+    (error,) = forecast.agg(F.sqrt(F.avg((F.col("predicted_units") - truth) ** 2))).first()
+    error_of_the_mean = 10 / np.sqrt(12)
+    assert error < 1.25 * error_of_the_mean
+
+
 def test_item_forecast_and_its_top_list(spark, data_dir, lake):
     histories = defaultdict(dict)
     for day, item, units in query(data_dir, sql_of(demand.daily_item_units)):
