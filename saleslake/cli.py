@@ -30,7 +30,7 @@ _HELP = {
     "search": "only documents whose id contains this text",
     "sort_by": f"one of {', '.join(SORT_ORDERS)}",
     "horizon": "the number of days to forecast; by default %(default)s",
-    "files_per_batch": "the most input files in one micro-batch",
+    "files_per_batch": "the most input files in one micro-batch; by default a limit on bytes",
 }
 
 

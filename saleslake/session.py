@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SQL_SETTINGS = {
     # A JSON object that names a field twice is readable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A Bronze page may be 2 MB of text. The usual 4096 rows per batch overflow the Parquet reader.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     # Split a hot join key over many tasks even where that costs one more shuffle, and do it early:
     # document lines compress so well that 16 MB of shuffled data are several seconds of work.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -9,6 +9,9 @@ from saleslake.sources.tables import MissingTableError
 # Below this many stored bytes per core, the splits of a JSON extract leave cores without work.
 SMALL_JSON_BYTES_PER_CORE = 8 * 1024 * 1024
 
+# A stream takes a large backlog in steps of this many stored bytes per core.
+STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An extract under its declared schema."""
@@ -37,9 +40,13 @@ def stream_extract(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An extract as a stream of the files that arrive in it, under its declared schema."""
-    reader = spark.readStream.schema(EXTRACTS[name])
+    # By default Spark ignores a file that is moved in with a modification time over a week old.
+    reader = spark.readStream.schema(EXTRACTS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * STREAM_BYTES_PER_CORE)
     _existing_path(spark, data_dir, name)
     # A file stream takes a folder or a pattern, but not the plain path of a single file.
     return reader.parquet(_path(data_dir, f"{{{name}}}"))

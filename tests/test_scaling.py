@@ -12,6 +12,7 @@ from saleslake.operators.versions import latest_per_key
 from saleslake.plans import documents
 from saleslake.plans.ingest import audit, silver
 from saleslake.plans.marts import backlog, delivery, invoices, overview
+from saleslake.session import SQL_SETTINGS
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.schemas import SALES_INVOICE
 from tests.comparing import plan_of
@@ -44,6 +45,13 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, set_conf, ho
     assert max(task.rows for task in tasks) < 150_000 / 15
 
 
+def test_reading_pages_applies_the_settings_that_the_user_has_not_made(spark, sample):
+    own, chosen = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own.conf.set(chosen, "1g")
+    silver.parse_pages(read_extract(own, sample, "bronze_batches"), SALES_INVOICE)
+    assert {key: own.conf.get(key) for key in SQL_SETTINGS} == SQL_SETTINGS | {chosen: "1g"}
+
+
 def test_a_report_reads_only_the_line_fields_it_needs(spark, sample):
     (scan,) = read_schemas(delivery.delivery_kpis(spark, sample))
     assert "items:array<struct<qty:double,delivered_qty:double>>" in scan

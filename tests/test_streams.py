@@ -1,5 +1,7 @@
 """A stream ends with the batch result, however its input is cut, ordered or interrupted."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -35,6 +37,8 @@ def test_shuffled_files_with_a_stop_and_late_arrivals(
         job(spark, str(arriving), lake.root, files_per_batch=1)
 
     write_extract(arriving, extract, rows[3::4], part="late")
+    long_ago = time.time() - 90 * 24 * 3600
+    os.utime(arriving / f"{extract}.parquet" / "late.parquet", (long_ago, long_ago))
     for _ in range(2):
         result = job(spark, str(arriving), lake.root, files_per_batch=1)
         assert_matches_sql(result, awkward, sql_of(job))
