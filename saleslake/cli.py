@@ -21,17 +21,19 @@ _HELP = {
     "today": "the day to report for, as yyyy-mm-dd like all days; by default the current day",
     "cut_offs": "first replay a load as of each of these days",
     "strict": "fail if a data test fails",
+    "dashboards": "then refresh the dashboards from the new facts",
     "start_date": "only documents dated from this day",
     "end_date": "only documents dated up to this day",
     "customers": "only these customer names",
     "items": "only these item names",
-    "delivery_status": f"only lines that are '{ON_TIME}', '{OVERDUE}', '{UPCOMING}' or '{URGENT}'",
+    "delivery_status": "only lines with this status, one of: %(choices)s",
     "min_value": "only lines or documents worth at least this much",
     "search": "only documents whose id contains this text",
-    "sort_by": f"one of {', '.join(SORT_ORDERS)}",
+    "sort_by": "one of: %(choices)s",
     "horizon": "the number of days to forecast; by default %(default)s",
     "files_per_batch": "the most input files in one micro-batch; by default a limit on bytes",
 }
+_CHOICES = {"delivery_status": [ON_TIME, OVERDUE, UPCOMING, URGENT], "sort_by": list(SORT_ORDERS)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -89,5 +91,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
         type=element.fromisoformat if issubclass(element, date) else element,
         nargs="*" if typing.get_origin(kind) is Sequence else None,
         default=default,
+        choices=_CHOICES.get(name),
+        metavar=name.upper(),
         help=_HELP.get(name, "by default %(default)s" if default else None),
     )

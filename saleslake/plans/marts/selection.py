@@ -111,7 +111,7 @@ INVOICES = replace(QUOTATIONS, day="posting_date", customer="customer", document
 
 
 def narrow(rows: DataFrame, selection: Selection, page: Page) -> DataFrame:
-    """The rows that one selection keeps. The tests are plain filters, so they reach the scan."""
+    """The rows that one selection keeps. On a stored fact, these filters reach the scan."""
     tests = []
     if selection.start_date:
         tests.append(F.col(page.day) >= selection.start_date)

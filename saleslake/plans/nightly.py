@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from saleslake.operators.columns import parse_columns
+from saleslake.plans.dashboards import refresh_dashboards
 from saleslake.plans.ingest import bronze, silver
 from saleslake.plans.ingest.fetches import read_fetches
+from saleslake.plans.marts.selection import Selection
 from saleslake.plans.periods import REPORT_DATE
 from saleslake.plans.warehouse.build import Sources, build_warehouse
 from saleslake.sources import schemas
@@ -63,13 +65,18 @@ def daily_refresh(
     out_dir: str | None = None,
     today: date = REPORT_DATE,
     strict: bool = False,
+    dashboards: bool = False,
 ) -> DataFrame:
     """Refresh Bronze, Silver and the warehouse from the fetched documents.
 
     Returns the new order fact's lines with what is still open on them. With ``strict``, failing
-    data tests are an error.
+    data tests are an error. With ``dashboards``, those are then refreshed from the new facts.
     """
-    models = refresh_lake(read_fetches(spark, data_dir), Lake.at(spark, out_dir), today, strict)
+    lake = Lake.at(spark, out_dir)
+    models = refresh_lake(read_fetches(spark, data_dir), lake, today, strict)
+    if dashboards:
+        facts = [models[f"fact_{name}"] for name in ("sales_order", "sales_invoice", "quotation")]
+        refresh_dashboards(*facts, lake, Selection(today=today))
     return models["fact_sales_order"].select(
         "sales_order_id",
         "line_no",

@@ -9,7 +9,7 @@ scheduled load into an existing lake, pass no cut-offs.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,9 +130,15 @@ def load_items(table: Table, masters: DataFrame) -> None:
     table.upsert(after_mark(staged, "creation", mark), ["item_code"])
 
 
-def load_orders(table: Table, versions: DataFrame) -> None:
-    """Upsert whole orders dated after the last stored order date. A first load takes all."""
-    mark = (high_water_mark(table, "order_date") or EARLIEST_MARK) if table.exists() else None
+def load_orders(table: Table, versions: DataFrame, look_back_days: int = 0) -> None:
+    """Upsert whole orders dated after the last stored order date. A first load takes all.
+
+    ``look_back_days`` also reloads that many days up to the mark, for late and edited orders.
+    """
+    mark = None
+    if table.exists():
+        last_day = date.fromisoformat(high_water_mark(table, "order_date") or EARLIEST_MARK)
+        mark = str(last_day - timedelta(days=look_back_days))
     staged = stage_orders(documents.order_lines(runs_reaching(versions, "transaction_date", mark)))
     table.upsert(after_mark(staged, "order_date", mark), ["sales_order_id"])
 

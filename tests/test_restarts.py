@@ -7,7 +7,8 @@ import pytest
 
 from saleslake.catalog import jobs
 from saleslake.plans.nightly import daily_refresh
-from saleslake.plans.warehouse import build, checks, maintenance
+from saleslake.plans.warehouse import build, checks, maintenance, staging
+from saleslake.sources.extracts import read_extract
 from tests.comparing import assert_matches_sql, assert_same_rows, query, sql_of
 from tests.made_up import RUNS, read_rows, write_extract
 
@@ -37,6 +38,18 @@ def test_stopped_resumed_and_repeated(spark, awkward, lake, stop_before_commit,
         assert_matches_sql(job(spark, awkward, lake.root), awkward, sql_of(job))
 
 
+def test_looking_back_picks_up_an_order_that_came_late(spark, tmp_path, lake):
+    days = {"first": date(2025, 3, 10), "same day": date(2025, 3, 10), "too old": date(2025, 3, 9)}
+    rows = [{"name": n, "transaction_date": d, "creationdate": RUNS[1]} for n, d in days.items()]
+    versions = read_extract(spark, write_extract(tmp_path, "sales_orders", rows), "sales_orders")
+    table = lake.table("orders")
+    staging.load_orders(table, versions.where("name = 'first'"))
+    staging.load_orders(table, versions)
+    assert table.read().count() == 1
+    staging.load_orders(table, versions, look_back_days=1)
+    assert_same_rows(table.read().select("sales_order_id"), [("first",), ("same day",)])
+
+
 def test_exporting_twice_gives_the_same_copies(spark, awkward, lake):
     job = jobs()["warehouse_export"]
     job(spark, awkward, lake.root, tables=["item_masters"])
@@ -100,9 +113,11 @@ def test_two_nights_with_a_stop_in_each_layer(spark, awkward, tmp_path, lake, st
         with pytest.raises(InterruptedError):
             daily_refresh(spark, awkward, lake.root)
     silver_loads = set(Path(lake.path("silver")).glob("*/*"))
-    assert_matches_sql(daily_refresh(spark, awkward, lake.root), awkward, sql)
+    assert_matches_sql(daily_refresh(spark, awkward, lake.root, dashboards=True), awkward, sql)
     assert set(Path(lake.path("silver")).glob("*/*")) == silver_loads
 
     lines = lake.table("core/fact_sales_invoice").read().select("sales_invoice_id", "line_no")
     assert 0 < lines.count() == lines.distinct().count()
+    listed = lake.table("dashboards/invoices/invoice_status").read().select("sales_invoice_id")
+    assert_same_rows(listed, lines.select("sales_invoice_id").distinct())
     assert not lake.table("history/item").read().where("version_to IS NOT NULL").isEmpty()
