@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from saleslake.operators.versions import since_first_match
 from saleslake.sources.tables import Table
@@ -33,22 +32,26 @@ def runs_reaching(versions: DataFrame, column: str, mark: str | None) -> DataFra
 
 
 def not_yet_stored(
-    rows: DataFrame, table: Table, keys: Sequence[str], version: str | None = None
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    version: str | None = None,
+    day: str | None = None,
 ) -> DataFrame:
     """The rows whose key the table lacks or, given ``version``, has only in an older version.
 
-    A null key part equals null. ``rows`` is read up to three times, to spare the much larger table:
-    stored rows older than every arriving timestamp are skipped by the scan, and the rest are
-    narrowed to the arriving keys before anything is shuffled.
+    A null key part equals null. ``rows`` is read up to three times, to spare the much larger table,
+    which is narrowed to the arriving keys before anything is shuffled.
+
+    ``day`` may name a column with the date of the version, or of a key. Files that are older than
+    every arriving row are then not read. Spark can skip files by dates, but not by timestamps.
     """
     if not table.exists():
         return rows
     compared = [*keys, version] if version else keys
     stored = table.read(with_superseded=True)
-    for name in compared:
-        if isinstance(rows.schema[name].dataType, TimestampNTZType):
-            earliest = rows.agg(F.min(name)).scalar()
-            stored = stored.where((F.col(name) >= earliest) | F.isnull(name))
+    if day:
+        stored = stored.where((F.col(day) >= rows.agg(F.min(day)).scalar()) | F.isnull(day))
 
     stored = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]

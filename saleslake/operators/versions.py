@@ -42,7 +42,7 @@ def leading_rows(
 
 
 def newest_run(rows: DataFrame, run: str = "creationdate") -> DataFrame:
-    """The rows with the greatest value of ``run``. The value is pushed down to the scan."""
+    """The rows with the greatest value of ``run``. The others are dropped at the scan."""
     return rows.where(F.col(run) == rows.agg(F.max(run)).scalar())
 
 
@@ -51,7 +51,8 @@ def since_first_match(rows: DataFrame, condition: Column, run: str = "creationda
 
     A condition on the latest versions can't be applied before they are chosen, as that would bring
     superseded ones back. This filter can: every version that meets the condition is kept, and so is
-    everything newer. It is pushed down, so the scan skips the older history.
+    everything newer. The older history is dropped before any shuffle, and isn't even read if the
+    table is partitioned by run.
     """
     return rows.where(F.col(run) >= rows.where(condition).agg(F.min(run)).scalar())
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.operators.incremental import not_yet_stored
 from saleslake.plans import documents
@@ -14,14 +15,19 @@ from saleslake.sources.tables import Lake, Table
 RESTATED_FROM = date(2025, 3, 1)
 
 
+def newer_than_stored(orders: DataFrame, table: Table) -> DataFrame:
+    """The orders, or their lines, that are newer than the table's, with a ``run_day`` to store."""
+    dated = orders.withColumn("run_day", F.col("creationdate").cast("date"))
+    return not_yet_stored(dated, table, ["sales_order_id"], version="creationdate", day="run_day")
+
+
 def merge_orders(table: Table, lines: DataFrame) -> None:
     """Replace the stored lines of each order by ``lines``, which hold one version per order.
 
     Only versions that are newer than the stored one count. So loads may come late, twice or out of
     order, and an order's date plays no part.
     """
-    newer = not_yet_stored(lines, table, ["sales_order_id"], version="creationdate")
-    table.upsert(newer, ["sales_order_id"])
+    table.upsert(newer_than_stored(lines, table), ["sales_order_id"])
 
 
 def restate_orders(table: Table, versions: DataFrame, start: date | None) -> None:
@@ -72,7 +78,7 @@ def order_upsert(
             "creationdate",
         )
         merge_orders(table, lines)
-    return table.read()
+    return table.read().drop("run_day")
 
 
 def order_range_overwrite(

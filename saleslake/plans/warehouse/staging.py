@@ -153,7 +153,7 @@ def load_quotations(table: Table, versions: DataFrame) -> None:
 def load_invoices(table: Table, versions: DataFrame) -> None:
     """Append the latest version of each invoice fetched since the last stored run.
 
-    This mark is on the run itself, so older versions are already skipped by the scan.
+    This mark is on the run itself, so older versions are dropped before any shuffle.
     """
     fetched = after_mark(versions, "creationdate", high_water_mark(table, "creation_ts"))
     table.append(stage_invoices(documents.invoice_lines(fetched)))

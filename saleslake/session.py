@@ -18,6 +18,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Where every partition of a dimension proves this small, hash it instead of sorting the lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.numbers import money_total, total
-from saleslake.operators.columns import union_all
 from saleslake.operators.incremental import not_yet_stored
 from saleslake.plans.documents import order_lines
-from saleslake.plans.warehouse.maintenance import merge_orders
+from saleslake.plans.warehouse.maintenance import merge_orders, newer_than_stored
 from saleslake.sources.extracts import stream_extract
 from saleslake.sources.tables import Lake, Table
 from saleslake.streaming.batches import shared, start_loading
@@ -52,7 +51,7 @@ def start_daily_totals(orders: DataFrame, lake: Lake, every: str | None = None)
     def load(batch: DataFrame, _batch_no: int) -> None:
         with (
             shared(_order_values(batch)) as arrived,
-            shared(not_yet_stored(arrived, values, ["sales_order_id"], "creationdate")) as changed,
+            shared(newer_than_stored(arrived, values)) as changed,
         ):
             daily.upsert(_restated_days(values, changed), ["order_date"])
             values.upsert(changed, ["sales_order_id"])
@@ -69,11 +68,11 @@ def start_quotation_versions(
 
     def load(batch: DataFrame, _batch_no: int) -> None:
         with shared(batch.distinct()) as different:
-            table.append(not_yet_stored(different, table, batch.columns))
+            table.append(not_yet_stored(different, table, batch.columns, day="saved_on"))
 
     versions = quotations.selectExpr(
         "name AS quotation_id", "modified", "status", "valid_till", "net_total"
-    )
+    ).withColumn("saved_on", F.col("modified").cast("date"))
     return start_loading(versions, load, lake.path("checkpoints/quotation_versions"), every)
 
 
@@ -90,21 +89,22 @@ def _restated_days(values: Table, changed: DataFrame) -> DataFrame:
 
     The days are summed afresh, not adjusted, so that rounding errors can't build up over time.
     """
-    orders = changed
+    orders = changed.withColumn("withdrawn", F.lit(False))
     if values.exists():
-        stored, ids = values.read(), changed.select("sales_order_id")
+        stored, ids = values.read(), changed.selectExpr("sales_order_id", "true AS withdrawn")
         former = stored.join(ids, "sales_order_id", "left_semi")
         days = former.select("order_date").union(changed.select("order_date")).distinct()
         # At most one row per calendar day is broadcast.
         same_days = stored.join(F.broadcast(days), "order_date", "left_semi")
-        orders = union_all([changed, same_days.join(ids, "sales_order_id", "left_anti"), days])
+        orders = orders.unionByName(same_days.join(ids, "sales_order_id", "left"))
+    stands = ~F.col("withdrawn").eqNullSafe(True)
     return (
         orders.where("order_date IS NOT NULL")
         .groupBy("order_date")
         .agg(
-            F.count("sales_order_id").alias("orders"),
-            money_total("order_value").alias("order_value"),
-            total("open_value").alias("open_value"),
+            F.count_if(stands).alias("orders"),
+            money_total(F.when(stands, F.col("order_value"))).alias("order_value"),
+            total(F.when(stands, F.col("open_value"))).alias("open_value"),
         )
     )
 
@@ -119,7 +119,7 @@ def stream_order_upsert(
     lake = Lake.at(spark, out_dir)
     orders = stream_extract(spark, data_dir, "sales_orders", files_per_batch)
     start_order_lines(orders, lake).awaitTermination()
-    return lake.table(CURRENT_LINES).read()
+    return lake.table(CURRENT_LINES).read().drop("run_day")
 
 
 def stream_daily_order_totals(
@@ -145,4 +145,4 @@ def stream_document_dedup(
     lake = Lake.at(spark, out_dir)
     quotations = stream_extract(spark, data_dir, "quotations", files_per_batch)
     start_quotation_versions(quotations, lake).awaitTermination()
-    return lake.table(QUOTATION_VERSIONS).read()
+    return lake.table(QUOTATION_VERSIONS).read().drop("saved_on")

@@ -1,7 +1,7 @@
 """Properties of the plans that small results can't show: pruning, pushdown and hot keys."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from saleslake.operators.ranking import top_n_per_group
 from saleslake.operators.versions import latest_per_key
 from saleslake.plans import documents
 from saleslake.plans.ingest import audit, silver
-from saleslake.plans.marts import backlog, delivery, invoices, overview
+from saleslake.plans.marts import backlog, delivery, invoices
+from saleslake.plans.warehouse.maintenance import merge_orders, newer_than_stored
 from saleslake.session import SQL_SETTINGS
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.schemas import SALES_INVOICE
@@ -31,6 +32,16 @@ def read_schemas(rows):
     return re.findall(r"ReadSchema: (.*)", plan_of(rows))
 
 
+def rows_scanned(rows, set_conf):
+    """Compute ``rows``, and count what its Parquet scans, subqueries aside, really delivered."""
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(index) for index in range(leaves.size())]
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, set_conf, hot_key):
     set_conf(NO_BROADCAST_AND_TINY_TASKS)
@@ -72,10 +83,24 @@ def test_copies_and_top_lists_are_reduced_before_the_shuffle(spark, sample):
     assert "row_number(), 5, Partial" in limited
 
 
-def test_a_report_on_recent_orders_skips_earlier_runs_in_the_scan(spark, sample):
-    plan = plan_of(overview.order_mtd_kpis(spark, sample))
-    assert "GreaterThanOrEqual(transaction_date,2025-06-01)" in plan
-    assert "GreaterThanOrEqual(creationdate,Scalar" in plan
+def test_a_report_on_recent_orders_reads_no_earlier_runs(spark, awkward, tmp_path, set_conf):
+    orders = read_extract(spark, awkward, "sales_orders")
+    orders.write.partitionBy("creationdate").parquet(f"{tmp_path}/sales_orders.parquet")
+    by_run = read_extract(spark, str(tmp_path), "sales_orders")
+    recent = documents.skip_early_runs(by_run, "transaction_date", date(2025, 6, 1))
+    assert rows_scanned(recent, set_conf) == orders.where("creationdate >= '2025-04-01'").count()
+
+
+def test_a_merge_reads_no_loads_older_than_its_rows(spark, lake, set_conf):
+    def load(day):
+        run = f"TIMESTAMP_NTZ '2025-01-0{day} 02:00:00' AS creationdate"
+        return spark.range(100).selectExpr("string(id) AS sales_order_id", run)
+
+    table = lake.table("orders")
+    for day in (1, 2, 3):
+        merge_orders(table, load(day))
+    repeated = newer_than_stored(load(3), table)
+    assert rows_scanned(repeated, set_conf) == 100 and repeated.isEmpty()
 
 
 def test_json_is_parsed_once_and_only_in_the_newest_batch(spark, sample):
