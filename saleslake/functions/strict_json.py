@@ -16,6 +16,9 @@ _END_MARK = "end-of-text-5c1d7e0b92af4e63"
 _TAIL = f',"{_END_MARK}"]'
 _VALUE = "$[0]"
 
+_DOUBLE_ENDING = r"(\.0|E-?\d+)"
+_STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
+
 
 def parse_value(text: Column) -> Column:
     """The parsed text; null unless it is one well-formed JSON value from start to end."""
@@ -32,8 +35,9 @@ def parse_object(text: Column) -> Column:
 
 
 def content_hash(parsed: Column) -> Column:
-    """The hex MD5 of the value with sorted keys and uniform spacing, escapes and decimals."""
-    return F.md5(F.substr(F.substring_index(F.to_json(parsed), _TAIL, 1), F.lit(2)))
+    """The hex MD5 of the value with sorted keys and uniform spacing, escapes and numbers."""
+    printed = F.substr(F.substring_index(F.to_json(parsed), _TAIL, 1), F.lit(2))
+    return F.md5(F.get(F.transform(F.array(printed), _with_plain_numbers), 0))
 
 
 def as_text(parsed: Column, shape: T.DataType) -> Column:
@@ -58,6 +62,23 @@ def type_name(member: Column) -> Column:
     return F.coalesce(F.try_element_at(names, prefix), F.lit("number"))
 
 
+def _with_plain_numbers(printed: Column) -> Column:
+    """Write every number as a plain decimal without trailing zeros.
+
+    Spark does that itself, except for the rare number that was sent with an exponent.
+    """
+
+    def plain(token: Column) -> Column:
+        # 340 decimals hold any double, and adding 0.0 turns -0.0 into 0.0.
+        digits = F.format_string("%.340f", token.try_cast("double") + 0.0)
+        is_double = token.rlike(_DOUBLE_ENDING + "$")
+        return F.when(is_double, F.regexp_replace(digits, r"\.?0+$", "")).otherwise(token)
+
+    tokens = F.regexp_extract_all(printed, F.lit(_STRING_NUMBER_OR_REST), 0)
+    rewritten = F.array_join(F.transform(tokens, plain), "")
+    return F.when(printed.rlike(_DOUBLE_ENDING + r"[,}\]]"), rewritten).otherwise(printed)
+
+
 def _text_type(shape: T.DataType) -> str:
     if isinstance(shape, T.ArrayType):
         return f"array<{_text_type(shape.elementType)}>"

@@ -19,6 +19,7 @@ from saleslake.sources.tables import Lake
 # A dashboard's tables by name. They are built on demand, as building some of them runs Spark jobs.
 Tables = dict[str, Callable[[], DataFrame]]
 
+# The columns of the order fact that some dashboard table uses.
 _ORDER_FACT_COLUMNS = """
     sales_order_id line_no customer_key item_key customer_name item_name dim_item_name order_date
     delivery_date order_status qty rate amount open_qty open_amount

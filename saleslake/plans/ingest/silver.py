@@ -29,6 +29,7 @@ from saleslake.sources.tables import Lake, Table
 
 PAGE_COLUMNS = ("batchid", "creationdate", "md5")
 
+# The order columns that the job returns. The table also has the positions and each term's due date.
 _ORDER_COLUMNS = """
     sales_order_id customer order_date delivery_date status company grand_total currency
     quotation_item modified per_delivered per_billed item_id item_code item_name qty delivered_qty

@@ -14,6 +14,7 @@ from saleslake.plans.warehouse import staging
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.tables import Lake
 
+# The customer dimension's columns after its key.
 _CUSTOMER_COLUMNS = """
     customer_id customer_name territory customer_type customer_group customer_primary_address
     sales_team_name is_internal_customer email_id mobile_no

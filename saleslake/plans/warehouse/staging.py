@@ -36,6 +36,7 @@ ORDER_DEFAULTS = {
     "status": "Open",
 }
 
+# The attributes that describe a customer and an item. History tracks exactly these.
 CUSTOMER_ATTRIBUTES = """
     customer_name customer_group customer_type territory customer_primary_address sales_team_name
     is_internal_customer email_id mobile_no
@@ -44,6 +45,8 @@ ITEM_ATTRIBUTES = """
     item_name standard_rate asset_category country_of_origin customer_code owner warranty_period
     weight_uom weight_per_unit
 """.split()
+
+# The columns of the three document tables. The invoice details are stored but not returned.
 _ORDER_COLUMNS = """
     sales_order_id line_no item_code company item_name customer_name order_date delivery_date qty
     rate amount open_qty open_amount status is_fully_delivered warehouse currency quotation_item

@@ -57,6 +57,7 @@ OTHER_TEXT = ["a", "A", " a ", "", "N/A", "ü"]
 QUANTITIES = [0.0, 0.5, 1.5, 2.0, 4.5, 7.5, 10.0, -2.0]
 AMOUNTS = [0.0, 0.01, 0.1, 0.2, -0.3, 19.99, 100.0, 100.0, -100.0, 30_000_000.25]
 
+# Broken and unusual JSON, made up for the tests.
 CORRUPT_BODIES = [None, "", " ", "{}", "{ }", "[]", "null", "7", "<html>502</html>", "{'a': 1}"]
 CORRUPT_BODIES += ['[{"a": 1}]', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]']
 ODD_PAGES = [None, "", " ", "[]", "null", '{"error": 1}', "[1]", "[{}, null]", "[[{}]]"]

@@ -80,6 +80,7 @@ def test_dates_from_text(spark):
 
 
 def test_only_one_whole_object_is_usable(spark):
+    # Corrupted on purpose, and made up for this test.
     cut_or_padded = ['{"a": 1', '{"a": NaN}', '{"a": 1,}', '{"a": 1}] x', '{"a": 1},"x"] x']
     assert set(apply(spark, hashed, CORRUPT_BODIES + cut_or_padded)) == {None}
     assert None not in apply(spark, hashed, ['\n {"": null}\t', '{"a": 1, "a": 2}'])
@@ -89,7 +90,7 @@ def test_equal_json_values_have_equal_hashes(spark):
     same = [
         '{"a":[100,{"x":"é","y":0.5}],"b":null}',
         '{ "b": null,\n "a": [100.0, {"y": 0.50, "x": "\\u00e9"}] }',
-        '{"b":1,"a":[100,{"x":"é","y":0.5}],"b":null}',
+        '{"b":1,"a":[1e2,{"x":"é","y":5E-1}],"b":null}',
     ]
     assert set(apply(spark, hashed, same)) == {hashlib.md5(same[0].encode()).hexdigest()}
     different = ['{"a":[1,2]}', '{"a":[2,1]}', '{"a":["1",2]}', '{"A":[1,2]}']
@@ -97,6 +98,15 @@ def test_equal_json_values_have_equal_hashes(spark):
     assert len(set(apply(spark, hashed, different))) == len(different)
 
 
+def test_exponents_make_no_difference_except_in_text(spark):
+    plain = r'{"n":[0.00001,-25000000000,0,9007199254740993,true],"t":"\" 1.0, 1E5]\\"}'
+    scientific = r'{"n":[1e-05,-2.5E+10,-0e0,9007199254740993,true],"t":"\" 1.0, 1E5]\\"}'
+    expected = hashlib.md5(plain.encode()).hexdigest()
+    assert apply(spark, hashed, [plain, scientific]) == [expected, expected]
+    many_escapes = '{"n":1e2,"t":"' + r"a\n" * 100_000 + '"}'
+    assert len(set(apply(spark, hashed, [many_escapes, many_escapes.replace("1e2", "100")]))) == 1
+
+
 def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark):
     shape = DataType.fromDDL("struct<total:double,items:array<struct<qty:double>>,day:date>")
 
