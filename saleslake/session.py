@@ -20,6 +20,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Where every partition of a dimension proves this small, hash it instead of sorting the lines.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Otherwise a cached micro-batch, however small, is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

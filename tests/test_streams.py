@@ -51,6 +51,11 @@ def test_unusable_invoice_fetches_are_quarantined(spark, awkward, lake):
     assert_same_rows(stored, query(awkward, f"WITH {FETCHES} {unusable}"))
 
 
+def test_a_small_micro_batch_is_not_scattered_over_many_files(spark, awkward, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "200"})
+    assert len(documents.stream_order_upsert(spark, awkward).inputFiles()) == 1
+
+
 def test_a_running_stream_withdraws_an_edited_order_from_its_old_day(spark, tmp_path, lake):
     def arrives(run, day):
         order = {"name": "SO", "transaction_date": day, "items": [{"amount": 5.0}]}
