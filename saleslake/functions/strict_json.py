@@ -12,10 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The second element: any text will do that a damaged document won't contain by chance.
 _END_MARK = "end-of-text-5c1d7e0b92af4e63"
 _TAIL = f',"{_END_MARK}"]'
 _VALUE = "$[0]"
 
+# How Spark prints a double, as in 100.0 or 1.0E-7, and the tokens of printed JSON.
 _DOUBLE_ENDING = r"(\.0|E-?\d+)"
 _STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
 

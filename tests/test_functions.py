@@ -1,6 +1,8 @@
 """Column expressions. The corrupted JSON and garbled values are made up for the tests."""
 
 import hashlib
+import json
+import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -86,6 +88,22 @@ def test_only_one_whole_object_is_usable(spark):
     assert None not in apply(spark, hashed, ['\n {"": null}\t', '{"a": 1, "a": 2}'])
 
 
+def test_damaged_json_is_accepted_exactly_when_python_accepts_it(spark):
+    # A made-up document, damaged by one or two random edits.
+    draw, intact = random.Random(1), r'{"a":1,"b":[1.5,{"c":"x\"y"},null,true],"d":{"é":-0.25}}'
+    expected = {}
+    for _ in range(3000):
+        body = intact
+        for _ in range(draw.choice([1, 2])):
+            at, inserted = draw.randrange(len(body) + 1), draw.choice(["", *'{}[],:"\\ \t\ne.-0\''])
+            body = body[:at] + inserted + body[at + draw.choice([0, 1]) :]
+        try:
+            expected[body] = isinstance(json.loads(body), dict)
+        except ValueError:
+            expected[body] = False
+    assert_maps(spark, lambda body: strict_json.parse_object(body).isNotNull(), expected)
+
+
 def test_equal_json_values_have_equal_hashes(spark):
     same = [
         '{"a":[100,{"x":"é","y":0.5}],"b":null}',
