@@ -37,6 +37,7 @@ _CHOICES = {"delivery_status": [ON_TIME, OVERDUE, UPCOMING, URGENT], "sort_by":
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(argv))
     job, parquet, csv, rows = [options.pop(name) for name in ("job", "parquet", "csv", "rows")]
     if "selection" in inspect.signature(job).parameters:
@@ -54,6 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="saleslake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):

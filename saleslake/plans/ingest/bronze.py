@@ -52,6 +52,7 @@ def ingest_runs(fetches: DataFrame, lake: Lake, doctypes: Sequence[str] = ()) ->
 
     listed = materialize(contents(pending))
     decided = materialize(_with_action(_summarize(listed), log))
+    # One row per document type and new run.
     batches = decided.selectExpr("doctype", "string(creationdate) AS run", "action").collect()
 
     documents = listed.where("md5 IS NOT NULL")

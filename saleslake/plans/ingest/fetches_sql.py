@@ -2,15 +2,18 @@
 
 
 def text(document: str, field: str) -> str:
+    """A top-level field as text."""
     return f"({document} ->> '$.{field}')"
 
 
 def number(document: str, field: str) -> str:
+    """A top-level field as a finite number, quoted or not; else null."""
     value = f"try_cast({text(document, field)} AS DOUBLE)"
     return f"if(isfinite({value}), {value}, NULL)"
 
 
 def day(document: str, field: str) -> str:
+    """A top-level field as a real day written yyyy-MM-dd; else null."""
     value = text(document, field)
     return rf"if(regexp_full_match({value}, '\d\d\d\d-\d\d-\d\d'), try_cast({value} AS DATE), NULL)"
 

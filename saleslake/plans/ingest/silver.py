@@ -52,6 +52,7 @@ _INVOICE_LINE = {
     "item_group": "item_group",
     **{f"item_{field}": field for field in _INVOICE_LINE_EXTRAS},
 }
+# Flat column -> field of a payment, and of a member of the sales team.
 _PAYMENT = {
     "payment_name": "name",
     "payment_method": "payment_method",
@@ -159,6 +160,8 @@ class SilverTable:
     newest_by: str
 
 
+# Mind that batch ids are not in time order where manual and scheduled runs mix. ``catch_up``, which
+# the nightly job uses, goes by run time for every type.
 SILVER_TABLES = {
     schemas.ITEM: SilverTable("silver/item", flatten_items, "creationdate"),
     schemas.QUOTATION: SilverTable("silver/quotation", flatten_quotations, "batchid"),

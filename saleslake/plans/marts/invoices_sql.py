@@ -4,6 +4,7 @@ from saleslake.plans.documents_sql import CURRENT, TODAY, money
 
 
 def top_ten_rank(by: str, ties: str) -> str:
+    """A row's place among the ten with the highest ``by``; null for the others."""
     place = f"row_number() OVER (ORDER BY {by} DESC, {ties})"
     return f"if({place} <= 10, {place}, NULL)::INT"
 

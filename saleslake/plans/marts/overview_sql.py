@@ -5,6 +5,7 @@ from saleslake.plans.marts.order_lines_sql import ORDER_PAGES
 
 
 def top_ten_by_value(name: str, lines: str) -> str:
+    """A query for the ten values of the column ``name`` with the highest summed amount."""
     return f"""
         SELECT (row_number() OVER (ORDER BY total_value DESC, {name}))::INT AS rank, *
         FROM (SELECT {name}, {money("amount")} AS total_value FROM {lines} GROUP BY ALL)

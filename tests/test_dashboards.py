@@ -15,6 +15,7 @@ from saleslake.plans.marts.selection import EVERYTHING, Selection
 from saleslake.plans.periods import REPORT_DATE
 from saleslake.plans.warehouse.build import Sources, build_warehouse
 from saleslake.plans.warehouse.facts import read_order_fact
+from saleslake.session import run_concurrently
 from saleslake.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows, query, sql_of
 from tests.made_up import read_rows
@@ -143,12 +144,16 @@ def test_estimates_of_large_counts(spark):
 def test_refreshed_tables_equal_the_single_reports(spark, data_dir, lake):
     summary = dashboard_refresh(spark, data_dir, lake.root).collect()
     assert len(summary) == 40 and len(list(Path(lake.path("downloads")).iterdir())) == 7
-    for dashboard, name, row_count in summary:
+
+    def check(table):
+        dashboard, name, row_count = table
         stored, sql = lake.table(f"dashboards/{dashboard}/{name}").read(), sql_of(jobs()[name])
         assert stored.count() == row_count
         if sql:
             assert_matches_sql(stored, data_dir, sql)
 
+    run_concurrently(spark, check, summary)
+
 
 def test_dashboards_from_the_warehouse_with_a_selection(spark, awkward, lake):
     models = build_warehouse(Sources.from_extracts(spark, awkward), lake, REPORT_DATE)

@@ -152,6 +152,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_single_machine_may_do_without_a_shared_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
