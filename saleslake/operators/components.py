@@ -3,11 +3,11 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.lookup import lookup
-from saleslake.sources.scratch import materialize
+from saleslake.sources.scratch import Intermediates, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,24 +17,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node moves to the neighbour with the smallest hash, or stays if its own is
     smaller, and edges inside the merged nodes vanish. The graph shrinks by a constant factor per
-    pass, so a chain of n nodes takes about log n passes of falling cost. Neighbourhoods are only
-    aggregated and looked up, so neither a hub nor a giant component meets in one task.
+    pass, so a chain of n nodes takes about log n passes of falling cost. Every other pass compares
+    the nodes themselves, which ends a dense group at once. Neighbourhoods are only aggregated and
+    looked up, so neither a hub nor a giant component meets in one task.
     """
-    moves: list[DataFrame] = []
-    edges = _simple_graph(edges)
-    while not edges.isEmpty():
-        move = _moves(edges, seed=len(moves))
-        moves.append(move)
-        for end in ("node", "neighbour"):
-            edges = lookup(edges, move, {"node": end}).drop(end)
-            edges = edges.withColumnRenamed("component", end)
+    with Intermediates(edges.sparkSession) as passes:
+        moves: list[DataFrame] = []
         edges = _simple_graph(edges)
+        while not edges.isEmpty():
+            move = materialize(_moves(edges, pass_no=len(moves)))
+            moves.append(move)
+            for end in ("node", "neighbour"):
+                edges = lookup(edges, move, {"node": end}).drop(end)
+                edges = edges.withColumnRenamed("component", end)
+            edges = _simple_graph(edges)
 
-    labels = moves.pop() if moves else edges.toDF("node", "component")
-    for move in reversed(moves):
-        followed = lookup(move, labels.toDF("node", "final"), {"node": "component"})
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+        labels = moves.pop() if moves else edges.toDF("node", "component")
+        for move in reversed(moves):
+            followed = lookup(move, labels.toDF("node", "final"), {"node": "component"})
+            labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        return passes.keep(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -45,13 +47,12 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    better_end = F.least(
-        *[
-            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        ]
-    )
+def _moves(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    better_end = F.least(ranked("node"), ranked("neighbour"))
     offers = edges.select(
         F.explode(F.array("node", "neighbour")).alias("end"), better_end.alias("offer")
     )

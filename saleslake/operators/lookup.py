@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.text import match_key
 from saleslake.operators.versions import first_per_key
-from saleslake.session import configure
 
 
 def lookup(
@@ -23,7 +22,6 @@ def lookup(
     just been grouped by the key and would be joined where it lies. Joining on a hash of the key
     first gives it a shuffle of its own, and makes keys with a long common prefix cheap to sort.
     """
-    configure(rows.sparkSession)
     stored = {name: f"_stored_{name}" for name in on}
     sought = {
         f"_sought_{name}": _column(value).try_cast(table.schema[name].dataType)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -66,5 +67,8 @@ def run_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iter
     Results come in the order of ``inputs``. Every action is finished before an error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), each) for each in inputs]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each)
+            for each in inputs
+        ]
     return [future.result() for future in pending]

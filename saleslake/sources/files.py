@@ -61,3 +61,8 @@ class FileSystem:
             raise FileExistsError(path)
         self._hadoop.mkdirs(self._path(path))
         self._hadoop.deleteOnExit(self._path(path))
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder early. Any but a temporary folder of this application is left alone."""
+        if self._hadoop.cancelDeleteOnExit(self._path(path)):
+            self._hadoop.delete(self._path(path), True)

@@ -1,27 +1,28 @@
 """Work folders and intermediate results, kept in storage that outlives any executor."""
 
 import re
-import tempfile
 import uuid
+from collections.abc import Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.sources.files import FileSystem
 
+# The intermediate folders of the innermost open ``Intermediates`` block.
+_block_folders: ContextVar[list[str] | None] = ContextVar("block_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may do without the setting.
+    Only a session on a single machine may do without it, and then uses its SQL warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="saleslake-"))
-    return context.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -29,15 +30,51 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/saleslake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage of a result that is used several times or in a loop. Unlike a cache it
     survives lost executors, and later joins are planned with its real size. The files last until
-    the application ends.
+    the enclosing ``Intermediates`` block ends, or else the application.
     """
+    return _store(rows, partition_by, _block_folders.get())
+
+
+class Intermediates:
+    """A ``with`` block at whose end everything that was materialized inside it is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Intermediates":
+        self._outer_folders = _block_folders.get()
+        _block_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _block_folders.set(self._outer_folders)
+        for folder in self._folders:
+            FileSystem(self._spark, folder).remove_temporary_folder(folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that outlives this block."""
+        return _store(rows, (), self._outer_folders)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now, to lower the peak disk use.
+
+    Spark notices that they are unused only in a garbage collection, by default every half hour.
+    """
+    spark._jvm.System.gc()
+
+
+def _store(rows: DataFrame, partition_by: Sequence[str], owner: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     FileSystem(spark, folder).make_temporary_folder(folder)
-    rows.write.mode("append").parquet(folder)
+    if owner is not None:
+        owner.append(folder)
+    rows.write.parquet(folder, "append", list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -12,10 +12,13 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -61,6 +64,8 @@ def stop_before_commit(monkeypatch) -> Callable[..., None]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of realistic extracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Stored tables, exports and intermediate results."""
 
 from pathlib import Path
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -152,13 +153,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
-def test_a_single_machine_may_do_without_a_shared_folder():
-    folders = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    session = SimpleNamespace(sparkContext=context, conf={})
-    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+def test_a_block_removes_its_intermediate_results_but_not_what_it_keeps(spark):
+    def exists(rows) -> bool:
+        return all(os.path.exists(path.removeprefix("file://")) for path in rows.inputFiles())
+
+    with scratch.Intermediates(spark):
+        with scratch.Intermediates(spark) as inner:
+            step = scratch.materialize(spark.range(5))
+            kept = inner.keep(step.where("id > 2"))
+        assert not exists(step) and kept.count() == 2
+    assert not exists(kept)
+
+
+def test_a_single_machine_may_use_its_warehouse_as_the_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w/"})
+    assert scratch.shared_folder(session) == "file:/w"
 
 
 def test_a_cluster_needs_a_shared_folder():
