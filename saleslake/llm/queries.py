@@ -7,17 +7,41 @@ reported as digests, so that two runs are easy to compare.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.byte_bpe import BytePairEncoding
-from saleslake.llm.columns import words_of
+from saleslake.llm.columns import in_fold, words_of
+from saleslake.llm.language_model import score_documents
+from saleslake.llm.line_dedup import deduplicated_lines
+from saleslake.llm.linear import LinearClassifier
+from saleslake.llm.packing import pack, token_pieces
+from saleslake.llm.quality_classifier import train_quality_classifier
 from saleslake.llm.quality_rules import quality_report
 from saleslake.llm.simhash import near_duplicate_groups
 from saleslake.llm.substring_dedup import repeated_passages
+from saleslake.llm.toxicity import THRESHOLD, train_toxicity_classifier
 from saleslake.llm.vector_search import quantize, top_k_inner_products
 from saleslake.sources.extracts import read_as_stored
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+QUALITY_THRESHOLD = 0.3
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model learnt from six sevenths of them."""
+    return score_documents(_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    pieces = sequence_pieces(_documents(spark, data_dir), tokenizer_dir)
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack(digests, SEQUENCE_TOKENS)
+
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
@@ -43,8 +67,7 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document with the multilingual vocabulary, and decode it again."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoding = BytePairEncoding.from_file(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    encoding = BytePairEncoding.from_file(_vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
     return encoding.encode(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -53,10 +76,56 @@ def byte_bpe_round_trip(
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learnt from four fifths of the labels."""
+    docs = _documents(spark, data_dir)
+    classifier = train_quality_classifier(docs, read_training_labels(spark, data_dir, "quality"))
+    return _classified(docs, classifier, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by voters and four fifths of the labels."""
+    docs = _documents(spark, data_dir)
+    classifier = train_toxicity_classifier(docs, read_training_labels(spark, data_dir, "toxic"))
+    return _classified(docs, classifier, THRESHOLD)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it passes all quality rules."""
     return quality_report(_documents(spark, data_dir)).drop("broken_rule")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are 80% those of an earlier line."""
+    return deduplicated_lines(_documents(spark, data_dir), threshold=0.8)
+
+
+def read_training_labels(spark: SparkSession, data_dir: str, mark: str) -> DataFrame:
+    """One of the marks as ``label``, without the fifth of the documents that is held out."""
+    labels = read_as_stored(spark, data_dir, "labels").where(~_label_held_out())
+    return labels.select("doc_id", F.col(mark).alias("label"))
+
+
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a training sequence."""
+    tokenizer_file = _vocabulary(tokenizer_dir, "byte_bpe_50k.json")
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
+def _label_held_out() -> Column:
+    return in_fold(5, 0)
+
+
+def _classified(docs: DataFrame, classifier: LinearClassifier, threshold: float) -> DataFrame:
+    scored = docs.select(
+        "doc_id", _label_held_out().alias("held_out"), classifier.score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
