@@ -16,9 +16,14 @@ Configuration = tuple[int, ...]
 
 _PRICINGS = 30
 _UPDATES_PER_PRICING = 60
-_WEIGHT_STEP = 3
 _ROUNDINGS = 3
 
+# Weights move by this power, and prices by its inverse. Much more than this makes them oscillate.
+_WEIGHT_STEP = 3
+
+# A proposed configuration starts with up to this share of its scarcest length's pieces.
+_TRIAL_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Relaxation:
@@ -53,7 +58,7 @@ def solve_relaxation(histogram: np.ndarray) -> Relaxation:
     """Solve the linear program by multiplicative weights, with a knapsack to propose columns.
 
     Lengths have prices and configurations have weights. A weight is multiplied up while the prices
-    of the configuration's pieces sum to over one sequence, and down otherwise; the price of a length
+    of the configuration's pieces sum to over one sequence, and down otherwise; a length's price
     rises while the weights cover too few of its pieces. Every so often, the knapsack adds the
     configurations that are worth most at the current prices.
     """
@@ -65,7 +70,8 @@ def solve_relaxation(histogram: np.ndarray) -> Relaxation:
         best_value, proposals = best_configurations(prices, np.flatnonzero(wanted))
         lower_bound = max(lower_bound, float(histogram @ prices) / best_value)
         for configuration in proposals:
-            uses.setdefault(configuration, histogram[list(configuration)].min() * 0.1 / (pricing + 1))
+            scarcest = histogram[list(configuration)].min()
+            uses.setdefault(configuration, scarcest * _TRIAL_SHARE / (pricing + 1))
         uses, prices = _reweigh(uses, prices, histogram)
     return Relaxation(uses, lower_bound)
 

@@ -45,7 +45,8 @@ class LabelModel:
         parent_votes = votes[:, self.parents]
         with_parent = self.joint[:, voters, votes, self.parents, parent_votes]
         of_parent = self.joint[:, self.parents, parent_votes, self.parents, parent_votes]
-        given_label = np.log(with_parent / np.where(self.parents == voters, 1, of_parent)).sum(axis=2)
+        given_parent = with_parent / np.where(self.parents == voters, 1, of_parent)
+        given_label = np.log(given_parent).sum(axis=2)
         log_odds = given_label[1] - given_label[0] + np.log(self.prior / (1 - self.prior))
         return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

@@ -67,7 +67,9 @@ class Settings:
     rounds: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (6, 0.01), (6, 0.004))
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, settings: Settings = Settings()
+) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score all of them.
 
     The tokens are a text's words, with A to Z in lower case, and then an end. Returns one row per

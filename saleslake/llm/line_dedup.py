@@ -136,7 +136,7 @@ class _SimilarityJoin:
         entries = materialize(suspects.join(lines.select("line_id", "place"), "line_id"))
         firsts = entries.groupBy("key").agg(F.min_by(F.struct("*"), "place").alias("first"))
         with_first = self._candidates(materialize(firsts.select("first.*")), entries)
-        likeliest = with_first.groupBy("line_id").agg(F.max_by("earlier", "shared").alias("earlier"))
+        likeliest = with_first.groupBy("line_id").agg(F.expr("max_by(earlier, shared) AS earlier"))
         settled = materialize(self._verified(likeliest, lines))
         unsettled = entries.join(settled, "line_id", "left_anti")
         return settled.union(self._verified(self._candidates(entries, unsettled), lines))
@@ -204,7 +204,8 @@ def _frequency_levels(hashed: DataFrame, rarity_bits: int) -> DataFrame:
     words = hashed.select(F.explode("hashes").alias("hash"))
     used = words.select(F.col("hash").bitwiseAND((1 << rarity_bits) - 1).cast("long").alias("id"))
     counts = used.union(hashed.sparkSession.range(1 << rarity_bits)).groupBy("id").count()
-    numbered = F.col("id") * 256 + F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
+    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
+    numbered = F.col("id") * 256 + level
     in_order = F.sort_array(F.collect_list(numbered))
     return counts.agg(F.transform(in_order, lambda each: (each % 256).cast("byte")).alias("levels"))
 
@@ -226,7 +227,7 @@ def _with_words(sketches: DataFrame, rows: DataFrame) -> DataFrame:
 
     def picked(lines: Column) -> Column:
         return F.transform(
-            "wanted", lambda line: line.withField("words", _word_set(lines[line["place"]["line_no"]]))
+            "wanted", lambda line: line.withField("words", _word_set(lines[line.place.line_no]))
         )
 
     found = rows.join(wanted, ROW_KEY).select(F.inline(let(_split_lines(), picked)))

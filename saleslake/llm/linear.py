@@ -45,7 +45,8 @@ class SparseRows:
         rows = entries >> FEATURE_BITS
         values = np.sqrt(times / np.bincount(owners, minlength=n_rows)[rows])
 
-        dense, sizes = np.column_stack([np.ones(n_rows), named]), np.bincount(rows, minlength=n_rows)
+        dense = np.column_stack([np.ones(n_rows), named])
+        sizes = np.bincount(rows, minlength=n_rows)
         before = np.repeat(offsets_of(sizes)[:-1], dense.shape[1])
         return cls(
             offsets_of(sizes + dense.shape[1]),
@@ -124,7 +125,8 @@ class Ftrl:
             state = start.copy()
             for batch in batches:
                 for part in slices(batch["text"]):
-                    self.update(state, featurize(batch["text"][part]), batch["label"][part].to_numpy())
+                    labels = batch["label"][part].to_numpy()
+                    self.update(state, featurize(batch["text"][part]), labels)
             yield vector_row(state)
 
         return learn

@@ -111,7 +111,8 @@ def _with_rank_in_length(pieces: DataFrame) -> DataFrame:
     group = ["length", "salt"]
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(_SALTS)))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    earlier = salted.groupBy(group).count().select(*group, (running - F.col("count")).alias("earlier"))
+    sizes = salted.groupBy(group).count()
+    earlier = sizes.select(*group, (running - F.col("count")).alias("earlier"))
     in_group = F.row_number().over(Window.partitionBy(group).orderBy("serial")) - 1
     return salted.join(earlier, group).withColumn("rank", F.col("earlier") + in_group)
 
@@ -150,7 +151,9 @@ def _tokenized(chunks: pa.StringArray, definition: str) -> pa.ListArray:
     parts = [np.empty(0, np.uint32)]
     for first in range(0, len(chunks), _CHUNKS_PER_CALL):
         some = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        [encoded] = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        [encoded] = tokenizer.encode_batch_fast(
+            [some], is_pretokenized=True, add_special_tokens=False
+        )
         parts.append(np.array(encoded.ids, np.uint32))
     ids = np.concatenate(parts)
     return list_array(np.searchsorted(offsets_of(n_bytes[ids]), offsets_and_bytes(chunks)[0]), ids)

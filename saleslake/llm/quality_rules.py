@@ -64,7 +64,9 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
     def count(all_runs: Column) -> Column:
-        placed = F.transform(all_runs, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
+        placed = F.transform(
+            all_runs, lambda run, at: F.struct(run.alias("run"), at.alias("start"))
+        )
         any_repeat = F.size(F.array_distinct(all_runs)) < F.size(all_runs)
         in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(any_repeat, in_repeats).otherwise(0)
@@ -174,7 +176,9 @@ def rejection_order(costs: Sequence[float], verdicts: Mapping[tuple[bool, ...],
     return order
 
 
-def passing_documents(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES) -> DataFrame:
+def passing_documents(
+    docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES
+) -> DataFrame:
     """The rows, with all their columns, that break no rule. A null text counts as empty."""
     text = text_or_empty()
     return docs.where(Cascade.fit(docs, rules).broken_rule(text, words_of(text)).isNull())

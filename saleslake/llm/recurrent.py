@@ -123,7 +123,8 @@ class Network:
             d_state = d_state + np.ascontiguousarray(d_states[step].T)
             d_new = d_state * gates[:hidden]
             d_candidate = d_new * (1 - candidate * candidate)
-            d_sums = np.vstack([d_state * (candidate - before), d_candidate * recalled, d_candidate])
+            d_update = d_state * (candidate - before)
+            d_sums = np.vstack([d_update, d_candidate * recalled, d_candidate])
             d_sums[: 2 * hidden] *= gates * (1 - gates)
             gradient.from_input += d_sums @ embedded[step]
             d_embedded.append(self.from_input[:, :-1].T @ d_sums)
@@ -144,7 +145,8 @@ class Network:
         recalled = self.from_state @ state
         gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * hidden] + recalled[: 2 * hidden]))
         candidate = np.tanh(driven[2 * hidden :] + gates[hidden:] * recalled[2 * hidden :])
-        return state + gates[:hidden] * (candidate - state), gates, recalled[2 * hidden :], candidate
+        after = state + gates[:hidden] * (candidate - state)
+        return after, gates, recalled[2 * hidden :], candidate
 
     def _outputs(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
@@ -182,7 +184,8 @@ class Trainer:
         """Pass once over texts that lie end to end, read as ``n_streams`` streams side by side."""
         n_steps = -(-len(symbols) // n_streams)
         inputs, targets = [
-            np.resize(each, (n_streams, n_steps)).T.copy() for each in (np.roll(symbols, 1), symbols)
+            np.resize(each, (n_streams, n_steps)).T.copy()
+            for each in (np.roll(symbols, 1), symbols)
         ]
         state = np.zeros((self.network.shape.hidden, n_streams), np.float32)
         for start in range(0, n_steps, self.window):

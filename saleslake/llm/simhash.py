@@ -116,7 +116,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     n_shingles = np.where(words.counts > 0, words.counts - width + 1, 0)
     owner, place = owners_and_places(n_shingles)
     first = offsets_of(words.counts)[owner] + place
-    spans = zip(memoryview(starts[first]), memoryview(starts[first + width[owner]] - 1), strict=True)
+    ends = starts[first + width[owner]] - 1
+    spans = zip(memoryview(starts[first]), memoryview(ends), strict=True)
     data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(data[a:b], SHINGLE_SEED) for a, b in spans), "<u8", len(owner))
 

@@ -36,7 +36,7 @@ def train_toxicity_classifier(
 
     ``labels`` has ``doc_id`` and a ``label`` that is 1 for toxic, and may be empty. Null ids and
     labels are ignored, and labels that disagree are averaged. A null text counts as empty, copies
-    of a text are one example, and other columns are ignored. Without documents, all texts score 0.5.
+    of a text are one example, and other columns are ignored. Without documents, all score 0.5.
     """
     spark = docs.sparkSession
     with Intermediates(spark):
@@ -82,4 +82,5 @@ def _features(some: pa.Array, voters: Sequence[Voter]) -> SparseRows:
     texts = Texts(some)
     votes = cast_votes(texts, voters)
     named = np.hstack([votes >= 1, votes >= 2])
-    return SparseRows.of(texts.owner, hash_values(texts.distinct.view(pa.binary()))[texts.codes], named)
+    hashes = hash_values(texts.distinct.view(pa.binary()))
+    return SparseRows.of(texts.owner, hashes[texts.codes], named)

@@ -49,7 +49,8 @@ class Texts:
         length = pc.utf8_length(self.distinct)
 
         def stems(n: int) -> pa.Array:
-            stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.distinct, 0, n), "*", "")
+            beginning = pc.utf8_slice_codeunits(self.distinct, 0, n)
+            stem = pc.binary_join_element_wise(beginning, "*", "")
             return pc.if_else(pc.greater_equal(length, n), stem, None)
 
         return [self.distinct, *map(stems, _STEM_LENGTHS)]
@@ -89,7 +90,7 @@ ENGLISH_VOTERS: tuple[Voter, ...] = (
     Lexicon("contempt", "despicable disgusting pathetic repulsive vile worthless".split()),
     Lexicon("dehumanising", "filth garbage scum scumbag* subhuman trash vermin".split()),
     Lexicon("profanity", "asshole* bastard* bitch* bullshit fuck* motherfuck* shit shitty".split()),
-    Pattern("personal_attack", r"\byou(?:'re| are) (?:such an?|nothing but|a (?:total|complete))\b"),
+    Pattern("attack", r"\byou(?:'re| are) (?:such an?|nothing but|a (?:total|complete))\b"),
     Pattern("threat", r"\bi(?:'ll| will|'m going to) (?:kill|hurt|beat|destroy) you\b"),
     Pattern("dismissal", r"\b(?:shut up|go to hell|go die|drop dead|kill yourself)\b"),
     Pattern("masked_profanity", r"\b(?:f[*@#]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)"),
@@ -135,7 +136,8 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     held = held.sort_by([("term", "ascending"), ("example", "ascending")])
     is_stem, lexicons = pc.ends_with(terms, "*").to_numpy(zero_copy_only=False), []
     for name, (with_stems, sought) in _MINED.items():
-        costs = np.where(is_stem & (not with_stems), np.inf, candidates["clean"].to_numpy().round(6))
+        costs = candidates["clean"].to_numpy().round(6)
+        costs[is_stem & (not with_stems)] = np.inf
         if entries := _greedy_cover(terms.to_pylist(), held, costs, sought):
             lexicons.append(Lexicon(name, entries))
     return lexicons

@@ -65,7 +65,7 @@ def test_counts_are_exact_for_common_rare_and_unknown_words(spark):
     rng = random.Random(1)
     texts = [f"{prose(rng, 20, 9).upper()} {prose(rng, 20, 2000)}" for _ in range(60)]
     rows = [*enumerate([*texts, prose(rng, 30_000, 500)]), *ODD_ROWS]
-    tokens = [(n, n is not None and n % 4 == 1, [*words(lower_ascii(text)), None]) for n, text in rows]
+    tokens = [(n, (n or 0) % 4 == 1, [*words(lower_ascii(text)), None]) for n, text in rows]
     counts = Counter(token for _, held_out, own in tokens if not held_out for token in own)
     total = counts.total()
     expected = [

@@ -49,7 +49,8 @@ def test_statistics_match_plain_python(spark):
     rng = random.Random(9)
     texts = [prose(rng, rng.randrange(70), vocabulary=2) for _ in range(100)]
     texts += ["".join(rng.choices(["a", "#", " ", "\n", "\r", "é<"], k=60)) for _ in range(50)]
-    rows = [*enumerate([*texts, prose(rng, 100_000, vocabulary=6), "la " * 9, "la " * 8]), *ODD_ROWS]
+    texts += [prose(rng, 100_000, vocabulary=6), "la " * 9, "la " * 8]
+    rows = [*enumerate(texts), *ODD_ROWS]
     report = quality_report(documents(spark, rows))
     assert_same_rows(report.drop("kept", "broken_rule"), [brute_force(*row) for row in rows])
     assert report.where("kept IS NULL OR kept AND base_failed").isEmpty()

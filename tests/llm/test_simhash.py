@@ -60,7 +60,8 @@ def brute_force(rows: Rows) -> list[tuple]:
     group = components(nodes, close_pairs(nodes))
 
     def smallest_id(bits: int) -> int | None:
-        return min((n for n, other in prints if other in group[bits] and n is not None), default=None)
+        ids = {doc_id for doc_id, other in prints if other in group[bits]}
+        return min(ids - {None}, default=None)
 
     return [(doc_id, bits, smallest_id(bits)) for doc_id, bits in prints]
 

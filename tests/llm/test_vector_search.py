@@ -27,7 +27,8 @@ def brute_force(queries: list, candidates: list, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "spread"), [(64, 100), (24, 2), (1, 3)])
 def test_blocks_give_the_brute_force_ranking_with_ties(spark, width, spread):
-    rows = list(enumerate(np.random.default_rng(1).integers(-spread, spread, (400, width)).tolist()))
+    rng = np.random.default_rng(1)
+    rows = list(enumerate(rng.integers(-spread, spread, (400, width)).tolist()))
     rows += [(1000 + n, rows[0][1]) for n in range(200)]
     found = top_k_inner_products(
         vectors(spark, rows[::25]), vectors(spark, rows), k=5, query_block=10, candidate_block=150
