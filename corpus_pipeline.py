@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given; where a stage shortens texts
-it also renews ``n_chars``. The operators that they call say what becomes of nulls and repeated rows.
+it also renews ``n_chars``. Their operators say what becomes of nulls and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids and its place in a training sequence."""
-    return pack(sequence_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
+    pieces = sequence_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
