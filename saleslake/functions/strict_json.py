@@ -21,14 +21,28 @@ _VALUE = "$[0]"
 _DOUBLE_ENDING = r"(\.0|E-?\d+)"
 _STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
 
+# JSON's strings and other plain values, and an array or object whose members are all marks. The
+# control characters 1 and 2, which JSON never has unescaped, mark a string and any other value.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false|null"
+_ANY, _PAIR = r"[\x01\x02]", r"\x01:[\x01\x02]"
+_FLAT = rf"\[(?:{_ANY}(?:,{_ANY})*+)?\]|\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}}"
+
+_BEYOND_LIMITS = "Well-formed JSON is nested too deeply or is too large for Spark's parser: "
+
 
 def parse_value(text: Column) -> Column:
-    """The parsed text; null unless it is one well-formed JSON value from start to end."""
+    """The parsed text; null unless it is one well-formed JSON value from start to end.
+
+    The parser has limits, such as 1,000 levels of nesting and 20 million characters in one text. A
+    well-formed value beyond them is an error, since a null would pass it off as damaged.
+    """
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_TAIL)))
     complete = F.filter(
         F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK
     )
-    return F.get(complete, 0)
+    refusal = F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 200)))
+    return F.coalesce(F.get(complete, 0), F.when(_is_well_formed(text), refusal))
 
 
 def parse_object(text: Column) -> Column:
@@ -64,6 +78,22 @@ def type_name(member: Column) -> Column:
     return F.coalesce(F.try_element_at(names, prefix), F.lit("number"))
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Check the grammar without any limit, by reducing the text to one mark from the inside out."""
+    marked = F.regexp_replace(F.regexp_replace(text, _STRING, "\x01"), _SCALAR, "\x02")
+    outline = F.regexp_replace(marked, r"[ \t\r\n]+", "")
+
+    def reduced(rest: Column, _: Column) -> Column:
+        flatter = F.regexp_replace(rest, _FLAT, "\x02")
+        return F.when(is_one(rest), rest).when(rest.rlike(_FLAT), flatter)
+
+    def is_one(rest: Column) -> Column:
+        return rest.isin("\x01", "\x02")
+
+    brackets = F.regexp_extract_all(text, F.lit(r"[\[{]"), 0)
+    return ~text.rlike(_ANY) & F.aggregate(brackets, outline, reduced, is_one)
+
+
 def _with_plain_numbers(printed: Column) -> Column:
     """Write every number as a plain decimal without trailing zeros.
 
