@@ -16,6 +16,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith("_sql")
     ]
     return {
         name: function

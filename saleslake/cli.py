@@ -30,6 +30,8 @@ _HELP = {
     "min_value": "only lines or documents worth at least this much",
     "search": "only documents whose id contains this text",
     "sort_by": "one of: %(choices)s",
+    "look_back_days": "also reload the orders of this many days up to the high-water mark",
+    "filters_dir": "the folder that holds the saved selections, if that is not the input folder",
     "horizon": "the number of days to forecast; by default %(default)s",
     "files_per_batch": "the most input files in one micro-batch; by default a limit on bytes",
 }
@@ -71,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder that holds the extracts")
+    command.add_argument("data_dir", help="the folder of the extracts or, for a report, a lake")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.annotation is Selection:
             for part in _SELECTION_FIELDS:

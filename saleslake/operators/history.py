@@ -1,7 +1,8 @@
 """Versioned history of records (slowly changing dimension, type 2).
 
 A history has the key, the tracked attributes, ``version_no`` (from 1 per key), ``version_from``,
-and ``version_to``, which is null while a version is open.
+and ``version_to``, which is null while a version is open. Open and closed versions are
+stored apart, and a merge rewrites only the open ones.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.versions import latest_per_key
-from saleslake.sources.tables import Table
+from saleslake.sources.tables import PART, Table
 
-_LAST_RUN = "last_merged_run"
+_OPEN_PARTITION = f"{PART}=0"
 
 
 def merge_listing(
@@ -23,17 +24,20 @@ def merge_listing(
     tracked: Sequence[str],
     close_missing: bool = False,
 ) -> None:
-    """Merge one run's listing into a stored history, writing only the versions that it changes.
+    """Merge one run's listing into a stored history.
 
     ``listing`` has one row per key, with the tracked attributes and the ``version_from`` that a new
-    version would get. ``run`` is the run's timestamp as text. It is stored with the changes, and
-    a run that isn't later than the last merged one is ignored. With ``close_missing``, versions of
-    keys that the listing lacks are closed at ``run``.
+    version would get. ``run`` is the run's timestamp as text, and is noted in the table's progress.
+    A run that was merged before is ignored, and any other must be later than all of those. With
+    ``close_missing``, versions of keys that the listing lacks are closed at ``run``.
     """
-    if run <= history.progress().get(_LAST_RUN, ""):
+    merged = history.progress()
+    if run in merged:
         return
+    if run < max(merged, default=""):
+        raise ValueError(f"{history.path} has later runs than {run}, which it never got")
     time_type = listing.schema["version_from"].dataType
-    changes = listing.select(
+    versions = listing.select(
         key,
         F.lit(1).alias("version_no"),
         "version_from",
@@ -42,8 +46,10 @@ def merge_listing(
     )
     if history.exists():
         missing_since = F.lit(run if close_missing else None).cast(time_type)
-        changes = _changes(_last_versions(history, key), changes, key, tracked, missing_since)
-    history.upsert(changes, [key, "version_no"], progress={_LAST_RUN: run})
+        last = latest_per_key(history.read(), [key], "version_no")
+        versions = _after_listing(last, versions, key, tracked, missing_since)
+    by_state = history.split_by("int(version_to IS NOT NULL)")
+    by_state.replace_partitions([_OPEN_PARTITION], versions, progress={run: "merged"})
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -57,18 +63,10 @@ def versions_at(history: DataFrame, moment: Column) -> DataFrame:
     return history.where((F.col("version_from") <= moment) & ~ended)
 
 
-def _last_versions(history: Table, key: str) -> DataFrame:
-    """Each key's last version. A closed row outranks the open one that it replaced, so replaced
-    rows need not be removed first."""
-    recency = F.expr("2 * version_no + int(version_to IS NOT NULL)")
-    rows = history.read(with_superseded=True).withColumn("_recency", recency)
-    return latest_per_key(rows, [key], "_recency")
-
-
-def _changes(
+def _after_listing(
     last: DataFrame, listed: DataFrame, key: str, tracked: Sequence[str], missing_since: Column
 ) -> DataFrame:
-    """The versions that a listing closes, with their end, and those that it opens."""
+    """The versions that a listing closes, with their end, and all that are open after it."""
     row = F.struct(*listed.columns)
     stored, arriving = last.select(key, row.alias("old")), listed.select(key, row.alias("new"))
 
@@ -76,9 +74,10 @@ def _changes(
     is_open = old.isNotNull() & old["version_to"].isNull()
     same_values = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in tracked))
     unchanged = is_open & new.isNotNull() & same_values
-    end = F.when(new.isNull(), missing_since).otherwise(new["version_from"])
+    end = F.when(new.isNull(), missing_since).when(~unchanged, new["version_from"])
 
-    closed = F.when(is_open & end.isNotNull(), old.withField("version_to", end))
-    opened = new.withField("version_no", F.coalesce(old["version_no"] + 1, F.lit(1)))
-    changed = stored.join(arriving, key, "full").where(~unchanged)
-    return changed.select(F.inline(F.array(closed, opened))).where("version_no IS NOT NULL")
+    carried_on = F.when(is_open, old.withField("version_to", end))
+    number = F.coalesce(old["version_no"] + 1, F.lit(1))
+    opened = F.when(~unchanged, new.withField("version_no", number))
+    both = stored.join(arriving, key, "full").select(F.inline(F.array(carried_on, opened)))
+    return both.where("version_no IS NOT NULL")

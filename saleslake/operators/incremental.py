@@ -1,58 +1,93 @@
-"""Finding what a stored table doesn't have yet. Loads built on these can be repeated safely."""
+"""Bringing stored tables up to date, reading and rewriting only the partitions that a load touches.
 
-from collections.abc import Sequence
+All of these can be repeated safely.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.versions import since_first_match
-from saleslake.sources.tables import Table
+from saleslake.sources.scratch import Intermediates, materialize
+from saleslake.sources.tables import Progress, Table
 
+# The session setting for the number of partitions of new keyed tables, and its default.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.saleslake.buckets", "32"
 
-def high_water_mark(table: Table, column: str) -> str | None:
-    """The greatest stored value of a column; None if there is none, or no table.
 
-    It is returned as text, so that a timestamp never passes through a time zone.
+def bucketed_by(table: Table, key: str) -> Table:
+    """The table, split by a hash of ``key`` without its last four digits.
+
+    Documents that were numbered one after the other so share a partition, and a load of recent ones
+    touches few. Other keys spread evenly.
     """
-    if not table.exists():
-        return None
-    return table.read().agg(F.max(column).cast("string")).first()[0]
+    buckets = int(table.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+    series = f"regexp_replace(string(`{key}`), '[0-9]{{1,4}}$', '')"
+    table = table.split_by(f"pmod(hash({series}), {buckets})")
+    if table.split and series not in table.split:
+        raise ValueError(f"{table.path} is not keyed by {key}")
+    return table
 
 
-def after_mark(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
-    """The rows whose ``column`` is strictly after ``mark``; all rows if there is no mark."""
-    return rows if mark is None else rows.where(_is_after(rows, column, mark))
+def month_number(day: str) -> str:
+    """SQL that numbers the months of a date expression in order, to split a table by; null is 0."""
+    return f"coalesce(year({day}) * 100 + month({day}), 0)"
 
 
-def runs_reaching(versions: DataFrame, column: str, mark: str | None) -> DataFrame:
-    """Only the runs that are needed to find the latest versions after a mark."""
-    if mark is None:
-        return versions
-    return since_first_match(versions, _is_after(versions, column, mark))
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    version: str | None = None,
+    progress: Progress | None = None,
+) -> None:
+    """Replace all stored rows of each key in ``rows``; given ``version``, only older ones.
+
+    A key may have any number of rows, and a null key equals null.
+    """
+    table = bucketed_by(table, key)
+    if not table.exists():
+        table.append(rows, progress)
+        return
+    with Intermediates(table.spark):
+        arriving = materialize(rows)
+        if version:
+            arriving = materialize(not_yet_stored(arriving, table, [key], version))
+        touched = table.partitions_of(arriving)
+        replaced = arriving.select(F.col(key).alias("_replaced")).distinct()
+        same_key = F.col(key).eqNullSafe(F.col("_replaced"))
+        others = table.read(touched).join(replaced, same_key, "left_anti")
+        table.replace_partitions(touched, others.unionByName(arriving, True), progress)
+
+
+def replace_where(table: Table, rows: DataFrame, condition: Column) -> None:
+    """Replace the stored rows that meet a condition by those of ``rows`` that do."""
+    rows, touched = rows.where(condition), ()
+    if table.exists():
+        touched = table.partitions_of(table.read().where(condition))
+        rows = table.read(touched).where(~condition.eqNullSafe(True)).unionByName(rows, True)
+    table.replace_partitions(touched, rows)
+
+
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose keys the table lacks. It is bucketed by the first of them."""
+    table = bucketed_by(table, keys[0])
+    table.append(not_yet_stored(rows, table, keys))
 
 
 def not_yet_stored(
-    rows: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    version: str | None = None,
-    day: str | None = None,
+    rows: DataFrame, table: Table, keys: Sequence[str], version: str | None = None
 ) -> DataFrame:
     """The rows whose key the table lacks or, given ``version``, has only in an older version.
 
     A null key part equals null. ``rows`` is read up to three times, to spare the much larger table,
-    which is narrowed to the arriving keys before anything is shuffled.
-
-    ``day`` may name a column with the date of the version, or of a key. Files that are older than
-    every arriving row are then not read. Spark can skip files by dates, but not by timestamps.
+    which is narrowed to the arriving partitions and keys before anything is shuffled.
     """
     if not table.exists():
         return rows
     compared = [*keys, version] if version else keys
-    stored = table.read(with_superseded=True)
-    if day:
-        stored = stored.where((F.col(day) >= rows.agg(F.min(day)).scalar()) | F.isnull(day))
-
+    stored = table.read(table.partitions_of(rows))
     stored = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
     known = stored.join(rows.select(*keys).distinct(), same_key, "left_semi").distinct()
@@ -60,5 +95,39 @@ def not_yet_stored(
     return rows.join(known, same_key + not_newer, "left_anti")
 
 
+def rebuild_if_stale(
+    table: Table, inputs: Sequence[Table], build: Callable[..., DataFrame]
+) -> Table:
+    """Overwrite ``table`` by ``build`` of the inputs' rows, unless it was made from just these."""
+    made_from = {each.path: each.version() for each in inputs}
+    if table.progress() != made_from:
+        table.overwrite(build(*[each.read() for each in inputs]), made_from)
+    return table
+
+
+def high_water_mark(table: Table, column: str) -> str | None:
+    """The greatest stored value of a column; None if there is none, or no table.
+
+    The table is scanned only if its loads have not noted the mark under the column's name. It is
+    returned as text, so that a timestamp never passes through a time zone.
+    """
+    noted = table.progress()
+    if column in noted or not table.exists():
+        return noted.get(column)
+    return table.read().agg(F.max(column).cast("string")).first()[0]
+
+
+def after_mark(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """The rows whose ``column`` is strictly after ``mark``; all rows if there is no mark."""
+    return rows if mark is None else rows.where(_is_after(rows, column, mark))
+
+
+def runs_reaching(versions: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """Only the runs that are needed to find the latest versions after a mark."""
+    if mark is None:
+        return versions
+    return since_first_match(versions, _is_after(versions, column, mark))
+
+
 def _is_after(rows: DataFrame, column: str, mark: str) -> Column:
     return F.col(column) > F.lit(mark).cast(rows.schema[column].dataType)

@@ -5,13 +5,16 @@ column ``position`` counts the elements from 1. A document without elements keep
 position 0 and null fields.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.versions import latest_per_key
 
+# A step, such as a lookup, that is applied to whole documents before they are flattened.
+PerDocument = Callable[[DataFrame], DataFrame] | None
+
 
 def flatten_child(
     rows: DataFrame, child: str, columns: Mapping[str, str], position: str
@@ -22,7 +25,13 @@ def flatten_child(
 
 
 def flatten_latest(
-    versions: DataFrame, key: str, by: str, child: str, columns: Mapping[str, str], position: str
+    versions: DataFrame,
+    key: str,
+    by: str,
+    child: str,
+    columns: Mapping[str, str],
+    position: str,
+    per_document: PerDocument = None,
 ) -> DataFrame:
     """One row per element of ``child`` in each document's latest version.
 
@@ -32,6 +41,8 @@ def flatten_latest(
     """
     lists = {name: F.col(f"{child}.{field}") for name, field in columns.items()}
     latest = latest_per_key(versions.withColumns(lists).drop(child), [key], by)
+    if per_document:
+        latest = per_document(latest)
     index = F.col("_index")
     values = {name: F.get(name, index) for name in columns}
     return _per_element(latest, next(iter(columns)), values, position)

@@ -12,8 +12,7 @@ from saleslake.plans.marts import backlog, delivery, invoices, order_lines, over
 from saleslake.plans.marts.selection import EVERYTHING, INVOICES, Selection, narrow
 from saleslake.plans.warehouse.facts import read_order_fact
 from saleslake.session import run_concurrently
-from saleslake.sources.extracts import read_extract
-from saleslake.sources.scratch import materialize
+from saleslake.sources.scratch import Intermediates, materialize
 from saleslake.sources.tables import Lake
 
 # A dashboard's tables by name. They are built on demand, as building some of them runs Spark jobs.
@@ -32,17 +31,24 @@ def refresh_dashboards(
     quotation_fact: DataFrame,
     lake: Lake,
     selection: Selection = EVERYTHING,
+    horizon: int = demand.HORIZON,
 ) -> DataFrame:
     """Overwrite ``dashboards/<dashboard>/<table>`` and the CSV folders in ``downloads``.
 
     The facts are read many times, so pass stored ones, such as the warehouse's. Returns one row
-    per table: ``dashboard``, ``table_name`` and the ``row_count`` that was written.
+    per table: ``dashboard``, ``table_name`` and the ``row_count`` that was written. ``horizon`` is
+    the number of days that the order dashboard forecasts.
     """
     prepare = {
         "invoices": lambda: _invoice_tables(invoice_fact, lake, selection),
         "quotations": lambda: _quotation_tables(quotation_fact, lake, selection),
-        "orders": lambda: _order_tables(order_fact, lake, selection),
+        "orders": lambda: _order_tables(order_fact, lake, selection, horizon),
     }
+    with Intermediates(lake.spark):
+        return _store_tables(prepare, lake)
+
+
+def _store_tables(prepare: dict[str, Callable[[], Tables]], lake: Lake) -> DataFrame:
     prepared = run_concurrently(lake.spark, lambda dashboard: prepare[dashboard](), prepare)
     builders = {
         (dashboard, name): build
@@ -62,16 +68,16 @@ def refresh_dashboards(
     return union_all(run_concurrently(lake.spark, refresh, builders))
 
 
-def _order_tables(fact: DataFrame, lake: Lake, selection: Selection) -> Tables:
+def _order_tables(fact: DataFrame, lake: Lake, selection: Selection, horizon: int) -> Tables:
     today = selection.today
     shown = order_lines.overview_lines(fact, selection)
     waiting = order_lines.backlog_lines(fact, selection)
     due = order_lines.delivery_lines(fact, selection)
     ordered = order_lines.demand_lines(fact, selection)
     history = demand.publish_history(ordered, lake)
-    forecast = demand.publish_item_forecast(history, lake, today)
+    forecast = demand.publish_item_forecast(history, lake, today, horizon)
     return {
-        "customer_item_forecast": lambda: demand.publish_customer_items(ordered, lake),
+        "customer_item_forecast": lambda: demand.publish_customer_items(ordered, lake, horizon),
         "customer_activity_scores": lambda: demand.publish_scores(ordered, lake, today),
         "daily_item_units": lambda: history,
         "item_demand_forecast": lambda: forecast,
@@ -136,17 +142,19 @@ def dashboard_refresh(
     data_dir: str,
     out_dir: str | None = None,
     selection: Selection = EVERYTHING,
+    horizon: int = demand.HORIZON,
 ) -> DataFrame:
-    """Refresh all dashboard tables and their CSV downloads, reading each extract only once.
+    """Refresh all dashboard tables and their CSV downloads, from a lake or from extracts.
 
     Returns the number of rows written to each table.
     """
-    quoted = documents.quotation_lines(read_extract(spark, data_dir, "quotations"))
+    quoted = quotations.read_quotation_lines(spark, data_dir, EVERYTHING)
     billed = invoices.read_invoice_lines(spark, data_dir, EVERYTHING)
     facts = [
         read_order_fact(spark, data_dir).select(*_ORDER_FACT_COLUMNS),
         billed.select(*invoices.HEADER_COLUMNS, *invoices.LINE_COLUMNS),
         quoted.select(*quotations.HEADER_COLUMNS, "line_no", "item_name"),
     ]
-    stored = run_concurrently(spark, materialize, facts)
-    return refresh_dashboards(*stored, Lake.at(spark, out_dir), selection)
+    with Intermediates(spark):
+        stored = run_concurrently(spark, materialize, facts)
+        return refresh_dashboards(*stored, Lake.at(spark, out_dir), selection, horizon)

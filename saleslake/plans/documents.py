@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import or_zero
-from saleslake.operators.nested import flatten_latest
+from saleslake.operators.nested import PerDocument, flatten_latest
 from saleslake.operators.versions import latest_per_key, since_first_match
 
 RUN = "creationdate"
@@ -87,10 +87,12 @@ def current_quotations(versions: DataFrame) -> DataFrame:
     return latest_per_key(headers, ["quotation_id"], RUN)
 
 
-def order_lines(versions: DataFrame) -> DataFrame:
+def order_lines(versions: DataFrame, per_document: PerDocument = None) -> DataFrame:
     """One row per order line, with what remains to be delivered."""
     orders = versions.withColumnsRenamed(ORDER_NAMES).drop("payment_schedule")
-    lines = flatten_latest(orders, "sales_order_id", RUN, "items", ORDER_LINE, "line_no")
+    lines = flatten_latest(
+        orders, "sales_order_id", RUN, "items", ORDER_LINE, "line_no", per_document
+    )
     return with_open_quantities(lines)
 
 
@@ -102,16 +104,20 @@ def order_terms(versions: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lines(versions: DataFrame) -> DataFrame:
+def invoice_lines(versions: DataFrame, per_document: PerDocument = None) -> DataFrame:
     """One row per invoice line; ``payment_amount`` is the invoice's largest payment."""
     invoices = _invoice_headers(versions)
-    return flatten_latest(invoices, "sales_invoice_id", RUN, "items", INVOICE_LINE, "line_no")
+    return flatten_latest(
+        invoices, "sales_invoice_id", RUN, "items", INVOICE_LINE, "line_no", per_document
+    )
 
 
-def quotation_lines(versions: DataFrame) -> DataFrame:
+def quotation_lines(versions: DataFrame, per_document: PerDocument = None) -> DataFrame:
     """One row per quotation line."""
     quotations = versions.withColumnRenamed("name", "quotation_id")
-    return flatten_latest(quotations, "quotation_id", RUN, "items", QUOTATION_LINE, "line_no")
+    return flatten_latest(
+        quotations, "quotation_id", RUN, "items", QUOTATION_LINE, "line_no", per_document
+    )
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

@@ -136,7 +136,8 @@ def _check_horizon(horizon: int) -> None:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return demand_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
+    fact = read_order_fact(spark, data_dir, selection.start_date, selection.end_date)
+    return demand_lines(fact, selection)
 
 
 def daily_item_units(

@@ -12,7 +12,7 @@ from saleslake.operators.columns import with_costly_column
 from saleslake.operators.lookup import lookup
 from saleslake.operators.versions import latest_per_key, newest_run
 from saleslake.plans.ingest.fetches import BATCH, contents, parsed_body, read_fetches
-from saleslake.session import configure
+from saleslake.session import JSON_SETTINGS, set_defaults
 from saleslake.sources.schemas import DOCUMENTS, SALES_ORDER
 from saleslake.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ ORDER_LISTING_FIELDS = ("customer", "status", "transaction_date", "delivery_date
 
 def count_documents(fetches: DataFrame) -> DataFrame:
     """Per batch: fetch attempts, listed names, and how many of those arrived or are missing."""
-    configure(fetches.sparkSession)
+    set_defaults(fetches.sparkSession, JSON_SETTINGS)
     judged = with_costly_column(fetches, "usable", parsed_body().isNotNull())
     names = judged.groupBy(*BATCH, "name").agg(
         F.count("*").alias("attempts"), F.bool_or("usable").alias("arrived")
@@ -43,7 +43,7 @@ def detect_changes(fetches: DataFrame) -> DataFrame:
     that listed it, so one that misses a run and returns is not. Only hashes are shuffled, and the
     windows see one row per run.
     """
-    configure(fetches.sparkSession)
+    set_defaults(fetches.sparkSession, JSON_SETTINGS)
     runs = fetches.select(*BATCH).distinct()
     following = F.lead("creationdate").over(Window.partitionBy("doctype").orderBy("creationdate"))
 
@@ -69,7 +69,7 @@ def detect_changes(fetches: DataFrame) -> DataFrame:
 
 def profile_fields(fetches: DataFrame) -> DataFrame:
     """Per type and top-level field: the usable fetches with each JSON type in it, or without it."""
-    configure(fetches.sparkSession)
+    set_defaults(fetches.sparkSession, JSON_SETTINGS)
     fields = fetches.select(
         "doctype", F.posexplode(members(parsed_body())).alias("place", "field", "value")
     )
@@ -110,7 +110,7 @@ def list_documents(fetches: DataFrame, doctype: str, fields: Sequence[str]) -> D
     Only the newest run is parsed, unless every fetch in it failed.
     """
     schema = requested_fields(doctype, fields)
-    configure(fetches.sparkSession)
+    set_defaults(fetches.sparkSession, JSON_SETTINGS)
     own = fetches.where(F.col("doctype") == doctype)
     usable = parsed_body().isNotNull()
     run = newest_run(own)

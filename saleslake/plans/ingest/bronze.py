@@ -8,15 +8,19 @@ spreads over the cluster. ``bronze/ingest_log`` says what was done with each bat
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.keys import set_digest
-from saleslake.plans.ingest.fetches import BATCH, contents, read_fetches
-from saleslake.session import configure, run_concurrently
-from saleslake.sources.scratch import materialize
+from saleslake.operators.columns import union_all
+from saleslake.operators.lookup import lookup
+from saleslake.plans.ingest.fetches import BATCH, read_fetches, with_content_hash
+from saleslake.session import JSON_SETTINGS, run_concurrently, set_defaults
+from saleslake.sources.scratch import Intermediates, materialize
 from saleslake.sources.tables import Lake, Table
 
+INGEST_LOG = "bronze/ingest_log"
+
 
 def landing_table(lake: Lake) -> Table:
     """The raw documents, one per line of text, in a folder per batch."""
@@ -37,59 +41,93 @@ def ingest_run(
 
 
 def ingest_runs(fetches: DataFrame, lake: Lake, doctypes: Sequence[str] = ()) -> DataFrame:
-    """Ingest all runs that are later than a type's last ingested one, and return the whole log.
+    """Ingest every batch that the log doesn't have, and return the whole log.
 
-    Without ``doctypes``, all types are taken. Runs must be complete; any number of them takes one
-    pass over their documents. Each of the three tables records how far it has come, and the log is
-    written last, so a job that is repeated or was stopped stores nothing twice.
+    Without ``doctypes``, all types are taken. Runs must be complete, but may come in any order: the
+    log always reads as if they had come oldest first. Each of the three tables records the batches
+    that it has, and the log is written last, so a repeated or stopped job stores nothing twice.
     """
-    configure(fetches.sparkSession)
-    log = lake.table("bronze/ingest_log")
+    set_defaults(fetches.sparkSession, JSON_SETTINGS)
+    log = lake.table(INGEST_LOG)
     pending = fetches.where(F.col("doctype").isin(*doctypes)) if doctypes else fetches
-    for doctype, run in log.progress().items():
-        later = F.col("creationdate") > F.lit(run).cast("timestamp_ntz")
-        pending = pending.where((F.col("doctype") != doctype) | later)
-
-    listed = materialize(contents(pending))
-    decided = materialize(_with_action(_summarize(listed), log))
-    # One row per document type and new run.
-    batches = decided.selectExpr("doctype", "string(creationdate) AS run", "action").collect()
-
-    documents = listed.where("md5 IS NOT NULL")
-    documents = documents.withColumn("creationdate", F.col("creationdate").cast("string"))
+    if log.exists():
+        unseen = pending.select(*BATCH).distinct().join(log.read(), BATCH, "left_anti")
+        batches = unseen.select(_label().alias("label"), _run().alias("run")).collect()
+        if not batches:
+            return log.read().drop("batchid")
+        runs = [F.lit(run).cast("timestamp_ntz") for run in {batch.run for batch in batches}]
+        pending = _of_batches(pending.where(F.col("creationdate").isin(runs)), batches)
+    with Intermediates(lake.spark):
+        _ingest(pending, lake, log)
+    return log.read().drop("batchid")
+
+
+def stored_runs(lake: Lake, until: str | None = None) -> dict[str, list[str]]:
+    """For each type, the runs up to ``until`` of which Bronze has a batch, oldest first."""
+    runs: dict[str, list[str]] = {}
+    for doctype, _, run in sorted(label.rpartition("/") for label in bronze_table(lake).progress()):
+        if until is None or run <= until:
+            runs.setdefault(doctype, []).append(run)
+    return runs
+
+
+def _ingest(pending: DataFrame, lake: Lake, log: Table) -> None:
+    """Decide on ids and hashes alone. Bodies go straight from the input to the tables."""
+    hashed = materialize(with_content_hash(pending).drop("body"))
+    usable = hashed.where("md5 IS NOT NULL")
+    last = usable.groupBy(*BATCH, "name").agg(F.max("fetch_id").alias("last"))
+    judged = lookup(hashed, last, {name: name for name in (*BATCH, "name")})
+    judged = materialize(judged.withColumn("counts", F.expr("fetch_id <=> last")))
+    known = _summarize(judged)
+    decided = materialize(_with_action(known.unionByName(log.read()) if log.exists() else known))
+    # One row per document type and run.
+    batches = decided.withColumns({"label": _label(), "run": _run()}).collect()
+
+    documents = pending.join(materialize(judged.where("NOT counts")), "fetch_id", "left_anti")
+    documents = documents.withColumn("creationdate", _run())
+    is_new = {label for (label,) in judged.select(_label()).distinct().collect()}
     bronze, pages = bronze_table(lake), _pages(documents)
+    bronze.create(pages.schema)
+    changed = _missing(bronze, [batch for batch in batches if batch.action == "written"])
+    restored = [_copy_of(batch, batches, bronze) for batch in changed if batch.label not in is_new]
+    filled = [batch for batch in batches if batch.action != "empty"]
     stores = [
-        (landing_table(lake), _json_lines(documents), [b for b in batches if b.action != "empty"]),
-        (bronze, pages, [b for b in batches if b.action == "written"]),
+        (landing_table(lake), _json_lines(documents), _missing(landing_table(lake), filled)),
+        (bronze, union_all([pages, *restored]), changed),
     ]
     run_concurrently(lake.spark, lambda store: _append_batches(*store), stores)
-    bronze.create(pages.schema)
-    _append_batches(log, decided, batches)
-    log.create(decided.schema)
-    return log.read()
+    log.overwrite(decided)
 
 
-def _summarize(listed: DataFrame) -> DataFrame:
-    return listed.groupBy(*BATCH).agg(
-        F.count("md5").alias("documents"),
-        F.sum("failed_fetches").alias("failed_fetches"),
+def _summarize(judged: DataFrame) -> DataFrame:
+    return judged.groupBy(*BATCH).agg(
+        F.count_if("counts").alias("documents"),
+        F.count_if(F.isnull("md5")).alias("failed_fetches"),
         F.lit(None).cast("string").alias("action"),
-        set_digest(F.concat("md5", "name")).alias("content_hash"),
+        set_digest(F.when(F.col("counts"), F.concat("md5", "name"))).alias("content_hash"),
+        F.max("batchid").alias("batchid"),
     )
 
 
-def _with_action(batches: DataFrame, log: Table) -> DataFrame:
-    """Compare each new batch with its type's last batch that had documents. One row per batch."""
-    known = batches.unionByName(log.read()) if log.exists() else batches
+def _with_action(batches: DataFrame) -> DataFrame:
+    """Compare each batch with its type's last one before it that had documents."""
     runs = Window.partitionBy("doctype").orderBy("creationdate")
     earlier = runs.rowsBetween(Window.unboundedPreceding, -1)
-    compared = known.withColumn("previous", F.last("content_hash", ignorenulls=True).over(earlier))
+    previous = F.last("content_hash", ignorenulls=True).over(earlier)
     action = (
         F.when(F.col("documents") == 0, "empty")
-        .when(F.col("content_hash") == F.col("previous"), "unchanged")
+        .when(F.col("content_hash") == previous, "unchanged")
         .otherwise("written")
     )
-    return compared.where("action IS NULL").withColumn("action", action).drop("previous")
+    return batches.withColumn("action", action)
+
+
+def _copy_of(batch: Row, batches: Sequence[Row], bronze: Table) -> DataFrame:
+    """The pages of a batch that was skipped as unchanged, until a late run came before it."""
+    stored, content = bronze.progress(), (batch.doctype, batch.content_hash)
+    twin = next(b for b in batches if b.label in stored and (b.doctype, b.content_hash) == content)
+    own = {"creationdate": F.lit(batch.run), "batchid": F.lit(batch.batchid).cast("string")}
+    return _of_batches(bronze.read(), [twin]).withColumns(own)
 
 
 def _json_lines(documents: DataFrame) -> DataFrame:
@@ -98,23 +136,37 @@ def _json_lines(documents: DataFrame) -> DataFrame:
 
 
 def _pages(documents: DataFrame) -> DataFrame:
+    data = F.concat(F.lit("["), "body", F.lit("]"))
     return documents.select(
         *BATCH,
         F.col("name").alias("listed_name"),
-        F.concat(F.lit("["), "body", F.lit("]")).alias("data"),
-        "md5",
+        data.alias("data"),
+        F.md5(data).alias("md5"),
         "batchid",
         F.lit(True).alias("islatest"),
     )
 
 
-def _append_batches(table: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
-    """Append the rows of those ``batches`` that the table doesn't have yet."""
+def _missing(table: Table, batches: Sequence[Row]) -> list[Row]:
     stored = table.progress()
-    new = sorted((b.doctype, b.run) for b in batches if b.run > stored.get(b.doctype, ""))
-    if new:
-        label = F.concat_ws("/", "doctype", F.col("creationdate").cast("string"))
-        table.append(rows.where(label.isin(["/".join(batch) for batch in new])), progress=dict(new))
+    return [batch for batch in batches if batch.label not in stored]
+
+
+def _append_batches(table: Table, rows: DataFrame, batches: Sequence[Row]) -> None:
+    if batches:
+        table.append(_of_batches(rows, batches), {batch.label: "stored" for batch in batches})
+
+
+def _of_batches(rows: DataFrame, batches: Sequence[Row]) -> DataFrame:
+    return rows.where(_label().isin([batch.label for batch in batches]))
+
+
+def _label() -> Column:
+    return F.concat_ws("/", "doctype", _run())
+
+
+def _run() -> Column:
+    return F.col("creationdate").cast("string")
 
 
 def bronze_ingest(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.strict_json import content_hash, parse_object
 from saleslake.operators.columns import with_costly_column
-from saleslake.sources.extracts import read_json_extract
+from saleslake.sources.extracts import read_extract
 
 # A batch is what one run read of one document type.
 BATCH = ["doctype", "creationdate"]
@@ -17,7 +17,7 @@ BATCH = ["doctype", "creationdate"]
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with one row per attempt to fetch a document."""
-    return read_json_extract(spark, data_dir, "source_documents")
+    return read_extract(spark, data_dir, "source_documents")
 
 
 def parsed_body() -> Column:

@@ -8,7 +8,7 @@ has a position column (``line_no``, ``term_no``, ...); keep the rows where it is
 that list's multiplication before summing.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,13 +22,16 @@ from saleslake.operators.columns import parse_columns, trim_columns, union_all,
 from saleslake.operators.nested import flatten_child
 from saleslake.operators.versions import newest_run
 from saleslake.plans import documents
-from saleslake.session import configure, run_concurrently
+from saleslake.session import JSON_SETTINGS, run_concurrently, set_defaults
 from saleslake.sources import schemas
-from saleslake.sources.extracts import read_json_extract
+from saleslake.sources.extracts import read_extract
 from saleslake.sources.tables import Lake, Table
 
 PAGE_COLUMNS = ("batchid", "creationdate", "md5")
 
+# A stored column that tells apart the rows of several copies of one document.
+COPY_NO = "copy_no"
+
 # The order columns that the job returns. The table also has the positions and each term's due date.
 _ORDER_COLUMNS = """
     sales_order_id customer order_date delivery_date status company grand_total currency
@@ -80,7 +83,7 @@ def newest_batch(pages: DataFrame, doctype: str, by: str = "creationdate") -> Da
 
 def parse_pages(pages: DataFrame, doctype: str) -> DataFrame:
     """Replace each page's text by ``documents``, a list of records of text; null for a bad page."""
-    configure(pages.sparkSession)
+    set_defaults(pages.sparkSession, JSON_SETTINGS)
     shape = T.ArrayType(schemas.DOCUMENTS[doctype])
     parsed = with_costly_column(pages, "documents", as_text(parse_value(F.col("data")), shape))
     listed = F.col("documents")
@@ -90,7 +93,7 @@ def parse_pages(pages: DataFrame, doctype: str) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that aren't a JSON array of objects, with a ``reason`` and ``data_length``."""
-    configure(pages.sparkSession)
+    set_defaults(pages.sparkSession, JSON_SETTINGS)
     parsed, length = F.col("parsed"), F.length("data")
     any_records = T.ArrayType(T.StructType().add("name", T.StringType()))
     reason = (
@@ -171,11 +174,14 @@ SILVER_TABLES = {
 }
 
 
-def refresh_table(pages: DataFrame, lake: Lake, doctype: str) -> dict[str, int]:
+def refresh_table(
+    pages: DataFrame, lake: Lake, doctype: str, may_empty: bool = True
+) -> dict[str, int]:
     """Overwrite one Silver table from its newest batch.
 
     Returns how many ``pages``, ``bad_pages`` and ``documents`` the batch had. They are counted
-    while the table is written, so that nothing is parsed twice.
+    while the table is written, so that nothing is parsed twice. Without ``may_empty``, a batch
+    that has no documents leaves a filled table as it is, and raises ``EmptyLoadError``.
     """
     silver = SILVER_TABLES[doctype]
     counts = Observation()
@@ -185,7 +191,7 @@ def refresh_table(pages: DataFrame, lake: Lake, doctype: str) -> dict[str, int]:
         F.count_if(F.isnull("documents")).alias("bad_pages"),
         total(F.array_size("documents")).alias("documents"),
     )
-    lake.table(silver.name).overwrite(silver.flatten(parsed))
+    lake.table(silver.name).overwrite(silver.flatten(parsed), may_empty=may_empty)
     return counts.get
 
 
@@ -206,27 +212,35 @@ def refresh_all(pages: DataFrame, lake: Lake) -> DataFrame:
     return union_all(run_concurrently(lake.spark, refresh, SILVER_TABLES)).where("pages > 0")
 
 
-def catch_up(bronze: Table, lake: Lake) -> None:
-    """Overwrite only those Silver tables that are behind the lake's own Bronze table.
+def catch_up(bronze: Table, stored_runs: Mapping[str, Sequence[str]], lake: Lake) -> None:
+    """Overwrite only those Silver tables that are behind the last of their type's ``stored_runs``.
 
-    That table knows each type's last stored run, and each Silver table notes the run it was made
-    from. So an unchanged type costs nothing, and a changed one reads just its batch's folder.
+    Each Silver table notes the run it was made from. So an unchanged type costs nothing, and a
+    changed one reads just its batch's folder of the lake's own Bronze table.
     """
-    pages, last_runs = bronze.read(), bronze.progress()
+    pages = bronze.read()
 
     def refresh(doctype: str) -> None:
-        silver, run = SILVER_TABLES[doctype], last_runs.get(doctype, "")
-        table = lake.table(silver.name)
+        table, run = silver_table(lake, doctype), max(stored_runs.get(doctype, [""]))
         if table.progress().get("bronze_run") != run:
-            batch = pages.where((F.col("doctype") == doctype) & (F.col("creationdate") == run))
-            table.overwrite(silver.flatten(parse_pages(batch, doctype)), {"bronze_run": run})
+            table.overwrite(flatten_batch(pages, doctype, run), {"bronze_run": run})
 
     run_concurrently(lake.spark, refresh, SILVER_TABLES)
 
 
+def flatten_batch(pages: DataFrame, doctype: str, run: str) -> DataFrame:
+    """The Silver rows of the batch that one run stored of a document type."""
+    batch = pages.where((F.col("doctype") == doctype) & (F.col("creationdate") == run))
+    return SILVER_TABLES[doctype].flatten(parse_pages(batch, doctype))
+
+
+def silver_table(lake: Lake, doctype: str) -> Table:
+    return lake.table(SILVER_TABLES[doctype].name)
+
+
 def read_silver(lake: Lake, doctype: str) -> DataFrame:
     """The stored Silver table of a document type."""
-    return lake.table(SILVER_TABLES[doctype].name).read()
+    return silver_table(lake, doctype).read()
 
 
 def _are_all_documents(records: Column) -> Column:
@@ -238,6 +252,7 @@ def _one_row_per_document(parsed: DataFrame, doctype: str, dates: Iterable[str]
     schema = schemas.DOCUMENTS[doctype]
     page_columns = [name for name in parsed.columns if name != "documents"]
     rows = parsed.select(F.inline("documents"), *page_columns)
+    rows = rows.withColumn(COPY_NO, F.monotonically_increasing_id())
     opaque_lists = [field.name for field in schema if field.dataType == schemas.TEXT_LIST]
     numbers = _numbers({field.name: field.dataType for field in schema})
     return parse_columns(rows.drop(*opaque_lists), numbers | dict.fromkeys(dates, schemas.DATE))
@@ -255,15 +270,16 @@ def _numbers(types: Mapping[str, T.DataType]) -> dict[str, T.DataType]:
     return {name: kind for name, kind in types.items() if isinstance(kind, T.NumericType)}
 
 
-def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_json_extract(spark, data_dir, "bronze_batches")
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_extract(spark, data_dir, "bronze_batches")
     return pages.select("doctype", *PAGE_COLUMNS, "islatest", "data")
 
 
 def _refreshed(spark: SparkSession, data_dir: str, out_dir: str | None, doctype: str) -> DataFrame:
     lake = Lake.at(spark, out_dir)
-    refresh_table(_read_pages(spark, data_dir), lake, doctype)
-    return read_silver(lake, doctype)
+    may_empty = doctype not in (schemas.QUOTATION, schemas.SALES_INVOICE)
+    refresh_table(read_pages(spark, data_dir), lake, doctype, may_empty)
+    return read_silver(lake, doctype).drop(COPY_NO)
 
 
 def silver_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,20 +299,26 @@ def silver_sales_order(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def silver_quotation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the Silver quotation table: every header field on each line."""
+    """Rebuild the Silver quotation table: every header field on each line.
+
+    A batch without a readable document is an error, and leaves a filled table as it is.
+    """
     return _refreshed(spark, data_dir, out_dir, schemas.QUOTATION)
 
 
 def silver_sales_invoice(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the Silver invoice table: lines by payments by sales team."""
+    """Rebuild the Silver invoice table: lines by payments by sales team.
+
+    A batch without a readable document is an error, and leaves a filled table as it is.
+    """
     return _refreshed(spark, data_dir, out_dir, schemas.SALES_INVOICE)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild all five Silver tables and reconcile their rows with Bronze's pages and documents."""
-    return refresh_all(_read_pages(spark, data_dir), Lake.at(spark, out_dir))
+    return refresh_all(read_pages(spark, data_dir), Lake.at(spark, out_dir))
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -306,5 +328,5 @@ def bronze_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     JSON) or 'not_documents' (JSON, but not an array of objects).
     """
     quarantine = Lake.at(spark, out_dir).table("quarantine/bronze_pages")
-    stored = quarantine.overwrite(unreadable_pages(_read_pages(spark, data_dir)))
+    stored = quarantine.overwrite(unreadable_pages(read_pages(spark, data_dir)))
     return stored.drop("islatest", "data")

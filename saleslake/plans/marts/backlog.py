@@ -184,7 +184,8 @@ def _totals(lines: DataFrame, group: Column | str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return backlog_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
+    fact = read_order_fact(spark, data_dir, selection.start_date, selection.end_date)
+    return backlog_lines(fact, selection)
 
 
 def backlog_kpis(

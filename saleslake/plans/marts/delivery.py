@@ -73,7 +73,8 @@ def top_by_quantity(lines: DataFrame, n: int = TOP_LIST_LENGTH) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return delivery_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
+    fact = read_order_fact(spark, data_dir, selection.start_date, selection.end_date)
+    return delivery_lines(fact, selection)
 
 
 def delivery_kpis(

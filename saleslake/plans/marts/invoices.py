@@ -15,6 +15,7 @@ from saleslake.operators.ranking import with_shares, with_top_ranks
 from saleslake.operators.series import fill_days
 from saleslake.plans import documents
 from saleslake.plans.marts.selection import EVERYTHING, INVOICES, Selection, narrow
+from saleslake.plans.warehouse.facts import read_stored_fact
 from saleslake.sources.extracts import read_as_stored
 
 TOP_LIST_LENGTH = 10
@@ -155,17 +156,29 @@ def _status(today: date) -> Column:
 
 
 def read_invoices(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """The selected invoices from the extracts, like ``roll_up`` but summed before any shuffle."""
+    """The selected invoices: rolled up from a lake's fact, or summed in the extract's own rows."""
+    if stored := _read_stored_lines(spark, data_dir, selection):
+        return roll_up(stored)
     versions = _read_versions(spark, data_dir, selection)
     return _selected(documents.current_invoices(versions), selection)
 
 
 def read_invoice_lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """The lines of the selected invoices, from the extracts."""
+    """The lines of the selected invoices, from a lake or from the extracts."""
+    if stored := _read_stored_lines(spark, data_dir, selection):
+        return stored
     versions = _read_versions(spark, data_dir, selection)
     return _selected(documents.invoice_lines(versions), selection)
 
 
+def _read_stored_lines(
+    spark: SparkSession, data_dir: str, selection: Selection
+) -> DataFrame | None:
+    period = selection.start_date, selection.end_date
+    fact = read_stored_fact(spark, data_dir, "fact_sales_invoice", *period)
+    return fact and narrow(fact, selection, INVOICES)
+
+
 def _read_versions(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """The invoice extract, whose columns may also be spelled like ``Posting Date``."""
     versions = normalize_names(read_as_stored(spark, data_dir, "sales_invoices"))

@@ -87,7 +87,8 @@ def filter_choices(fact: DataFrame, today: date) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return overview_lines(read_order_fact(spark, data_dir, selection.start_date), selection)
+    fact = read_order_fact(spark, data_dir, selection.start_date, selection.end_date)
+    return overview_lines(fact, selection)
 
 
 def order_mtd_kpis(

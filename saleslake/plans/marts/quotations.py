@@ -9,6 +9,7 @@ from saleslake.functions.numbers import money_total
 from saleslake.operators.ranking import with_top_ranks
 from saleslake.plans import documents
 from saleslake.plans.marts.selection import EVERYTHING, QUOTATIONS, Selection, narrow
+from saleslake.plans.warehouse.facts import read_stored_fact
 from saleslake.sources.extracts import read_extract
 
 TOP_LIST_LENGTH = 10
@@ -86,11 +87,29 @@ def _totals(quotations: DataFrame, name: str) -> DataFrame:
 
 
 def read_quotations(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """The selected quotations, from the extracts."""
+    """The selected quotations, from a lake or from the extracts."""
+    if stored := _read_stored_lines(spark, data_dir, selection):
+        return documents.first_lines(stored)
     versions = _read_versions(spark, data_dir, selection)
     return selected(documents.current_quotations(versions), selection)
 
 
+def read_quotation_lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The lines of the selected quotations, from a lake or from the extracts."""
+    if stored := _read_stored_lines(spark, data_dir, selection):
+        return stored
+    versions = _read_versions(spark, data_dir, selection)
+    return selected(documents.quotation_lines(versions), selection)
+
+
+def _read_stored_lines(
+    spark: SparkSession, data_dir: str, selection: Selection
+) -> DataFrame | None:
+    period = selection.start_date, selection.end_date
+    fact = read_stored_fact(spark, data_dir, "fact_quotation", *period)
+    return fact and selected(fact, selection)
+
+
 def _read_versions(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     versions = read_extract(spark, data_dir, "quotations")
     return documents.skip_early_runs(versions, "transaction_date", selection.start_date)
@@ -128,8 +147,7 @@ def quotation_value_by_item(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The value of the quotations that each item is on, with the largest ten ranked."""
-    lines = documents.quotation_lines(_read_versions(spark, data_dir, selection))
-    return per_item(selected(lines, selection))
+    return per_item(read_quotation_lines(spark, data_dir, selection))
 
 
 def quotation_daily_trend(

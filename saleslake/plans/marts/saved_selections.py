@@ -1,6 +1,7 @@
 """What every saved dashboard selection shows on each page, computed in one pass per page.
 
-Each job returns one row per saved selection, with zeros where it keeps nothing.
+Each job returns one row per saved selection, with zeros where it keeps nothing. The selections
+are read from ``filters_dir``, or else from the same folder as the documents.
 """
 
 from collections.abc import Callable
@@ -65,29 +66,37 @@ def _on_orders(
     data_dir: str,
     totals: Callable[[DataFrame, DataFrame, date], DataFrame],
     today: date,
+    filters_dir: str | None,
 ) -> DataFrame:
-    saved = read_extract(spark, data_dir, "dashboard_filters")
+    saved = read_extract(spark, filters_dir or data_dir, "dashboard_filters")
     return totals(read_order_fact(spark, data_dir), saved, today)
 
 
 def filtered_order_overview(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, filters_dir: str | None = None
 ) -> DataFrame:
     """Each saved selection's open orders, with delivery judged against the promised date."""
-    return _on_orders(spark, data_dir, overview_totals, today)
+    return _on_orders(spark, data_dir, overview_totals, today, filters_dir)
 
 
-def filtered_backlog(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def filtered_backlog(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, filters_dir: str | None = None
+) -> DataFrame:
     """Each saved selection's backlog, with delivery judged against today."""
-    return _on_orders(spark, data_dir, backlog_totals, today)
+    return _on_orders(spark, data_dir, backlog_totals, today, filters_dir)
 
 
-def filtered_delivery(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def filtered_delivery(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, filters_dir: str | None = None
+) -> DataFrame:
     """Each saved selection's on-time and late orders, judged against the order date."""
-    return _on_orders(spark, data_dir, delivery_totals, today)
+    return _on_orders(spark, data_dir, delivery_totals, today, filters_dir)
 
 
-def filtered_quotations(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def filtered_quotations(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, filters_dir: str | None = None
+) -> DataFrame:
     """Each saved selection's quotations. Items and delivery status play no part."""
     current = quotations.read_quotations(spark, data_dir, selection.EVERYTHING)
-    return quotation_totals(current, read_extract(spark, data_dir, "dashboard_filters"), today)
+    saved = read_extract(spark, filters_dir or data_dir, "dashboard_filters")
+    return quotation_totals(current, saved, today)

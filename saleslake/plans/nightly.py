@@ -1,62 +1,116 @@
-"""The nightly job: fetched documents to Bronze, Silver and the warehouse."""
+"""The nightly jobs: fetched documents to Bronze, Silver and the warehouse.
 
-from datetime import date
+Each layer reads only what the one before has stored, and a table whose inputs have not changed is
+not written. After a stop anywhere, run the job again.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
 
-from saleslake.operators.columns import parse_columns
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from saleslake.operators.columns import union_all
+from saleslake.operators.incremental import high_water_mark, rebuild_if_stale
 from saleslake.plans.dashboards import refresh_dashboards
 from saleslake.plans.ingest import bronze, silver
 from saleslake.plans.ingest.fetches import read_fetches
 from saleslake.plans.marts.selection import Selection
 from saleslake.plans.periods import REPORT_DATE
-from saleslake.plans.warehouse.build import Sources, build_warehouse
-from saleslake.sources import schemas
-from saleslake.sources.schemas import DATE, TIMESTAMP
-from saleslake.sources.tables import Lake
+from saleslake.plans.warehouse import build, from_silver, snapshots, staging
+from saleslake.plans.warehouse.from_silver import DOCTYPES
+from saleslake.session import run_concurrently
+from saleslake.sources.tables import Lake, Table
+
+NIGHTLY_LOADS = "reports/nightly_loads"
+
+_LOAD_COLUMNS = """
+    creationdate timestamp_ntz, table_name string, rows_loaded bigint, row_count bigint,
+    high_water_mark timestamp_ntz
+"""
 
 
 def refresh_lake(
     fetches: DataFrame, lake: Lake, today: date, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Run all three layers in order, and return the warehouse's stored models by name.
+    """Make the warehouse show the newest batch of every type, and return its models by name.
 
-    Each layer reads only what the one before has stored, and each can be repeated. After a stop
-    anywhere, run the job again.
+    A type that changed is staged again in full, so edits to old documents and deletions arrive.
     """
     bronze.ingest_runs(fetches, lake)
-    silver.catch_up(bronze.bronze_table(lake), lake)
-    return build_warehouse(silver_sources(lake), lake, today, strict)
+    _update_silver_and_history(lake)
+
+    def stage(name: str) -> Table:
+        source = silver.silver_table(lake, DOCTYPES[name])
+        table = build.full_staging_table(lake, name)
+        return rebuild_if_stale(table, [source], partial(from_silver.staged, name))
 
+    staged = dict(zip(DOCTYPES, run_concurrently(lake.spark, stage, DOCTYPES), strict=True))
+    models = staged | build.build_star(staged, lake, today)
+    build.report_data_tests(models, lake, strict)
+    return {name: table.read() for name, table in models.items()}
 
-def silver_sources(lake: Lake) -> Sources:
-    """The Silver tables as warehouse input: typed, and with one row per line.
 
-    A document's id is the name it was listed under. Unlike the name in its body, that one is
-    never missing and unique within a batch.
+def load_night(fetches: DataFrame, lake: Lake, run: datetime, strict: bool = False) -> None:
+    """Take one run through all layers, loading staging by its high-water marks.
+
+    That is cheaper than ``refresh_lake``, and misses what arrives or changes behind a mark. What
+    the night loaded is added to ``NIGHTLY_LOADS``; a night that is there already is skipped.
     """
+    report, night = _load_report(lake), run.isoformat(" ")
+    if night in report.progress():
+        return
+    bronze.ingest_run(fetches, lake, run)
+    _update_silver_and_history(lake, until=max([night, *report.progress()]))
+
+    def stage(name: str) -> Table:
+        source, table = silver.silver_table(lake, DOCTYPES[name]), staging.staging_table(lake, name)
+        seen = {"night": night, "silver_version": source.version()}
+        if table.progress().get("silver_version") != seen["silver_version"]:
+            rows = from_silver.staged(name, source.read())
+            staging.MODELS[name].load(table, rows, staging.MODELS[name].mark_of(table), seen)
+        return table
+
+    staged = dict(zip(DOCTYPES, run_concurrently(lake.spark, stage, DOCTYPES), strict=True))
+    star = build.build_star(staged, lake, run.date(), keeps_versions=True)
+    build.report_data_tests(staged | star, lake, strict)
+    report.append(_loads_of(night, staged, star["dim_date"], report), {night: "loaded"})
+
+
+def _load_report(lake: Lake) -> Table:
+    report = lake.table(NIGHTLY_LOADS)
+    report.create(StructType.fromDDL(_LOAD_COLUMNS))
+    return report
+
+
+def _update_silver_and_history(lake: Lake, until: str | None = None) -> None:
+    stored_runs = bronze.stored_runs(lake, until)
+    silver.catch_up(bronze.bronze_table(lake), stored_runs, lake)
+    from_silver.take_snapshots(lake, stored_runs)
 
-    def typed(doctype: str, id_column: str, **types: DataType) -> DataFrame:
-        rows = silver.read_silver(lake, doctype).drop(id_column)
-        named = rows.withColumnRenamed("listed_name", id_column)
-        return parse_columns(named, {"creationdate": TIMESTAMP, **types})
-
-    customers = typed(schemas.CUSTOMER, "name", creation=TIMESTAMP, modified=TIMESTAMP)
-    order_times = {"order_date": DATE, "delivery_date": DATE, "modified": TIMESTAMP}
-    orders = typed(schemas.SALES_ORDER, "sales_order_id", **order_times)
-    invoices = (
-        typed(schemas.SALES_INVOICE, "sales_invoice_id")
-        .drop("payment_amount")
-        .withColumnRenamed("largest_payment", "payment_amount")
-    )
-    return Sources(
-        customers=customers.withColumnRenamed("customer", "customer_name"),
-        items=typed(schemas.ITEM, "item_code"),
-        order_lines=orders.where("term_no <= 1"),
-        invoice_lines=invoices.where("payment_no <= 1 AND member_no <= 1"),
-        quotation_lines=typed(schemas.QUOTATION, "quotation_id", creation=TIMESTAMP),
-    )
+
+def _loads_of(night: str, staged: Mapping[str, Table], dates: Table, report: Table) -> DataFrame:
+    def line(name: str, table: Table, rows_loaded: Column | int, mark: str | None) -> DataFrame:
+        return table.read().agg(
+            F.lit(night).cast("timestamp_ntz").alias("creationdate"),
+            F.lit(name).alias("table_name"),
+            F.lit(rows_loaded).cast("bigint").alias("rows_loaded"),
+            F.count("*").alias("row_count"),
+            F.lit(mark).cast("timestamp_ntz").alias("high_water_mark"),
+        )
+
+    def staging_line(name: str) -> DataFrame:
+        noted = staged[name].progress()
+        rows_loaded = noted[staging.ROWS_LOADED] if noted["night"] == night else 0
+        mark = high_water_mark(staged[name], staging.MODELS[name].mark)
+        return line(name, staged[name], rows_loaded, mark)
+
+    earlier = report.read().where("table_name = 'dim_date'")
+    dates_before = earlier.agg(F.max("row_count")).first()[0] or 0
+    new_dates = line("dim_date", dates, F.count("*") - dates_before, None)
+    return union_all([*map(staging_line, staged), new_dates])
 
 
 def daily_refresh(
@@ -87,3 +141,20 @@ def daily_refresh(
         "open_qty",
         "open_amount",
     )
+
+
+def nightly_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Carry a lake forward by one run, or by every run in turn, loading staging incrementally.
+
+    Returns per night and table the rows loaded, the rows then stored, and the high-water mark.
+    """
+    fetches, lake = read_fetches(spark, data_dir), Lake.at(spark, out_dir)
+    for night in [run] if run else map(datetime.fromisoformat, snapshots.runs_of(fetches)):
+        load_night(fetches, lake, night, strict)
+    return _load_report(lake).read()

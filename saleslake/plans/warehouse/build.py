@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators.columns import union_all
-from saleslake.operators.incremental import high_water_mark
+from saleslake.operators.incremental import rebuild_if_stale
 from saleslake.operators.lookup import lookup
 from saleslake.operators.quality import DataTestError
 from saleslake.plans import documents
@@ -18,84 +17,106 @@ from saleslake.plans.warehouse import dimensions, facts, snapshots, staging
 from saleslake.plans.warehouse.checks import run_data_tests
 from saleslake.session import run_concurrently
 from saleslake.sources.extracts import read_extract
-from saleslake.sources.tables import Lake
+from saleslake.sources.tables import Lake, Table
 
 log = logging.getLogger(__name__)
 
 TEST_REPORT = "reports/data_tests"
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The current master records and document lines, shaped as ``plans.documents`` gives them."""
-
-    customers: DataFrame
-    items: DataFrame
-    order_lines: DataFrame
-    invoice_lines: DataFrame
-    quotation_lines: DataFrame
-
-    @classmethod
-    def from_extracts(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        return cls(
-            documents.current_customers(read_extract(spark, data_dir, "customer_masters")),
-            documents.current_items(read_extract(spark, data_dir, "item_masters")),
-            documents.order_lines(read_extract(spark, data_dir, "sales_orders")),
-            documents.invoice_lines(read_extract(spark, data_dir, "sales_invoices")),
-            documents.quotation_lines(read_extract(spark, data_dir, "quotations")),
-        )
-
-
 def build_warehouse(
-    sources: Sources, lake: Lake, today: date, strict: bool = False
+    data_dir: str, lake: Lake, today: date, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Bring every table up to date, and return the stored models by name.
+    """Bring every table up to date from the extracts, and return the stored models by name.
 
-    The tables of a layer are written side by side, each from the stored layer below. History is
-    merged and everything else overwritten, so a build can be repeated or restarted at any point.
+    The tables of a layer are written side by side, each from the stored layer below. History and
+    dates are added to and the rest is replaced, so a build can be repeated or restarted anywhere.
     """
-    _take_snapshots(sources, lake)
-    cleaned = {
-        "stg_customer": staging.stage_customers(sources.customers),
-        "stg_item": staging.stage_items(sources.items),
-        "stg_sales_order": staging.stage_orders(sources.order_lines),
-        "stg_sales_invoice": staging.stage_invoices(sources.invoice_lines),
-        "stg_quotation": staging.stage_quotations(sources.quotation_lines),
+
+    def extract(name: str) -> DataFrame:
+        return read_extract(lake.spark, data_dir, name)
+
+    _take_snapshots(data_dir, lake)
+    current = {
+        "stg_customer": documents.current_customers(extract("customer_masters")),
+        "stg_item": documents.current_items(extract("item_masters")),
+        "stg_sales_order": documents.order_lines(extract("sales_orders")),
+        "stg_sales_invoice": documents.invoice_lines(extract("sales_invoices")),
+        "stg_quotation": documents.quotation_lines(extract("quotations")),
     }
-    staged = _overwrite_all(lake, "staging", cleaned)
+    cleaned = {name: staging.MODELS[name].clean(rows) for name, rows in current.items()}
+    staged = stage_in_full(lake, cleaned)
     models = staged | build_star(staged, lake, today)
     report_data_tests(models, lake, strict)
-    return models
+    return {name: table.read() for name, table in models.items()}
+
+
+def full_staging_table(lake: Lake, name: str) -> Table:
+    """A staging table that is replaced as a whole, apart from the one that is loaded by marks."""
+    return lake.table(f"staging_full/{name}")
 
 
-def build_star(staged: Mapping[str, DataFrame], lake: Lake, today: date) -> dict[str, DataFrame]:
-    """Overwrite the dimensions and then the facts, given the five staging tables by name."""
-    orders, invoices = staged["stg_sales_order"], staged["stg_sales_invoice"]
+def stage_in_full(lake: Lake, cleaned: Mapping[str, DataFrame]) -> dict[str, Table]:
+    """Overwrite the full staging tables by the cleaned rows, given by name."""
+    tables = {name: full_staging_table(lake, name) for name in cleaned}
+    run_concurrently(lake.spark, lambda name: tables[name].overwrite(cleaned[name]), tables)
+    return tables
+
+
+def build_star(
+    staged: Mapping[str, Table], lake: Lake, today: date, keeps_versions: bool = False
+) -> dict[str, Table]:
+    """Rebuild those dimensions, and then facts, whose inputs have changed. Dates are only added.
+
+    If staging ``keeps_versions`` of invoices, their fact takes the newest of each.
+    """
+    orders = staged["stg_sales_order"]
     described = {
-        "dim_customer": dimensions.customer_dimension(staged["stg_customer"]),
-        "dim_item": dimensions.item_dimension(staged["stg_item"]),
-        "dim_company": dimensions.company_dimension(orders),
-        "dim_date": dimensions.date_dimension(orders, ["order_date"], today),
+        "dim_customer": (staged["stg_customer"], dimensions.customer_dimension),
+        "dim_item": (staged["stg_item"], dimensions.item_dimension),
+        "dim_company": (orders, dimensions.company_dimension),
     }
-    stored = _overwrite_all(lake, "core", described)
 
-    customers, items, companies, dates = stored.values()
+    def dimension(name: str) -> Table:
+        table = lake.table(f"core/{name}")
+        if name == "dim_date":
+            return dimensions.add_dates(table, orders.read(), today)
+        source, describe = described[name]
+        return rebuild_if_stale(table, [source], describe)
+
+    names = [*described, "dim_date"]
+    star = dict(zip(names, run_concurrently(lake.spark, dimension, names), strict=True))
+    customers, items, companies, dates = star.values()
+
+    def invoice_fact(lines: DataFrame, *described: DataFrame) -> DataFrame:
+        return facts.invoice_fact(_newest_invoices(lines) if keeps_versions else lines, *described)
+
     measured = {
-        "fact_sales_order": facts.order_fact(orders, customers, items),
-        "fact_sales_invoice": facts.invoice_fact(invoices, customers, companies),
-        "fact_quotation": facts.quotation_fact(
-            staged["stg_quotation"], customers, items, companies, dates
+        "fact_sales_order": ([orders, customers, items], facts.order_fact),
+        "fact_sales_invoice": ([staged["stg_sales_invoice"], customers, companies], invoice_fact),
+        "fact_quotation": (
+            [staged["stg_quotation"], customers, items, companies, dates],
+            facts.quotation_fact,
         ),
     }
-    return stored | _overwrite_all(lake, "core", measured)
+    stored = run_concurrently(
+        lake.spark,
+        lambda name: rebuild_if_stale(facts.fact_table(lake, name), *measured[name]),
+        measured,
+    )
+    return star | dict(zip(measured, stored, strict=True))
 
 
-def report_data_tests(models: Mapping[str, DataFrame], lake: Lake, strict: bool = False) -> None:
+def report_data_tests(models: Mapping[str, Table], lake: Lake, strict: bool = False) -> None:
     """Store the results of all data tests in ``TEST_REPORT``, and log the failing ones.
 
     With ``strict`` these are also an error, which a scheduler can see. The tables stay as built.
     """
-    report = lake.table(TEST_REPORT).overwrite(run_data_tests(models))
+
+    def tested(*rows: DataFrame) -> DataFrame:
+        return run_data_tests(dict(zip(models, rows, strict=True)))
+
+    report = rebuild_if_stale(lake.table(TEST_REPORT), list(models.values()), tested).read()
     failed = report.where("NOT passed").select("test", "model", "column_name", "failures").collect()
     for test in failed:
         log.warning("The %s test of %s.%s has %s failures", *test)
@@ -103,29 +124,18 @@ def report_data_tests(models: Mapping[str, DataFrame], lake: Lake, strict: bool
         raise DataTestError(f"{len(failed)} data tests failed; see {lake.path(TEST_REPORT)}")
 
 
-def _take_snapshots(sources: Sources, lake: Lake) -> None:
-    def items() -> None:
-        run = snapshots.last_run_of(sources.items)
-        listing = snapshots.listed_in(sources.items, run)
-        snapshots.merge_items(lake.table("history/item"), listing, run)
-
-    def customers() -> None:
-        run = snapshots.last_run_of(sources.customers)
-        snapshots.merge_customers(lake.table("history/customer"), sources.customers, run)
-
-    def companies() -> None:
-        history = lake.table("history/company")
-        load_no = int(high_water_mark(history, "first_load") or 0) + 1
-        snapshots.merge_companies(history, sources.order_lines, load_no)
-
-    run_concurrently(lake.spark, lambda snapshot: snapshot(), [items, customers, companies])
+def _take_snapshots(data_dir: str, lake: Lake) -> None:
+    snapshots.take_all(
+        lake,
+        snapshots.Listings.of_items(lake.spark, data_dir),
+        snapshots.Listings.of_customers(lake.spark, data_dir),
+        documents.current_orders(read_extract(lake.spark, data_dir, "sales_orders")),
+    )
 
 
-def _overwrite_all(lake: Lake, layer: str, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    stored = run_concurrently(
-        lake.spark, lambda name: lake.table(f"{layer}/{name}").overwrite(models[name]), models
-    )
-    return dict(zip(models, stored, strict=True))
+def _newest_invoices(lines: DataFrame) -> DataFrame:
+    newest = lines.groupBy("sales_invoice_id").agg(F.max("creation_ts").alias("creation_ts"))
+    return lookup(lines, newest, {name: name for name in newest.columns}, "left_semi")
 
 
 def _summary(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -153,8 +163,7 @@ def warehouse_build(
     Returns the rows written to each dimension and fact, and how many fact rows found no customer.
     With ``strict``, failing data tests are an error.
     """
-    sources = Sources.from_extracts(spark, data_dir)
-    return _summary(build_warehouse(sources, Lake.at(spark, out_dir), today, strict))
+    return _summary(build_warehouse(data_dir, Lake.at(spark, out_dir), today, strict))
 
 
 def warehouse_incremental_build(
@@ -164,6 +173,7 @@ def warehouse_incremental_build(
     cut_offs: Sequence[date] = CUT_OFFS,
     today: date = REPORT_DATE,
     strict: bool = False,
+    look_back_days: int = 0,
 ) -> DataFrame:
     """Like ``warehouse_build``, but load staging by high-water marks instead of rewriting it.
 
@@ -171,18 +181,17 @@ def warehouse_incremental_build(
     of an invoice; the fact takes the newest.
     """
     lake = Lake.at(spark, out_dir)
-    _take_snapshots(Sources.from_extracts(spark, data_dir), lake)
-    loaded = run_concurrently(
-        spark, lambda name: staging.replay_loads(lake, data_dir, name, cut_offs), staging.LOADS
-    )
-    staged = dict(zip(staging.LOADS, loaded, strict=True))
+    _take_snapshots(data_dir, lake)
+
+    def load(name: str) -> None:
+        options = {"look_back_days": look_back_days} if name == "stg_sales_order" else {}
+        staging.replay_loads(lake, data_dir, name, cut_offs, **options)
 
-    versions = staged["stg_sales_invoice"]
-    newest = versions.groupBy("sales_invoice_id").agg(F.max("creation_ts").alias("creation_ts"))
-    invoices = lookup(versions, newest, {name: name for name in newest.columns}, "left_semi")
-    star = build_star(staged | {"stg_sales_invoice": invoices}, lake, today)
+    run_concurrently(spark, load, staging.LOADS)
+    staged = {name: staging.staging_table(lake, name) for name in staging.LOADS}
+    star = build_star(staged, lake, today, keeps_versions=True)
     report_data_tests(staged | star, lake, strict)
-    return _summary(star)
+    return _summary({name: table.read() for name, table in star.items()})
 
 
 def warehouse_data_tests(
@@ -190,5 +199,5 @@ def warehouse_data_tests(
 ) -> DataFrame:
     """Build the warehouse and return the result of every data test on its stored tables."""
     lake = Lake.at(spark, out_dir)
-    build_warehouse(Sources.from_extracts(spark, data_dir), lake, today)
+    build_warehouse(data_dir, lake, today)
     return lake.table(TEST_REPORT).read()

@@ -12,7 +12,7 @@ from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, REPORT_DATE, seen_by_each_load
 from saleslake.plans.warehouse import staging
 from saleslake.sources.extracts import read_extract
-from saleslake.sources.tables import Lake
+from saleslake.sources.tables import Lake, Table
 
 # The customer dimension's columns after its key.
 _CUSTOMER_COLUMNS = """
@@ -59,6 +59,13 @@ def date_dimension(rows: DataFrame, columns: Sequence[str], loaded_on: date) ->
     )
 
 
+def add_dates(table: Table, orders: DataFrame, loaded_on: date) -> Table:
+    """Append the order dates that the date dimension lacks. Stored rows never change."""
+    days = date_dimension(orders, ["order_date"], loaded_on)
+    table.append(not_yet_stored(days, table, ["date_value"]))
+    return table
+
+
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, computed from the extracts."""
     customers = documents.current_customers(read_extract(spark, data_dir, "customer_masters"))
@@ -99,6 +106,5 @@ def dim_date(
     table = Lake.at(spark, out_dir).table("core/dim_date")
     loads = seen_by_each_load(read_extract(spark, data_dir, "sales_orders"), cut_offs)
     for versions, loaded_on in zip(loads, [*sorted(cut_offs), today], strict=True):
-        days = date_dimension(documents.current_orders(versions), ["order_date"], loaded_on)
-        table.append(not_yet_stored(days, table, ["date_value"]))
+        add_dates(table, documents.current_orders(versions), loaded_on)
     return table.read()

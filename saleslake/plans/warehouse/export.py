@@ -1,13 +1,19 @@
 """Handing whole tables to other tools."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions.numbers import money_total
 from saleslake.operators.columns import union_all
+from saleslake.plans.periods import REPORT_DATE
+from saleslake.plans.warehouse.build import build_warehouse
+from saleslake.session import run_concurrently
 from saleslake.sources.exports import export_tables
 from saleslake.sources.extracts import read_as_stored
+from saleslake.sources.files import FileSystem
 from saleslake.sources.tables import Lake
 
 EXPORTED_TABLES = (
@@ -18,6 +24,48 @@ EXPORTED_TABLES = (
     "item_masters",
 )
 
+# The tables of the star schema with their surrogate keys, and the amounts that sum to sales.
+STAR_KEYS = {
+    "dim_customer": "customer_key",
+    "dim_item": "item_key",
+    "dim_company": "company_key",
+    "dim_date": "date_key",
+    "fact_sales_order": "fact_sales_key",
+    "fact_quotation": "fact_quotation_item_key",
+    "fact_sales_invoice": "sales_invoice_key",
+}
+_STAR_AMOUNTS = {"fact_sales_order": "amount", "fact_sales_invoice": "item_amount"}
+
+
+def export_layer(lake: Lake, layer: str, tables: Sequence[str], folder: str) -> DataFrame:
+    """Export stored tables to ``folder/<table>``, then verify and describe each copy.
+
+    A table outside the star schema is described by its first column.
+    """
+    spark = lake.spark
+    stored = {name: lake.table(f"{layer}/{name}").read() for name in tables}
+    export_tables(spark, stored, folder)
+
+    def verified(name: str) -> DataFrame:
+        copy = spark.read.parquet(f"{folder}/{name}")
+        if copy.dtypes != stored[name].dtypes or _checksum(copy) != _checksum(stored[name]):
+            raise OSError(f"The copy in {folder}/{name} differs from the stored table")
+        key, amount = copy[STAR_KEYS.get(name, 0)].cast("string"), _STAR_AMOUNTS.get(name)
+        return copy.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("distinct_keys"),
+            F.min(key).alias("min_key"),
+            F.max(key).alias("max_key"),
+            (money_total(amount) if amount else F.lit(None).cast("double")).alias("total_amount"),
+        )
+
+    return union_all(run_concurrently(spark, verified, tables))
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(28)"))).first()
+
 
 def describe_copy(name: str, table: DataFrame) -> DataFrame:
     """Figures by which a copy can be compared with its source. The first column is the id."""
@@ -43,3 +91,23 @@ def warehouse_export(
     folder = Lake.at(spark, out_dir).path("exports")
     export_tables(spark, {name: read_as_stored(spark, data_dir, name) for name in tables}, folder)
     return union_all(describe_copy(name, spark.read.parquet(f"{folder}/{name}")) for name in tables)
+
+
+def star_schema_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layer: str = "core",
+    tables: Sequence[str] = tuple(STAR_KEYS),
+    today: date = REPORT_DATE,
+) -> DataFrame:
+    """Export warehouse tables as plain Parquet to ``<out_dir>/exports/<table>``, and verify them.
+
+    Given a lake, its stored tables are exported as they are. Given extracts, the warehouse is first
+    built in ``out_dir``. Returns each copy's rows, keys and amount.
+    """
+    source, target = Lake.at(spark, data_dir), Lake.at(spark, out_dir)
+    if not FileSystem(spark, source.root).exists(source.path(layer)):
+        build_warehouse(data_dir, target, today)
+        source = target
+    return export_layer(source, layer, tables, target.path("exports"))

@@ -1,7 +1,8 @@
 """The three line-level facts. A lookup never adds or drops a line; an unmatched key is null.
 
 Documents name their customer, and several customers may share a name. The name is matched
-ignoring case and outer spaces, and the smallest customer id wins.
+ignoring case and outer spaces, and the smallest customer id wins. From the extracts, such header
+keys are looked up once per document, before it is flattened. Facts are stored by month.
 """
 
 from datetime import date
@@ -10,13 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.keys import joined_key, surrogate_key
+from saleslake.operators.incremental import month_number
 from saleslake.operators.lookup import lookup, lookup_by_name
 from saleslake.plans import documents
 from saleslake.plans.periods import REPORT_DATE
 from saleslake.plans.warehouse import dimensions, staging
 from saleslake.sources.extracts import read_extract
-from saleslake.sources.scratch import materialize
-from saleslake.sources.tables import Lake
+from saleslake.sources.scratch import Intermediates, materialize
+from saleslake.sources.tables import PART, Lake, Table
+
+# The date by whose month each fact is partitioned.
+FACT_DATES = {
+    "fact_sales_order": "order_date",
+    "fact_quotation": "transaction_date",
+    "fact_sales_invoice": "posting_date",
+}
+
+# What the header lookups add to an order, and to a quotation or an invoice.
+_ABOUT_CUSTOMER = """
+    customer_key customer_id master_name territory customer_type customer_group
+""".split()
+_PARTY_KEYS = ["customer_key", "company_key"]
 
 # What the order fact shows where a lookup or the line itself has no value.
 ORDER_FACT_DEFAULTS = {
@@ -63,11 +78,17 @@ def order_fact(staged: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
     ``dim_item_name`` is the master's name without a default. The company dimension is made from
     these very lines, so its key needs no join.
     """
-    about_customer = "customer_key customer_id customer_name territory customer_type customer_group"
+    return _order_fact(_with_customer(staged, customers), items)
+
+
+def _with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    named = customers.withColumnRenamed("customer_name", "master_name")
+    return lookup_by_name(orders, "customer", named, "master_name", "customer_id", _ABOUT_CUSTOMER)
+
+
+def _order_fact(staged: DataFrame, items: DataFrame) -> DataFrame:
     lines = staged.drop("customer_name", "item_name")
-    lines = lookup_by_name(
-        lines, "customer", customers, "customer_name", "customer_id", about_customer.split()
-    )
+    lines = lines.withColumnRenamed("master_name", "customer_name")
     about_item = items.selectExpr("item_code", "item_key", "item_name AS dim_item_name")
     keyed = lookup(lines, about_item, {"item_code": "item_code"}).withColumns(
         {
@@ -89,6 +110,10 @@ def quotation_fact(
     dates: DataFrame,
 ) -> DataFrame:
     """Staged quotation lines with their keys and the item master's attributes."""
+    return _quotation_fact(_with_party_keys(staged, customers, companies), items, dates)
+
+
+def _quotation_fact(lines: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
     about_item = items.withColumnsRenamed(
         {
             "item_name": "dim_item_name",
@@ -98,7 +123,6 @@ def quotation_fact(
             "weight_per_unit": "item_weight_per_unit",
         }
     )
-    lines = _with_party_keys(staged, customers, companies)
     lines = lookup(lines, about_item, {"item_code": "item_code"})
     for key, column in DATE_ROLES.items():
         # At most one row per calendar day, whatever the size of the facts.
@@ -109,8 +133,11 @@ def quotation_fact(
 
 def invoice_fact(staged: DataFrame, customers: DataFrame, companies: DataFrame) -> DataFrame:
     """Staged invoice lines with their keys. ``sales_invoice_key`` names the invoice's version."""
+    return _invoice_fact(_with_party_keys(staged, customers, companies))
+
+
+def _invoice_fact(lines: DataFrame) -> DataFrame:
     to_the_second = F.substring_index(F.col("creation_ts").cast("string"), ".", 1)
-    lines = _with_party_keys(staged, customers, companies)
     return lines.withColumn("sales_invoice_key", joined_key("sales_invoice_id", to_the_second))
 
 
@@ -131,50 +158,81 @@ def _with_party_keys(lines: DataFrame, customers: DataFrame, companies: DataFram
     return lines.withColumn("company_key", preferred).drop("same_case_key")
 
 
-def read_order_fact(spark: SparkSession, data_dir: str, start: date | None = None) -> DataFrame:
-    """The order fact, or its orders dated from ``start`` on, computed from the extracts.
+def fact_table(lake: Lake, name: str) -> Table:
+    """One of the stored facts."""
+    return lake.table(f"core/{name}").split_by(month_number(FACT_DATES[name]))
+
+
+def read_stored_fact(
+    spark: SparkSession, data_dir: str, name: str, start: date | None, end: date | None
+) -> DataFrame | None:
+    """If ``data_dir`` is a lake with this fact: its months from ``start`` to ``end``. Else None."""
+    table = fact_table(Lake.at(spark, data_dir), name)
+    if not table.exists():
+        return None
+    rows = table.scan()
+    for day, comparison in ((start, ">="), (end, "<=")):
+        if day:
+            rows = rows.where(f"{PART} {comparison} {month_number(f'DATE {str(day)!r}')}")
+    return rows.drop(PART)
+
 
-    Only the columns and lookups that the caller uses are read and run.
+def read_order_fact(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The order fact, from a lake or from extracts; at least its orders from ``start`` to ``end``.
+
+    From extracts, only the columns and lookups that the caller uses are read and run.
     """
-    versions = read_extract(spark, data_dir, "sales_orders")
-    lines = documents.order_lines(documents.skip_early_runs(versions, "transaction_date", start))
-    return order_fact(
-        staging.stage_orders(lines.where(F.col("order_date") >= start) if start else lines),
-        dimensions.read_customers(spark, data_dir),
-        dimensions.read_items(spark, data_dir),
-    )
+    lines = read_stored_fact(spark, data_dir, "fact_sales_order", start, end)
+    if lines is None:
+        versions = read_extract(spark, data_dir, "sales_orders")
+        customers = dimensions.read_customers(spark, data_dir)
+        flattened = documents.order_lines(
+            documents.skip_early_runs(versions, "transaction_date", start),
+            lambda orders: _with_customer(orders, customers),
+        )
+        staged = staging.stage_orders(flattened, *_ABOUT_CUSTOMER)
+        lines = _order_fact(staged, dimensions.read_items(spark, data_dir))
+    return lines.where(F.col("order_date") >= start) if start else lines
 
 
 def fact_sales_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the order-line fact, with customer, item and company keys."""
-    table = Lake.at(spark, out_dir).table("core/fact_sales_order")
+    table = fact_table(Lake.at(spark, out_dir), "fact_sales_order")
     return table.overwrite(read_order_fact(spark, data_dir)).selectExpr(*_ORDER_COLUMNS)
 
 
 def fact_quotation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the quotation-line fact, with customer, item, company and three date keys."""
+    table = fact_table(Lake.at(spark, out_dir), "fact_quotation")
     orders = documents.current_orders(read_extract(spark, data_dir, "sales_orders"))
-    in_use = materialize(orders.select("company", "order_date").distinct())
-    lines = documents.quotation_lines(read_extract(spark, data_dir, "quotations"))
-    fact = quotation_fact(
-        staging.stage_quotations(lines),
-        dimensions.read_customers(spark, data_dir),
-        dimensions.read_items(spark, data_dir),
-        dimensions.company_dimension(in_use),
-        dimensions.date_dimension(in_use, ["order_date"], REPORT_DATE),
-    )
-    table = Lake.at(spark, out_dir).table("core/fact_quotation")
-    return table.overwrite(fact).selectExpr(*_QUOTATION_COLUMNS)
+    customers = dimensions.read_customers(spark, data_dir)
+    with Intermediates(spark):
+        in_use = materialize(orders.select("company", "order_date").distinct())
+        companies = dimensions.company_dimension(in_use)
+        lines = documents.quotation_lines(
+            read_extract(spark, data_dir, "quotations"),
+            lambda quotations: _with_party_keys(quotations, customers, companies),
+        )
+        fact = _quotation_fact(
+            staging.stage_quotations(lines, *_PARTY_KEYS),
+            dimensions.read_items(spark, data_dir),
+            dimensions.date_dimension(in_use, ["order_date"], REPORT_DATE),
+        )
+        return table.overwrite(fact).selectExpr(*_QUOTATION_COLUMNS)
 
 
 def fact_sales_invoice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the invoice-line fact, with customer and company keys."""
+    table = fact_table(Lake.at(spark, out_dir), "fact_sales_invoice")
     orders = documents.current_orders(read_extract(spark, data_dir, "sales_orders"))
-    lines = documents.invoice_lines(read_extract(spark, data_dir, "sales_invoices"))
-    fact = invoice_fact(
-        staging.stage_invoices(lines),
-        dimensions.read_customers(spark, data_dir),
-        materialize(dimensions.company_dimension(orders)),
-    )
-    table = Lake.at(spark, out_dir).table("core/fact_sales_invoice")
-    return table.overwrite(fact).selectExpr(*_INVOICE_COLUMNS)
+    customers = dimensions.read_customers(spark, data_dir)
+    with Intermediates(spark):
+        companies = materialize(dimensions.company_dimension(orders))
+        lines = documents.invoice_lines(
+            read_extract(spark, data_dir, "sales_invoices"),
+            lambda invoices: _with_party_keys(invoices, customers, companies),
+        )
+        fact = _invoice_fact(staging.stage_invoices(lines, *_PARTY_KEYS))
+        return table.overwrite(fact).selectExpr(*_INVOICE_COLUMNS)

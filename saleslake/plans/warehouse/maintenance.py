@@ -6,28 +6,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators.incremental import not_yet_stored
+from saleslake.operators.incremental import (
+    append_new,
+    bucketed_by,
+    month_number,
+    replace_where,
+    upsert,
+)
 from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, MONTHLY_CUT_OFFS, new_in_each_load, seen_by_each_load
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.tables import Lake, Table
 
+ORDER_LINES = "orders/lines"
 RESTATED_FROM = date(2025, 3, 1)
 
 
-def newer_than_stored(orders: DataFrame, table: Table) -> DataFrame:
-    """The orders, or their lines, that are newer than the table's, with a ``run_day`` to store."""
-    dated = orders.withColumn("run_day", F.col("creationdate").cast("date"))
-    return not_yet_stored(dated, table, ["sales_order_id"], version="creationdate", day="run_day")
-
-
 def merge_orders(table: Table, lines: DataFrame) -> None:
     """Replace the stored lines of each order by ``lines``, which hold one version per order.
 
     Only versions that are newer than the stored one count. So loads may come late, twice or out of
     order, and an order's date plays no part.
     """
-    table.upsert(newer_than_stored(lines, table), ["sales_order_id"])
+    upsert(table, lines, "sales_order_id", version="creationdate")
 
 
 def restate_orders(table: Table, versions: DataFrame, start: date | None) -> None:
@@ -41,7 +42,8 @@ def restate_orders(table: Table, versions: DataFrame, start: date | None) -> Non
         "status",
         "grand_total",
     )
-    table.replace_where(orders, f"transaction_date >= DATE '{start}'" if start else "true")
+    in_range = F.col("transaction_date") >= start if start else F.lit(True)
+    replace_where(table.split_by(month_number("transaction_date")), orders, in_range)
 
 
 def append_invoice_loads(table: Table, loads: Iterable[DataFrame]) -> DataFrame:
@@ -52,8 +54,8 @@ def append_invoice_loads(table: Table, loads: Iterable[DataFrame]) -> DataFrame:
     """
     version = ["sales_invoice_id", "creationdate"]
     for load in loads:
-        table.create(load.schema)
-        table.append(not_yet_stored(load.dropDuplicates(version), table, version))
+        bucketed_by(table, version[0]).create(load.schema)
+        append_new(table, load.dropDuplicates(version), version)
     return table.read()
 
 
@@ -64,7 +66,7 @@ def order_upsert(
     cut_offs: Sequence[date] = MONTHLY_CUT_OFFS,
 ) -> DataFrame:
     """Merge the orders that changed between cut-off days into a line table, and return it."""
-    table = Lake.at(spark, out_dir).table("orders/lines")
+    table = Lake.at(spark, out_dir).table(ORDER_LINES)
     for changed in new_in_each_load(read_extract(spark, data_dir, "sales_orders"), cut_offs):
         lines = documents.order_lines(changed).selectExpr(
             "sales_order_id",
@@ -78,7 +80,7 @@ def order_upsert(
             "creationdate",
         )
         merge_orders(table, lines)
-    return table.read().drop("run_day")
+    return table.read()
 
 
 def order_range_overwrite(

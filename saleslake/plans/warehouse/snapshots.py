@@ -1,17 +1,20 @@
 """The history of items, customers and selling companies, which the ERP itself overwrites."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators.history import current_versions, merge_listing
-from saleslake.operators.incremental import not_yet_stored
+from saleslake.operators.incremental import high_water_mark, not_yet_stored
 from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, seen_by_each_load
 from saleslake.plans.warehouse.staging import CUSTOMER_ATTRIBUTES, ITEM_ATTRIBUTES, stage_customers
+from saleslake.session import run_concurrently
 from saleslake.sources.extracts import read_extract
+from saleslake.sources.scratch import Intermediates, temporary_folder
 from saleslake.sources.tables import Lake, Table
 
 # Stands for the run of an extract without rows, so that an empty history is still created.
@@ -21,17 +24,52 @@ NO_RUN = "0001-01-01 00:00:00"
 def runs_of(masters: DataFrame) -> list[str]:
     """The start times of an extract's runs as text, oldest first."""
     runs = masters.select("creationdate").distinct().selectExpr("string(creationdate)")
-    return sorted(run for (run,) in runs.collect()) or [NO_RUN]
-
-
-def last_run_of(masters: DataFrame) -> str:
-    """The last of ``runs_of``."""
-    return masters.selectExpr("string(max(creationdate))").first()[0] or NO_RUN
-
-
-def listed_in(masters: DataFrame, run: str) -> DataFrame:
-    """The rows of one of ``runs_of``."""
-    return masters.where(F.col("creationdate") == F.lit(run).cast("timestamp_ntz"))
+    return sorted(run for (run,) in runs.collect())
+
+
+@dataclass(frozen=True)
+class Listings:
+    """The runs that listed a kind of master record, oldest first, and each run's records."""
+
+    runs: Sequence[str]
+    records: Callable[[str], DataFrame]
+
+    @classmethod
+    def of_items(cls, spark: SparkSession, data_dir: str) -> "Listings":
+        masters = read_extract(spark, data_dir, "item_masters")
+        return cls._of_extract(masters, documents.current_items)
+
+    @classmethod
+    def of_customers(cls, spark: SparkSession, data_dir: str) -> "Listings":
+        masters = read_extract(spark, data_dir, "customer_masters")
+        return cls._of_extract(masters, documents.current_customers)
+
+    @classmethod
+    def _of_extract(
+        cls, masters: DataFrame, without_copies: Callable[[DataFrame], DataFrame]
+    ) -> "Listings":
+        def records(run: str) -> DataFrame:
+            started = F.lit(run).cast("timestamp_ntz")
+            return without_copies(masters.where(F.col("creationdate") == started))
+
+        return cls(runs_of(masters), records)
+
+    def merge_into(self, history: Table, merge: Callable[[Table, DataFrame, str], None]) -> None:
+        """Merge every run that the history lacks, in order.
+
+        If one comes late, all runs are replayed into a new history, which then replaces the stored
+        one. That is an error if some run that the stored one was made from is no longer listed.
+        """
+        merged = set(history.progress()) - {NO_RUN}
+        missing = [run for run in self.runs if run not in merged]
+        if missing and missing[0] < max(merged, default="") and merged <= set(self.runs):
+            with Intermediates(history.spark):
+                replayed = Table(history.spark, temporary_folder(history.spark))
+                self.merge_into(replayed, merge)
+                history.overwrite(replayed.read(), replayed.progress())
+            return
+        for run in missing or ([] if history.exists() else [NO_RUN]):
+            merge(history, self.records(run), run)
 
 
 def merge_items(history: Table, items: DataFrame, run: str) -> None:
@@ -58,16 +96,23 @@ def merge_companies(history: Table, orders: DataFrame, load_no: int) -> None:
     history.append(not_yet_stored(seen, history, ["company"]))
 
 
+def take_all(lake: Lake, items: Listings, customers: Listings, orders: DataFrame) -> None:
+    """Bring the three histories up to date, side by side."""
+    companies = lake.table("history/company")
+    load_no = int(high_water_mark(companies, "first_load") or 0) + 1
+    steps = [
+        lambda: items.merge_into(lake.table("history/item"), merge_items),
+        lambda: customers.merge_into(lake.table("history/customer"), merge_customers),
+        lambda: merge_companies(companies, orders, load_no),
+    ]
+    run_concurrently(lake.spark, lambda step: step(), steps)
+
+
 def _replay_runs(
-    masters: DataFrame,
-    without_copies: Callable[[DataFrame], DataFrame],
-    merge: Callable[[Table, DataFrame, str], None],
-    name: str,
-    out_dir: str | None,
+    lake: Lake, name: str, listings: Listings, merge: Callable[[Table, DataFrame, str], None]
 ) -> DataFrame:
-    table = Lake.at(masters.sparkSession, out_dir).table(f"history/{name}")
-    for run in runs_of(masters):
-        merge(table, without_copies(listed_in(masters, run)), run)
+    table = lake.table(f"history/{name}")
+    listings.merge_into(table, merge)
     history = table.read()
     current_versions(history).createOrReplaceTempView(f"current_{name}_versions")
     return history
@@ -80,9 +125,8 @@ def item_history_snapshot(
 
     The open ones are also offered as the session's view ``current_item_versions``.
     """
-    masters = read_extract(spark, data_dir, "item_masters")
-    history = _replay_runs(masters, documents.current_items, merge_items, "item", out_dir)
-    return history.drop("version_no")
+    listings = Listings.of_items(spark, data_dir)
+    return _replay_runs(Lake.at(spark, out_dir), "item", listings, merge_items).drop("version_no")
 
 
 def customer_history_snapshot(
@@ -92,8 +136,8 @@ def customer_history_snapshot(
 
     The open ones are also offered as the session's view ``current_customer_versions``.
     """
-    masters = read_extract(spark, data_dir, "customer_masters")
-    return _replay_runs(masters, documents.current_customers, merge_customers, "customer", out_dir)
+    listings = Listings.of_customers(spark, data_dir)
+    return _replay_runs(Lake.at(spark, out_dir), "customer", listings, merge_customers)
 
 
 def company_history_snapshot(

@@ -1,14 +1,16 @@
 """Staging: cleaned documents and master records, and their incremental loads.
 
-``stage_*`` cleans current rows. ``load_*`` adds to a stored table what lies strictly after its
-high-water mark. Such a load is cheap and can be repeated, but it misses late rows and edits behind
+``stage_*`` cleans current rows; for document lines, it also keeps any ``carried`` columns.
+``load_*`` adds to a stored table what lies strictly after its high-water mark.
+Such a load is cheap and can be repeated, but it misses late rows and edits behind
 the mark; ``maintenance.merge_orders`` and a full warehouse build do not.
 
 The jobs replay an extract as one load per cut-off day and a last load of everything. For a
 scheduled load into an existing lake, pass no cut-offs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,15 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.text import flag_to_int
 from saleslake.operators.columns import trim_columns
-from saleslake.operators.incremental import after_mark, high_water_mark, runs_reaching
+from saleslake.operators.incremental import after_mark, high_water_mark, runs_reaching, upsert
 from saleslake.operators.versions import newest_run
 from saleslake.plans import documents
 from saleslake.plans.periods import CUT_OFFS, seen_by_each_load
 from saleslake.sources.extracts import read_extract
-from saleslake.sources.tables import Lake, Table
+from saleslake.sources.tables import Lake, Progress, Table
+
+# Where a table's progress has the number of rows in its latest load.
+ROWS_LOADED = "rows_loaded"
 
 # The mark of a table that has no dated row, and the labels for missing text.
 EARLIEST_MARK = "1900-01-01"
@@ -93,7 +98,7 @@ def stage_items(items: DataFrame) -> DataFrame:
     ).fillna(NOT_AVAILABLE, ["asset_category", "country_of_origin"])
 
 
-def stage_orders(lines: DataFrame) -> DataFrame:
+def stage_orders(lines: DataFrame, *carried: str) -> DataFrame:
     """Order lines with trimmed text and default labels.
 
     ``customer`` stays as the order has it, so that a missing customer can't be taken for one who
@@ -102,35 +107,83 @@ def stage_orders(lines: DataFrame) -> DataFrame:
     named = (
         lines.withColumn("customer_name", F.col("customer"))
         .withColumn("is_fully_delivered", flag_to_int("is_fully_delivered"))
-        .selectExpr(*_ORDER_COLUMNS, "customer", "batchid")
+        .selectExpr(*_ORDER_COLUMNS, "customer", "batchid", *carried)
     )
     return trim_columns(named, ["item_code", *ORDER_DEFAULTS]).fillna(ORDER_DEFAULTS)
 
 
-def stage_quotations(lines: DataFrame) -> DataFrame:
+def stage_quotations(lines: DataFrame, *carried: str) -> DataFrame:
     """Quotation lines; ``creation_ts`` is when the quotation was first saved."""
-    return lines.withColumnRenamed("creation", "creation_ts").selectExpr(*_QUOTATION_COLUMNS)
+    dated = lines.withColumnRenamed("creation", "creation_ts")
+    return dated.selectExpr(*_QUOTATION_COLUMNS, *carried)
 
 
-def stage_invoices(lines: DataFrame) -> DataFrame:
+def stage_invoices(lines: DataFrame, *carried: str) -> DataFrame:
     """Invoice lines with trimmed names; ``creation_ts`` is when this version was fetched."""
     dated = lines.withColumn("creation_ts", F.col("creationdate"))
     trimmed = trim_columns(dated, ["customer", "customer_name", "company", "status"])
-    return trimmed.selectExpr(*_INVOICE_COLUMNS, *_INVOICE_DETAILS)
+    return trimmed.selectExpr(*_INVOICE_COLUMNS, *_INVOICE_DETAILS, *carried)
+
+
+@dataclass(frozen=True)
+class Model:
+    """How a staging table is cleaned and loaded."""
+
+    clean: Callable[..., DataFrame]
+    mark: str
+    # Whose rows a load replaces as a whole. Without a key, loads only append.
+    key: str | None = None
+
+    def mark_of(self, table: Table) -> str | None:
+        """What a row's mark must be after; None for a table without rows, which takes all."""
+        mark = high_water_mark(table, self.mark)
+        if mark is None and table.exists() and table.live_folders():
+            return EARLIEST_MARK
+        return mark
+
+    def load(
+        self, table: Table, staged: DataFrame, mark: str | None, progress: Progress | None = None
+    ) -> None:
+        """Store the staged rows after ``mark``, and with them the table's new high-water mark.
+
+        A table that only appends never takes a row without a mark.
+        """
+        rows = after_mark(staged if self.key else staged.dropna(subset=self.mark), self.mark, mark)
+        count, newest = rows.agg(F.count("*"), F.max(self.mark).cast("string")).first()
+        if not count and table.exists():
+            return
+        marks = filter(None, [newest, high_water_mark(table, self.mark)])
+        noted = {**(progress or {}), self.mark: max(marks, default=None), ROWS_LOADED: count}
+        if self.key:
+            upsert(table, rows, self.key, progress=noted)
+        else:
+            table.append(rows, noted)
+
+
+MODELS = {
+    "stg_customer": Model(stage_customers, "creation", key="customer_id"),
+    "stg_item": Model(stage_items, "creation", key="item_code"),
+    "stg_sales_order": Model(stage_orders, "order_date", key="sales_order_id"),
+    "stg_sales_invoice": Model(stage_invoices, "creation_ts"),
+    "stg_quotation": Model(stage_quotations, "creation_ts"),
+}
+
+
+def staging_table(lake: Lake, name: str) -> Table:
+    """One of the staging tables that are loaded by high-water marks, and in no other way."""
+    return lake.table(f"staging/{name}")
 
 
 def load_customers(table: Table, masters: DataFrame) -> None:
     """Upsert the newest listing's customers that were created after the last stored day."""
-    staged = stage_customers(documents.current_customers(newest_run(masters)))
-    mark = high_water_mark(table, "creation")
-    table.upsert(after_mark(staged, "creation", mark), ["customer_id"])
+    model, listed = MODELS["stg_customer"], documents.current_customers(newest_run(masters))
+    model.load(table, stage_customers(listed), model.mark_of(table))
 
 
 def load_items(table: Table, masters: DataFrame) -> None:
     """Upsert the newest listing if it is from a later day. Items that it lacks stay."""
-    staged = stage_items(documents.current_items(newest_run(masters)))
-    mark = high_water_mark(table, "creation")
-    table.upsert(after_mark(staged, "creation", mark), ["item_code"])
+    model, listed = MODELS["stg_item"], documents.current_items(newest_run(masters))
+    model.load(table, stage_items(listed), model.mark_of(table))
 
 
 def load_orders(table: Table, versions: DataFrame, look_back_days: int = 0) -> None:
@@ -138,19 +191,21 @@ def load_orders(table: Table, versions: DataFrame, look_back_days: int = 0) -> N
 
     ``look_back_days`` also reloads that many days up to the mark, for late and edited orders.
     """
+    model = MODELS["stg_sales_order"]
     mark = None
     if table.exists():
-        last_day = date.fromisoformat(high_water_mark(table, "order_date") or EARLIEST_MARK)
+        last_day = date.fromisoformat(model.mark_of(table) or EARLIEST_MARK)
         mark = str(last_day - timedelta(days=look_back_days))
-    staged = stage_orders(documents.order_lines(runs_reaching(versions, "transaction_date", mark)))
-    table.upsert(after_mark(staged, "order_date", mark), ["sales_order_id"])
+    lines = documents.order_lines(runs_reaching(versions, "transaction_date", mark))
+    model.load(table, stage_orders(lines), mark)
 
 
 def load_quotations(table: Table, versions: DataFrame) -> None:
     """Append the quotations that were created after the last stored one."""
-    mark = high_water_mark(table, "creation_ts")
-    staged = stage_quotations(documents.quotation_lines(runs_reaching(versions, "creation", mark)))
-    table.append(after_mark(staged, "creation_ts", mark or EARLIEST_MARK))
+    model = MODELS["stg_quotation"]
+    mark = model.mark_of(table)
+    lines = documents.quotation_lines(runs_reaching(versions, "creation", mark))
+    model.load(table, stage_quotations(lines), mark or EARLIEST_MARK)
 
 
 def load_invoices(table: Table, versions: DataFrame) -> None:
@@ -158,8 +213,10 @@ def load_invoices(table: Table, versions: DataFrame) -> None:
 
     This mark is on the run itself, so older versions are dropped before any shuffle.
     """
-    fetched = after_mark(versions, "creationdate", high_water_mark(table, "creation_ts"))
-    table.append(stage_invoices(documents.invoice_lines(fetched)))
+    model = MODELS["stg_sales_invoice"]
+    mark = model.mark_of(table)
+    lines = documents.invoice_lines(after_mark(versions, "creationdate", mark))
+    model.load(table, stage_invoices(lines), mark)
 
 
 # Each staging table with the extract that feeds it and its load.
@@ -172,12 +229,14 @@ LOADS = {
 }
 
 
-def replay_loads(lake: Lake, data_dir: str, name: str, cut_offs: Sequence[date]) -> DataFrame:
+def replay_loads(
+    lake: Lake, data_dir: str, name: str, cut_offs: Sequence[date], **options: int
+) -> DataFrame:
     """Load the staging table ``name`` as of each cut-off day and then as of now, and return it."""
     extract, load = LOADS[name]
-    table = lake.table(f"staging/{name}")
+    table = staging_table(lake, name)
     for seen in seen_by_each_load(read_extract(lake.spark, data_dir, extract), cut_offs):
-        load(table, seen)
+        load(table, seen, **options)
     return table.read()
 
 
@@ -206,9 +265,13 @@ def stg_sales_order_load(
     data_dir: str,
     out_dir: str | None = None,
     cut_offs: Sequence[date] = CUT_OFFS,
+    look_back_days: int = 0,
 ) -> DataFrame:
     """Load the cleaned lines of newly dated orders into staging, and return the table."""
-    stored = replay_loads(Lake.at(spark, out_dir), data_dir, "stg_sales_order", cut_offs)
+    lake = Lake.at(spark, out_dir)
+    stored = replay_loads(
+        lake, data_dir, "stg_sales_order", cut_offs, look_back_days=look_back_days
+    )
     return stored.select(*_ORDER_COLUMNS)
 
 

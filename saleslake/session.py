@@ -1,6 +1,6 @@
 """Spark sessions, the settings that the library depends on, and concurrent Spark actions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -8,11 +8,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SQL_SETTINGS = {
+# What the jobs that parse JSON depend on.
+JSON_SETTINGS = {
     # A JSON object that names a field twice is readable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A Bronze page may be 2 MB of text. The usual 4096 rows per batch overflow the Parquet reader.
     "spark.sql.parquet.columnarReaderBatchSize": "64",
+}
+
+# What makes the jobs faster. No result depends on it, and no operator sets it.
+TUNING = {
     # Split a hot join key over many tasks even where that costs one more shuffle, and do it early:
     # document lines compress so well that 16 MB of shuffled data are several seconds of work.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -36,6 +41,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
     defaults = {
+        **JSON_SETTINGS,
+        **TUNING,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
@@ -47,18 +54,14 @@ def build_session(
     builder = SparkSession.builder.appName("saleslake").config(map=defaults | (settings or {}))
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those ``SQL_SETTINGS`` that the user has not set.
-
-    The operators that depend on them call this, so the jobs also work in a session of your own.
-    """
-    for key, value in SQL_SETTINGS.items():
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply to a session of your own those settings that you have not made yourself."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -58,7 +58,7 @@ def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     if not files.exists(path):
         write(path)
         return
-    has_content = files.is_file(path) or files.last_match(f"{path}/[^_]*")
+    has_content = files.is_file(path) or files.matches(f"{path}/[^_]*")
     if has_content and not files.exists(f"{path}/_SUCCESS"):
         raise FileExistsError(f"{path} exists and is not an earlier export")
     parent, name = posixpath.split(files.qualified(path))

@@ -6,9 +6,6 @@ from saleslake.sources.files import FileSystem
 from saleslake.sources.schemas import EXTRACTS
 from saleslake.sources.tables import MissingTableError
 
-# Below this many stored bytes per core, the splits of a JSON extract leave cores without work.
-SMALL_JSON_BYTES_PER_CORE = 8 * 1024 * 1024
-
 # A stream takes a large backlog in steps of this many stored bytes per core.
 STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -23,19 +20,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_existing_path(spark, data_dir, name))
 
 
-def read_json_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An extract that holds JSON text, in enough partitions to parse it on every core.
-
-    JSON compresses so well that a few megabytes are seconds of parsing. Only such small extracts
-    are shuffled; large ones have enough splits of their own.
-    """
-    rows = read_extract(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    path = _path(data_dir, name)
-    small = FileSystem(spark, path).size(path) < cores * SMALL_JSON_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
-
-
 def stream_extract(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

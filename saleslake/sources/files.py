@@ -1,8 +1,14 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
+from pathlib import PurePosixPath
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. Nothing else is ever removed.
+_own_folders: set[PurePosixPath] = set()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
@@ -21,14 +27,18 @@ class FileSystem:
         """The absolute path with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return [each.getPath().toString() for each in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def parquet_files(self, folder: str) -> dict[str, int]:
+        """The Parquet files at any depth below a folder, with their sizes in bytes."""
+        listing, sizes = self._hadoop.listFiles(self._path(folder), True), {}
+        while listing.hasNext():
+            file = listing.next()
+            sizes[file.getPath().toString()] = file.getLen()
+        return {path: size for path, size in sizes.items() if path.endswith(".parquet")}
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -39,7 +49,7 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Write a new file that appears under its name only once it is complete."""
-        draft = f"{path}.draft"
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -55,14 +65,21 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that is removed when the application ends. It must be new."""
+    def make_folder(self, path: str, temporary: bool = False) -> None:
+        """Create a new folder. A ``temporary`` one is removed when the application ends."""
         if self.exists(path):
             raise FileExistsError(path)
         self._hadoop.mkdirs(self._path(path))
-        self._hadoop.deleteOnExit(self._path(path))
+        _own_folders.add(PurePosixPath(self.qualified(path)))
+        if temporary:
+            self._hadoop.deleteOnExit(self._path(path))
 
-    def remove_temporary_folder(self, path: str) -> None:
-        """Remove a folder early. Any but a temporary folder of this application is left alone."""
-        if self._hadoop.cancelDeleteOnExit(self._path(path)):
-            self._hadoop.delete(self._path(path), True)
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if this run made it, or one around it. Returns whether that was so."""
+        place = PurePosixPath(self.qualified(path))
+        if _own_folders.isdisjoint([place, *place.parents]):
+            return False
+        self._hadoop.delete(self._path(path), True)
+        self._hadoop.cancelDeleteOnExit(self._path(path))
+        _own_folders.discard(place)
+        return True

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Sequence
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +29,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/saleslake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as a materialized result would."""
+    return _make_folder(spark, _block_folders.get())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage of a result that is used several times or in a loop. Unlike a cache it
     survives lost executors, and later joins are planned with its real size. The files last until
     the enclosing ``Intermediates`` block ends, or else the application.
     """
-    return _store(rows, partition_by, _block_folders.get())
+    return _store(rows, _block_folders.get())
 
 
 class Intermediates:
@@ -55,11 +59,11 @@ class Intermediates:
     def __exit__(self, *error: object) -> None:
         _block_folders.set(self._outer_folders)
         for folder in self._folders:
-            FileSystem(self._spark, folder).remove_temporary_folder(folder)
+            FileSystem(self._spark, folder).remove_own(folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize a result that outlives this block."""
-        return _store(rows, (), self._outer_folders)
+        return _store(rows, self._outer_folders)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -70,11 +74,16 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def _store(rows: DataFrame, partition_by: Sequence[str], owner: list[str] | None) -> DataFrame:
-    spark = rows.sparkSession
+def _make_folder(spark: SparkSession, owner: list[str] | None) -> str:
     folder = new_folder(spark, "intermediate")
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    FileSystem(spark, folder).make_folder(folder, temporary=True)
     if owner is not None:
         owner.append(folder)
-    rows.write.parquet(folder, "append", list(partition_by) or None, compression="zstd")
+    return folder
+
+
+def _store(rows: DataFrame, owner: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _make_folder(spark, owner)
+    rows.write.parquet(folder, "append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,21 +1,22 @@
-"""Stored tables: folders of numbered loads, each written once by Spark and never changed.
+"""Stored tables: folders that Spark writes once, and a manifest that names the live ones.
 
-    orders/load_no=00000001/part-*.parquet, _manifest.json
-    orders/load_no=00000002/part-*.parquet, _manifest.json
+    orders/load=00000001-5c1d7e0b/part=3/part-*.parquet
+    orders/_manifests/00000001.json
 
-A load counts once its manifest, which lists the loads that make up the table, is in place. So
-readers never see half a write, and a job that stops leaves the previous state. An upsert or a
-range overwrite writes only its own rows, however large the table is; the rows that it replaces
-are left out on reading, by a join or a filter. One job writes to a table at a time.
+A write goes to a new folder and counts once the next manifest is in place. So readers never see
+half a write, and a job that stops leaves the previous state. The live folders hold exactly the
+current rows, for any Parquet reader. One job writes to a table at a time.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,130 +25,165 @@ from saleslake.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-LOAD = "load_no"
-MANIFEST = "_manifest.json"
+# The partition column of a table that is split by an expression.
+PART = "part"
 
-# Every so many loads, a table with replaced rows is rewritten as one load if it has grown by at
-# least this share since it last was. The share keeps all rewriting proportional to what was loaded.
-COMPACT_EVERY = 32
-COMPACT_GROWTH = 0.25
-
-# What writers note about the input they have consumed, such as the last run or micro-batch.
-Progress = Mapping[str, str | int]
+# What writers note about the input they have consumed, such as runs or a high-water mark.
+Progress = Mapping[str, str | int | None]
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been written."""
 
 
-@dataclass(frozen=True)
-class _Load:
-    number: int
-    replaces_keys: bool = False
-    replaces_where: str | None = None
+class EmptyLoadError(ValueError):
+    """A load without rows would have replaced a filled table, which was kept instead."""
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    schema: str
-    loads: list[_Load]
-    keys: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
-    progress: Progress = field(default_factory=dict)
+    schema: dict
+    partition_by: list[str]
+    split: str | None
+    folders: list[str]
+    progress: Progress
 
     @property
     def columns(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.schema))
+        return T.StructType.fromJson(self.schema)
+
+    @property
+    def folder_columns(self) -> list[str]:
+        return [PART] if self.split else self.partition_by
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table in the folder ``path``, whether or not it has been written yet."""
+    """The table in the folder ``path``, whether or not it has been written yet.
+
+    It is partitioned by some of its columns, or by the integer SQL expression ``split``. The first
+    write fixes that. A partition is named like its folder, such as "part=3"; a sole one is "".
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    split: str | None = None
     file_format: str = "parquet"
 
+    def split_by(self, expression: str) -> "Table":
+        """This table, to be partitioned by ``expression`` if it has not been written yet."""
+        manifest = self._manifest()
+        return replace(self, split=manifest.split if manifest else expression)
+
     def exists(self) -> bool:
-        return self._manifest() is not None
+        return self._files.exists(self._manifest_path(1))
 
-    def read(self, with_superseded: bool = False) -> DataFrame:
-        """The current rows, under the merged schema of all loads.
+    def version(self) -> int:
+        """The number of writes so far, found by bisection so that nothing has to be listed."""
 
-        ``with_superseded`` saves a join where rows that an upsert has replaced do no harm.
-        """
-        manifest = self._required_manifest()
-        rows = loaded = self._scan(manifest)
-        for load in manifest.loads:
-            if load.replaces_where:
-                replaced = (F.col(LOAD) < load.number) & F.expr(load.replaces_where)
-                rows = rows.where(~replaced.eqNullSafe(True))
-        upserts = [load.number for load in manifest.loads if load.replaces_keys]
-        if upserts and not with_superseded:
-            rows = _without_replaced(rows, loaded.where(F.col(LOAD).isin(upserts)), manifest.keys)
-        return rows.selectExpr(*[f"`{name}`" for name in manifest.columns.names])
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._manifest_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def progress(self) -> Progress:
         """How far each writer has come. It is recorded with a load, so the two can't disagree."""
         manifest = self._manifest()
         return manifest.progress if manifest else {}
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some, with the columns of all loads."""
+        return self.scan(partitions).drop(PART)
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but a split table keeps ``PART``, so that filters on it prune folders."""
+        manifest = self._required_manifest()
+        columns = manifest.columns.add(PART, "integer") if manifest.split else manifest.columns
+        folders = [f"{self.path}/{each}" for each in _in_partitions(manifest.folders, partitions)]
+        if not folders:
+            return self._without_rows(columns)
+        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
+        return reader.schema(columns).load(folders).selectExpr(*[f"`{n}`" for n in columns.names])
+
+    def partition_keys(self) -> list[Column]:
+        """The expressions that decide a row's partition."""
+        manifest = self._required_manifest()
+        return [F.expr(manifest.split)] if manifest.split else [*map(F.col, manifest.partition_by)]
+
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions to which rows belong; None, for all, if the table isn't split."""
+        split = self._required_manifest().split
+        return split and {f"{PART}={n}" for (n,) in rows.selectExpr(split).distinct().collect()}
+
     def create(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.overwrite(self.spark.range(0).drop("id").to(schema.toNullable()))
+            self.overwrite(self._without_rows(schema))
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, may_empty: bool = True
+    ) -> DataFrame:
         """Replace all rows, the schema and the noted progress. Returns the stored rows."""
-        self._write(rows, keep_earlier=False, progress=progress)
+        before = self._manifest() or self._first_manifest(rows)
+        written = self._write(rows, before)
+        if before.folders and not written and not may_empty:
+            raise EmptyLoadError(f"The load has no rows, so {self.path} was left as it is")
+        schema = rows.schema.toNullable().jsonValue()
+        self._publish(replace(before, schema=schema, folders=written, progress=progress or {}))
         return self.read()
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. They may lack columns of the table and bring new ones."""
-        self._write(rows, progress=progress)
+        self.replace_partitions((), rows, progress)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+    def replace_partitions(
+        self, partitions: Collection[str] | None, rows: DataFrame, progress: Progress | None = None
     ) -> None:
-        """Replace all stored rows of each key in ``rows``. A key may have any number of rows."""
-        self._write(rows, keys=keys, progress=progress)
+        """In one step, drop the stored rows of some partitions and add ``rows`` to any.
 
-    def replace_where(self, rows: DataFrame, condition: str) -> None:
-        """Replace the stored rows that meet a SQL condition by those of ``rows`` that do.
-
-        The condition must depend on nothing but the row, as it is evaluated again on reading.
+        If that changes nothing, no load is recorded.
         """
-        self._write(rows.where(condition), condition=condition)
-
-    def compact(self) -> None:
-        """Rewrite the table as one load, so that reading it is a plain scan again."""
-        self.overwrite(self.read(), self.progress())
-
-    def live_folders(self) -> list[str]:
-        """The load folders in use. Older ones are left for the owner's retention policy."""
-        return [self._folder(load.number) for load in self._required_manifest().loads]
+        stored = self._manifest()
+        before = stored or self._first_manifest(rows)
+        dropped = set(_in_partitions(before.folders, partitions))
+        kept = [each for each in before.folders if each not in dropped]
+        after = replace(
+            before,
+            schema=self._merged_schema(before.columns, rows.schema).jsonValue(),
+            folders=kept + self._write(rows, before),
+            progress={**before.progress, **(progress or {})},
+        )
+        if after != stored:
+            self._publish(after)
+
+    def live_folders(self) -> dict[str, list[str]]:
+        """The folders that hold the current rows, by partition."""
+        by_partition: dict[str, list[str]] = {}
+        for folder in self._required_manifest().folders:
+            by_partition.setdefault(_partition(folder), []).append(f"{self.path}/{folder}")
+        return by_partition
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows and of writes that were never published."""
+        manifest = self._required_manifest()
+        unused = set(self._folders_in("load=*", manifest)) - set(manifest.folders)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{LOAD}={number:08d}"
-
-    def _last_number(self) -> int:
-        """The number of the last load that was begun, finished or not."""
-        last = self._files.last_match(f"{self.path}/{LOAD}=*")
-        return int(last.rpartition("=")[2]) if last else 0
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}.json"
 
     def _manifest(self) -> _Manifest | None:
-        path = f"{self._folder(self._last_number())}/{MANIFEST}"
-        if not self._files.exists(path):
-            path = self._files.last_match(f"{self.path}/{LOAD}=*/{MANIFEST}")
-        if path is None:
-            return None
-        stored = json.loads(self._files.read_text(path))
-        return _Manifest(**stored | {"loads": [_Load(**load) for load in stored["loads"]]})
+        if version := self.version():
+            return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+        return None
 
     def _required_manifest(self) -> _Manifest:
         manifest = self._manifest()
@@ -155,44 +191,50 @@ class Table:
             raise MissingTableError(f"No table has been written at {self.path}")
         return manifest
 
-    def _scan(self, manifest: _Manifest) -> DataFrame:
-        return self.spark.read.load(
-            [self._folder(load.number) for load in manifest.loads],
-            format=self.file_format,
-            schema=manifest.columns.add(LOAD, T.IntegerType()),
-            basePath=self.path,
-        )
-
-    def _write(
-        self,
-        rows: DataFrame,
-        keep_earlier: bool = True,
-        keys: Sequence[str] = (),
-        condition: str | None = None,
-        progress: Progress | None = None,
-    ) -> None:
-        before = self._manifest()
-        if before is None or not keep_earlier:
-            layout = before.partition_by if before else list(self.partition_by)
-            before = _Manifest(rows.schema.json(), loads=[], partition_by=layout)
-        if keys and before.keys and list(keys) != before.keys:
-            raise ValueError(f"{self.path} is keyed by {before.keys}, not by {list(keys)}")
-        load = _Load(self._last_number() + 1, bool(keys and before.loads), condition)
-        after = _Manifest(
-            schema=_merged_schema(before.columns, rows.schema).json(),
-            loads=[*before.loads, load],
-            keys=list(keys or before.keys),
-            partition_by=before.partition_by,
-            progress={**before.progress, **(progress or {})},
-        )
-        folder = self._folder(load.number)
-        rows.write.save(folder, self.file_format, partitionBy=after.partition_by or None)
-        self._files.publish_text(f"{folder}/{MANIFEST}", json.dumps(asdict(after)))
-        log.info("Wrote %s", folder)
-        if (keys or condition) and len(after.loads) % COMPACT_EVERY == 0:
-            first, *later = [self._files.size(each) for each in self.live_folders()]
-            if sum(later) >= COMPACT_GROWTH * first:
-                self.compact()
+    def _first_manifest(self, rows: DataFrame) -> _Manifest:
+        return _Manifest(rows.schema.jsonValue(), list(self.partition_by), self.split, [], {})
+
+    def _write(self, rows: DataFrame, layout: _Manifest) -> list[str]:
+        """Write a new load, and return its folders that have rows."""
+        load = f"load={self.version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder, schema = f"{self.path}/{load}", rows.schema
+        self._files.make_folder(folder)
+        if layout.split:
+            rows = rows.withColumn(PART, F.expr(layout.split))
+        rows.write.save(folder, self.file_format, "append", layout.folder_columns or None)
+        if layout.folder_columns:
+            written = self._folders_in(load, layout)
+        else:
+            is_empty = self.spark.read.load(folder, self.file_format, schema).isEmpty()
+            written = [] if is_empty else [load]
+        if not written:
+            self._files.remove_own(folder)
+        return written
+
+    def _folders_in(self, loads: str, layout: _Manifest) -> list[str]:
+        levels = [loads, *[f"{name}=*" for name in layout.folder_columns]]
+        found = self._files.matches("/".join([self.path, *levels]))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in found]
+
+    def _publish(self, manifest: _Manifest) -> None:
+        path = self._manifest_path(self.version() + 1)
+        self._files.publish_text(path, json.dumps(asdict(manifest)))
+        log.info("Wrote %s", self.path)
+
+    def _without_rows(self, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet()
+
+    def _merged_schema(self, stored: T.StructType, arriving: T.StructType) -> T.StructType:
+        """Spark's union of the columns. None can change its type, as old files keep theirs."""
+        stored, arriving = stored.toNullable(), arriving.toNullable()
+        if stored == arriving:
+            return stored
+        union = self._without_rows(stored).unionByName(self._without_rows(arriving), True)
+        for name in set(stored.names) & set(arriving.names):
+            kinds = [schema[name].dataType.simpleString() for schema in (stored, arriving)]
+            if kinds[0] != kinds[1]:
+                raise TypeError(f"Column {name} is stored as {kinds[0]}, but arrives as {kinds[1]}")
+        return union.schema.toNullable()
 
 
 @dataclass(frozen=True)
@@ -205,7 +247,7 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Lake":
         """The lake at ``root``; without one, a new and empty lake in the shared folder."""
-        return cls(spark, root.rstrip("/") if root else new_folder(spark, "lake"))
+        return cls(spark, str(root).rstrip("/") if root else new_folder(spark, "lake"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -214,21 +256,9 @@ class Lake:
         return Table(self.spark, self.path(name))
 
 
-def _without_replaced(rows: DataFrame, upserted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = upserted.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(
-        F.max(LOAD).alias("_newest_load")
-    )
-    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(newest, [*same_key, F.col(LOAD) < F.col("_newest_load")], "left_anti")
-
-
-def _merged_schema(stored: T.StructType, arriving: T.StructType) -> T.StructType:
-    columns = {column.name: column for column in stored.toNullable()}
-    for column in arriving.toNullable():
-        known = columns.setdefault(column.name, column)
-        if known.dataType != column.dataType:
-            raise TypeError(
-                f"Column {column.name} is stored as {known.dataType.simpleString()}, "
-                f"but arrives as {column.dataType.simpleString()}"
-            )
-    return T.StructType(list(columns.values()))
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _in_partitions(folders: Sequence[str], partitions: Collection[str] | None) -> list[str]:
+    return [each for each in folders if partitions is None or _partition(each) in partitions]

@@ -2,7 +2,8 @@
 
 The streams keep what they must remember in their output tables and not in Spark's state store. A
 repeat or an edit may come months late, so no watermark could ever release that state, and the
-state store would shuffle every copy of a hot key to one task.
+state store would shuffle every copy of a hot key to one task. The tables are bucketed by
+document, and a micro-batch reads and rewrites only the buckets of its own documents.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,8 +12,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.session import configure
-
 
 def start_loading(
     stream: DataFrame, load: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
@@ -22,7 +21,6 @@ def start_loading(
     After a stop, the last batch may be offered again, so ``load`` must be safe to repeat. With
     ``every``, such as "1 minute", the query keeps watching; without, it ends when it has caught up.
     """
-    configure(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.numbers import money_total, total
-from saleslake.operators.incremental import not_yet_stored
+from saleslake.operators.incremental import append_new
 from saleslake.plans.documents import order_lines
-from saleslake.plans.warehouse.maintenance import merge_orders, newer_than_stored
+from saleslake.plans.warehouse.maintenance import merge_orders
 from saleslake.sources.extracts import stream_extract
-from saleslake.sources.tables import Lake, Table
+from saleslake.sources.tables import PART, Lake
 from saleslake.streaming.batches import shared, start_loading
 
 CURRENT_LINES = "orders/current_lines"
 ORDER_VALUES = "orders/current_values"
+BUCKET_TOTALS = "orders/bucket_totals"
 DAILY_TOTALS = "orders/daily_totals"
 QUOTATION_VERSIONS = "quotations/saved_versions"
 
@@ -43,18 +44,20 @@ def start_order_lines(orders: DataFrame, lake: Lake, every: str | None = None) -
 def start_daily_totals(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each order day's count, value and open value in a table.
 
-    A second table remembers what each order contributes, so that an edit can be withdrawn from the
-    day it had before. It is written last: until then, a repeated batch recomputes the same days.
+    A second table remembers what each order contributes, and a third the daily sums of each of its
+    buckets. A batch sums its own buckets afresh, so an edit leaves the day that it had before, and
+    rounding errors can't build up.
     """
     values, daily = lake.table(ORDER_VALUES), lake.table(DAILY_TOTALS)
+    by_bucket = lake.table(BUCKET_TOTALS).split_by("bucket")
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        with (
-            shared(_order_values(batch)) as arrived,
-            shared(newer_than_stored(arrived, values)) as changed,
-        ):
-            daily.upsert(_restated_days(values, changed), ["order_date"])
-            values.upsert(changed, ["sales_order_id"])
+        with shared(_order_values(batch)) as arrived:
+            merge_orders(values, arrived)
+            touched = values.partitions_of(arrived)
+        if touched or not daily.exists():
+            by_bucket.replace_partitions(touched, _bucket_totals(values.scan(touched)))
+            daily.overwrite(_daily_totals(by_bucket.read()))
 
     needed = orders.select("name", "transaction_date", "items", "creationdate")
     return start_loading(needed, load, lake.path("checkpoints/daily_totals"), every)
@@ -68,11 +71,11 @@ def start_quotation_versions(
 
     def load(batch: DataFrame, _batch_no: int) -> None:
         with shared(batch.distinct()) as different:
-            table.append(not_yet_stored(different, table, batch.columns, day="saved_on"))
+            append_new(table, different, batch.columns)
 
     versions = quotations.selectExpr(
         "name AS quotation_id", "modified", "status", "valid_till", "net_total"
-    ).withColumn("saved_on", F.col("modified").cast("date"))
+    )
     return start_loading(versions, load, lake.path("checkpoints/quotation_versions"), every)
 
 
@@ -84,31 +87,26 @@ def _order_values(versions: DataFrame) -> DataFrame:
     )
 
 
-def _restated_days(values: Table, changed: DataFrame) -> DataFrame:
-    """New totals for the days that the changed orders are on or were on; 0 orders if none is left.
-
-    The days are summed afresh, not adjusted, so that rounding errors can't build up over time.
-    """
-    orders = changed.withColumn("withdrawn", F.lit(False))
-    if values.exists():
-        stored, ids = values.read(), changed.selectExpr("sales_order_id", "true AS withdrawn")
-        former = stored.join(ids, "sales_order_id", "left_semi")
-        days = former.select("order_date").union(changed.select("order_date")).distinct()
-        # At most one row per calendar day is broadcast.
-        same_days = stored.join(F.broadcast(days), "order_date", "left_semi")
-        orders = orders.unionByName(same_days.join(ids, "sales_order_id", "left"))
-    stands = ~F.col("withdrawn").eqNullSafe(True)
+def _bucket_totals(values: DataFrame) -> DataFrame:
     return (
-        orders.where("order_date IS NOT NULL")
-        .groupBy("order_date")
+        values.where("order_date IS NOT NULL")
+        .groupBy(F.col(PART).alias("bucket"), "order_date")
         .agg(
-            F.count_if(stands).alias("orders"),
-            money_total(F.when(stands, F.col("order_value"))).alias("order_value"),
-            total(F.when(stands, F.col("open_value"))).alias("open_value"),
+            F.count("*").alias("orders"),
+            total("order_value").alias("order_value"),
+            total("open_value").alias("open_value"),
         )
     )
 
 
+def _daily_totals(bucket_totals: DataFrame) -> DataFrame:
+    return bucket_totals.groupBy("order_date").agg(
+        F.sum("orders").alias("orders"),
+        money_total("order_value").alias("order_value"),
+        total("open_value").alias("open_value"),
+    )
+
+
 def stream_order_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +117,7 @@ def stream_order_upsert(
     lake = Lake.at(spark, out_dir)
     orders = stream_extract(spark, data_dir, "sales_orders", files_per_batch)
     start_order_lines(orders, lake).awaitTermination()
-    return lake.table(CURRENT_LINES).read().drop("run_day")
+    return lake.table(CURRENT_LINES).read()
 
 
 def stream_daily_order_totals(
@@ -132,7 +130,7 @@ def stream_daily_order_totals(
     lake = Lake.at(spark, out_dir)
     orders = stream_extract(spark, data_dir, "sales_orders", files_per_batch)
     start_daily_totals(orders, lake).awaitTermination()
-    return lake.table(DAILY_TOTALS).read().where("orders > 0")
+    return lake.table(DAILY_TOTALS).read()
 
 
 def stream_document_dedup(
@@ -145,4 +143,4 @@ def stream_document_dedup(
     lake = Lake.at(spark, out_dir)
     quotations = stream_extract(spark, data_dir, "quotations", files_per_batch)
     start_quotation_versions(quotations, lake).awaitTermination()
-    return lake.table(QUOTATION_VERSIONS).read().drop("saved_on")
+    return lake.table(QUOTATION_VERSIONS).read()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.strict_json import as_text
-from saleslake.operators.incremental import not_yet_stored
+from saleslake.operators.incremental import append_new
 from saleslake.operators.versions import first_per_key
 from saleslake.plans.ingest.fetches import parsed_body, with_content_hash
 from saleslake.plans.ingest.silver import flatten_invoice_lines
+from saleslake.session import JSON_SETTINGS, set_defaults
 from saleslake.sources.extracts import stream_extract
 from saleslake.sources.schemas import DOCUMENTS, SALES_INVOICE
 from saleslake.sources.tables import Lake
@@ -18,7 +19,7 @@ DOCUMENT_VERSIONS = "bronze/document_versions"
 INVOICE_LINES = "silver/fetched_invoice_lines"
 UNUSABLE_INVOICES = "quarantine/invoice_fetches"
 
-_VERSION = ["doctype", "name", "md5"]
+_VERSION = ["name", "doctype", "md5"]
 
 
 def distinct_versions(fetches: DataFrame) -> DataFrame:
@@ -34,11 +35,12 @@ def distinct_versions(fetches: DataFrame) -> DataFrame:
 
 def start_bronze(fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each version of a document to Bronze the first time that it is seen."""
+    set_defaults(lake.spark, JSON_SETTINGS)
     table = lake.table(DOCUMENT_VERSIONS)
 
     def load(batch: DataFrame, _batch_no: int) -> None:
         with shared(distinct_versions(batch)) as versions:
-            table.append(not_yet_stored(versions, table, _VERSION))
+            append_new(table, versions, _VERSION)
 
     return start_loading(fetches, load, lake.path("checkpoints/bronze"), every)
 
@@ -46,17 +48,16 @@ def start_bronze(fetches: DataFrame, lake: Lake, every: str | None = None) -> St
 def start_invoices(fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the lines of each usable invoice fetch to Silver, and the others to a quarantine.
 
-    Both tables record the number of the last batch they took, so a repeated batch is skipped
-    without reading them.
+    Both tables take each ``fetch_id`` once, so nothing is lost or doubled even if the stream has to
+    start again without its checkpoint.
     """
+    set_defaults(lake.spark, JSON_SETTINGS)
 
-    def load(batch: DataFrame, batch_no: int) -> None:
+    def load(batch: DataFrame, _batch_no: int) -> None:
         with shared(_parse_invoices(batch)) as parsed:
             unusable = parsed.where("invoice IS NULL").drop("invoice")
             for name, rows in ((INVOICE_LINES, _lines(parsed)), (UNUSABLE_INVOICES, unusable)):
-                table = lake.table(name)
-                if batch_no > table.progress().get("batch_no", -1):
-                    table.append(rows, progress={"batch_no": batch_no})
+                append_new(lake.table(name), rows, ["fetch_id"])
 
     invoices = fetches.where(F.col("doctype") == SALES_INVOICE)
     return start_loading(invoices, load, lake.path("checkpoints/invoices"), every)

@@ -13,7 +13,7 @@ from saleslake.plans.documents_sql import CURRENT
 from saleslake.plans.marts import backlog, invoices, order_lines, quotations, saved_selections_sql
 from saleslake.plans.marts.selection import EVERYTHING, Selection
 from saleslake.plans.periods import REPORT_DATE
-from saleslake.plans.warehouse.build import Sources, build_warehouse
+from saleslake.plans.warehouse.build import build_warehouse
 from saleslake.plans.warehouse.facts import read_order_fact
 from saleslake.session import run_concurrently
 from saleslake.sources.scratch import materialize
@@ -156,7 +156,7 @@ def test_refreshed_tables_equal_the_single_reports(spark, data_dir, lake):
 
 
 def test_dashboards_from_the_warehouse_with_a_selection(spark, awkward, lake):
-    models = build_warehouse(Sources.from_extracts(spark, awkward), lake, REPORT_DATE)
+    models = build_warehouse(awkward, lake, REPORT_DATE)
     facts = [models[f"fact_{name}"] for name in ("sales_order", "sales_invoice", "quotation")]
     chosen = Selection(start_date=date(2025, 3, 1), min_value=0.1, today=date(2025, 6, 1))
     refresh_dashboards(*facts, lake, chosen)

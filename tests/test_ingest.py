@@ -12,7 +12,7 @@ import pytest
 from saleslake.plans.ingest import audit, bronze, silver
 from saleslake.plans.ingest.fetches import read_fetches
 from saleslake.sources.schemas import CUSTOMER, ITEM, QUOTATION, SALES_INVOICE, SALES_ORDER
-from saleslake.sources.tables import MissingTableError
+from saleslake.sources.tables import EmptyLoadError, MissingTableError
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 from tests.made_up import RUNS, read_rows, write_extract
 
@@ -88,6 +88,51 @@ def test_bronze_run_by_run_and_type_by_type(spark, awkward, lake):
     assert_ingested(lake, bronze.ingest_runs(fetches, lake), awkward)
 
 
+def test_runs_that_come_late_give_the_same_log(spark, sample, lake):
+    batches = expected_batches(sample)
+    runs = sorted({run for _, run in batches})
+    for run in (runs[2], runs[1], None):
+        log = bronze.bronze_ingest(spark, sample, lake.root, run)
+    expected = [(*batch, len(content), *rest) for batch, (content, *rest) in batches.items()]
+    assert_same_rows(log.drop("content_hash"), expected)
+
+
+def test_a_late_change_makes_the_unchanged_run_after_it_a_change(spark, tmp_path, lake):
+    rows = [
+        {"fetch_id": n, "doctype": ITEM, "name": "I-1", "creationdate": RUNS[n], "body": body}
+        for n, body in enumerate(['{"a": 1}', '{"a": 2}', '{"a": 1}'])
+    ]
+    for name, some in {"on time": rows[::2], "late": rows[1:2]}.items():
+        folder = write_extract(tmp_path / name, "source_documents", some)
+        log = bronze.bronze_ingest(spark, folder, lake.root)
+    assert_ingested(lake, log, write_extract(tmp_path, "source_documents", rows))
+
+
+@pytest.mark.parametrize(
+    ("job", "doctype"),
+    [(silver.silver_quotation, QUOTATION), (silver.silver_sales_invoice, SALES_INVOICE)],
+)
+def test_an_unreadable_batch_leaves_silver_as_it_was(spark, awkward, tmp_path, lake, job, doctype):
+    before = job(spark, awkward, lake.root).count()
+    # Cut off on purpose.
+    page = {"doctype": doctype, "data": '[{"name": "D-', "batchid": "z", "islatest": True}
+    with pytest.raises(EmptyLoadError, match="left as it is"):
+        job(spark, write_extract(tmp_path, "bronze_batches", [page]), lake.root)
+    assert silver.read_silver(lake, doctype).count() == before > 0
+
+
+def test_valid_json_beyond_the_parsers_limits_is_never_called_malformed(spark):
+    deep = '[{"name": "A", "note": ' + "[" * 1100 + "1.5e3" + "]" * 1100 + "}]"
+
+    def reasons(text):
+        pages = spark.createDataFrame([(text,)], "data string")
+        return [page.reason for page in silver.unreadable_pages(pages).collect()]
+
+    with pytest.raises(Exception, match="nested too deeply or is too large"):
+        reasons(deep)
+    assert reasons(deep[:-1]) == reasons(deep.replace("1.5", "1,,5")) == ["malformed"]
+
+
 @pytest.mark.parametrize("table", ["landing", "batches", "ingest_log"])
 def test_a_stopped_ingest_stores_nothing_twice(spark, awkward, lake, stop_before_commit, table):
     stop_before_commit(table)
@@ -141,40 +186,64 @@ def day(value):
         return None
 
 
+def read_as(kind, value):
+    """A JSON value as a column of this type shows it."""
+    if kind == "date":
+        return day(value)
+    if kind == "string":
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+    is_readable = number(value) is not None and (kind == "double" or number(value) % 1 == 0)
+    return {"double": float, "int": int}[kind](number(value)) if is_readable else None
+
+
+def assert_every_column(table, flat_documents):
+    shown = table.drop(*silver.PAGE_COLUMNS)
+    expected = [[read_as(kind, row.get(n)) for n, kind in shown.dtypes] for row in flat_documents]
+    assert_same_rows(shown, expected)
+
+
+def prefixed(prefix, record):
+    return {prefix + field.removeprefix(prefix): value for field, value in sorted(record.items())}
+
+
+def line_fields(line):
+    return prefixed("item_", line) | {"item_name": line.get("item_name")}
+
+
 def test_silver_quotations_have_every_header_field_on_each_line(spark, data_dir):
     table = silver.silver_quotation(spark, data_dir)
-    expected = [
-        (
-            *(q.get("name"), q.get("creation"), q.get("idx"), day(q.get("valid_till"))),
-            *(number(q.get("net_total")), q.get("language"), line_no, line.get("description")),
-        )
-        for q in newest_documents(data_dir, QUOTATION)
-        for line_no, line in children(q, "items")
+    flat = [
+        quotation | line_fields(line) | {"line_no": line_no}
+        for quotation in newest_documents(data_dir, QUOTATION)
+        for line_no, line in children(quotation, "items")
     ]
-    shown = "name creation idx valid_till net_total language line_no item_description".split()
-    assert_same_rows(table.select(*shown), expected)
+    assert_every_column(table, flat)
     assert len(table.columns) == 65
 
 
 def test_silver_invoices_combine_lines_payments_and_team(spark, data_dir):
+    trimmed = """
+        sales_invoice_id customer customer_name customer_group territory company currency
+        apply_discount_on customer_address shipping_address status
+    """.split()
+
+    def header(invoice):
+        named = invoice | {"sales_invoice_id": invoice.get("name")}
+        amounts = {number(paid.get("payment_amount")) for _, paid in children(invoice, "payments")}
+        named["largest_payment"] = max(amounts - {None}, default=None)
+        return named | {name: named[name].strip(" ") for name in trimmed if named.get(name)}
+
     table = silver.silver_sales_invoice(spark, data_dir)
-    expected = [
-        (
-            *(i.get("name") and i["name"].strip(" "), day(i.get("posting_date")), i.get("is_pos")),
-            *(line_no, number(line.get("qty")), line.get("uom")),
-            *(payment_no, number(paid.get("payment_amount"))),
-            *(member_no, member.get("sales_person")),
-        )
-        for i in newest_documents(data_dir, SALES_INVOICE)
-        for line_no, line in children(i, "items")
-        for payment_no, paid in children(i, "payments")
-        for member_no, member in children(i, "sales_team")
+    flat = [
+        {**header(invoice), **line_fields(line), **prefixed("payment_", paid), **member}
+        | {"payment_amount": paid.get("payment_amount"), "sales_team_name": member.get("name")}
+        | {"line_no": line_no, "payment_no": payment_no, "member_no": member_no}
+        for invoice in newest_documents(data_dir, SALES_INVOICE)
+        for line_no, line in children(invoice, "items")
+        for payment_no, paid in children(invoice, "payments")
+        for member_no, member in children(invoice, "sales_team")
     ]
-    shown = """
-        sales_invoice_id posting_date is_pos line_no item_qty item_uom payment_no payment_amount
-        member_no sales_person
-    """.split()
-    assert_same_rows(table.select(*shown), expected)
+    assert_every_column(table, flat)
     assert len(table.columns) == 67
 
 

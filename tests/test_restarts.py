@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from saleslake.catalog import jobs
+from saleslake.plans.ingest import bronze
 from saleslake.plans.nightly import daily_refresh
 from saleslake.plans.warehouse import build, checks, maintenance, staging
 from saleslake.sources.extracts import read_extract
@@ -87,9 +88,13 @@ def test_a_restarted_build_gives_the_whole_warehouse(spark, awkward, lake, stop_
         sql = sql_of(jobs()[name])
         columns = [column for column, *_ in query(awkward, f"DESCRIBE {sql}")]
         assert_matches_sql(lake.table(f"core/{name}").read().select(columns), awkward, sql)
-    for name, key in {"item": "item_code", "customer": "customer_id", "company": "company"}.items():
-        keys = lake.table(f"history/{name}").read().select(key).collect()
-        assert keys and len(set(keys)) == len(keys)
+    for name in ("item", "customer"):
+        history, job = lake.table(f"history/{name}"), jobs()[f"{name}_history_snapshot"]
+        built = history.version()
+        assert_matches_sql(job(spark, awkward, lake.root), awkward, sql_of(job))
+        assert history.version() == built
+    companies = lake.table("history/company").read().select("company").collect()
+    assert companies and len(set(companies)) == len(companies)
 
     results = {(row.test, row.model, row.column_name): row[3:] for row in report.collect()}
     assert len(results) == 39
@@ -107,13 +112,15 @@ def test_two_nights_with_a_stop_in_each_layer(spark, awkward, tmp_path, lake, st
     first_night = write_extract(tmp_path, "source_documents", early)
     sql = sql_of(daily_refresh)
     assert_matches_sql(daily_refresh(spark, first_night, lake.root), first_night, sql)
+    first_dates = lake.table("core/dim_date").read()
 
     for table in ("ingest_log", "sales_invoice", "stg_item"):
         stop_before_commit(table)
         with pytest.raises(InterruptedError):
-            daily_refresh(spark, awkward, lake.root)
+            daily_refresh(spark, awkward, lake.root, today=date(2025, 7, 1))
     silver_loads = set(Path(lake.path("silver")).glob("*/*"))
-    assert_matches_sql(daily_refresh(spark, awkward, lake.root, dashboards=True), awkward, sql)
+    second = daily_refresh(spark, awkward, lake.root, today=date(2025, 7, 1), dashboards=True)
+    assert_matches_sql(second, awkward, sql)
     assert set(Path(lake.path("silver")).glob("*/*")) == silver_loads
 
     lines = lake.table("core/fact_sales_invoice").read().select("sales_invoice_id", "line_no")
@@ -121,3 +128,27 @@ def test_two_nights_with_a_stop_in_each_layer(spark, awkward, tmp_path, lake, st
     listed = lake.table("dashboards/invoices/invoice_status").read().select("sales_invoice_id")
     assert_same_rows(listed, lines.select("sales_invoice_id").distinct())
     assert not lake.table("history/item").read().where("version_to IS NOT NULL").isEmpty()
+    assert list(lake.table("history/item").progress()) == bronze.stored_runs(lake)["Item"]
+    assert first_dates.exceptAll(lake.table("core/dim_date").read()).isEmpty()
+
+    everything = set(Path(lake.root).rglob("*"))
+    daily_refresh(spark, awkward, lake.root, today=date(2025, 7, 2))
+    assert set(Path(lake.root).rglob("*")) == everything
+
+
+def test_a_build_keeps_loaded_dates_and_appended_invoices(spark, awkward, lake):
+    dates = jobs()["dim_date"](spark, awkward, lake.root).collect()
+    n_lines = staging.stg_sales_invoice_load(spark, awkward, lake.root).count()
+    build.warehouse_build(spark, awkward, lake.root, today=date(2026, 1, 1))
+    assert_same_rows(lake.table("core/dim_date").read(), dates)
+    assert staging.staging_table(lake, "stg_sales_invoice").read().count() == n_lines
+
+
+def test_a_listing_that_comes_late_is_put_in_its_place_in_history(spark, awkward, tmp_path, lake):
+    job, rows = jobs()["item_history_snapshot"], read_rows(awkward, "item_masters")
+    late = [row for row in rows if row["creationdate"] == RUNS[1]]
+    on_time = [row for row in rows if row["creationdate"] != RUNS[1]]
+    job(spark, write_extract(tmp_path / "on time", "item_masters", on_time), lake.root)
+    with pytest.raises(ValueError, match="never got"):
+        job(spark, write_extract(tmp_path / "alone", "item_masters", late), lake.root)
+    assert_matches_sql(job(spark, awkward, lake.root), awkward, sql_of(job))

@@ -6,14 +6,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from saleslake.operators.incremental import not_yet_stored
 from saleslake.operators.lookup import lookup
 from saleslake.operators.ranking import top_n_per_group
 from saleslake.operators.versions import latest_per_key
 from saleslake.plans import documents
 from saleslake.plans.ingest import audit, silver
 from saleslake.plans.marts import backlog, delivery, invoices
-from saleslake.plans.warehouse.maintenance import merge_orders, newer_than_stored
-from saleslake.session import SQL_SETTINGS
+from saleslake.plans.warehouse.facts import read_order_fact
+from saleslake.plans.warehouse.maintenance import merge_orders
+from saleslake.session import JSON_SETTINGS
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.schemas import SALES_INVOICE
 from tests.comparing import plan_of
@@ -56,11 +58,19 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, set_conf, ho
     assert max(task.rows for task in tasks) < 150_000 / 15
 
 
-def test_reading_pages_applies_the_settings_that_the_user_has_not_made(spark, sample):
-    own, chosen = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    own.conf.set(chosen, "1g")
+def test_only_parsing_json_changes_a_session_and_never_the_users_own_settings(spark, sample):
+    own, chosen = spark.newSession(), {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+    own.conf.set(*next(iter(chosen.items())))
+    before = own.conf.getAll
+    backlog.backlog_kpis(own, sample)
+    assert own.conf.getAll == before
     silver.parse_pages(read_extract(own, sample, "bronze_batches"), SALES_INVOICE)
-    assert {key: own.conf.get(key) for key in SQL_SETTINGS} == SQL_SETTINGS | {chosen: "1g"}
+    assert own.conf.getAll == before | JSON_SETTINGS | chosen
+
+
+def test_the_customer_is_looked_up_before_orders_are_flattened(spark, sample):
+    tree = read_order_fact(spark, sample)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join|Generate", tree) == ["Join", "Generate", "Join"]
 
 
 def test_a_report_reads_only_the_line_fields_it_needs(spark, sample):
@@ -91,15 +101,15 @@ def test_a_report_on_recent_orders_reads_no_earlier_runs(spark, awkward, tmp_pat
     assert rows_scanned(recent, set_conf) == orders.where("creationdate >= '2025-04-01'").count()
 
 
-def test_a_merge_reads_no_loads_older_than_its_rows(spark, lake, set_conf):
-    def load(day):
-        run = f"TIMESTAMP_NTZ '2025-01-0{day} 02:00:00' AS creationdate"
-        return spark.range(100).selectExpr("string(id) AS sales_order_id", run)
+def test_a_merge_reads_only_the_partition_of_its_orders(spark, lake, set_conf):
+    def load(year):
+        names = f"format_string('SO-{year}-%08d', id) AS sales_order_id"
+        return spark.range(100).selectExpr(names, f"TIMESTAMP_NTZ '{year}-01-01' AS creationdate")
 
     table = lake.table("orders")
-    for day in (1, 2, 3):
-        merge_orders(table, load(day))
-    repeated = newer_than_stored(load(3), table)
+    for year in (2023, 2024, 2025):
+        merge_orders(table, load(year))
+    repeated = not_yet_stored(load(2025), table, ["sales_order_id"], "creationdate")
     assert rows_scanned(repeated, set_conf) == 100 and repeated.isEmpty()
 
 

@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from saleslake.catalog import jobs
 from saleslake.plans.ingest.fetches_sql import FETCHES
 from saleslake.sources.extracts import stream_extract
+from saleslake.sources.tables import Lake, Table
 from saleslake.streaming import documents, ingest
 from tests.comparing import assert_matches_sql, assert_same_rows, query, sql_of
 from tests.made_up import RUNS, read_rows, write_extract
@@ -51,9 +53,44 @@ def test_unusable_invoice_fetches_are_quarantined(spark, awkward, lake):
     assert_same_rows(stored, query(awkward, f"WITH {FETCHES} {unusable}"))
 
 
+def test_a_lost_checkpoint_neither_loses_nor_doubles_invoices(
+    spark, awkward, tmp_path, lake, monkeypatch
+):
+    job, rows = ingest.stream_silver_invoices, read_rows(awkward, "source_documents")
+    job(spark, write_extract(tmp_path, "source_documents", rows[::2], part="early"), lake.root)
+    write_extract(tmp_path, "source_documents", rows[1::2], part="late")
+    path = Lake.path
+    monkeypatch.setattr(Lake, "path", lambda at, name: path(at, name.replace("checkpoints", "new")))
+    assert_matches_sql(job(spark, str(tmp_path), lake.root), awkward, sql_of(job))
+
+
+@pytest.mark.parametrize("name", ["stream_order_upsert", "stream_daily_order_totals"])
+def test_a_micro_batch_reads_only_its_own_buckets(spark, tmp_path, lake, monkeypatch, name):
+    scan, rows_read = Table.scan, []
+
+    def counted(table, partitions=None):
+        rows = scan(table, partitions)
+        if "/current_" in table.path:
+            rows_read.append(rows.count())
+        return rows
+
+    for year in range(2018, 2024):
+        orders = [{"name": f"SO-{year}-{n:08d}", "creationdate": RUNS[0]} for n in range(10)]
+        write_extract(tmp_path, "sales_orders", orders, part=str(year))
+    monkeypatch.setattr(Table, "scan", counted)
+    jobs()[name](spark, str(tmp_path), lake.root, files_per_batch=1)
+    assert len(rows_read) >= 6 and max(rows_read[:-1]) <= 20
+
+    loads = set(Path(lake.path("orders")).rglob("*"))
+    write_extract(tmp_path, "sales_orders", [], part="empty")
+    jobs()[name](spark, str(tmp_path), lake.root)
+    assert set(Path(lake.path("orders")).rglob("*")) == loads
+
+
 def test_a_small_micro_batch_is_not_scattered_over_many_files(spark, awkward, set_conf):
     set_conf({"spark.sql.shuffle.partitions": "200"})
-    assert len(documents.stream_order_upsert(spark, awkward).inputFiles()) == 1
+    files = documents.stream_order_upsert(spark, awkward).inputFiles()
+    assert len(files) == len({Path(file).parent for file in files}) < 10
 
 
 def test_a_running_stream_withdraws_an_edited_order_from_its_old_day(spark, tmp_path, lake):
@@ -63,7 +100,7 @@ def test_a_running_stream_withdraws_an_edited_order_from_its_old_day(spark, tmp_
 
     def totals():
         stream.processAllAvailable()
-        return lake.table(documents.DAILY_TOTALS).read().where("orders > 0").collect()
+        return lake.table(documents.DAILY_TOTALS).read().collect()
 
     arrives(1, date(2025, 1, 1))
     orders = stream_extract(spark, str(tmp_path), "sales_orders")

@@ -1,16 +1,18 @@
 """Stored tables, exports and intermediate results."""
 
-from pathlib import Path
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from saleslake.sources import scratch, tables
+from saleslake.operators.incremental import append_new, replace_where, upsert
+from saleslake.plans.warehouse.upkeep import maintain
+from saleslake.sources import files, scratch
 from saleslake.sources.exports import export_csv, export_tables, read_csv
-from saleslake.sources.tables import MissingTableError, Table
-from tests.comparing import assert_same_rows, csv_rows, sorted_rows
+from saleslake.sources.tables import EmptyLoadError, MissingTableError, Table
+from tests.comparing import assert_same_rows, csv_rows, plan_of, sorted_rows
 
 
 @pytest.fixture
@@ -32,6 +34,10 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def live(table):
+    return [folder for folders in table.live_folders().values() for folder in folders]
+
+
 def test_a_missing_table_is_named(table):
     assert not table.exists()
     with pytest.raises(MissingTableError, match="some table"):
@@ -59,40 +65,59 @@ def test_a_failed_write_leaves_the_previous_state(spark, table, pairs, stop_befo
         table.overwrite(failing_halfway(spark))
     stop_before_commit("some table")
     with pytest.raises(InterruptedError):
-        table.upsert(pairs(("a", 2)), ["id"], progress={"batch": 1})
+        upsert(table, pairs(("a", 2)), "id", progress={"batch": 1})
     assert sorted_rows(table.read()) == [("a", 1)] and table.progress() == {}
     table.append(pairs(("b", 3)))
     assert sorted_rows(table.read()) == [("a", 1), ("b", 3)]
 
 
-def test_upsert_replaces_whole_groups_and_writes_only_its_own_rows(spark, table, pairs):
-    table.upsert(pairs(("a", 1), ("a", 2), ("b", 1), (None, 1)), ["id"])
-    first_files = files_below(table.path)
-    table.upsert(pairs(("a", 3), (None, 2), ("c", 1)), ["id"])
+def test_upsert_replaces_whole_groups_and_rewrites_only_their_partitions(spark, table, pairs):
+    upsert(table, pairs(("a-1", 1), ("a-1", 2), ("a-2", 7), ("b", 1), (None, 1)), "id")
+    (untouched,) = table.partitions_of(pairs(("b", 1)))
+    first_files, first_folders = files_below(table.path), table.live_folders()
+    upsert(table, pairs(("a-1", 3), (None, 2), ("c", 1)), "id")
     table.append(pairs(("c", 2)))
-    table.upsert(pairs(("a", 4), ("a", 5)), ["id"])
-    assert_same_rows(table.read(), [("a", 4), ("a", 5), ("b", 1), (None, 2), ("c", 1), ("c", 2)])
+    upsert(table, pairs(("a-1", 4), ("a-1", 5)), "id")
+
+    expected = [("a-1", 4), ("a-1", 5), ("a-2", 7), ("b", 1), (None, 2), ("c", 1), ("c", 2)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.read.parquet(*live(table)), expected)
+    assert "Join" not in plan_of(table.read())
     assert first_files.items() <= files_below(table.path).items()
-    assert spark.read.parquet(table.live_folders()[-1]).count() == 2
+    assert table.live_folders()[untouched] == first_folders[untouched]
     with pytest.raises(ValueError, match="keyed by"):
-        table.upsert(pairs(), ["n"])
+        upsert(table, pairs(), "n")
 
 
 def test_replace_where_touches_only_its_range(table, pairs):
-    table.overwrite(pairs(("low", 1), ("high", 9), ("unknown", None)))
+    first = pairs(("a", 1), ("b", 4), ("c", 5), ("d", None))
+    table.split_by("coalesce(n div 3, -1)").overwrite(first)
+    low = table.live_folders()["part=0"]
     for _ in range(2):
-        table.replace_where(pairs(("new", 7), ("outside", 2)), "n >= 5")
-        assert_same_rows(table.read(), [("low", 1), ("new", 7), ("unknown", None)])
-    table.replace_where(pairs(("only", None)), "1 = 1")
+        replace_where(table, pairs(("new", 7), ("outside", 2)), F.col("n") >= 5)
+        assert_same_rows(table.read(), [("a", 1), ("b", 4), ("new", 7), ("d", None)])
+    assert table.live_folders()["part=0"] == low
+    replace_where(table, pairs(("only", None)), F.lit(True))
     assert_same_rows(table.read(), [("only", None)])
 
 
+def test_a_load_without_rows_leaves_no_trace_and_can_be_refused(lake, table, pairs):
+    table.append(pairs(("a", 1)))
+    upsert(lake.table("keyed"), pairs(("a", 1)), "id")
+    before = files_below(lake.root)
+    table.append(pairs())
+    upsert(lake.table("keyed"), pairs(("a", 0)), "id", version="n")
+    with pytest.raises(EmptyLoadError):
+        table.overwrite(pairs(), may_empty=False)
+    assert files_below(lake.root) == before
+
+
 def test_appended_loads_merge_their_columns(spark, table, pairs):
     table.append(pairs(("a", 1)))
     table.append(spark.createDataFrame([(0.5, "b")], "x double, id string"))
     assert table.read().columns == ["id", "n", "x"]
     assert sorted_rows(table.read()) == [("a", 1, None), ("b", None, 0.5)]
-    assert spark.read.parquet(table.live_folders()[-1]).columns == ["x", "id"]
+    assert spark.read.parquet(live(table)[-1]).columns == ["x", "id"]
     with pytest.raises(TypeError, match="n is stored as int"):
         table.append(spark.createDataFrame([("1",)], "n string"))
 
@@ -103,16 +128,35 @@ def test_a_partitioned_table_keeps_its_layout_and_values(spark, lake, pairs):
     table.append(pairs(("007", 1), ("2025-01-01 10:00:00", 2)))
     table.append(pairs(("a/b=c", 3)))
     assert_same_rows(table.read(), [("007", 1), ("2025-01-01 10:00:00", 2), ("a/b=c", 3)])
-    assert Path(table.live_folders()[1], "id=007").is_dir()
+    assert Path(*table.live_folders()["id=007"]).is_dir()
 
 
-def test_many_loads_are_compacted(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
-    for number in range(4):
-        table.upsert(pairs(("same", number), (str(number), 0)), ["id"], progress={"batch": number})
-        assert table.progress() == {"batch": number}
-    assert len(table.live_folders()) == 2
-    assert_same_rows(table.read(), [("same", 3), ("0", 0), ("1", 0), ("2", 0), ("3", 0)])
+def test_maintenance_merges_small_files_and_frees_what_this_run_wrote(
+    spark, lake, table, pairs, stop_before_commit
+):
+    rows = [(f"order-{number}", number) for number in range(3)]
+    for row in rows:
+        append_new(table, pairs(row), ["id"])
+    stop_before_commit("some table")
+    with pytest.raises(InterruptedError):
+        maintain(lake, ["some table"])
+    assert_same_rows(table.read(), rows)
+
+    assert maintain(lake, ["some table"]).collect() == [("some table", 4, 1, [])]
+    assert_same_rows(spark.read.parquet(table.path, recursiveFileLookup=True), rows)
+    tidy = files_below(table.path)
+    maintain(lake, ["some table"])
+    append_new(table, pairs(*rows), ["id"])
+    assert files_below(table.path) == tidy
+
+
+def test_maintenance_only_lists_what_earlier_runs_left(lake, table, pairs, monkeypatch):
+    table.overwrite(pairs(("old", 1)))
+    superseded = live(table)
+    monkeypatch.setattr(files, "_own_folders", set())
+    table.overwrite(pairs(("new", 1)).coalesce(1), {"run": 2})
+    assert maintain(lake, ["some table"]).first().superseded == superseded
+    assert Path(*superseded).is_dir() and table.progress() == {"run": 2}
 
 
 def test_csv_survives_other_readers_and_keeps_its_order(spark, tmp_path, pairs):
