@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions.
 
-Python only splits each block of texts into its distinct words. Spark's higher-order functions then
-fold the ranked merges over the bytes of those words, and put each text's ids together. Nothing is
-shuffled, so a word that is a third of the corpus costs one fold per block.
+Spark's higher-order functions fold the ranked merges over the bytes of a word; Python only splits
+texts into words. The corpus's distinct words are folded once each, and as many of them as a fixed
+bound allows are sent to the tasks with their ids. A rarer word is folded where it occurs. So only
+word counts are shuffled, never the texts, and a hot word costs one row per task.
 """
 
 import base64
@@ -14,14 +15,18 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.batches import list_array, map_texts
+from saleslake.llm.batches import binary_array, list_array, map_texts, offsets_and_bytes, offsets_of
 from saleslake.llm.chunks import BLOCK_BYTES, SPLIT_PATTERN, Chunks
 from saleslake.llm.columns import let, text_or_empty
+from saleslake.llm.word_counts import count_words, most_frequent
+from saleslake.sources.scratch import Intermediates, materialize
 
 # The fold's work grows with the square of a word's length, so longer words are first cut up.
 MAX_FOLDED_BYTES = 512
@@ -56,30 +61,37 @@ class BytePairEncoding:
     def size(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, max_common_words: int = 1 << 20) -> DataFrame:
         """One row per input row, repeated ones included: ``doc_id`` and the text's ``token_ids``.
 
         Each match of ``SPLIT_PATTERN`` is encoded on its own, and there are no special tokens. A
         null or empty text has no ids, and a null id stays null. Other columns are ignored.
+        ``max_common_words`` trades task memory for work, and never changes the result.
         """
-        blocks = map_texts(
-            docs.select(F.col("doc_id").cast("long"), text_or_empty()),
-            partial(_block_of_words, ranks=self.ranks),
-            "words array<string>, texts array<struct<doc_id: long, codes: array<int>>>",
-            block_bytes,
+        spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), text_or_empty())
+        with Intermediates(spark):
+            counts = materialize(count_words(texts, partial(_counted, self.ranks), BLOCK_BYTES))
+            words = most_frequent(counts, max_common_words)
+            ids = let(self._rank_map(), lambda ranks: _WordFold(F.col("word"), ranks).ids())
+            spread = words.repartition(spark.sparkContext.defaultParallelism)
+            common = spread.select("word", ids.alias("ids")).toArrow()
+
+        runs = map_texts(
+            texts,
+            partial(_in_runs, self.ranks, *[column.combine_chunks() for column in common.columns]),
+            "doc_id long, runs array<struct<ids: array<int>, rare_word: string>>",
+            BLOCK_BYTES,
         )
 
-        def ids_by_word(rank_map: Column) -> Column:
-            return F.transform("words", lambda word: _WordFold(word, rank_map).ids())
+        def ids_by_run(ranks: Column) -> Column:
+            def run_ids(run: Column) -> Column:
+                folded = let(run["rare_word"], lambda word: _WordFold(word, ranks).ids())
+                return F.when(run["rare_word"].isNull(), run["ids"]).otherwise(folded)
 
-        def encoded_texts(ids: Column) -> Column:
-            def encoded(text: Column) -> Column:
-                token_ids = F.flatten(F.transform(text["codes"], lambda code: ids[code]))
-                return F.struct(text["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
+            return F.transform("runs", run_ids)
 
-            return F.transform("texts", encoded)
-
-        return blocks.select(F.inline(let(let(self._rank_map(), ids_by_word), encoded_texts)))
+        token_ids = F.flatten(let(self._rank_map(), ids_by_run))
+        return runs.select("doc_id", token_ids.alias("token_ids"))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for. An id outside the vocabulary stands for none."""
@@ -123,11 +135,17 @@ class _WordFold:
             return F.shiftleft(rank, _START_BITS).bitwiseOR(start)
 
         def merged_at(parts: Column, at: Column) -> Column:
-            """Join the part number ``at``, counted from 1, with the next one."""
-            before = part(_start(parts[at - 2]), _start(parts[at + 1]))
-            joined = part(_start(parts[at - 1]), _start(parts[at + 2]))
-            rest = F.slice(parts, at + 2, MAX_FOLDED_BYTES)
-            return F.concat(F.slice(parts, 1, at - 2), F.array(before, joined), rest)
+            """Drop the part at ``at``, which changes the ranks of the two parts before it."""
+
+            def renewed(own: Column, place: Column) -> Column:
+                rescored = part(_start(own), _start(parts[place + 3]))
+                return (
+                    F.when(place >= at, parts[place + 1])
+                    .when(place + 2 < at, own)
+                    .otherwise(rescored)
+                )
+
+            return F.transform(F.slice(parts, 1, F.size(parts) - 1), renewed)
 
         def merge_best(parts: Column, _step: Column) -> Column:
             # Without any merge left, the mark before the word is the minimum.
@@ -164,26 +182,67 @@ def _concatenated(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
 
-def _block_of_words(batch: pa.RecordBatch, ranks: Mapping[bytes, int]) -> list[pa.Array]:
-    """One row: the block's distinct words, and each text as places in that list."""
-    chunks, split = Chunks.of(batch["text"]), regex.compile(SPLIT_PATTERN).findall
-    code_of: dict[bytes, int] = {}
-    codes, offsets = [], [0]
-    for chunk in chunks.distinct.view(pa.binary()).to_numpy(zero_copy_only=False):
-        for word in map(str.encode, split(chunk.decode(errors="replace"))):
-            if len(word) <= MAX_FOLDED_BYTES:
-                codes.append(code_of.setdefault(word, len(code_of)))
-            else:
-                codes += [code_of.setdefault(part, len(code_of)) for part in _cut_up(word, ranks)]
-        offsets.append(len(codes))
-    by_text = pa.concat_arrays(chunks.expand(list_array(offsets, pa.array(codes, pa.int32()))))
-    words = pa.array([word.decode("latin-1") for word in code_of], pa.string())
-    texts = pa.StructArray.from_arrays([batch["doc_id"], by_text], ["doc_id", "codes"])
-    return [list_array([0, len(column)], column) for column in (words, texts)]
+def _words_by_chunk(ranks: Mapping[bytes, int], chunks: Chunks) -> pa.ListArray:
+    """The words of each distinct chunk, with a character per byte. Most chunks are one word."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    is_short = pc.binary_length(chunks.distinct).to_numpy() <= MAX_FOLDED_BYTES
+    is_letters = pc.match_substring_regex(chunks.distinct, r"^ ?\pL+$")
+    is_word = is_short & is_letters.to_numpy(zero_copy_only=False)
+
+    def split_long(chunk: str) -> list[bytes]:
+        return [part for word in split(chunk) for part in _cut_up(word.encode(), ranks)]
+
+    kinds = [is_word, is_short & ~is_word, ~is_short]
+    single, short, long = [chunks.distinct.filter(kind) for kind in kinds]
+    by_kind = [
+        list_array(np.arange(len(single) + 1), single.view(pa.binary())),
+        pa.array(map(split, short.to_numpy(zero_copy_only=False)), pa.list_(pa.binary())),
+        pa.array(map(split_long, long.to_pylist()), pa.list_(pa.binary())),
+    ]
+    in_order = np.argsort(np.concatenate([np.flatnonzero(kind) for kind in kinds]))
+    words = pa.concat_arrays(by_kind).take(in_order)
+    return list_array(words.offsets, _character_per_byte(words.values))
+
+
+def _character_per_byte(values: pa.BinaryArray) -> pa.StringArray:
+    offsets, data = offsets_and_bytes(values)
+    recoded = np.frombuffer(data.tobytes().decode("latin-1").encode(), np.uint8)
+    return binary_array(offsets + offsets_of(data > 127)[offsets], recoded).view(pa.string())
+
+
+def _counted(ranks: Mapping[bytes, int], texts: pa.Array) -> list:
+    chunks = Chunks.of(texts)
+    words = _words_by_chunk(ranks, chunks)
+    encoded = words.values.dictionary_encode()
+    times = np.bincount(encoded.indices, np.repeat(chunks.counts(), words.value_lengths()))
+    return [encoded.dictionary, times]
+
+
+def _in_runs(
+    ranks: Mapping[bytes, int], common: pa.Array, common_ids: pa.Array, batch: pa.RecordBatch
+) -> list:
+    """Each text as a sequence of rare words, and of the ids of the common words between them."""
+    chunks = Chunks.of(batch["text"])
+    by_chunk = _words_by_chunk(ranks, chunks)
+    words, texts = by_chunk.values, []
+    ids_by_word = common_ids.take(pc.index_in(words, common))
+    for codes in chunks.expand(list_array(by_chunk.offsets, np.arange(len(words), dtype=np.int32))):
+        ids = ids_by_word.take(codes.values)
+        is_rare = ids.is_null().to_numpy(zero_copy_only=False)
+        rare = np.flatnonzero(is_rare)
+        cuts = np.unique(np.concatenate([codes.offsets, rare, rare + 1]))
+        rare_words = pc.if_else(is_rare[cuts[:-1]], words.take(codes.values.take(cuts[:-1])), None)
+        runs = pa.StructArray.from_arrays(
+            [list_array(ids.offsets.take(cuts), ids.values), rare_words], ["ids", "rare_word"]
+        )
+        texts.append(list_array(np.searchsorted(cuts, codes.offsets), runs))
+    return [batch["doc_id"], pa.concat_arrays(texts)]
 
 
 def _cut_up(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Cut a very long word at the borders of its tokens, in n log n steps."""
+    """Cut a very long word at the borders of its tokens, in n log n steps. Others stay whole."""
+    if len(word) <= MAX_FOLDED_BYTES:
+        return [word]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     queue: list[tuple[int, int, int]] = []

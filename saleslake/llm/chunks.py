@@ -11,7 +11,7 @@ from saleslake.llm.batches import binary_array, list_array, offsets_and_bytes, s
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts share their distinct chunks in blocks of this size: large, but a small part of task memory.
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ class Chunks:
             start += len(cut.values)
         return cls(encoded.dictionary.view(pa.string()), codes)
 
+    def counts(self) -> np.ndarray:
+        """How often each distinct chunk occurs."""
+        return sum(np.bincount(codes.values, minlength=len(self.distinct)) for codes in self.codes)
+
     def expand(self, by_chunk: pa.ListArray) -> list[pa.ListArray]:
         """For each slice of the texts: per text, the lists of its chunks one after the other."""
         expanded = []

@@ -43,7 +43,7 @@ def words_of(text: Column | str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -37,13 +37,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, encoding):
     lengths = (MAX_FOLDED_BYTES, MAX_FOLDED_BYTES + 1, 20_000)
     texts = ["".join(rng.choices("aeinrst", k=length)) for length in lengths]
     texts += [*scrambled_texts(rng, 500), prose(rng, 100_000), "=" * 700, " " * 600 + "a"]
-    assert_matches_library(spark, encoding, [*enumerate(texts), *ODD_ROWS], block_bytes=5000)
+    assert_matches_library(spark, encoding, [*enumerate(texts), *ODD_ROWS], max_common_words=6000)
 
 
 def test_ties_merge_from_the_left_and_a_whole_word_needs_no_merges(spark):
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"bc", b"ab", b"aab", b"xyz"]
     tiny = BytePairEncoding({token: rank for rank, token in enumerate(tokens)})
-    assert_matches_library(spark, tiny, list(enumerate(["aaa", "aaaaab", "abc", "xyz", "xyzz"])))
+    rows = list(enumerate(["aaa", "aaaaab", "abc", "xyz", "xyzz"]))
+    assert_matches_library(spark, tiny, rows, max_common_words=0)
 
 
 def test_unknown_ids_decode_to_nothing(spark, encoding):
@@ -51,7 +52,7 @@ def test_unknown_ids_decode_to_nothing(spark, encoding):
     assert spark.range(1).select(encoding.decode(ids)).first()[0] == b"a"
 
 
-def test_no_documents_and_no_shuffle(spark, encoding):
+def test_no_documents_and_no_shuffle_of_texts(spark, encoding):
     encoded = encoding.encode(documents(spark, []))
     assert encoded.collect() == []
     assert ") Exchange" not in plan_of(encoded)
