@@ -32,7 +32,8 @@ LOADS = {
 @pytest.mark.parametrize("name", LOADS)
 def test_stopped_resumed_and_repeated(spark, awkward, lake, stop_before_commit, name):
     job = jobs()[name]
-    stop_before_commit(LOADS[name], after_loads=1)
+    # No company is new in the second load, which therefore writes nothing to be stopped at.
+    stop_before_commit(LOADS[name], after_loads=int(name != "company_history_snapshot"))
     with pytest.raises(InterruptedError):
         job(spark, awkward, lake.root)
     for _ in range(2):
