@@ -16,6 +16,13 @@ N_VOTES = 3
 _ITERATIONS = 30
 _SMOOTHING = 0.1
 
+# The share of the unlabelled documents with a strong vote that is presumed to have label 1.
+_TRUST_IN_STRONG_VOTES = 0.9
+
+# A labelled document counts as this many others. Otherwise the hidden label drifts to whatever best
+# explains the votes, such as toxicity in just the language that most voters know.
+_LABEL_WEIGHT = 10
+
 # Weaker correlations are not modelled, or they could explain away the label itself.
 _MIN_CORRELATION = 0.25
 
@@ -31,12 +38,15 @@ class LabelModel:
         """Fit to rows of votes, each with its number of documents and its label, NaN if unknown.
 
         Known labels stay fixed. The others start as 1 if any voter found something, so the model
-        can be fitted without a single label.
+        can be fitted without a single label. Some trust in strong votes stays, since votes alone
+        can't show whether voters that always agree are right.
         """
         posterior = np.where(votes.any(axis=1), 0.9, 0.0)
+        trust = np.where((votes == N_VOTES - 1).any(axis=1), _TRUST_IN_STRONG_VOTES, 0.0)
+        counts = np.where(np.isnan(labels), counts, counts * _LABEL_WEIGHT)
         for _ in range(_ITERATIONS):
             model = cls._most_likely(votes, counts, np.where(np.isnan(labels), posterior, labels))
-            posterior = model.posterior(votes)
+            posterior = trust + (1 - trust) * model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
