@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from saleslake.functions.text import match_key
 from saleslake.operators.versions import first_per_key
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column | str], how: str = "left"
@@ -35,6 +37,16 @@ def lookup(
     return joined.drop(*sought, *stored.values())
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a table of narrow rows for broadcasting, if counting shows that they are few.
+
+    This is for joins with so few key values that a shuffle would leave most tasks idle. A larger
+    table is joined as usual.
+    """
+    is_small = table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(table) if is_small else table
+
+
 def lookup_by_name(
     rows: DataFrame, value: str, table: DataFrame, name: str, prefer: str, take: Sequence[str]
 ) -> DataFrame:

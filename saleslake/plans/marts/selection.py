@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.lookup import lookup
+from saleslake.operators.lookup import broadcast_if_few, lookup
 from saleslake.plans.periods import REPORT_DATE
 
 # The choices for the delivery status, and the days behind them.
@@ -166,7 +166,7 @@ def match_saved(rows: DataFrame, saved: DataFrame, page: Page, today: date) -> D
         F.explode(F.sequence(_month(chosen.start_date), _month(chosen.end_date))).alias("month"),
     )
     helpers = [*months.columns[1:], "with_customers", "with_items"]
-    return rows.join(months, tests).drop(*helpers)
+    return rows.join(broadcast_if_few(months), tests).drop(*helpers)
 
 
 def _month(day: Column) -> Column:

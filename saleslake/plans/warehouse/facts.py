@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.keys import joined_key, surrogate_key
 from saleslake.operators.incremental import month_number
-from saleslake.operators.lookup import lookup, lookup_by_name
+from saleslake.operators.lookup import broadcast_if_few, lookup, lookup_by_name
 from saleslake.plans import documents
 from saleslake.plans.periods import REPORT_DATE
 from saleslake.plans.warehouse import dimensions, staging
@@ -151,6 +151,7 @@ def _with_party_keys(lines: DataFrame, customers: DataFrame, companies: DataFram
     lines = lookup_by_name(
         lines, "customer_name", customers, "customer_name", "customer_id", ["customer_key"]
     )
+    companies = broadcast_if_few(companies)
     lines = lookup_by_name(lines, "company", companies, "company", "company", ["company_key"])
     same_case = companies.selectExpr("company", "company_key AS same_case_key")
     lines = lookup(lines, same_case, {"company": F.trim("company")})
