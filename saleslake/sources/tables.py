@@ -97,7 +97,8 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some, with the columns of all loads."""
-        return self.scan(partitions).drop(PART)
+        rows = self.scan(partitions)
+        return rows.drop(PART) if self._required_manifest().split else rows
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, but a split table keeps ``PART``, so that filters on it prune folders."""
