@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
-# How many partial sums ``sum_vectors`` collects.
+# How many tasks share the work of ``sum_vectors``.
 _PARTIAL_SUMS = 4
 
 
@@ -53,18 +53,20 @@ def map_texts(
 
 def vector_row(vector: np.ndarray) -> pa.RecordBatch:
     """One row of the schema ``vector binary``, for ``sum_vectors``."""
-    return pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
+    return pa.record_batch({"vector": [vector.astype(np.float32).tobytes()]})
 
 
 def sum_vectors(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up rows made by ``vector_row``. Only a few partial sums leave the executors."""
+    """Add up rows made by ``vector_row``. Only the total leaves the executors."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = (np.frombuffer(each.as_buffer()) for batch in batches for each in batch["vector"])
-        yield vector_row(sum(vectors, np.zeros(size)))
+        cells = (cell.as_buffer() for batch in batches for cell in batch["vector"])
+        yield vector_row(sum((np.frombuffer(cell, np.float32) for cell in cells), np.zeros(size)))
 
-    partial_sums = rows.repartition(_PARTIAL_SUMS).mapInArrow(add, "vector binary").collect()
-    return sum((np.frombuffer(row.vector) for row in partial_sums), np.zeros(size))
+    for n_sums in (_PARTIAL_SUMS, 1):
+        rows = rows.repartition(n_sums).mapInArrow(add, "vector binary")
+    [total] = rows.collect()
+    return np.frombuffer(total.vector, np.float32)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -232,7 +232,7 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> n
         train_copy = partial(_trained_copy, parameters, settings, learning_rate)
         total = sum_vectors(texts.mapInArrow(train_copy, "vector binary"), len(parameters) + 1)
         if total[-1]:
-            parameters = (total[:-1] / total[-1]).astype(np.float32)
+            parameters = total[:-1] / total[-1]
     return parameters
 
 

@@ -99,7 +99,7 @@ class Ftrl:
             drawn = examples.select("text", F.col("label").cast("double"), draw.alias("draw"))
             shards = drawn.repartition(n_shards, "draw").sortWithinPartitions("draw")
             learnt = shards.mapInArrow(self._learner(state, featurize), "vector binary")
-            state = (sum_vectors(learnt, state.size) / n_shards).astype(np.float32).reshape(2, -1)
+            state = (sum_vectors(learnt, state.size) / n_shards).reshape(2, -1)
         return LinearClassifier(featurize, self.weights(state[0], np.sqrt(state[1])))
 
     def weights(self, pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
