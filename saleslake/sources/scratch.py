@@ -70,7 +70,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished queries now, to lower the peak disk use.
 
     Spark notices that they are unused only in a garbage collection, by default every half hour.
+    It also holds on to its latest query, so a trivial one is run first.
     """
+    spark.range(0, 1, 1, 1).collect()
     spark._jvm.System.gc()
 
 
