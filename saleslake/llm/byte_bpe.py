@@ -18,12 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.batches import binary_array, list_array, map_texts, offsets_and_bytes, offsets_of
-from saleslake.llm.chunks import BLOCK_BYTES, SPLIT_PATTERN, Chunks
+from saleslake.llm.chunks import BLOCK_BYTES, Chunks, split_some
 from saleslake.llm.columns import let, text_or_empty
 from saleslake.llm.word_counts import count_words, most_frequent
 from saleslake.sources.scratch import Intermediates, materialize
@@ -64,7 +63,7 @@ class BytePairEncoding:
     def encode(self, docs: DataFrame, max_common_words: int = 1 << 20) -> DataFrame:
         """One row per input row, repeated ones included: ``doc_id`` and the text's ``token_ids``.
 
-        Each match of ``SPLIT_PATTERN`` is encoded on its own, and there are no special tokens. A
+        Each match of the split pattern is encoded on its own, and there are no special tokens. A
         null or empty text has no ids, and a null id stays null. Other columns are ignored.
         ``max_common_words`` trades task memory for work, and never changes the result.
         """
@@ -183,25 +182,11 @@ def _concatenated(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
 
 
 def _words_by_chunk(ranks: Mapping[bytes, int], chunks: Chunks) -> pa.ListArray:
-    """The words of each distinct chunk, with a character per byte. Most chunks are one word."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    is_short = pc.binary_length(chunks.distinct).to_numpy() <= MAX_FOLDED_BYTES
-    is_letters = pc.match_substring_regex(chunks.distinct, r"^ ?\pL+$")
-    is_word = is_short & is_letters.to_numpy(zero_copy_only=False)
-
-    def split_long(chunk: str) -> list[bytes]:
-        return [part for word in split(chunk) for part in _cut_up(word.encode(), ranks)]
-
-    kinds = [is_word, is_short & ~is_word, ~is_short]
-    single, short, long = [chunks.distinct.filter(kind) for kind in kinds]
-    by_kind = [
-        list_array(np.arange(len(single) + 1), single.view(pa.binary())),
-        pa.array(map(split, short.to_numpy(zero_copy_only=False)), pa.list_(pa.binary())),
-        pa.array(map(split_long, long.to_pylist()), pa.list_(pa.binary())),
-    ]
-    in_order = np.argsort(np.concatenate([np.flatnonzero(kind) for kind in kinds]))
-    words = pa.concat_arrays(by_kind).take(in_order)
-    return list_array(words.offsets, _character_per_byte(words.values))
+    """The words of each distinct chunk, short enough to fold and with a character per byte."""
+    words = chunks.words()
+    too_long = pc.greater(pc.binary_length(words.values), MAX_FOLDED_BYTES)
+    parts = split_some(words.values, too_long, partial(_cut_up, ranks=ranks))
+    return list_array(parts.offsets.take(words.offsets), _character_per_byte(parts.values))
 
 
 def _character_per_byte(values: pa.BinaryArray) -> pa.StringArray:
@@ -240,9 +225,7 @@ def _in_runs(
 
 
 def _cut_up(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Cut a very long word at the borders of its tokens, in n log n steps. Others stay whole."""
-    if len(word) <= MAX_FOLDED_BYTES:
-        return [word]
+    """Cut a very long word at the borders of its tokens, in n log n steps."""
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     queue: list[tuple[int, int, int]] = []

@@ -1,9 +1,12 @@
 """Cutting texts where byte-level BPE never merges, so that each distinct chunk is handled once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 from saleslake.llm.batches import binary_array, list_array, offsets_and_bytes, slices
 
@@ -36,6 +39,11 @@ class Chunks:
             start += len(cut.values)
         return cls(encoded.dictionary.view(pa.string()), codes)
 
+    def words(self) -> pa.ListArray:
+        """Each distinct chunk's matches of ``SPLIT_PATTERN``, as bytes. Most are a single one."""
+        is_word = pc.match_substring_regex(self.distinct, r"^ ?\pL+$")
+        return split_some(self.distinct, pc.invert(is_word), regex.compile(SPLIT_PATTERN).findall)
+
     def counts(self) -> np.ndarray:
         """How often each distinct chunk occurs."""
         return sum(np.bincount(codes.values, minlength=len(self.distinct)) for codes in self.codes)
@@ -49,6 +57,14 @@ class Chunks:
         return expanded
 
 
+def split_some(values: pa.Array, chosen: pa.BooleanArray, split: Callable) -> pa.ListArray:
+    """A list of byte strings per value: its ``split`` if it is chosen, or else the value alone."""
+    whole = values.filter(pc.invert(chosen)).view(pa.binary())
+    parts = map(split, values.filter(chosen).to_numpy(zero_copy_only=False))
+    lists = [list_array(np.arange(len(whole) + 1), whole), pa.array(parts, pa.list_(pa.binary()))]
+    return pa.concat_arrays(lists).take(np.argsort(pc.sort_indices(chosen).to_numpy()))
+
+
 def _cut(texts: pa.Array) -> pa.ListArray:
     text_offsets, data = offsets_and_bytes(texts)
     printable = (data > ord(" ")) & (data <= ord("~"))

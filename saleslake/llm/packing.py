@@ -7,6 +7,8 @@ the histogram of the piece lengths alone; the pieces then find their slots by a
 import json
 from collections import Counter
 from functools import partial
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +33,10 @@ from saleslake.sources.scratch import materialize
 # The pieces of one length are numbered in this many groups, since a third may have that length.
 _SALTS = 512
 
-_CHUNKS_PER_CALL = 1000
+# A byte-level vocabulary spells visible Latin-1 bytes as they are, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -119,14 +124,15 @@ def _with_rank_in_length(pieces: DataFrame) -> DataFrame:
 
 def _require_byte_level(definition: dict) -> None:
     split = definition.get("pre_tokenizer") or {}
-    plain = not (definition.get("normalizer") or split.get("add_prefix_space"))
+    added = [token for token in definition.get("added_tokens", []) if not token["special"]]
+    plain = not (definition.get("normalizer") or split.get("add_prefix_space") or added)
     if not (plain and split.get("type") == "ByteLevel" and split.get("use_regex", True)):
         raise ValueError("Only byte-level tokenizers that leave the text as it is are supported")
 
 
 def _pieces(batch: pa.RecordBatch, definition: str, capacity: int, end_id: int) -> list:
     chunks = Chunks.of(batch["text"])
-    by_text = pa.concat_arrays(chunks.expand(_tokenized(chunks.distinct, definition)))
+    by_text = pa.concat_arrays(chunks.expand(_tokenized(chunks, definition)))
     ids = np.insert(by_text.values.to_numpy(), by_text.offsets.to_numpy()[1:], end_id)
     n_tokens = by_text.value_lengths().to_numpy().astype(np.int64) + 1
 
@@ -138,22 +144,19 @@ def _pieces(batch: pa.RecordBatch, definition: str, capacity: int, end_id: int)
     return [batch["doc_id"].take(owner), piece, end - length, length, token_ids]
 
 
-def _tokenized(chunks: pa.StringArray, definition: str) -> pa.ListArray:
-    """Each chunk's ids. A token is spelled with a character per byte, which shows where it ends."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _tokenized(chunks: Chunks, definition: str) -> pa.ListArray:
+    """The ids of each distinct chunk. The tokenizer's model sees each distinct word once."""
+    tokenizer, words = Tokenizer.from_str(definition), chunks.words()
+    encoded = words.values.dictionary_encode()
+    word_offsets, data = offsets_and_bytes(encoded.dictionary)
+    spelled = np.insert(_SPELLING[data], word_offsets, ord(" ")).tobytes().decode("utf-16-le")
+    tokens = chain.from_iterable(map(tokenizer.model.tokenize, spelled.split()))
+    ids = np.fromiter(map(attrgetter("id"), tokens), np.uint32)
+
+    # A token is spelled with a character per byte, which shows where each word's ids end.
     vocabulary = tokenizer.get_vocab()
     n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    parts = [np.empty(0, np.uint32)]
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        [encoded] = tokenizer.encode_batch_fast(
-            [some], is_pretokenized=True, add_special_tokens=False
-        )
-        parts.append(np.array(encoded.ids, np.uint32))
-    ids = np.concatenate(parts)
-    return list_array(np.searchsorted(offsets_of(n_bytes[ids]), offsets_and_bytes(chunks)[0]), ids)
+    by_word = list_array(np.searchsorted(offsets_of(n_bytes[ids]), word_offsets), ids)
+    in_order = by_word.take(encoded.indices)
+    return list_array(in_order.offsets.take(words.offsets), in_order.values)
