@@ -56,17 +56,20 @@ def vector_row(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"vector": [vector.astype(np.float32).tobytes()]})
 
 
-def sum_vectors(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up rows made by ``vector_row``. Only the total leaves the executors."""
+def vector_of(cell: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(cell.as_buffer(), np.float32)
+
+
+def sum_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """Add up rows made by ``vector_row`` into one such row."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (cell.as_buffer() for batch in batches for cell in batch["vector"])
-        yield vector_row(sum((np.frombuffer(cell, np.float32) for cell in cells), np.zeros(size)))
+        vectors = (vector_of(cell) for batch in batches for cell in batch["vector"])
+        yield vector_row(sum(vectors, np.zeros(size)))
 
     for n_sums in (_PARTIAL_SUMS, 1):
         rows = rows.repartition(n_sums).mapInArrow(add, "vector binary")
-    [total] = rows.collect()
-    return np.frombuffer(total.vector, np.float32)
+    return rows
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

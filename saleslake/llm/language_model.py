@@ -29,6 +29,7 @@ from saleslake.llm.batches import (
     slices,
     sum_vectors,
     text_function,
+    vector_of,
     vector_row,
 )
 from saleslake.llm.columns import text_or_empty
@@ -230,7 +231,8 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> n
         texts = drawn.where((lot >= bounds[at]) & (lot < bounds[at + 1]))
         texts = texts.repartition(n_copies, "draw").sortWithinPartitions("draw")
         train_copy = partial(_trained_copy, parameters, settings, learning_rate)
-        total = sum_vectors(texts.mapInArrow(train_copy, "vector binary"), len(parameters) + 1)
+        copies = texts.mapInArrow(train_copy, "vector binary")
+        total = vector_of(sum_vectors(copies, len(parameters) + 1).toArrow()["vector"][0])
         if total[-1]:
             parameters = total[:-1] / total[-1]
     return parameters

@@ -2,6 +2,7 @@
 
 The update is FTRL-Proximal of McMahan et al., "Ad click prediction" (KDD 2013). The examples are
 dealt into shards that learn side by side, and the shards' states are averaged after every pass.
+The state stays in a table, and only the few weights that aren't zero are collected.
 """
 
 import math
@@ -14,8 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.batches import offsets_of, slices, sum_vectors, text_function, vector_row
+from saleslake.llm.batches import (
+    offsets_of,
+    slices,
+    sum_vectors,
+    text_function,
+    vector_of,
+    vector_row,
+)
 from saleslake.llm.columns import text_or_empty
+from saleslake.sources.scratch import Intermediates, materialize, release_shuffles
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -63,9 +72,10 @@ Featurizer = Callable[[pa.Array], SparseRows]
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A weight per feature. Without any training, every text scores 0.5."""
+    """The features that have a weight, and those weights. Without any, all texts score 0.5."""
 
     featurize: Featurizer
+    features: np.ndarray
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
@@ -73,7 +83,8 @@ class LinearClassifier:
         return text_function(self._probabilities, "double")(text)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(0.5 + 0.5 * np.tanh(self.featurize(texts).dot(self.weights) / 2))
+        by_feature = np.bincount(self.features, self.weights, N_FEATURES)
+        return pa.array(0.5 + 0.5 * np.tanh(self.featurize(texts).dot(by_feature) / 2))
 
 
 @dataclass(frozen=True)
@@ -92,15 +103,40 @@ class Ftrl:
 
         The shards and their order depend on the rows alone, so a repeated task learns the same.
         """
+        spark = examples.sparkSession
         n_shards = max(1, math.ceil(examples.count() / self.examples_per_shard))
-        state = np.zeros((2, N_FEATURES), np.float32)
-        for pass_no in range(self.passes):
-            draw = F.xxhash64(F.lit(pass_no), *examples.columns)
-            drawn = examples.select("text", F.col("label").cast("double"), draw.alias("draw"))
-            shards = drawn.repartition(n_shards, "draw").sortWithinPartitions("draw")
-            learnt = shards.mapInArrow(self._learner(state, featurize), "vector binary")
-            state = (sum_vectors(learnt, state.size) / n_shards).reshape(2, -1)
-        return LinearClassifier(featurize, self.weights(state[0], np.sqrt(state[1])))
+
+        def averaged(total: pa.Table | pa.RecordBatch) -> np.ndarray:
+            state = sum(map(vector_of, total["vector"]), np.zeros(2 * N_FEATURES, np.float32))
+            return state.reshape(2, -1) / n_shards
+
+        def learn(shard: pa.Table, total: pa.Table) -> pa.Table:
+            state = averaged(total)
+            for batch in shard.sort_by("draw").to_batches():
+                for part in slices(batch["text"]):
+                    labels = batch["label"][part].to_numpy()
+                    self.update(state, featurize(batch["text"][part]), labels)
+            return pa.table(vector_row(state))
+
+        def nonzero_weights(totals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pull, squares in map(averaged, totals):
+                weights = self.weights(pull, np.sqrt(squares))
+                features = np.flatnonzero(weights)
+                yield pa.record_batch({"feature": features, "weight": weights[features]})
+
+        with Intermediates(spark):
+            total = spark.range(0).select(F.col("id").cast("string").cast("binary").alias("vector"))
+            for pass_no in range(self.passes):
+                draw = F.xxhash64(F.lit(pass_no), *examples.columns).alias("draw")
+                shard = F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard")
+                dealt = examples.select(shard, draw, "text", F.col("label").cast("double"))
+                starts = total.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
+                meetings = dealt.groupBy("shard").cogroup(starts.groupBy("shard"))
+                learnt = meetings.applyInArrow(learn, "vector binary")
+                total = materialize(sum_vectors(learnt, 2 * N_FEATURES))
+                release_shuffles(spark)
+            sparse = total.mapInArrow(nonzero_weights, "feature long, weight float").toArrow()
+        return LinearClassifier(featurize, *[column.to_numpy() for column in sparse.columns])
 
     def weights(self, pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; 0 where the pull is within l1."""
@@ -120,17 +156,6 @@ class Ftrl:
             stiffening = (np.sqrt(own_squares) - root_before) / self.alpha
             pull[features] = own_pull + gradient - stiffening * weights
 
-    def _learner(self, start: np.ndarray, featurize: Featurizer) -> Callable:
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            state = start.copy()
-            for batch in batches:
-                for part in slices(batch["text"]):
-                    labels = batch["label"][part].to_numpy()
-                    self.update(state, featurize(batch["text"][part]), labels)
-            yield vector_row(state)
-
-        return learn
-
 
 def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` ids, chosen by their hash, each with its mean ``label``.
