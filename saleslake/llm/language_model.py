@@ -34,6 +34,7 @@ from saleslake.llm.batches import (
 )
 from saleslake.llm.columns import text_or_empty
 from saleslake.llm.recurrent import END, Network, Shape, Trainer
+from saleslake.llm.word_counts import count_words, most_frequent
 from saleslake.llm.words import Words
 from saleslake.operators.lookup import lookup
 from saleslake.sources.scratch import Intermediates, materialize, release_shuffles
@@ -87,7 +88,7 @@ def score_documents(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), text_or_empty()
     )
     with Intermediates(spark) as steps:
-        counts = materialize(_word_counts(rows.where("NOT held_out")))
+        counts = materialize(count_words(rows.where("NOT held_out"), _counted, _COUNTING_BYTES))
         release_shuffles(spark)
         vocabulary = _Vocabulary.of(counts, settings)
         # Stored, so that a repeated task sees the same serial numbers.
@@ -132,13 +133,11 @@ class _Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, settings: Settings) -> "_Vocabulary":
-        # N tokens have fewer than the root of 2 N different counts.
-        spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-        n, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-        too_rare = int(n[np.cumsum(n_words) > settings.max_common_words].max(initial=0))
-        n_ends = sum(row.n for row in counts.where(F.col("word") == _END_WORD).collect())
-        words = counts.where(F.col("word") != _END_WORD)
-        common = words.where(F.col("n") > too_rare).toArrow()
+        is_end = F.col("word") == _END_WORD
+        totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
+        n_tokens, n_words, n_ends = [total or 0 for total in totals]
+        words = counts.where(~is_end)
+        common = most_frequent(words, settings.max_common_words).toArrow()
         common = common.sort_by([("n", "descending"), ("word", "ascending")])
 
         n_free = settings.shape.n_symbols - _OTHER - 1
@@ -154,11 +153,11 @@ class _Vocabulary:
         listed = [n_ends + 1, 0, *(own["n"].to_numpy() + 1), *beginnings["weight"].to_numpy()]
         weights = np.zeros(settings.shape.n_symbols)
         weights[: len(listed)] = listed
-        weights[_OTHER] = max((n + 1) @ n_words - weights.sum(), 0) + 1
+        weights[_OTHER] = max(n_tokens + n_words - weights.sum(), 0) + 1
         weights[_OTHER + 1 + len(own) : len(listed)] += 1
         return cls(
-            n_tokens=int(n @ n_words),
-            n_words=int(n_words.sum()),
+            n_tokens=n_tokens,
+            n_words=n_words,
             n_ends=n_ends,
             common_words=common["word"].combine_chunks(),
             common_counts=common["n"].to_numpy(),
@@ -201,14 +200,9 @@ def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
     return pc.index_in(values, listed.cast(values.type)).fill_null(-1).to_numpy()
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> list:
-        ends = pa.repeat(_END_WORD, len(batch))
-        words = Words.of(pc.ascii_lower(batch["text"])).values.view(pa.string())
-        return pa.chunked_array([ends, words]).value_counts().flatten()
-
-    by_slice = map_texts(rows.select("text"), count, "word string, n long", _COUNTING_BYTES)
-    return by_slice.groupBy("word").agg(F.sum("n").alias("n"))
+def _counted(texts: pa.Array) -> list:
+    words = Words.of(pc.ascii_lower(texts)).values.view(pa.string())
+    return pa.chunked_array([pa.repeat(_END_WORD, len(texts)), words]).value_counts().flatten()
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:

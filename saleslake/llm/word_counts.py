@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from saleslake.llm.batches import map_texts
 
+_WORD_BYTES = 32
+
 
 def count_words(rows: DataFrame, count: Callable[[pa.Array], list], max_bytes: int) -> DataFrame:
     """``word`` and ``n`` over all texts. ``count`` gives those two columns for a slice of texts."""
@@ -21,8 +23,10 @@ def count_words(rows: DataFrame, count: Callable[[pa.Array], list], max_bytes: i
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The stored counts above the lowest threshold that leaves at most ``limit`` words.
 
-    Only the different counts are collected, of which N tokens have fewer than the root of 2 N.
+    A long word counts as several, so the limit also bounds their size. Only the different counts
+    are collected, of which N tokens have fewer than the root of 2 N.
     """
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    too_many = np.cumsum(spectrum["count"].to_numpy()) > limit
+    size = F.sum(F.ceil(F.octet_length("word") / _WORD_BYTES)).alias("size")
+    spectrum = counts.groupBy("n").agg(size).toArrow().sort_by([("n", "descending")])
+    too_many = np.cumsum(spectrum["size"].to_numpy()) > limit
     return counts.where(F.col("n") > int(spectrum["n"].to_numpy()[too_many].max(initial=0)))
