@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code travels with its tasks, so executors need NumPy and Arrow but not this package.
+# The code travels with its tasks, so executors need its dependencies but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -98,46 +98,6 @@ class Ftrl:
     passes: int = 4
     examples_per_shard: int = 5000
 
-    def fit(self, examples: DataFrame, featurize: Featurizer) -> LinearClassifier:
-        """Learn from stored rows with a ``text`` and a ``label`` from 0 to 1.
-
-        The shards and their order depend on the rows alone, so a repeated task learns the same.
-        """
-        spark = examples.sparkSession
-        n_shards = max(1, math.ceil(examples.count() / self.examples_per_shard))
-
-        def averaged(total: pa.Table | pa.RecordBatch) -> np.ndarray:
-            state = sum(map(vector_of, total["vector"]), np.zeros(2 * N_FEATURES, np.float32))
-            return state.reshape(2, -1) / n_shards
-
-        def learn(shard: pa.Table, total: pa.Table) -> pa.Table:
-            state = averaged(total)
-            for batch in shard.sort_by("draw").to_batches():
-                for part in slices(batch["text"]):
-                    labels = batch["label"][part].to_numpy()
-                    self.update(state, featurize(batch["text"][part]), labels)
-            return pa.table(vector_row(state))
-
-        def nonzero_weights(totals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pull, squares in map(averaged, totals):
-                weights = self.weights(pull, np.sqrt(squares))
-                features = np.flatnonzero(weights)
-                yield pa.record_batch({"feature": features, "weight": weights[features]})
-
-        with Intermediates(spark):
-            total = spark.range(0).select(F.col("id").cast("string").cast("binary").alias("vector"))
-            for pass_no in range(self.passes):
-                draw = F.xxhash64(F.lit(pass_no), *examples.columns).alias("draw")
-                shard = F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard")
-                dealt = examples.select(shard, draw, "text", F.col("label").cast("double"))
-                starts = total.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
-                meetings = dealt.groupBy("shard").cogroup(starts.groupBy("shard"))
-                learnt = meetings.applyInArrow(learn, "vector binary")
-                total = materialize(sum_vectors(learnt, 2 * N_FEATURES))
-                release_shuffles(spark)
-            sparse = total.mapInArrow(nonzero_weights, "feature long, weight float").toArrow()
-        return LinearClassifier(featurize, *[column.to_numpy() for column in sparse.columns])
-
     def weights(self, pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; 0 where the pull is within l1."""
         beyond_l1 = pull.clip(-self.l1, self.l1) - pull
@@ -157,6 +117,47 @@ class Ftrl:
             pull[features] = own_pull + gradient - stiffening * weights
 
 
+def fit_classifier(examples: DataFrame, featurize: Featurizer, training: Ftrl) -> LinearClassifier:
+    """Learn from stored rows with a ``text`` and a ``label`` from 0 to 1.
+
+    The shards and their order depend on the rows alone, so a repeated task learns the same.
+    """
+    spark = examples.sparkSession
+    n_shards = max(1, math.ceil(examples.count() / training.examples_per_shard))
+
+    def averaged(total: pa.Table | pa.RecordBatch) -> np.ndarray:
+        state = sum(map(vector_of, total["vector"]), np.zeros(2 * N_FEATURES, np.float32))
+        return state.reshape(2, -1) / n_shards
+
+    def learn(shard: pa.Table, total: pa.Table) -> pa.Table:
+        state = averaged(total)
+        for batch in shard.sort_by("draw").to_batches():
+            for part in slices(batch["text"]):
+                labels = batch["label"][part].to_numpy()
+                training.update(state, featurize(batch["text"][part]), labels)
+        return pa.table(vector_row(state))
+
+    def nonzero_weights(totals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pull, squares in map(averaged, totals):
+            weights = training.weights(pull, np.sqrt(squares))
+            features = np.flatnonzero(weights)
+            yield pa.record_batch({"feature": features, "weight": weights[features]})
+
+    with Intermediates(spark):
+        total = spark.range(0).select(F.col("id").cast("string").cast("binary").alias("vector"))
+        for pass_no in range(training.passes):
+            draw = F.xxhash64(F.lit(pass_no), *examples.columns).alias("draw")
+            shard = F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard")
+            dealt = examples.select(shard, draw, "text", F.col("label").cast("double"))
+            starts = total.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
+            meetings = dealt.groupBy("shard").cogroup(starts.groupBy("shard"))
+            learnt = meetings.applyInArrow(learn, "vector binary")
+            total = materialize(sum_vectors(learnt, 2 * N_FEATURES))
+            release_shuffles(spark)
+        sparse = total.mapInArrow(nonzero_weights, "feature long, weight float").toArrow()
+    return LinearClassifier(featurize, *[column.to_numpy() for column in sparse.columns])
+
+
 def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` ids, chosen by their hash, each with its mean ``label``.
 

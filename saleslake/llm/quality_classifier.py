@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from saleslake.llm.batches import owners_and_places
-from saleslake.llm.linear import Ftrl, LinearClassifier, SparseRows, labelled_texts
+from saleslake.llm.linear import Ftrl, LinearClassifier, SparseRows, fit_classifier, labelled_texts
 from saleslake.llm.words import LETTERS_AND_MARKS, Words, run_hashes
 from saleslake.sources.scratch import Intermediates, materialize
 
@@ -27,7 +27,7 @@ def train_quality_classifier(
     """
     with Intermediates(docs.sparkSession):
         examples = materialize(labelled_texts(docs, labels, max_examples))
-        return training.fit(examples, partial(ngram_features, max_order=max_order))
+        return fit_classifier(examples, partial(ngram_features, max_order=max_order), training)
 
 
 def ngram_features(texts: pa.Array, max_order: int) -> SparseRows:

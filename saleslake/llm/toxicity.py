@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from saleslake.llm.batches import binary_array, text_function
 from saleslake.llm.columns import text_or_empty
 from saleslake.llm.label_model import LabelModel
-from saleslake.llm.linear import Ftrl, LinearClassifier, SparseRows, labelled_texts
+from saleslake.llm.linear import Ftrl, LinearClassifier, SparseRows, fit_classifier, labelled_texts
 from saleslake.llm.voters import ENGLISH_VOTERS, Texts, Voter, cast_votes, mine_lexicons
 from saleslake.llm.words import hash_values
 from saleslake.sources.scratch import Intermediates, materialize, release_shuffles
@@ -53,7 +53,7 @@ def train_toxicity_classifier(
         drawn = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < max_examples
         label = text_function(posterior, "double")("text")
         examples = materialize(texts.where(drawn).distinct().withColumn("label", label))
-        return training.fit(examples, partial(_features, voters=voters))
+        return fit_classifier(examples, partial(_features, voters=voters), training)
 
 
 def without_toxic_documents(docs: DataFrame, classifier: LinearClassifier) -> DataFrame:

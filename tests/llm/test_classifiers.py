@@ -1,10 +1,13 @@
 import math
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from saleslake.llm.label_model import LabelModel
 from saleslake.llm.linear import N_FEATURES, Ftrl, labelled_texts
@@ -51,6 +54,12 @@ def test_updates_follow_the_published_algorithm():
     assert 0 < np.count_nonzero(learnt) < len(z)
 
 
+def test_tasks_get_the_training_code_without_importing_the_package():
+    load = "import pickle, sys; sys.modules['saleslake'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((Ftrl(), ngram_features, cast_votes, ENGLISH_VOTERS, LabelModel))
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_ngrams_stay_inside_their_text():
     weights = np.random.default_rng(1).normal(size=N_FEATURES)
     texts = ["a b, b c", None, "c", "", "c c!!"]
