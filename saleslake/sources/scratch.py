@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.sources.files import FileSystem
 
+# Files that are read once or twice are best written small, but with little effort.
+_QUICK_PARQUET = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+
 # The intermediate folders of the innermost open ``Intermediates`` block.
 _block_folders: ContextVar[list[str] | None] = ContextVar("block_folders", default=None)
 
@@ -34,14 +37,15 @@ def temporary_folder(spark: SparkSession) -> str:
     return _make_folder(spark, _block_folders.get())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage of a result that is used several times or in a loop. Unlike a cache it
     survives lost executors, and later joins are planned with its real size. The files last until
-    the enclosing ``Intermediates`` block ends, or else the application.
+    the enclosing ``Intermediates`` block ends, or else the application. It doesn't pay to
+    ``compress`` rows that are mostly hashes.
     """
-    return _store(rows, _block_folders.get())
+    return _store(rows, compress, _block_folders.get())
 
 
 class Intermediates:
@@ -61,9 +65,9 @@ class Intermediates:
         for folder in self._folders:
             FileSystem(self._spark, folder).remove_own(folder)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compress: bool = True) -> DataFrame:
         """Materialize a result that outlives this block."""
-        return _store(rows, self._outer_folders)
+        return _store(rows, compress, self._outer_folders)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -84,8 +88,9 @@ def _make_folder(spark: SparkSession, owner: list[str] | None) -> str:
     return folder
 
 
-def _store(rows: DataFrame, owner: list[str] | None) -> DataFrame:
+def _store(rows: DataFrame, compress: bool, owner: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = _make_folder(spark, owner)
-    rows.write.parquet(folder, "append", compression="zstd")
+    codec = "zstd" if compress else "none"
+    rows.write.options(**_QUICK_PARQUET).parquet(folder, "append", compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
