@@ -6,8 +6,8 @@ bitmap filters then drop pairs that can't reach the threshold, and the rest are
 words. After Xiao et al., "Efficient similarity joins for near duplicate detection" (WWW 2008) and
 Sandes et al., "Bitmap filter" (2020).
 
-A line goes as soon as it has one earlier match. So equal lines are settled by an aggregate, and a
-crowd of similar ones by comparing each with the crowd's first, not with one another.
+A line goes as soon as it has one earlier match. So of equal lines only the first is joined, and a
+crowd of similar ones is settled by comparing each with the crowd's first, not with one another.
 """
 
 from dataclasses import dataclass
@@ -19,13 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.columns import ROW_KEY, keyed, let, unkeyed, words_of
-from saleslake.operators.lookup import lookup
+from saleslake.operators.versions import leading_rows
 from saleslake.sources.scratch import Intermediates, materialize, release_shuffles
 
 # A word's key is its frequency level and then its hash. The level rises by this much per doubling.
 _LEVELS_PER_DOUBLING = 4
 _HASH_BITS = 32
 
+# A longer line gets a second bitmap, of the half of its words whose hash is negative.
+_ONE_BITMAP_WORDS = 64
+
+# Smaller keys stand for words of a single line.
+_FIRST_SHARED_KEY = _LEVELS_PER_DOUBLING + 1 << _HASH_BITS
+
 # Keys from here on stand for words in over 8,000 lines, which may crowd one task.
 _FIRST_CROWDED_KEY = 13 * _LEVELS_PER_DOUBLING << _HASH_BITS
 
@@ -41,8 +47,8 @@ def deduplicated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     hash of the text orders rows that share an id, and repeated rows are one document and get the
     same result. Other columns are ignored.
 
-    Words are counted over all documents in ``2 ** rarity_bits`` counters, a byte each in every
-    task. More counters prune better, but never change the result.
+    Words are counted over all different lines in ``2 ** rarity_bits`` counters, a byte each in
+    every task. More counters prune better, but never change the result.
     """
     rows = _with_removed_lines(docs, threshold, rarity_bits)
     has_text = F.col("doc.text").isNotNull()
@@ -50,7 +56,7 @@ def deduplicated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
         "doc.doc_id",
         F.when(has_text, _remaining_text()).alias("text"),
         F.when(has_text, F.size(_split_lines())).otherwise(0).cast("long").alias("n_lines"),
-        F.coalesce("removed", F.array()).alias("removed_lines"),
+        F.col("removed").alias("removed_lines"),
     )
 
 
@@ -69,21 +75,28 @@ def _with_removed_lines(docs: DataFrame, threshold: float, rarity_bits: int) ->
     with Intermediates(spark) as steps:
         with Intermediates(spark) as sketching:
             # Stored, so that a repeated task sees the same line ids.
-            hashed = materialize(_hashed_lines(rows))
+            hashed = materialize(_hashed_lines(rows), compress=False)
+            release_shuffles(spark)
             levels = materialize(_frequency_levels(hashed, rarity_bits)).scalar()
-            sketches = sketching.keep(join.sketches(hashed, levels, rarity_bits))
-        copies = materialize(_copies(sketches))
+            sketches = sketching.keep(join.sketches(hashed, levels, rarity_bits), compress=False)
         release_shuffles(spark)
-        suspects = materialize(join.suspects(sketches.join(copies, "line_id", "left_anti")))
+        suspects = materialize(join.suspects(sketches))
         release_shuffles(spark)
-        lines = materialize(_with_words(sketches.join(suspects, "line_id", "left_semi"), rows))
+        lines = materialize(_with_text(sketches.join(suspects, "line_id", "left_semi"), rows))
         release_shuffles(spark)
 
-        matched = join.later_matches(suspects, lines)
-        places = matched.select("place.*").union(copies.where("is_later").select("place.*"))
-        line_numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
-        removed = steps.keep(places.groupBy(*ROW_KEY).agg(line_numbers))
-    return rows.join(removed, ROW_KEY, "left")
+        matched = join.later_matches(suspects, lines).select("place.*").toDF(*ROW_KEY, "matched")
+        numbered = sketches.select("place.*").unionByName(matched, allowMissingColumns=True)
+        standing = F.array_except(F.collect_list("line_no"), F.collect_list("matched"))
+        # A document's lines are scattered over all tasks, so collecting them there gains nothing.
+        by_document = numbered.repartition(*ROW_KEY).groupBy(*ROW_KEY)
+        kept = steps.keep(by_document.agg(standing.alias("kept")))
+
+    def removed(lines: Column) -> Column:
+        others = F.array_except(_numbers(lines), F.coalesce("kept", F.array()))
+        return F.filter(others, lambda number: _has_word(lines[number]))
+
+    return rows.join(kept, ROW_KEY, "left").withColumn("removed", let(_split_lines(), removed))
 
 
 @dataclass(frozen=True)
@@ -102,17 +115,17 @@ class _SimilarityJoin:
             level = F.col("levels")[word_hash.bitwiseAND((1 << rarity_bits) - 1)]
             return F.shiftleft(level.cast("long"), _HASH_BITS) + word_hash
 
-        def bitmap(half: str) -> Column:
-            flip = f"if(h {half} 0, bits ^ shiftleft(1L, h), bits)"
-            return F.expr(f"aggregate(hashes, 0L, (bits, h) -> {flip})")
+        def bitmap(step: str) -> Column:
+            return F.expr(f"aggregate(hashes, 0L, (bits, h) -> {step})")
 
+        flip = "bits ^ shiftleft(1L, h)"
         size = F.size("hashes").cast("long")
         above, below = self.threshold.as_integer_ratio()
         prefix_length = F.floor(size * (below - above) / below) + 1 + _surplus(size)
         sketch = {
             "size": size,
-            "bits_high": bitmap("<"),
-            "bits_low": bitmap(">="),
+            "bits": bitmap(flip),
+            "half_bits": F.when(size > _ONE_BITMAP_WORDS, bitmap(f"if(h < 0, {flip}, bits)")),
             "prefix": F.slice(F.sort_array(F.transform("hashes", key)), 1, prefix_length),
         }
         return hashed.withColumn("levels", levels).withColumns(sketch).drop("hashes", "levels")
@@ -123,11 +136,16 @@ class _SimilarityJoin:
         The semi join stops at an entry's first partner. Crowded keys pass without that test, which
         bounds the entries of a key that one task has to hold.
         """
-        entries = sketches.select(
-            "line_id", "size", "bits_high", "bits_low", F.posexplode("prefix").alias("rank", "key")
+        above, below = self.threshold.as_integer_ratio()
+        size = F.col("size")
+        # The overlap is bounded by the line's length, and by its words from this position on.
+        most_shared = F.least(size, size - F.col("position") + _surplus(size))
+        entries = sketches.select("*", F.posexplode("prefix").alias("position", "key")).select(
+            *("key", "line_id", "size", "bits", "half_bits"),
+            (F.floor(most_shared * (above + below) / above) - size).alias("largest_partner"),
         )
         crowded = F.col("key") >= _FIRST_CROWDED_KEY
-        calm = entries.where(~crowded)
+        calm = entries.where(~crowded & (F.col("key") >= _FIRST_SHARED_KEY))
         screened = calm.alias("a").join(calm.alias("b"), self._may_match(), "left_semi")
         return screened.union(entries.where(crowded))
 
@@ -145,32 +163,34 @@ class _SimilarityJoin:
         in_order = F.col("a.place") < F.col("b.place")
         meetings = earlier.alias("a").join(later.alias("b"), self._may_match() & in_order)
         pair = F.col("b.line_id"), F.col("a.line_id").alias("earlier")
-        counted = meetings.groupBy(*pair, _pair_surplus().alias("surplus")).agg(
-            F.count("*").alias("shared")
-        )
+        surplus = _surplus(F.least("a.size", "b.size")).alias("surplus")
+        counted = meetings.groupBy(*pair, surplus).agg(F.count("*").alias("shared"))
         return counted.where("shared > surplus")
 
     def _may_match(self) -> Column:
         """Whether entries ``a`` and ``b`` pass the prefix, length, position and bitmap filters."""
         sizes = F.expr("a.size + b.size")
-        by_length = F.expr("least(a.size, b.size)")
-        by_position = F.expr("least(a.size - a.rank, b.size - b.rank)") + _pair_surplus()
-        unlike = F.expr("bit_count(a.bits_high ^ b.bits_high) + bit_count(a.bits_low ^ b.bits_low)")
-        by_bitmap = F.shiftright(sizes - unlike, 1)
+        # Each word flips a bit, so at least as many words differ as bits do.
+        whole, half = "a.bits ^ b.bits", "a.half_bits ^ b.half_bits"
+        by_halves = f"bit_count({half}) + bit_count({whole} ^ {half})"
+        unlike = F.expr(f"coalesce({by_halves}, bit_count({whole}))")
         return (
-            F.expr("a.key = b.key")
-            & self._is_enough(by_length, sizes)
-            & self._is_enough(by_position, sizes)
-            & self._is_enough(by_bitmap, sizes)
+            F.expr("a.key = b.key AND a.size <= b.largest_partner AND b.size <= a.largest_partner")
+            & self._is_enough(F.shiftright(sizes - unlike, 1), sizes)
             & F.expr("a.line_id != b.line_id")
         )
 
     def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        others = lines.select(F.col("line_id").alias("earlier"), F.col("words").alias("other"))
+        def similar(own: Column, other: Column) -> Column:
+            overlap = F.size(F.array_intersect(own, other)).cast("long")
+            return self._is_enough(overlap, (F.size(own) + F.size(other)).cast("long"))
+
+        def matches(own: Column) -> Column:
+            return let(_word_set("other"), lambda other: similar(own, other))
+
+        others = lines.select(F.col("line_id").alias("earlier"), F.col("line").alias("other"))
         both = pairs.join(lines, "line_id").join(others, "earlier")
-        overlap = F.size(F.array_intersect("words", "other")).cast("long")
-        sizes = (F.size("words") + F.size("other")).cast("long")
-        return both.where(self._is_enough(overlap, sizes)).select("line_id", "place")
+        return both.where(let(_word_set("line"), matches)).select("line_id", "place")
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes sum to ``sizes`` reach the threshold with this overlap."""
@@ -183,19 +203,18 @@ def _surplus(size: Column) -> Column:
     return F.shiftright(size, 6)
 
 
-def _pair_surplus() -> Column:
-    return _surplus(F.least("a.size", "b.size"))
-
-
 def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """Each line that has a word: its id, place and digest, and a hash of each distinct word."""
+    """The first of each set of equal lines: an id, its place, and a hash of each different word."""
     lines = rows.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).select(
+    worded = lines.where(_has_word(F.col("line"))).withColumn("digest", F.xxhash64("line"))
+    no_word = F.array(F.xxhash64(F.lit("")))
+    every_hash = F.transform(_split_words("line"), lambda word: F.xxhash64(word))
+    hashes = F.array_except(every_hash, no_word)
+    shortened = F.transform(hashes, lambda each: F.shiftright(each, 64 - _HASH_BITS))
+    return leading_rows(worded, ["digest", "line"], [*ROW_KEY, "line_no"], 1).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.struct(*ROW_KEY, "line_no").alias("place"),
-        F.xxhash64("line").alias("digest_high"),
-        F.xxhash64(F.lit(1), "line").alias("digest_low"),
-        F.transform(_word_set(F.col("line")), lambda word: F.hash(word)).alias("hashes"),
+        shortened.cast("array<int>").alias("hashes"),
     )
 
 
@@ -210,25 +229,14 @@ def _frequency_levels(hashed: DataFrame, rarity_bits: int) -> DataFrame:
     return counts.agg(F.transform(in_order, lambda each: (each % 256).cast("byte")).alias("levels"))
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """All but the first of each set of equal lines. Those of a repeated row aren't ``is_later``."""
-    digest = {name: name for name in ("digest_high", "digest_low")}
-    first = F.min(F.struct("place", "line_id")).alias("first")
-    repeated = sketches.groupBy(*digest).agg(first, F.count("*").alias("times")).where("times > 1")
-    others = lookup(sketches, repeated, digest, "inner").where("line_id != first.line_id")
-    return others.select("line_id", "place", F.expr("place != first.place").alias("is_later"))
-
-
-def _with_words(sketches: DataFrame, rows: DataFrame) -> DataFrame:
-    """The id, place and word set of some lines, for which each document is split once."""
+def _with_text(sketches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The id, place and text of some lines, for which each document is split once."""
     wanted = sketches.groupBy(*[F.col("place")[name].alias(name) for name in ROW_KEY]).agg(
         F.collect_list(F.struct("line_id", "place")).alias("wanted")
     )
 
     def picked(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda line: line.withField("words", _word_set(lines[line.place.line_no]))
-        )
+        return F.transform("wanted", lambda each: each.withField("line", lines[each.place.line_no]))
 
     found = rows.join(wanted, ROW_KEY).select(F.inline(let(_split_lines(), picked)))
     return found.dropDuplicates(["line_id"])
@@ -236,18 +244,29 @@ def _with_words(sketches: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _remaining_text() -> Column:
     def kept(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        numbers = F.array_except(_numbers(lines), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(_split_lines(), kept))
+    return F.when(F.size("removed") == 0, F.col("text")).otherwise(let(_split_lines(), kept))
 
 
 def _split_lines() -> Column:
     return F.split("text", "\n")
 
 
-def _word_set(line: Column) -> Column:
-    """The distinct words. Splitting at spaces alone is three times as fast, where that will do."""
-    other_spacing = reduce(or_, [line.contains(character) for character in "\t\v\f\r"])
-    parts = F.when(other_spacing, words_of(line)).otherwise(F.split(line, " "))
-    return F.array_except(parts, F.array(F.lit("")))
+def _numbers(lines: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(lines) - 1)
+
+
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _split_words(line: str) -> Column:
+    """The words, and maybe empty strings. Splitting at spaces alone is three times as fast."""
+    other_spacing = reduce(or_, [F.col(line).contains(character) for character in "\t\v\f\r"])
+    return F.when(other_spacing, words_of(line)).otherwise(F.split(line, " "))
+
+
+def _word_set(line: str) -> Column:
+    return F.array_except(_split_words(line), F.array(F.lit("")))
