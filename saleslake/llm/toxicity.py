@@ -12,6 +12,7 @@ from saleslake.llm.batches import binary_array, text_function
 from saleslake.llm.columns import text_or_empty
 from saleslake.llm.label_model import LabelModel
 from saleslake.llm.linear import Ftrl, LinearClassifier, SparseRows, fit_classifier, labelled_texts
+from saleslake.llm.near_copies import with_copy_weights
 from saleslake.llm.voters import ENGLISH_VOTERS, Texts, Voter, cast_votes, mine_lexicons
 from saleslake.llm.words import hash_values
 from saleslake.sources.scratch import Intermediates, materialize, release_shuffles
@@ -30,7 +31,7 @@ def train_toxicity_classifier(
 
     1. The documents of at most ``max_examples`` labelled ids yield further lexicons.
     2. All voters vote on all documents, and a label model is fitted to the counts of their votes.
-       The labelled documents anchor it.
+       The labelled documents anchor it. As in step 1, near copies among them count once.
     3. The label model labels about ``max_examples`` documents, labelled or not, and a linear
        classifier on words and votes is trained on those probabilities.
 
@@ -40,7 +41,7 @@ def train_toxicity_classifier(
     """
     spark = docs.sparkSession
     with Intermediates(spark):
-        labelled = materialize(labelled_texts(docs, labels, max_examples))
+        labelled = with_copy_weights(materialize(labelled_texts(docs, labels, max_examples)))
         voters = (*voters, *mine_lexicons(labelled))
         release_shuffles(spark)
 
@@ -65,6 +66,7 @@ def fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     """Fit to rows with a ``text`` and a ``label`` that is null where it is unknown.
 
     Spark counts the combinations of votes, whose number is bounded by that of the voters alone.
+    A row counts by its ``copy_weight`` if it has one.
     """
 
     def ballots(texts: pa.Array) -> pa.Array:
@@ -72,7 +74,9 @@ def fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
         return binary_array(np.arange(len(texts) + 1) * len(voters), votes.ravel())
 
     ballot = text_function(ballots, "binary")("text").alias("votes")
-    tally = rows.select(ballot, F.round("label").alias("label")).groupBy("votes", "label").count()
+    weight = F.coalesce("copy_weight", F.lit(1)) if "copy_weight" in rows.columns else F.lit(1)
+    cast = rows.select(ballot, F.round("label").alias("label"), weight.alias("weight"))
+    tally = cast.groupBy("votes", "label").agg(F.round(F.sum("weight"), 6).alias("count"))
     tally = tally.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = np.frombuffer(b"".join(tally["votes"].to_pylist()), np.int8).reshape(-1, len(voters))
     return LabelModel.fit(votes, tally["count"].to_numpy(), tally["label"].to_numpy())

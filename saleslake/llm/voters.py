@@ -1,5 +1,6 @@
 """Lexicons and patterns that vote on whether a text is toxic, and mining more of them."""
 
+import heapq
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.batches import map_texts
+from saleslake.llm.near_copies import with_copy_weights
 from saleslake.llm.words import LETTERS_ONLY, Words
 
 # The lengths of the word beginnings that may stand for a family of words.
@@ -22,7 +24,6 @@ _DENSE_WORDS = 300
 _MIN_TOXIC_TEXTS = 3
 _MIN_PRECISION = 0.7
 _MIN_GAIN = 1.6
-_MAX_CANDIDATES = 3000
 
 # The mined lexicons: whether each may have stems, and the strength that it seeks in a toxic text.
 _MINED = {"mined_words": (False, 3), "mined_core": (True, 1), "mined_broad": (True, 4)}
@@ -109,36 +110,44 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     A term's strength in a text is how far its matches go towards being dense, so a stray match in
     a long text counts little. A candidate is a word or stem with most of its strength in toxic
     texts. Each lexicon takes candidates greedily, by what they add to the toxic texts that it
-    explains least, and of equals the most specific. That leaves out the harmless words that merely
-    stand in a much-copied toxic text.
+    explains least, and of equals the most specific. Every candidate that could be taken competes.
+
+    A text counts by its ``copy_weight``, which is worked out unless the sample has it. So a group
+    of near copies counts once, which leaves out the harmless words of a much-copied toxic text.
     """
+    if "copy_weight" not in examples.columns:
+        examples = with_copy_weights(examples)
     toxic = (F.col("label") >= 0.5).alias("toxic")
-    schema = "term string, toxic_texts long, toxic double, clean double"
+    schema = "term string, toxic_texts double, toxic double, clean double"
     candidates = (
-        map_texts(examples.select("text", toxic), _term_strengths, schema)
+        map_texts(examples.select("text", "copy_weight", toxic), _term_strengths, schema)
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")])
+        .agg(*[F.round(F.sum(name), 9).alias(name) for name in ("toxic_texts", "toxic", "clean")])
         .where(f"toxic_texts >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        # A term never gains more than it would as the first of a lexicon.
+        .where(f"round(toxic - clean, 6) >= {_MIN_GAIN}")
         .orderBy(F.expr("round(clean - toxic, 6)"), F.expr("-length(replace(term, '*'))"), "term")
-        .limit(_MAX_CANDIDATES)
         .toArrow()
     )
     terms = candidates["term"].combine_chunks()
+    example = F.xxhash64("text").alias("example")
+    toxic_texts = examples.where(toxic).select("text", "copy_weight", example)
+    weighted = toxic_texts.drop("text").toArrow().sort_by("example")
+    ids, weights = weighted["example"].combine_chunks(), weighted["copy_weight"].to_numpy()
 
     def holders(batch: pa.RecordBatch) -> list:
         texts = Texts(batch["text"])
         found = [_strengths(texts, pc.index_in(each, terms)) for each in texts.terms()]
         owner, term, strength = map(np.concatenate, zip(*found, strict=True))
-        return [batch["example"].take(owner), term, strength]
+        return [pc.index_in(batch["example"], ids).take(owner), term, strength]
 
-    toxic_texts = examples.where(toxic).select("text", F.xxhash64("text").alias("example"))
-    held = map_texts(toxic_texts, holders, "example long, term int, strength double").toArrow()
+    held = map_texts(toxic_texts, holders, "example int, term int, strength double").toArrow()
     held = held.sort_by([("term", "ascending"), ("example", "ascending")])
     is_stem, lexicons = pc.ends_with(terms, "*").to_numpy(zero_copy_only=False), []
     for name, (with_stems, sought) in _MINED.items():
         costs = candidates["clean"].to_numpy().round(6)
         costs[is_stem & (not with_stems)] = np.inf
-        if entries := _greedy_cover(terms.to_pylist(), held, costs, sought):
+        if entries := _greedy_cover(terms.to_pylist(), held, weights, costs, sought):
             lexicons.append(Lexicon(name, entries))
     return lexicons
 
@@ -154,32 +163,40 @@ def _strengths(texts: Texts, term_of_word: pa.Array) -> tuple[np.ndarray, ...]:
 def _term_strengths(batch: pa.RecordBatch) -> list:
     """Each term of a slice: its number of toxic texts, and its strength in toxic and clean ones."""
     texts, is_toxic = Texts(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-    terms, sums = [], []
+    weights, terms, sums = batch["copy_weight"].to_numpy(), [], []
     for encoded in map(pc.dictionary_encode, texts.terms()):
         owner, term, strength = _strengths(texts, encoded.indices)
-        amounts = is_toxic[owner], strength * is_toxic[owner], strength * ~is_toxic[owner]
+        toxic, clean = (weights * is_toxic)[owner], (weights * ~is_toxic)[owner]
+        amounts = toxic, strength * toxic, strength * clean
         terms.append(encoded.dictionary)
         sums.append([np.bincount(term, each, len(encoded.dictionary)) for each in amounts])
     return [pa.concat_arrays(terms), *np.hstack(sums)]
 
 
-def _greedy_cover(terms: list[str], held: pa.Table, costs: np.ndarray, sought: float) -> list[str]:
-    """Choose terms by the strength that they add to the toxic texts, less their cost.
+def _greedy_cover(
+    terms: list[str], held: pa.Table, weights: np.ndarray, costs: np.ndarray, sought: float
+) -> list[str]:
+    """Choose terms by the strength that they add to the weighted toxic texts, less their cost.
 
-    Of terms that begin with one another, and so match the same words, only one is chosen.
+    Of terms that begin with one another, and so match the same words, only one is chosen. Gains
+    only fall, so just the leading term's is renewed, from its run in ``held``, sorted by term.
     """
-    term, strength = held["term"].to_numpy(), held["strength"].to_numpy()
-    examples, example = np.unique(held["example"].to_numpy(), return_inverse=True)
-    letters = np.strings.rstrip(np.array(terms, str), "*")
-    lacking, is_open, entries = np.full(len(examples), float(sought)), np.isfinite(costs), []
-    while True:
-        added = np.bincount(term, np.minimum(strength, lacking[example]), len(terms))
-        gains = np.where(is_open, added - costs, 0)
-        if gains.max(initial=0) < _MIN_GAIN:
-            return entries
-        best = gains.argmax()
-        entries.append(terms[best])
-        is_open &= ~np.strings.startswith(letters, letters[best])
-        is_open &= ~np.strings.startswith(letters[best], letters)
-        own = term == best
-        lacking[example[own]] -= np.minimum(strength[own], lacking[example[own]])
+    example, strength = held["example"].to_numpy(), held["strength"].to_numpy()
+    offsets = np.searchsorted(held["term"].to_numpy(), np.arange(len(terms) + 1))
+    lacking, entries, chosen = np.full(len(weights), float(sought)), [], []
+    queue = [(-np.inf, term) for term in np.flatnonzero(np.isfinite(costs))]
+    while queue:
+        _, term = heapq.heappop(queue)
+        own = slice(offsets[term], offsets[term + 1])
+        added = np.minimum(strength[own], lacking[example[own]])
+        gain = round((added * weights[example[own]]).sum() - costs[term], 6)
+        if gain < _MIN_GAIN:
+            continue
+        letters = terms[term].rstrip("*")
+        if queue and queue[0] < (-gain, term):
+            heapq.heappush(queue, (-gain, term))
+        elif not any(letters.startswith(each) or each.startswith(letters) for each in chosen):
+            entries.append(terms[term])
+            chosen.append(letters)
+            lacking[example[own]] -= added
+    return entries

@@ -11,11 +11,12 @@ from pyspark import cloudpickle
 
 from saleslake.llm.label_model import LabelModel
 from saleslake.llm.linear import N_FEATURES, Ftrl, labelled_texts
+from saleslake.llm.near_copies import with_copy_weights
 from saleslake.llm.quality_classifier import ngram_features, train_quality_classifier
 from saleslake.llm.toxicity import train_toxicity_classifier, without_toxic_documents
-from saleslake.llm.voters import ENGLISH_VOTERS, Lexicon, Pattern, Texts, cast_votes
+from saleslake.llm.voters import ENGLISH_VOTERS, Lexicon, Pattern, Texts, cast_votes, mine_lexicons
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, assert_extra_columns_intact, documents, prose
+from tests.llm.corpora import ODD_ROWS, assert_extra_columns_intact, documents, edited, prose
 
 
 def labels(spark, rows):
@@ -131,6 +132,47 @@ def test_labels_teach_abuse_that_no_voter_knows(spark):
     assert [score >= 0.5 for score in scores(spark, classifier, new)] == [True, False, False]
 
 
+def test_every_term_that_gains_enough_is_mined(spark):
+    # Made-up abuse: each word stands in three toxic texts that share nothing else.
+    abuse = [f"zork{n:04}" for n in range(3200)]
+    rows = [(f"{a}{word} {word} {b}{word} {word}", 1.0) for word in abuse for a, b in ("ab", "cd")]
+    rows += [(f"{word} {word}", 1.0) for word in abuse]
+    words, *_ = mine_lexicons(spark.createDataFrame(rows, "text string, label double"))
+    assert sorted(words.entries) == abuse
+
+
+@pytest.mark.parametrize("n_edits", [3, 100])
+def test_near_copies_of_a_long_toxic_text_neither_hide_abuse_nor_taint_its_words(spark, n_edits):
+    # Made-up abuse. A third of the labelled rows are near copies, with abuse of their own.
+    rng = random.Random(9)
+    abuse = [f"zork{a}{b}" for a in "aeiou" for b in "lmnrst"]
+    harmless = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(600)]
+    long_text = " ".join(rng.sample(harmless * 3 + ["idiot", "scum"] * 20, 1840))
+    texts = [prose(rng, 80) if n % 16 else with_abuse(rng, abuse) for n in range(400)]
+    texts += [edited(rng, long_text, n_edits) for _ in range(200)]
+    docs = documents(spark, enumerate(texts))
+    marks = labels(spark, ((n, int(n % 16 == 0 or n >= 400)) for n in range(600)))
+
+    lexicons = mine_lexicons(labelled_texts(docs, marks, 600))
+    assert {entry[:4] for lexicon in lexicons for entry in lexicon.entries} == {"zork"}
+    toxic = [edited(rng, long_text, n_edits), *(with_abuse(rng, abuse) for _ in range(19))]
+    clean = [f"{prose(rng, 60)} {' '.join(rng.sample(harmless, 20))}" for _ in range(20)]
+    new = scores(spark, train_toxicity_classifier(docs, marks), enumerate(toxic + clean))
+    assert [score >= 0.5 for score in new] == [True] * 20 + [False] * 20
+
+
+def test_near_copies_with_the_same_label_share_one_weight(spark):
+    rng = random.Random(10)
+    text, refrain = prose(rng, 200), " ".join([prose(rng, 10)] * 100)
+    expected = [(edited(rng, text, 5), 1.0, 1 / 8) for _ in range(8)]
+    expected += [(edited(rng, text, 5), 0.0, 1 / 2) for _ in range(2)]
+    expected += [(edited(rng, refrain, 20), 1.0, 1 / 4) for _ in range(4)]
+    expected += [(prose(rng, n), 1.0, 1.0) for n in (1, 1, 2, 200, 20_000, 20_000)]
+    expected += [("", 0.0, 1 / 2), (None, 0.0, 1 / 2)]
+    examples = spark.createDataFrame([row[:2] for row in expected], "text string, label double")
+    assert_same_rows(with_copy_weights(examples), expected)
+
+
 @pytest.mark.parametrize("train", [train_quality_classifier, train_toxicity_classifier])
 def test_no_documents(spark, train):
     classifier = train(documents(spark, []), labels(spark, []))
