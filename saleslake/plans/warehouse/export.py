@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions.numbers import money_total
+from saleslake.functions.numbers import money_total, total
 from saleslake.operators.columns import union_all
 from saleslake.plans.periods import REPORT_DATE
 from saleslake.plans.warehouse.build import build_warehouse
@@ -50,21 +50,30 @@ def export_layer(lake: Lake, layer: str, tables: Sequence[str], folder: str) ->
         copy = spark.read.parquet(f"{folder}/{name}")
         if copy.dtypes != stored[name].dtypes or _checksum(copy) != _checksum(stored[name]):
             raise OSError(f"The copy in {folder}/{name} differs from the stored table")
-        key, amount = copy[STAR_KEYS.get(name, 0)].cast("string"), _STAR_AMOUNTS.get(name)
-        return copy.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.min(key).alias("min_key"),
-            F.max(key).alias("max_key"),
-            (money_total(amount) if amount else F.lit(None).cast("double")).alias("total_amount"),
-        )
+        return _key_figures(name, copy)
 
     return union_all(run_concurrently(spark, verified, tables))
 
 
 def _checksum(rows: DataFrame) -> tuple:
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(28)"))).first()
+    return rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28)"))).first()
+
+
+def _key_figures(name: str, rows: DataFrame) -> DataFrame:
+    """Keys are grouped first: beside a distinct count, the range of a text makes Spark sort."""
+    key, amount = rows[STAR_KEYS.get(name, 0)].cast("string"), _STAR_AMOUNTS.get(name)
+    no_amount = F.lit(None).cast("double")
+    per_key = rows.groupBy(key.alias("key")).agg(
+        F.count("*").alias("n_rows"), F.sum(amount or no_amount).alias("amount")
+    )
+    return per_key.agg(
+        F.lit(name).alias("table_name"),
+        total("n_rows").alias("row_count"),
+        F.count("key").alias("distinct_keys"),
+        F.min("key").alias("min_key"),
+        F.max("key").alias("max_key"),
+        (money_total("amount") if amount else no_amount).alias("total_amount"),
+    )
 
 
 def describe_copy(name: str, table: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def order_fact(staged: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
     ``dim_item_name`` is the master's name without a default. The company dimension is made from
     these very lines, so its key needs no join.
     """
-    return _order_fact(_with_customer(staged, customers), items)
+    # The customer adds the most columns, so it comes last and they pass one shuffle less.
+    return _order_fact(_with_customer(_with_item(staged, items), customers))
 
 
 def _with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -86,11 +87,14 @@ def _with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup_by_name(orders, "customer", named, "master_name", "customer_id", _ABOUT_CUSTOMER)
 
 
-def _order_fact(staged: DataFrame, items: DataFrame) -> DataFrame:
-    lines = staged.drop("customer_name", "item_name")
-    lines = lines.withColumnRenamed("master_name", "customer_name")
+def _with_item(lines: DataFrame, items: DataFrame) -> DataFrame:
     about_item = items.selectExpr("item_code", "item_key", "item_name AS dim_item_name")
-    keyed = lookup(lines, about_item, {"item_code": "item_code"}).withColumns(
+    return lookup(lines, about_item, {"item_code": "item_code"})
+
+
+def _order_fact(looked_up: DataFrame) -> DataFrame:
+    lines = looked_up.drop("customer_name", "item_name")
+    keyed = lines.withColumnRenamed("master_name", "customer_name").withColumns(
         {
             "fact_sales_key": joined_key("sales_order_id", F.lit("-"), "item_code"),
             "company_key": surrogate_key("company"),
@@ -160,8 +164,9 @@ def _with_party_keys(lines: DataFrame, customers: DataFrame, companies: DataFram
 
 
 def fact_table(lake: Lake, name: str) -> Table:
-    """One of the stored facts."""
-    return lake.table(f"core/{name}").split_by(month_number(FACT_DATES[name]))
+    """One of the stored facts. Lookups scatter a month over all tasks, so a write gathers it."""
+    table = Table(lake.spark, lake.path(f"core/{name}"), gather_partitions=True)
+    return table.split_by(month_number(FACT_DATES[name]))
 
 
 def read_stored_fact(
@@ -194,7 +199,7 @@ def read_order_fact(
             lambda orders: _with_customer(orders, customers),
         )
         staged = staging.stage_orders(flattened, *_ABOUT_CUSTOMER)
-        lines = _order_fact(staged, dimensions.read_items(spark, data_dir))
+        lines = _order_fact(_with_item(staged, dimensions.read_items(spark, data_dir)))
     return lines.where(F.col("order_date") >= start) if start else lines
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from saleslake.session import run_concurrently
 from saleslake.sources.files import FileSystem
+from saleslake.sources.tables import PARQUET_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def export_parquet(rows: DataFrame, path: str) -> None:
     """Write a folder of Parquet files, in place of an earlier export."""
-    _export(rows.sparkSession, path, rows.write.parquet)
+    _export(rows.sparkSession, path, rows.write.options(**PARQUET_OPTIONS).parquet)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:

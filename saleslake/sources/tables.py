@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 # The partition column of a table that is split by an expression.
 PART = "part"
 
+# A column whose dictionary outgrows this is written plainly. Up to the usual 1 MB, building the
+# dictionaries of keys and names takes much of a write's time and saves little space.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 * 1024}
+
 # What writers note about the input they have consumed, such as runs or a high-water mark.
 Progress = Mapping[str, str | int | None]
 
@@ -63,6 +67,9 @@ class Table:
 
     It is partitioned by some of its columns, or by the integer SQL expression ``split``. The first
     write fixes that. A partition is named like its folder, such as "part=3"; a sole one is "".
+
+    Each task writes a file into every partition for which it has rows. With ``gather_partitions``,
+    a load is first shuffled by partition, and large ones are split, so that the files are few.
     """
 
     spark: SparkSession
@@ -70,6 +77,7 @@ class Table:
     partition_by: Sequence[str] = ()
     split: str | None = None
     file_format: str = "parquet"
+    gather_partitions: bool = False
 
     def split_by(self, expression: str) -> "Table":
         """This table, to be partitioned by ``expression`` if it has not been written yet."""
@@ -202,7 +210,10 @@ class Table:
         self._files.make_folder(folder)
         if layout.split:
             rows = rows.withColumn(PART, F.expr(layout.split))
-        rows.write.save(folder, self.file_format, "append", layout.folder_columns or None)
+        if self.gather_partitions:
+            rows = rows.hint("rebalance", *layout.folder_columns)
+        writer = rows.write.options(**PARQUET_OPTIONS)
+        writer.save(folder, self.file_format, "append", layout.folder_columns or None)
         if layout.folder_columns:
             written = self._folders_in(load, layout)
         else:

@@ -13,12 +13,12 @@ from saleslake.operators.versions import latest_per_key
 from saleslake.plans import documents
 from saleslake.plans.ingest import audit, silver
 from saleslake.plans.marts import backlog, delivery, invoices
-from saleslake.plans.warehouse.facts import read_order_fact
+from saleslake.plans.warehouse.facts import fact_table, read_order_fact
 from saleslake.plans.warehouse.maintenance import merge_orders
 from saleslake.session import JSON_SETTINGS
 from saleslake.sources.extracts import read_extract
 from saleslake.sources.schemas import SALES_INVOICE
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from tests.made_up import write_extract
 
 NO_BROADCAST_AND_TINY_TASKS = {
@@ -58,6 +58,18 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, set_conf, ho
     assert max(task.rows for task in tasks) < 150_000 / 15
 
 
+def test_a_fact_has_one_file_for_a_small_month_and_splits_a_large_one(spark, lake, set_conf):
+    set_conf(NO_BROADCAST_AND_TINY_TASKS)
+    day = "make_date(2025, if(id % 100 = 0, id div 100 % 11 + 2, 1), 1) AS order_date"
+    lines = spark.range(0, 40_000, 1, 16).selectExpr("id", day)
+    table = fact_table(lake, "fact_sales_order")
+    assert_same_rows(table.overwrite(lines), lines)
+
+    n_files = {month: len(table.read([month]).inputFiles()) for month in table.live_folders()}
+    assert n_files.pop("part=202501") >= 8
+    assert list(n_files.values()) == [1] * 11
+
+
 def test_only_parsing_json_changes_a_session_and_never_the_users_own_settings(spark, sample):
     own, chosen = spark.newSession(), {"spark.sql.parquet.columnarReaderBatchSize": "32"}
     own.conf.set(*next(iter(chosen.items())))
