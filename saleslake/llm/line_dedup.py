@@ -26,6 +26,9 @@ from saleslake.sources.scratch import Intermediates, materialize, release_shuffl
 _LEVELS_PER_DOUBLING = 4
 _HASH_BITS = 32
 
+# How many files of hashed lines a task counts, where that leaves work for all cores.
+_FILES_PER_TASK = 16
+
 # A longer line gets a second bitmap, of the half of its words whose hash is negative.
 _ONE_BITMAP_WORDS = 64
 
@@ -55,7 +58,7 @@ def deduplicated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int
     return rows.select(
         "doc.doc_id",
         F.when(has_text, _remaining_text()).alias("text"),
-        F.when(has_text, F.size(_split_lines())).otherwise(0).cast("long").alias("n_lines"),
+        F.when(has_text, F.col("n_lines")).otherwise(0).cast("long").alias("n_lines"),
         F.col("removed").alias("removed_lines"),
     )
 
@@ -92,11 +95,13 @@ def _with_removed_lines(docs: DataFrame, threshold: float, rarity_bits: int) ->
         by_document = numbered.repartition(*ROW_KEY).groupBy(*ROW_KEY)
         kept = steps.keep(by_document.agg(standing.alias("kept")))
 
-    def removed(lines: Column) -> Column:
+    def outcome(lines: Column) -> Column:
         others = F.array_except(_numbers(lines), F.coalesce("kept", F.array()))
-        return F.filter(others, lambda number: _has_word(lines[number]))
+        removed = F.filter(others, lambda number: _has_word(lines[number]))
+        return F.struct(F.size(lines).alias("n_lines"), removed.alias("removed"))
 
-    return rows.join(kept, ROW_KEY, "left").withColumn("removed", let(_split_lines(), removed))
+    judged = rows.join(kept, ROW_KEY, "left").withColumn("outcome", let(_split_lines(), outcome))
+    return judged.select("doc", "text", "outcome.*")
 
 
 @dataclass(frozen=True)
@@ -113,7 +118,8 @@ class _SimilarityJoin:
 
         def key(word_hash: Column) -> Column:
             level = F.col("levels")[word_hash.bitwiseAND((1 << rarity_bits) - 1)]
-            return F.shiftleft(level.cast("long"), _HASH_BITS) + word_hash
+            # No key is null. Once Spark knows that, it sorts them as plain numbers.
+            return F.coalesce(F.shiftleft(level.cast("long"), _HASH_BITS) + word_hash, F.lit(0))
 
         def bitmap(step: str) -> Column:
             return F.expr(f"aggregate(hashes, 0L, (bits, h) -> {step})")
@@ -206,24 +212,24 @@ def _surplus(size: Column) -> Column:
 def _hashed_lines(rows: DataFrame) -> DataFrame:
     """The first of each set of equal lines: an id, its place, and a hash of each different word."""
     lines = rows.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
-    worded = lines.where(_has_word(F.col("line"))).withColumn("digest", F.xxhash64("line"))
-    no_word = F.array(F.xxhash64(F.lit("")))
-    every_hash = F.transform(_split_words("line"), lambda word: F.xxhash64(word))
-    hashes = F.array_except(every_hash, no_word)
-    shortened = F.transform(hashes, lambda each: F.shiftright(each, 64 - _HASH_BITS))
-    return leading_rows(worded, ["digest", "line"], [*ROW_KEY, "line_no"], 1).select(
+    # A line of nothing but spacing gets no hashes, and so meets no other.
+    filled = lines.where(F.col("line") != "").withColumn("digest", F.xxhash64("line"))
+    return leading_rows(filled, ["digest", "line"], [*ROW_KEY, "line_no"], 1).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.struct(*ROW_KEY, "line_no").alias("place"),
-        shortened.cast("array<int>").alias("hashes"),
+        F.transform(_word_set("line"), lambda word: F.hash(word)).alias("hashes"),
     )
 
 
 def _frequency_levels(hashed: DataFrame, rarity_bits: int) -> DataFrame:
     """One row with an array: for each counter, the level of the words that hash to it."""
-    words = hashed.select(F.explode("hashes").alias("hash"))
+    spark, n_files = hashed.sparkSession, len(hashed.inputFiles())
+    # A task sends on every counter that it has used, so fewer and longer tasks send less.
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
+    words = hashed.coalesce(n_tasks).select(F.explode("hashes").alias("hash"))
     used = words.select(F.col("hash").bitwiseAND((1 << rarity_bits) - 1).cast("long").alias("id"))
-    counts = used.union(hashed.sparkSession.range(1 << rarity_bits)).groupBy("id").count()
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
+    counts = spark.range(1 << rarity_bits).join(used.groupBy("id").count(), "id", "left").fillna(0)
+    level = F.least(F.floor(F.log2(F.col("count") + 1) * _LEVELS_PER_DOUBLING), F.lit(127))
     numbered = F.col("id") * 256 + level
     in_order = F.sort_array(F.collect_list(numbered))
     return counts.agg(F.transform(in_order, lambda each: (each % 256).cast("byte")).alias("levels"))

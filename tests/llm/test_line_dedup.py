@@ -1,11 +1,15 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.llm import line_dedup
+from saleslake.llm.columns import keyed
 from saleslake.llm.line_dedup import deduplicated_lines, without_repeated_lines
-from tests.comparing import assert_same_rows
+from saleslake.sources.scratch import materialize
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import (
     ODD_ROWS,
     Rows,
@@ -77,5 +81,23 @@ def test_the_threshold_is_inclusive_and_other_columns_stay(spark):
     assert_extra_columns_intact(result)
 
 
+def test_words_are_hashed_in_one_pass_and_counted_by_one_task_a_core(spark):
+    hashed = line_dedup._hashed_lines(keyed(documents(spark, [(1, "a b a\n \na c\na d\na c")])))
+    assert plan_of(hashed).count("transform(") == 1
+    levels = line_dedup._frequency_levels(materialize(hashed), 10)
+    n_tasks = re.findall(r"Coalesce\nInput .*\nArguments: (\d+)", plan_of(levels))
+    assert n_tasks == [str(spark.sparkContext.defaultParallelism)]
+    assert sorted(levels.first().levels) == [0] * 1020 + [4, 4, 4, 8]
+
+
+def test_words_with_the_same_hash_stay_different_words(spark):
+    by_hash = spark.range(300_000).selectExpr("md5(string(id)) AS word").groupBy(F.hash("word"))
+    one, other = by_hash.agg(F.collect_list("word").alias("all")).where("size(all) = 2").first().all
+    texts = [one, other, f"{one} {other} a b", f"{one} {other} a b c", " \t", " \t"]
+    rows = list(enumerate(texts))
+    found = deduplicated_lines(documents(spark, rows), rarity_bits=10)
+    assert_same_rows(found, brute_force(rows, "0.8"))
+
+
 def test_no_documents(spark):
     assert deduplicated_lines(documents(spark, []), rarity_bits=4).collect() == []
